@@ -65,7 +65,10 @@ def mask(sql: str) -> str:
         WHEN startswith(chunk, '"') THEN array('"', hex(chunk), '"')
         WHEN chunk RLIKE {string_start} THEN array("'", hex(chunk), "'")
         ELSE array(chunk) END)"""
-    return "btrim(" + squeeze(f"array_join(flatten({masked_chunks}), '')") + ", ' ;')"
+    # Older servers read "1FROM t" as "1 FROM t", so such a keyword must not hide behind its number.
+    glued_number = quote(rf"[0-9](?<!{_WORD_CHAR}[0-9])[0-9eE]*+(?=(?i:from|join|into|limit)(?!{_WORD_CHAR}))")
+    joined = f"regexp_replace(array_join(flatten({masked_chunks}), ''), {glued_number}, '$0 ')"
+    return f"btrim({squeeze(joined)}, ' ;')"
 
 
 def unmask(masked: str) -> str:
@@ -171,5 +174,14 @@ def around_limit(paging: str, part: str) -> str:
     return f"regexp_extract({paging}, {quote(pattern)}, {('before', 'argument', 'after').index(part) + 1})"
 
 
+def lexemes(code: str) -> str:
+    """The words, literals, numbers, operators and punctuation of the code, in order."""
+    number = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?"
+    # As in PostgreSQL, a longer operator ends in a sign only if it also has one of the rarer operator characters.
+    operator = r"[-+*/<>=]*+[~!@#%^&|?][-+*/<>=~!@#%^&|?]*+|[-+*/<>=]*[*/<>=]"
+    pattern = rf"""[bx]?'[^']*'|{_NAME}|{number}|\$[0-9]++|::|!=|{operator}|[^ ]"""
+    return f"regexp_extract_all({code}, {quote(pattern)}, 0)"
+
+
 def _decoded(masked_chunk: str) -> str:
     return f"CAST(unhex(substr({masked_chunk}, 2, length({masked_chunk}) - 2)) AS string)"

@@ -7,7 +7,7 @@ result_rows AS (
 cell_values AS (
     SELECT run_label, item_id, is_gold, row_no,
            CASE WHEN cell.kind IN ('decimal', 'float') AND cell.val SIMILAR TO '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)'
-                THEN cell.val::DECIMAL(36, 18) END AS exact,
+                THEN try_cast(cell.val AS DECIMAL(36, 18)) END AS exact,
            if(abs(exact) % 0.02 = 0.005, trunc(exact, 2), round(exact, 2))::DECIMAL(36, 2) AS half_even,
            coalesce('n:' || half_even, 't:' || cell.val, 'null') AS tagged
     FROM (SELECT *, unnest(cells) AS cell FROM result_rows)),

@@ -6,11 +6,11 @@ from tallyrail.functions.expressions import first_case, named
 from tallyrail.functions.numbers import percent
 from tallyrail.operators.duplicates import count_ids
 from tallyrail.operators.frames import spread
+from tallyrail.plans.conversations.replay import MAX_RETRIES
 from tallyrail.plans.evaluation.benchmark import LABELS
 from tallyrail.plans.evaluation.comparison import RECORD, compare_logged
 from tallyrail.sources.tables import Tables
 
-MAX_RETRIES = 2
 VERDICTS = ("infra_error", "agent_rejected", "guardrail_correct", "executed_ok", "result_correct", "retrieval_recall")
 
 

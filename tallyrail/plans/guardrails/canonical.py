@@ -1,0 +1,54 @@
+"""One standard spelling for accepted statements, so that the same query is recognized however a model laid it out."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyrail.functions import sql_text
+from tallyrail.functions.expressions import quote, quote_all
+from tallyrail.plans.guardrails.replies import ATTEMPT, screened_attempts
+from tallyrail.plans.guardrails.screen import limit_rows
+from tallyrail.sources.tables import Tables
+
+# The words of a query that are printed in capitals, besides the names of functions.
+KEYWORDS = """all and any as asc between both by case cross current_date desc distinct else end except exists false fetch
+    filter first for from full group having ilike in inner intersect interval is join last lateral leading left like
+    limit natural not null nulls offset on only or order outer over partition recursive right rows select then trailing
+    true union using values when where window with within""".split()
+
+# A lexeme of the first list needs something after it, and one of the second list cannot be that something.
+NEEDS_MORE = ", = <> != < > <= >= + - / || :: . and between by else from having in join like on or then when where".split()
+ENDS_A_PART = ") , = <> != < > <= >= and else end from group having join limit or order then union when where".split()
+
+
+def canonicalize(limited: DataFrame) -> DataFrame:
+    """Add ``canonical_sql`` to rows from :func:`limit_rows`, and set the ``verdict`` of incomplete ones.
+
+    The standard form is one line without comments, with keywords and functions in capitals, other names in lower case
+    and uniform spacing. Literals and quoted names are kept. A statement is ``incomplete`` if a clause or an operand is
+    missing, as in a reply that was cut off. That is not the whole grammar; the rest is checked when a statement runs.
+    """
+    keywords = quote_all(KEYWORDS)
+    before, after = "get(_lexemes, i - 1)", "coalesce(get(_lexemes, i + 1), '')"
+    # After a dot, any word is a name.
+    words = f"transform(_lexemes, (lexeme, i) -> if({before} = '.' AND lexeme RLIKE '^[a-z]', 'name', lexeme))"
+    gap = quote(f" (?:{_any_of(NEEDS_MORE)}) (?:{_any_of(ENDS_A_PART)}) ")
+    is_call = f"""lexeme = '(' AND {before} RLIKE '^[a-z_"]' AND {before} NOT IN ({keywords})"""
+    touches = f"i = 0 OR lexeme IN (',', ')', '.', '::', '[', ']') OR {before} IN ('(', '.', '::', '[') OR {is_call}"
+    in_capitals = f"""NOT {before} <=> '.' AND (lexeme IN ({keywords}) OR left({after}, 1) IN ('(', "'"))"""
+    spelled = f"CASE WHEN lexeme = '!=' THEN '<>' WHEN {in_capitals} THEN upper(lexeme) ELSE lexeme END"
+    printed = f"array_join(transform(_lexemes, (lexeme, i) -> if({touches}, '', ' ') || {spelled}), '')"
+    return (
+        limited.selectExpr("*", f"{sql_text.lexemes('lower(limited)')} AS _lexemes")
+        .selectExpr("* EXCEPT (verdict)", f"if(array_join({words}, ' ') RLIKE {gap}, 'incomplete', verdict) AS verdict")
+        .selectExpr(*limited.columns, f"if(verdict = 'valid', {sql_text.unmask(printed)}, NULL) AS canonical_sql")
+    )
+
+
+def sql_canonical_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Each logged attempt's verdict and, if it is accepted, its row-limited text in standard form with a fingerprint."""
+    return canonicalize(limit_rows(screened_attempts(Tables(spark, folder)))).selectExpr(
+        *ATTEMPT, "verdict", "canonical_sql", "sha2(canonical_sql, 256) AS fingerprint"
+    )
+
+
+def _any_of(lexemes: list[str]) -> str:
+    return "|".join(rf"\Q{lexeme}\E" for lexeme in lexemes)

@@ -54,9 +54,8 @@ class Sandbox:
         """The result of a statement that the screen found valid, given its ``masked`` text and ``local_tables``."""
         result = self.spark.sql(to_spark_sql(masked, self.today, self._resolves))
         # The screen ignores schema prefixes and trusts WITH names, so the names are checked again as Spark read them.
-        for relation in _RELATION.findall(result._jdf.queryExecution().logical().toString().lower()):
-            is_local = relation in local_tables and not self.spark.catalog.tableExists(f"`{relation}`")
-            if relation not in BUSINESS_TABLES and not (is_local and "," not in relation):
+        for relation in map(str.lower, _RELATION.findall(result._jdf.queryExecution().logical().toString())):
+            if relation not in BUSINESS_TABLES and not (relation in local_tables and self._is_unused(relation)):
                 raise PermissionError(f"No read access to {relation.replace(', ', '.')}")
         return result
 
@@ -87,6 +86,10 @@ class Sandbox:
             done.set()
             context.removeJobTag(tag)
 
+    def _is_unused(self, name: str) -> bool:
+        """Whether this is a one-part name that the catalog doesn't know."""
+        return "," not in name and not self.spark.catalog.tableExists("`" + name.replace("`", "``") + "`")
+
     def _resolves(self, sql: str) -> bool:
         try:
             self.spark.sql(sql)

@@ -7,6 +7,7 @@ from tallyrail.functions.text import truncate
 from tallyrail.operators.frames import spread
 from tallyrail.sources.scratch import scratch_path
 from tallyrail.sources.stored import StoredTable
+from tallyrail.sources.tables import Tables
 from tallyrail.sources.text_files import read_lines
 
 TRACE_SUFFIX = ".jsonl"
@@ -52,16 +53,16 @@ def parse_lines(lines: DataFrame, *fields: str) -> DataFrame:
     )
 
 
-def trace_events(spark: SparkSession, folder: str) -> DataFrame:
+def trace_events(tables: Tables) -> DataFrame:
     """Each event once, with its position, ``event``, ``node`` and ``latency_ms``. The raw lines are not shuffled."""
-    lines = spread(read_lines(spark, folder, TRACE_SUFFIX).select("file_id", "line_no", "line_text"))
+    lines = spread(_trace_lines(tables))
     events = parse_lines(lines, "elapsed_ms").where("is_event")
     return events.selectExpr("file_id", "line_no", "event", "node", f"{LATENCY} AS latency_ms").distinct()
 
 
 def trace_events_parse(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the typed events under ``kind=event``, long previews shortened, and all other lines under ``kind=quarantine``."""
-    lines = read_lines(spark, folder, TRACE_SUFFIX).select("file_id", "line_no", "line_text").distinct()
+    lines = _trace_lines(Tables(spark, folder)).distinct()
     sorted_out = parse_lines(spread(lines), *OPTIONAL_FIELDS).selectExpr(
         "file_id",
         "line_no",
@@ -76,3 +77,7 @@ def trace_events_parse(spark: SparkSession, folder: str, output: str | None = No
     )
     stored = StoredTable(spark, output or scratch_path(spark, "trace-events")).replace(sorted_out, partition_by="kind")
     return stored.where("kind = 'event'").drop("line_text", "kind")
+
+
+def _trace_lines(tables: Tables) -> DataFrame:
+    return read_lines(tables.spark, tables.folder, TRACE_SUFFIX).selectExpr("file_id", "line_no", "line_text")

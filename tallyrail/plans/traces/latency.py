@@ -6,6 +6,7 @@ from tallyrail.functions.expressions import named
 from tallyrail.operators.quantiles import exact_percentile
 from tallyrail.plans.traces.events import trace_events
 from tallyrail.sources.scratch import materialize
+from tallyrail.sources.tables import Tables
 
 EVENT_COUNTS = {"n_started": "node_start", "n_ended": "node_end", "n_errors": "node_error"}
 # An estimate's rank is off by at most one in this many.
@@ -14,7 +15,7 @@ SKETCH_ACCURACY = 2000
 
 def trace_node_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Starts, ends and errors per step, with the mean, the exact 95th percentile and the maximum of its latency."""
-    tally = materialize(trace_events(spark, folder).groupBy("node", "event", "latency_ms").agg(*named(n="count(*)")))
+    tally = materialize(trace_events(Tables(spark, folder)).groupBy("node", "event", "latency_ms").agg(*named(n="count(*)")))
     figures = tally.groupBy("node").agg(
         *named(
             **{name: f"sum(if(event = '{kind}', n, 0))" for name, kind in EVENT_COUNTS.items()},
@@ -29,7 +30,7 @@ def trace_node_stats(spark: SparkSession, folder: str) -> DataFrame:
 def approx_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Median and tail latency per step from mergeable quantile sketches, in one pass."""
     return (
-        trace_events(spark, folder)
+        trace_events(Tables(spark, folder))
         .where("latency_ms IS NOT NULL")
         .groupBy("node")
         .agg(*named(n_latencies="count(*)", at=f"percentile_approx(latency_ms, array(0.5, 0.95, 0.99), {SKETCH_ACCURACY})"))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyrail.functions.expressions import first_case, named
 from tallyrail.operators.sequences import Sequences
 from tallyrail.plans.traces.events import trace_events
+from tallyrail.sources.tables import Tables
 
 # One trace file can hold much of the data, so files are worked on in blocks of lines.
 LINES_PER_BLOCK = 16_384
@@ -14,7 +15,7 @@ def trace_span_pairing(spark: SparkSession, folder: str, lines_per_block: int =
     """Each step's start with the next event of that step in the file: ``ok``, ``error`` or ``unfinished``."""
     steps = Sequences(("file_id", "node"), ("line_no",), f"line_no DIV {lines_per_block}")
     return (
-        steps.neighbors(trace_events(spark, folder), "struct(event, line_no, latency_ms)", following=1)
+        steps.neighbors(trace_events(Tables(spark, folder)), "struct(event, line_no, latency_ms)", following=1)
         .where("event = 'node_start'")
         .selectExpr(
             "file_id",
@@ -40,7 +41,7 @@ def trace_turn_paths(spark: SparkSession, folder: str, lines_per_block: int = LI
         otherwise="'incomplete'",
     )
     return (
-        files.running(trace_events(spark, folder), "max", start_line=turn_start)
+        files.running(trace_events(Tables(spark, folder)), "max", start_line=turn_start)
         .where("start_line IS NOT NULL")
         .groupBy("file_id", "start_line")
         .agg(

@@ -1,7 +1,9 @@
 """Building small tables and comparing results."""
 
 import os
+import random
 from collections.abc import Iterable
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -30,6 +32,29 @@ def add_rows(folder: Path, table: str, rows: Iterable[dict] | pa.Table) -> str:
     return str(folder)
 
 
+def made_up_requests() -> list[dict]:
+    """A shuffled log of invented chat turns with repeats, equal times, resets and two very long conversations."""
+    draw = random.Random(11)
+    questions = ["Now UPI", "just card ", "only OPEN", "restrict: Kavela", "just essential", "now occupied", "?", "", None]
+    replies = ["SELECT 😀 FROM t\nwhere a group by b", "SQL: SELECT _limit, élimit", "x ORDER  BY y Limit 1 WHERE", None]
+    rows = [
+        {
+            "request_id": request_id,
+            "conversation_id": (conversation := draw.choice(["wall"] * 5 + ["kiosk"] * 5 + ["a", "A", "", None])),
+            "request_ts": datetime(2026, 3, 7) + timedelta(minutes=25 * draw.randrange(200)),
+            "request_type": "reset" if conversation != "wall" and draw.random() < 0.1 else "ask",
+            "question": draw.choice(questions),
+            "attempts": draw.choice([None, [], [None], *([{"model_reply": "x"}, {"model_reply": r}] for r in replies)]),
+            "crash_error": draw.choice([None] * 9 + ["died"]),
+            "fetched_rows": draw.choice([None, 3]),
+        }
+        for request_id in range(600)
+    ]
+    rows += draw.choices(rows, k=100)
+    draw.shuffle(rows)
+    return rows
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:
