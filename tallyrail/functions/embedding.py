@@ -9,7 +9,7 @@ dense vector with built-ins would explode every token into a row and shuffle the
 """
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyrail.functions.expressions import quote
-from tallyrail.functions.matrices import to_lists, unit_length
+from tallyrail.functions.matrices import to_lists, to_packed, unit_length
 
 DIMENSIONS = 384
 
@@ -74,13 +74,32 @@ def hashed_text(text: Column | str, dimensions: int = DIMENSIONS) -> Column:
 
 @dataclass(frozen=True)
 class Embedder:
-    """A way to turn a text column into vectors of a fixed length."""
+    """A way to turn texts into unit vectors of a fixed length.
 
-    embed: Callable[[Column | str], Column]
+    Each task calls ``open`` once to get the function that maps a batch of texts to a matrix.
+    """
+
+    open: Callable[[], Callable[[pa.Array], np.ndarray]]
     dimensions: int
 
+    def embed(self, text: Column | str, *, packed: bool = False) -> Column:
+        """The vector of a text, as a list of doubles or, for a search, packed."""
+        encode = to_packed if packed else to_lists
+
+        @F.arrow_udf("binary" if packed else "array<double>")
+        def embedding(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            vectors_of = self.open()
+            for texts in batches:
+                yield encode(unit_length(vectors_of(texts)))
+
+        return embedding(text)
+
+
+def _hashed_vectors(texts: pa.Array) -> np.ndarray:
+    return _signed_sums(texts, DIMENSIONS)[0]
+
 
-HASHING = Embedder(lambda text: hashed_text(text)["embedding"], DIMENSIONS)
+HASHING = Embedder(lambda: _hashed_vectors, DIMENSIONS)
 
 
 def _signed_sums(texts: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarray]:

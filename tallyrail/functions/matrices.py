@@ -1,4 +1,8 @@
-"""Vector columns as NumPy matrices, for the arithmetic that tasks do on their Arrow batches."""
+"""Vector columns as NumPy matrices, for the arithmetic that tasks do on their Arrow batches.
+
+A vector is either a list of numbers or packed: its little-endian doubles as one binary value. Spark copies a list
+element by element at every shuffle, write and hand-over to Python, so vectors that only tasks look into are packed.
+"""
 
 from collections.abc import Iterable
 
@@ -18,9 +22,11 @@ def unit_length(matrix: np.ndarray) -> np.ndarray:
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    """A column of lists of this length as a matrix of doubles. Null elements become NaN."""
+    """A column of vectors of this length as a matrix of doubles. Null elements become NaN."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
+    if _is_packed(vectors):
+        return np.frombuffer(b"".join(vectors.to_numpy(zero_copy_only=False)), "<f8").reshape(-1, dimensions)
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False).reshape(-1, dimensions)
 
 
@@ -30,9 +36,20 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def to_packed(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a column of packed vectors."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * 8 * matrix.shape[1]
+    return pa.Array.from_buffers(
+        pa.binary(), len(matrix), [None, pa.py_buffer(offsets), pa.py_buffer(matrix.astype("<f8", copy=False).tobytes())]
+    )
+
+
 def directions(rows: pa.Table | pa.RecordBatch, dimensions: int) -> tuple[pa.Table, np.ndarray]:
     """The rows whose ``vector`` is usable (of this length, finite, not zero), and these vectors at unit length."""
-    rows = pa.table(rows).filter(pc.equal(pc.list_value_length(rows["vector"]), dimensions))
+    if _is_packed(rows["vector"]):
+        rows = pa.table(rows).filter(pc.equal(pc.binary_length(rows["vector"]), 8 * dimensions))
+    else:
+        rows = pa.table(rows).filter(pc.equal(pc.list_value_length(rows["vector"]), dimensions))
     matrix = to_matrix(rows["vector"], dimensions)
     usable = np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
     return rows.filter(pa.array(usable)), unit_length(matrix[usable])
@@ -65,6 +82,10 @@ def best_matches(
     return query_row, rank.astype(np.int32) + 1, n - 1 - rows_after, steps / SIMILARITY_STEPS
 
 
+def _is_packed(vectors: pa.Array | pa.ChunkedArray) -> bool:
+    return vectors.type in (pa.binary(), pa.large_binary())
+
+
 def _largest(values: np.ndarray, k: int) -> np.ndarray:
     if values.shape[1] > k:
         values.partition(-k, axis=1)

@@ -5,6 +5,8 @@ as ``"<hex>"``. In masked text every keyword, parenthesis and semicolon is real
 patterns can be trusted; :func:`unmask` brings the literals back. "Code" below is masked text in lower case.
 """
 
+import re
+import string
 from collections.abc import Iterable
 
 from tallyrail.functions.expressions import quote, quote_all, struct
@@ -13,23 +15,29 @@ from tallyrail.functions.text import SPACE_PATTERN, squeeze, strip
 # Comments nested deeper than this count as unclosed, so the statement is refused rather than misread.
 MAX_COMMENT_DEPTH = 16
 
-_LETTER = r"A-Za-z_\x{80}-\x{10FFFF}"
-_WORD_CHAR = rf"[{_LETTER}0-9$]"
-_WORD = rf"[{_LETTER}]{_WORD_CHAR}*+"
-_NAME = rf'(?:{_WORD}|"[0-9a-f]*+")'
-_DOLLAR_TAG = rf"\$(?:[{_LETTER}][{_LETTER}0-9]*+)?\$"
+
+def _none_of(chars: Iterable[str]) -> str:
+    """A character class that lists its exceptions one by one, which Java tests with one lookup, unlike ranges."""
+    return "[^" + re.escape("".join(sorted(chars))) + "]"
+
+
+# Every character beyond ASCII may be part of a name.
+_SEPARATORS = set(string.whitespace + string.punctuation) - {"_", "$"}
+_WORD_CHAR = _none_of(_SEPARATORS)
+_LETTER = _none_of([*_SEPARATORS, "$", *string.digits])
+_WORD = f"{_LETTER}{_WORD_CHAR}*+"
+_WORD_START, _WORD_END = f"(?<!{_WORD_CHAR})", f"(?!{_WORD_CHAR})"
+_NAME = f'(?:{_WORD}|"[0-9a-f]*+")'
+_DOLLAR_TAG = rf"\$(?:{_LETTER}{_none_of([*_SEPARATORS, '$'])}*+)?\$"
 # In an outline, this is all that remains of a pair of parentheses.
 _GROUP = r"\(++\)"
+# A reserved word is only a name in "t.limit" and "AS limit". An AS that is itself such a name labels nothing.
+_NOT_AS_NAME = r"(?<![^0-9]\.)(?<!(?<! as|\.) as )"
 
 
 def keyword(words: str) -> str:
-    """A pattern for these alternatives as whole words, unless they name a column, as in ``t.limit``."""
-    return rf"(?<!{_WORD_CHAR})(?<![^0-9]\.)(?:{words})(?!{_WORD_CHAR})"
-
-
-def _clause_keyword(words: str) -> str:
-    """Like :func:`keyword`, and not the label of ``AS limit`` either. An AS that is itself a name labels nothing."""
-    return rf"(?<!(?<! as|\.) as ){keyword(words)}"
+    """A pattern for these alternatives where they stand as keywords."""
+    return f"{_WORD_START}(?=(?:{words}){_WORD_END}){_NOT_AS_NAME}(?:{words}){_WORD_END}"
 
 
 def clean_reply(reply: str) -> str:
@@ -53,7 +61,7 @@ def mask(sql: str) -> str:
             r"'(?:[^']++|'')*+'",
             rf"({_DOLLAR_TAG}).*?\2",
             r'"(?:[^"]++|"")*+"',
-            rf"""(?:(?![eE]'){_WORD}|[^{_LETTER}'"$/-]++|-(?!-)|/(?!\*)|(?!{_DOLLAR_TAG})\$)++""",
+            rf"""(?:(?![eE]'){_WORD}|[^eE'"$/-]|-(?!-)|/(?!\*)|(?!{_DOLLAR_TAG})\$)++""",
         ]
     )
     # What no alternative closes is swallowed to the end of the text and comes out as an empty chunk.
@@ -66,7 +74,7 @@ def mask(sql: str) -> str:
         WHEN chunk RLIKE {string_start} THEN array("'", hex(chunk), "'")
         ELSE array(chunk) END)"""
     # Older servers read "1FROM t" as "1 FROM t", so such a keyword must not hide behind its number.
-    glued_number = quote(rf"[0-9](?<!{_WORD_CHAR}[0-9])[0-9eE]*+(?=(?i:from|join|into|limit)(?!{_WORD_CHAR}))")
+    glued_number = quote(rf"[0-9](?<!{_WORD_CHAR}[0-9])[0-9eE]*+(?=(?i:from|join|into|limit){_WORD_END})")
     joined = f"regexp_replace(array_join(flatten({masked_chunks}), ''), {glued_number}, '$0 ')"
     return f"btrim({squeeze(joined)}, ' ;')"
 
@@ -96,13 +104,13 @@ def with_clause(outlined: str) -> str:
     """The WITH definitions at the start of an outline, or ''."""
     search_or_cycle = rf"(?: search [^()]+? set {_NAME})?(?: cycle [^()]+? using {_NAME})?"
     definition = rf" ?{_NAME} ?(?:{_GROUP} ?)?as(?: not)?(?: materialized)? ?{_GROUP}{search_or_cycle} ?"
-    pattern = rf"(?i)\A{keyword('with')}(?: recursive(?!{_WORD_CHAR}))?{definition}(?:,{definition})*+"
+    pattern = rf"(?i)\A{keyword('with')}(?: recursive{_WORD_END})?{definition}(?:,{definition})*+"
     return f"regexp_extract({outlined}, {quote(pattern)}, 0)"
 
 
 def defined_names(definitions: str) -> str:
     """The bare names that a lower-case :func:`with_clause` defines."""
-    pattern = rf"(?:\Awith(?: recursive(?!{_WORD_CHAR}))?|,) ?({_NAME}) ?(?:{_GROUP} ?)?as(?!{_WORD_CHAR})"
+    pattern = rf"(?:\Awith(?: recursive{_WORD_END})?|,) ?({_NAME}) ?(?:{_GROUP} ?)?as{_WORD_END}"
     return bare_names(f"regexp_extract_all({definitions}, {quote(pattern)}, 1)")
 
 
@@ -111,12 +119,12 @@ def starts_with_select(code: str) -> str:
 
 
 def has_into(code: str) -> str:
-    return f"contains({code}, 'into') AND {code} RLIKE {quote(_clause_keyword('into'))}"
+    return f"contains({code}, 'into') AND {code} RLIKE {quote(keyword('into'))}"
 
 
 def called_functions(code: str, names: Iterable[str]) -> str:
     """Those of ``names`` that the code calls, sorted."""
-    calls = f"regexp_extract_all({code}, " + quote(rf'((?<!{_WORD_CHAR}){_WORD}|"[0-9a-f]*+") ?\(') + ", 1)"
+    calls = f"regexp_extract_all({code}, " + quote(rf'({_WORD_START}{_WORD}|"[0-9a-f]*+") ?\(') + ", 1)"
     return f"sort_array(array_intersect({bare_names(calls)}, array({quote_all(names)})))"
 
 
@@ -128,17 +136,23 @@ def relations(code: str) -> str:
     follows a landmark that leaves ``f`` on top. That excludes the FROM of ``EXTRACT(MONTH FROM x)`` and the commas
     of a select list.
     """
-    not_a_name = keyword("select|from|join|with|values|table|lateral|only|rows from")
+    not_a_name = f"(?:select|from|join|on|where|group|order|limit|with|values|table|lateral|only|rows from){_WORD_END}"
     table = rf"(?!{not_a_name}){_NAME}(?: ?\. ?{_NAME})*+(?! ?\()"
-    lead_in = rf"(?:,|{_clause_keyword('from|join|table')})(?:[ (]|{keyword('lateral|only')})*+"
-    query_start = keyword("select|with(?! ordinality| time zone| ties)|delete|update")
-    from_end = _clause_keyword("where|group by|having|window|order by|limit|offset|fetch|for|values|returning")
-    pattern = rf"{keyword('is (?:not )?distinct from')}|{lead_in}(?:{table})?|{query_start}|{from_end}|[()\[\]]"
+    before_table = f"(?:[ (]|(?:lateral|only){_WORD_END})*+"
+    query_start = "select|with(?! ordinality| time zone| ties)|delete|update"
+    from_end = "where|group by|having|window|order by|limit|offset|fetch|for|values|returning"
+    pattern = "|".join(
+        [
+            r"[()\[\]]",
+            f"(?:,|{keyword('from|join|table')}){before_table}(?:{table})?",
+            keyword(f"{query_start}|{from_end}|is (?:not )?distinct from"),
+        ]
+    )
 
     top = "right(seen.stack, 1)"
     below = "left(seen.stack, length(seen.stack) - 1)"
     opened = "length(mark) - length(replace(mark, '('))"
-    name = f"regexp_replace(mark, {quote('^' + lead_in)}, '')"
+    name = f"regexp_replace(mark, {quote('^(?:,|from|join|table)' + before_table)}, '')"
     lists_table = f"""(startswith(mark, ',') AND {top} = 'f' OR startswith(mark, 'from') AND {top} != 'e'
                        OR startswith(mark, 'join') OR startswith(mark, 'table'))"""
     stack = f"""CASE WHEN mark IN ('(', '[') THEN seen.stack || 'e'
@@ -165,7 +179,7 @@ def bare_names(names: str) -> str:
 
 def paging_clauses(outlined: str) -> str:
     """The end of an outline from its first LIMIT, OFFSET, FETCH or FOR on, or ''."""
-    return f"regexp_extract({outlined}, {quote('(?i)' + _clause_keyword('limit|offset|fetch|for') + '.*')}, 0)"
+    return f"regexp_extract({outlined}, {quote('(?i)' + keyword('limit|offset|fetch|for') + '.*')}, 0)"
 
 
 def around_limit(paging: str, part: str) -> str:

@@ -16,7 +16,9 @@ def strip(text: str) -> str:
 
 def squeeze(text: str) -> str:
     """``text`` trimmed, with each run of white space made one space."""
-    return f"trim(regexp_replace({text}, {quote(SPACE_PATTERN + '++')}, ' '))"
+    # A lone plain space, by far the most common run, is not matched at all.
+    needs_change = quote(f"(?![!-~])(?! [!-~]){SPACE_PATTERN}++")
+    return f"trim(regexp_replace({text}, {needs_change}, ' '))"
 
 
 def preview(text: str, width: int) -> str:

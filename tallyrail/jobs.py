@@ -20,6 +20,6 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
             for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
                 parameters = inspect.signature(function).parameters.values()
                 required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-                if required == ["spark", "folder"] and not name.startswith("_"):
+                if required == ["spark", "folder"] and function.__module__ == module.name and name[0] != "_":
                     jobs[name] = function
     return dict(sorted(jobs.items()))

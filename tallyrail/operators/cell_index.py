@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tallyrail.functions.expressions import named
-from tallyrail.functions.matrices import directions, to_lists, to_matrix
+from tallyrail.functions.matrices import directions, to_lists, to_matrix, to_packed
 from tallyrail.operators.clustering import Cells, draw_directions, fit_cells, max_cells, most_similar
 from tallyrail.operators.nearest import Matcher, Vectors, best_hits
 from tallyrail.session import run_together
@@ -98,7 +98,7 @@ class CellIndex:
         shard_rows = max(1, min(vectors.block_rows, math.ceil(n / spark.sparkContext.defaultParallelism)))
         layout = Layout(cells.centres, cells.sizes, shard_rows)
 
-        schema = f"id {vectors.id_type}, vector array<double>, cell_id int, centre_similarity double, shard int"
+        schema = f"id {vectors.id_type}, vector binary, cell_id int, centre_similarity double, shard int"
         members = _members(vectors, cells, layout, schema)
         centres = pa.table(
             [np.arange(len(cells.sizes), dtype=np.int32), cells.sizes, to_lists(cells.centres)],
@@ -120,7 +120,7 @@ class CellIndex:
         return cls(spark, path)
 
     def members(self) -> DataFrame:
-        """The stored unit vectors with ``cell_id``, ``centre_similarity`` and ``shard``."""
+        """The stored unit vectors, packed, with ``cell_id``, ``centre_similarity`` and ``shard``."""
         return self.spark.read.schema(self._details["schema"]).parquet(f"{self._folder}/vectors")
 
     def centres(self) -> DataFrame:
@@ -167,11 +167,12 @@ def _stage_usable(vectors: Vectors) -> tuple[Vectors, int]:
 
     def usable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from directions(batch, dimensions)[0].to_batches()
+            rows, matrix = directions(batch, dimensions)
+            yield from pa.table({"id": rows["id"], "vector": to_packed(matrix)}).to_batches()
 
     counter = Observation()
-    rows = materialize(vectors.rows.mapInArrow(usable, vectors.rows.schema).observe(counter, *named(n="count(*)")))
-    return replace(vectors, rows=rows), counter.get.get("n", 0)
+    packed = vectors.rows.mapInArrow(usable, f"id {vectors.id_type}, vector binary")
+    return replace(vectors, rows=materialize(packed.observe(counter, *named(n="count(*)")))), counter.get.get("n", 0)
 
 
 def _members(vectors: Vectors, cells: Cells, layout: Layout, schema: str) -> DataFrame:
@@ -186,7 +187,7 @@ def _members(vectors: Vectors, cells: Cells, layout: Layout, schema: str) -> Dat
             yield from pa.table(
                 {
                     "id": rows["id"],
-                    "vector": to_lists(matrix),
+                    "vector": to_packed(matrix),
                     "cell_id": cell,
                     "centre_similarity": np.vecdot(matrix, places.centres[cell]),
                     "shard": places.shard_of(cell, rows["id_hash"].to_numpy()),

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 from tallyrail.functions.expressions import named
-from tallyrail.functions.matrices import directions, to_lists, to_matrix, unit_length
+from tallyrail.functions.matrices import directions, to_matrix, to_packed, unit_length
 from tallyrail.operators.nearest import Vectors
 
 log = logging.getLogger(__name__)
@@ -51,9 +51,9 @@ def draw_directions(vectors: Vectors, n: int) -> np.ndarray:
         for batch in batches:
             _, matrix = directions(batch, dimensions)
             lots, rows = np.unique(np.rint(matrix * 1e6).astype(np.int64) @ mixers, return_index=True)
-            yield pa.record_batch({"lot": lots[:n], "vector": to_lists(matrix[rows[:n]])})
+            yield pa.record_batch({"lot": lots[:n], "vector": to_packed(matrix[rows[:n]])})
 
-    drawn = vectors.rows.mapInArrow(candidates, "lot bigint, vector array<double>").dropDuplicates(["lot"])
+    drawn = vectors.rows.mapInArrow(candidates, "lot bigint, vector binary").dropDuplicates(["lot"])
     return to_matrix(drawn.orderBy("lot").limit(n).toArrow()["vector"], dimensions)
 
 

@@ -1,28 +1,12 @@
-"""Counting and picking among rows that share a key."""
+"""Picking among rows that share a key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallyrail.functions.expressions import named
-
 _HEATS = 4096
 
 
-def count_ids(rows: DataFrame, id_column: str, by: Sequence[str], name: str) -> DataFrame:
-    """The exact number of distinct bigint ids per group.
-
-    Runs of 64 ids are folded into one bit mask before the shuffle. Feeds hand out ids in sequence, so with few
-    groups this moves a small fraction of what ``count(DISTINCT id)`` would, and never more rows.
-    """
-    return (
-        rows.groupBy(*by, *named(_run=f"shiftright({id_column}, 6)"))
-        .agg(*named(_seen=f"bit_or(shiftleft(1L, CAST({id_column} & 63 AS int)))"))
-        .groupBy(*by)
-        .agg(*named(**{name: "coalesce(sum(bit_count(_seen)), 0)"}))
-    )
-
-
 def top_per_group(rows: DataFrame, by: Sequence[str], order: str, n: int, rank: str = "rank_no") -> DataFrame:
     """The first ``n`` rows of each group under the SQL ordering ``order``, numbered from 1.
 

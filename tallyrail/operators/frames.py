@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tallyrail.functions.expressions import named
 
 # Rows that cost much to process are worth a task of their own from this many stored bytes on.
-MIN_BYTES_PER_TASK = 128 << 10
+MIN_BYTES_PER_TASK = 64 << 10
 _ROW_GROUP_BYTES = 128 << 20
 
 
@@ -26,16 +26,19 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= threshold
 
 
-def spread(frame: DataFrame, bytes_per_task: int = MIN_BYTES_PER_TASK) -> DataFrame:
+def spread(frame: DataFrame, *by: str) -> DataFrame:
     """Deal a small input out to the cores ahead of costly row-level work.
 
     A Parquet row group is read by one task, so an input with fewer row groups than cores would leave cores idle.
-    Larger inputs are returned as they are, without a shuffle.
+    Larger inputs are returned as they are, without a shuffle. Dealing ``by`` the row key also serves a later grouping
+    by that key.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(frame)
-    tasks = min(cores, size // bytes_per_task)
-    return frame.repartition(tasks) if tasks > max(1, size // _ROW_GROUP_BYTES) else frame
+    tasks = min(cores, size // MIN_BYTES_PER_TASK)
+    if tasks <= max(1, size // _ROW_GROUP_BYTES) or tasks <= len(frame.inputFiles()):
+        return frame
+    return frame.repartition(tasks, *by)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

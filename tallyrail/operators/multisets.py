@@ -12,9 +12,14 @@ def multiset_differences(gold: DataFrame, candidate: DataFrame) -> DataFrame:
     Null equals null. Both sides are counted in one aggregation, so repeats collapse before the only shuffle.
     """
     both = gold.selectExpr("*", "true AS _is_gold").unionByName(candidate.selectExpr("*", "false AS _is_gold"))
+    return sides_differences(both, "_is_gold")
+
+
+def sides_differences(both: DataFrame, is_gold: str) -> DataFrame:
+    """Like :func:`multiset_differences`, for one frame whose boolean column ``is_gold`` tells the sides apart."""
     return (
-        both.groupBy(*gold.columns)
-        .agg(*named(gold_times="count_if(_is_gold)", candidate_times="count_if(NOT _is_gold)"))
+        both.groupBy(*(column for column in both.columns if column != is_gold))
+        .agg(*named(gold_times=f"count_if({is_gold})", candidate_times=f"count_if(NOT {is_gold})"))
         .where("gold_times != candidate_times")
     )
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tallyrail.catalog import BUSINESS_TABLES
 from tallyrail.functions.expressions import every_case, named, quote, struct
 from tallyrail.functions.periods import within
-from tallyrail.operators.duplicates import count_ids
-from tallyrail.operators.frames import union_all
+from tallyrail.operators.id_sets import count_ids
+from tallyrail.operators.frames import fits_broadcast, union_all
 from tallyrail.operators.joins import lookup
-from tallyrail.plans.analytics.glossary import DISPUTES, SUBJECTS, Dimension, Total
+from tallyrail.plans.analytics.glossary import DISPUTES, MANY_VALUED_KEYS, SUBJECTS, Dimension, Total
 from tallyrail.sources.tables import Tables
 
 
@@ -70,9 +70,12 @@ class Breakdown:
             raise ValueError("Name at least one dimension")
         dimensions = {name: self._dimensions[name] for name in self.by}
         keys = list(dict.fromkeys(dimension.key for dimension in dimensions.values()))
+        # Each grouping set repeats every record, so the keys with few values share one.
+        few_valued = [key for key in keys if key not in MANY_VALUED_KEYS]
+        sets = [[key] for key in keys if key in MANY_VALUED_KEYS] + [few_valued] * bool(few_valued)
         per_key = (
             self._shares(tables)
-            .groupingSets([[key] for key in keys], *keys)
+            .groupingSets(sets, *keys)
             .agg(*self._sums, *named(**{f"by_{key}": f"grouping({key}) = 0" for key in keys}))
         )
         uses = [
@@ -133,11 +136,15 @@ class Breakdown:
         keys = {self._dimensions[name].key: self._dimensions[name].key_column for name in self.by}
         shares = [f"{total.sql} AS {total.name}" for total in totals if total.sql]
         rows = self._filtered(tables).selectExpr(table.key, *keys.values(), *shares)
-        if not table.is_feed:
-            return rows
+        may_repeat = tables.may_repeat(table.name)
         if DISPUTES in totals:
             per_payment = count_ids(tables.landed("disputes"), "dispute_id", [table.key], DISPUTES.name)
-            return rows.dropDuplicates([table.key]).join(per_payment, table.key, "left").fillna({DISPUTES.name: 0})
+            if may_repeat:
+                # Grouping by the key alone needs a sort, but shares its shuffle with a join that is too big to broadcast.
+                rows = rows.distinct() if fits_broadcast(per_payment) else rows.dropDuplicates([table.key])
+            return rows.join(per_payment, table.key, "left").fillna({DISPUTES.name: 0})
+        if not may_repeat:
+            return rows
         if all(total.is_count for total in totals):
             alike = count_ids(rows, table.key, [*keys, *(total.name for total in totals)], "n_alike")
             return alike.selectExpr(*keys, *(f"n_alike * {total.name} AS {total.name}" for total in totals))

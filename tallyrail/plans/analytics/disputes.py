@@ -6,18 +6,17 @@ from pyspark.sql import functions as F
 from tallyrail.functions.expressions import named
 from tallyrail.functions.numbers import percent
 from tallyrail.functions.periods import quarter_start
-from tallyrail.operators.duplicates import count_ids
+from tallyrail.operators.id_sets import count_ids
 from tallyrail.operators.joins import lookup
 from tallyrail.plans.analytics.breakdown import Breakdown
 from tallyrail.sources.tables import Tables
 
 
-def with_payment(tables: Tables, disputes: DataFrame, *payment_columns: str) -> DataFrame:
-    """Those of ``disputes`` whose payment exists, with these expressions of the payment.
+def with_payment(disputes: DataFrame, payments: DataFrame) -> DataFrame:
+    """Those of ``disputes`` whose payment exists, with its columns. ``payments`` may hold repeats.
 
     Few payments are disputed, so they are picked out first and only they take part in the join.
     """
-    payments = tables.landed("payments").selectExpr("transaction_id", *payment_columns)
     wanted = disputes.select("transaction_id").distinct()
     disputed = payments.dropDuplicates(["transaction_id"]).join(wanted, "transaction_id", "left_semi")
     return lookup(disputes, disputed, "transaction_id", spread_by=["dispute_id"])
@@ -27,7 +26,8 @@ def open_disputes_with_amount(spark: SparkSession, folder: str) -> DataFrame:
     """Open disputes with their reason and their payment's amount, largest first."""
     tables = Tables(spark, folder)
     still_open = tables.landed("disputes").where("status = 'OPEN'")
-    at_stake = with_payment(tables, still_open, "amount").select("dispute_id", "reason", "amount").distinct()
+    amounts = tables.landed("payments").selectExpr("transaction_id", "amount")
+    at_stake = with_payment(still_open, amounts).select("dispute_id", "reason", "amount").distinct()
     return at_stake.orderBy(F.desc("amount"), "dispute_id")
 
 

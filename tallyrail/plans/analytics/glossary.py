@@ -64,6 +64,9 @@ AMOUNT = Total("amount_sum", "amount")
 SETTLED = Total("settled_sum", "if(status = 'SUCCESS', amount, NULL)")
 DISPUTES = Total("n_disputes", None)
 
+# The dimension keys whose number of values grows with the business.
+MANY_VALUED_KEYS = ("merchant_id", "card_id", "user_id")
+
 _REGION = Dimension("state_code", ("region",))
 
 SUBJECTS = {

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrail.functions.expressions import named
-from tallyrail.operators.duplicates import count_ids
+from tallyrail.operators.id_sets import count_ids
 from tallyrail.operators.frames import union_all
 from tallyrail.operators.joins import lookup
 from tallyrail.plans.analytics.breakdown import Breakdown

@@ -9,7 +9,7 @@ from tallyrail.catalog import AS_OF
 from tallyrail.functions.expressions import named
 from tallyrail.functions.numbers import percent
 from tallyrail.functions.periods import last_quarter, quarter_start
-from tallyrail.operators.duplicates import count_ids
+from tallyrail.operators.id_sets import count_ids
 from tallyrail.operators.frames import side_by_side, union_all
 from tallyrail.plans.analytics.breakdown import Breakdown
 from tallyrail.sources.tables import Tables

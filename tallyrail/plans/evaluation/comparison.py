@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyrail.functions.expressions import computed_once, named
 from tallyrail.functions.results import logged_signatures, same_multiset, sub_multiset
-from tallyrail.operators.frames import spread
 from tallyrail.operators.joins import lookup
-from tallyrail.operators.multisets import multiset_differences
+from tallyrail.operators.multisets import sides_differences
 from tallyrail.plans.guardrails.runner import SHOWN_ROWS
 from tallyrail.sources.tables import Tables
 
@@ -34,7 +33,7 @@ def compare_logged(records: DataFrame) -> DataFrame:
 def result_match(spark: SparkSession, folder: str) -> DataFrame:
     """For each record with both results: their sizes, the mode of comparison and whether they match."""
     return (
-        compare_logged(spread(Tables(spark, folder).landed("eval_records").where(_HAS_BOTH_RESULTS)))
+        compare_logged(Tables(spark, folder).spread("eval_records").where(_HAS_BOTH_RESULTS))
         .selectExpr(
             *RECORD,
             "size(gold_rows) AS gold_count",
@@ -48,11 +47,12 @@ def result_match(spark: SparkSession, folder: str) -> DataFrame:
 
 def result_row_differences(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that make an answer differ from gold, and how often each side has them."""
-    compared = compare_logged(spread(Tables(spark, folder).landed("eval_records").where(_HAS_BOTH_RESULTS)))
+    compared = compare_logged(Tables(spark, folder).spread("eval_records").where(_HAS_BOTH_RESULTS))
     return (
         compared.where("NOT is_match")
-        .dropDuplicates(list(RECORD))
-        .selectExpr(*RECORD, "is_subset_mode", "size(gold) AS n_gold", "posexplode(gold || agent) AS (place, signature)")
+        .selectExpr(*RECORD, "is_subset_mode", "size(gold) AS n_gold", "gold || agent AS signatures")
+        .distinct()
+        .selectExpr("* EXCEPT (signatures)", "posexplode_outer(signatures) AS (place, signature)")
         .groupBy(*RECORD, "is_subset_mode", "signature")
         .agg(*named(gold_times="int(count_if(place < n_gold))", agent_times="int(count_if(place >= n_gold))"))
         .where("if(is_subset_mode, agent_times > gold_times, agent_times != gold_times)")
@@ -63,12 +63,12 @@ def result_row_differences(spark: SparkSession, folder: str) -> DataFrame:
 def large_result_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Two uncapped readings of "successful payments by region" compared: by place of payment and by the payer's home."""
     tables = Tables(spark, folder)
-    payments = tables.once("payments", "state_code", "user_id", "amount", where="status = 'SUCCESS'")
-    regions = tables.landed("states").select("state_code", "region")
-    homes = lookup(tables.landed("users").select("user_id", "state_code"), regions, "state_code", spread_by=["user_id"])
-
-    def result(regions_by_key: DataFrame, key: str) -> DataFrame:
-        located = lookup(payments, regions_by_key, key, spread_by=["transaction_id"], key_source=tables.landed("payments"))
-        return located.select("region", "amount")
-
-    return multiset_differences(result(regions, "state_code"), result(homes.drop("state_code"), "user_id"))
+    regions = tables.landed("states").selectExpr("state_code", "region")
+    homes = tables.landed("users").selectExpr("user_id", "state_code AS home_code")
+    # Both readings come from one pass over the payments.
+    rows = tables.once("payments", "state_code", "user_id", "amount", where="status = 'SUCCESS'")
+    for parents, key in ((homes, "user_id"), (regions, "state_code")):
+        rows = lookup(rows, parents, key, "left", spread_by=["transaction_id"], key_source=tables.landed("payments"))
+    rows = lookup(rows, regions.toDF("home_code", "home_region"), "home_code", "left", spread_by=["transaction_id"])
+    both = rows.selectExpr("stack(2, true, region, false, home_region) AS (is_gold, region)", "amount")
+    return sides_differences(both.where("region IS NOT NULL"), "is_gold")

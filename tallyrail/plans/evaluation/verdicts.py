@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyrail.functions.expressions import first_case, named
 from tallyrail.functions.numbers import percent
-from tallyrail.operators.duplicates import count_ids
+from tallyrail.operators.id_sets import count_ids
 from tallyrail.operators.frames import spread
 from tallyrail.plans.conversations.replay import MAX_RETRIES
 from tallyrail.plans.evaluation.benchmark import LABELS
@@ -26,7 +26,7 @@ def score_items(records: DataFrame, *columns: str) -> DataFrame:
     A crash is a fault of the infrastructure and no decision of the guardrail, so it is neither right nor wrong.
     Scoring comes before dropping repeats: that way verdicts are shuffled instead of whole results.
     """
-    judged = compare_logged(spread(records)).selectExpr(
+    judged = compare_logged(spread(records, *RECORD)).selectExpr(
         "*",
         "crash_error IS NOT NULL AS infra_error",
         "agent_failed OR crash_error IS NOT NULL AS agent_rejected",

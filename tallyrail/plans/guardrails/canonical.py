@@ -26,19 +26,16 @@ def canonicalize(limited: DataFrame) -> DataFrame:
     and uniform spacing. Literals and quoted names are kept. A statement is ``incomplete`` if a clause or an operand is
     missing, as in a reply that was cut off. That is not the whole grammar; the rest is checked when a statement runs.
     """
-    keywords = quote_all(KEYWORDS)
-    before, after = "get(_lexemes, i - 1)", "coalesce(get(_lexemes, i + 1), '')"
-    # After a dot, any word is a name.
-    words = f"transform(_lexemes, (lexeme, i) -> if({before} = '.' AND lexeme RLIKE '^[a-z]', 'name', lexeme))"
+    is_function_or_type = "left(get(_lexemes, i + 1), 1) IN ('(', \"'\")"
+    in_capitals = f"(lexeme IN ({quote_all(KEYWORDS)}) OR {is_function_or_type}) AND NOT get(_lexemes, i - 1) <=> '.'"
+    spaced = f"array_join(transform(_lexemes, (lexeme, i) -> if({in_capitals}, upper(lexeme), lexeme)), ' ')"
     gap = quote(f" (?:{_any_of(NEEDS_MORE)}) (?:{_any_of(ENDS_A_PART)}) ")
-    is_call = f"""lexeme = '(' AND {before} RLIKE '^[a-z_"]' AND {before} NOT IN ({keywords})"""
-    touches = f"i = 0 OR lexeme IN (',', ')', '.', '::', '[', ']') OR {before} IN ('(', '.', '::', '[') OR {is_call}"
-    in_capitals = f"""NOT {before} <=> '.' AND (lexeme IN ({keywords}) OR left({after}, 1) IN ('(', "'"))"""
-    spelled = f"CASE WHEN lexeme = '!=' THEN '<>' WHEN {in_capitals} THEN upper(lexeme) ELSE lexeme END"
-    printed = f"array_join(transform(_lexemes, (lexeme, i) -> if({touches}, '', ' ') || {spelled}), '')"
+    needless_space = quote(rf" (?:(?=[,)\[\]]|\. |::)|(?<=[(\[] | \. |:: )|(?=\()(?<=[\w\"] )(?<!\b(?:{_any_of(KEYWORDS)}) ))")
+    printed = f"replace(regexp_replace(_spaced, {needless_space}, ''), ' != ', ' <> ')"
     return (
         limited.selectExpr("*", f"{sql_text.lexemes('lower(limited)')} AS _lexemes")
-        .selectExpr("* EXCEPT (verdict)", f"if(array_join({words}, ' ') RLIKE {gap}, 'incomplete', verdict) AS verdict")
+        .selectExpr("*", f"{spaced} AS _spaced")
+        .selectExpr("* EXCEPT (verdict)", f"if(_spaced RLIKE {gap}, 'incomplete', verdict) AS verdict")
         .selectExpr(*limited.columns, f"if(verdict = 'valid', {sql_text.unmask(printed)}, NULL) AS canonical_sql")
     )
 
@@ -51,4 +48,4 @@ def sql_canonical_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _any_of(lexemes: list[str]) -> str:
-    return "|".join(rf"\Q{lexeme}\E" for lexeme in lexemes)
+    return "|".join(rf"\Q{lexeme.upper()}\E" for lexeme in lexemes)

@@ -45,7 +45,7 @@ class Sandbox:
 
         def register(name: str) -> None:
             # The feeds lose their repeats once, not in a shuffle of every statement.
-            rows = materialize(private.once(name)) if BUSINESS_TABLES[name].is_feed else private.landed(name)
+            rows = materialize(private.once(name)) if private.may_repeat(name) else private.landed(name)
             rows.createTempView(name)
 
         concurrently(self.spark, register, reversed(BUSINESS_TABLES))

@@ -6,7 +6,6 @@ from tallyrail.functions import embedding
 from tallyrail.functions.embedding import HASHING
 from tallyrail.functions.expressions import named
 from tallyrail.operators.cell_index import CellIndex
-from tallyrail.operators.frames import spread
 from tallyrail.operators.nearest import Vectors, nearest
 from tallyrail.sources.scratch import scratch_path
 from tallyrail.sources.stored import StoredTable
@@ -18,15 +17,15 @@ TARGET_RECALL = 0.95
 
 def corpus_token_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Each token with the vector entry and sign that it hashes to, and how common it is. Shows the collisions."""
-    documents = spread(Tables(spark, folder).landed("documents"))
+    documents = Tables(spark, folder).spread("documents")
     # In a document's sorted tokens, the first of equal ones stands for the document. So no (token, document) pairs
     # have to be shuffled for a distinct count.
     return (
         documents.selectExpr(f"sort_array({embedding.tokens('text')}) AS tokens")
-        .selectExpr("tokens", "posexplode_outer(tokens) AS (place, token)")
+        .selectExpr("inline(arrays_zip(tokens, array('') || tokens)) AS (token, previous)")
         .where("token IS NOT NULL")
         .groupBy("token")
-        .agg(*named(occurrences="count(*)", n_documents="count_if(NOT token <=> get(tokens, place - 1))"))
+        .agg(*named(occurrences="count(*)", n_documents="count_if(token != previous)"))
         .selectExpr("*", "md5(token) AS digest")
         .selectExpr(
             "token",
@@ -40,7 +39,7 @@ def corpus_token_buckets(spark: SparkSession, folder: str) -> DataFrame:
 
 def corpus_embeddings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Embed every document in full, and replace the vectors at ``output``."""
-    documents = spread(Tables(spark, folder).landed("documents"))
+    documents = Tables(spark, folder).spread("documents")
     vectors = documents.select("doc_id", embedding.hashed_text("text").alias("hashed")).select("doc_id", "hashed.*")
     return StoredTable(spark, output or scratch_path(spark, "corpus-embeddings")).replace(vectors)
 
@@ -60,7 +59,8 @@ def corpus_search_approx(spark: SparkSession, folder: str, output: str | None =
 
 
 def _questions_and_documents(tables: Tables) -> tuple[Vectors, Vectors]:
+    vector = HASHING.embed("text", packed=True)
     return (
-        Vectors.of(tables.landed("benchmark"), "item_id", HASHING.embed("text"), HASHING.dimensions),
-        Vectors.of(spread(tables.landed("documents")), "doc_id", HASHING.embed("text"), HASHING.dimensions),
+        Vectors.of(tables.landed("benchmark"), "item_id", vector, HASHING.dimensions),
+        Vectors.of(tables.spread("documents"), "doc_id", vector, HASHING.dimensions),
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyrail.catalog import BUSINESS_TABLES, Field, Table
 from tallyrail.functions.expressions import named
-from tallyrail.operators.duplicates import count_ids
+from tallyrail.operators.id_sets import count_ids
 from tallyrail.operators.frames import literal_frame, union_all
 from tallyrail.session import concurrently, run_together
 from tallyrail.sources.files import Location
@@ -56,7 +56,7 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
 def sample_rows(tables: Tables, table: Table, n: int = SAMPLE_ROWS, seed: int = 0) -> DataFrame:
     """``n`` different rows drawn at random, repeatably for a seed. It is a top-n by a hash of the key, not a sort."""
     lot = F.expr(f"xxhash64({table.key}, {seed})")
-    if not table.is_feed:
+    if not tables.may_repeat(table.name):
         return tables.landed(table.name).orderBy(lot).limit(n)
     drawn = tables.keys(table.name).orderBy(lot).limit(n)
     return tables.landed(table.name).join(F.broadcast(drawn), table.key, "left_semi").distinct()

@@ -137,6 +137,7 @@ def load_export(lines: DataFrame, output: str, label: str | None = None) -> Ware
     }
     writers["quarantine"] = refused_lines(judged).write.partitionBy("table_name")
     concurrently(spark, lambda name: writers[name].parquet(f"{output}/{folder}/{name}"), reversed(writers))
+    Tables(spark, f"{output}/{folder}").declare_no_repeats()
     Versions(spark, output).commit(folder=folder, missing_files=missing, label=label)
     return Warehouse(spark, output)
 

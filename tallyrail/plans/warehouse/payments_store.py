@@ -29,18 +29,21 @@ def merge_export(target: StoredTable, lines: DataFrame, quarantine: StoredTable)
         ("transaction_id IS NULL", "'missing_key'"),
     ]
     records = parse_records(record_lines(lines, PAYMENTS), PAYMENTS).selectExpr("*", f"{first_case(unusable)} AS reason")
-    updates = top_per_group(records.where("reason IS NULL"), ["transaction_id"], "file_id DESC, line_no DESC", 1)
-
-    row = f"struct({', '.join(PAYMENTS.columns)})"
-    compared = updates.join(target.read().selectExpr("transaction_id", f"{row} AS stored"), "transaction_id", "left")
-    differing = compared.where(f"NOT {row} <=> stored").selectExpr(
-        *PAYMENTS.columns, "if(stored IS NULL, 'inserted', 'updated') AS change_kind"
-    )
-    changes, _ = run_together(
+    latest = top_per_group(records.where("reason IS NULL"), ["transaction_id"], "file_id DESC, line_no DESC", 1)
+    updates, _ = run_together(
         target.spark,
-        lambda: materialize(differing),
+        lambda: materialize(latest.selectExpr(*PAYMENTS.columns)),
         lambda: quarantine.replace(records.where("reason IS NOT NULL").selectExpr(*POSITION, "reason", "line_text")),
     )
+
+    # The updates have a measured size now, so an export that is small next to the table spares it a shuffle.
+    row = f"struct({', '.join(PAYMENTS.columns)})"
+    affected = target.read().join(updates, "transaction_id", "left_semi").selectExpr("transaction_id", f"{row} AS stored")
+    changes = materialize(
+        updates.join(affected, "transaction_id", "left")
+        .where(f"NOT {row} <=> stored")
+        .selectExpr(*PAYMENTS.columns, "if(stored IS NULL, 'inserted', 'updated') AS change_kind")
+    )
     if not changes.isEmpty():
         target.upsert(changes.drop("change_kind"), ["transaction_id"])
     merged = target.read().join(changes.select("transaction_id", "change_kind"), "transaction_id", "left")

@@ -7,40 +7,57 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyrail.catalog import AS_OF, BUSINESS_TABLES, Field, Table
+from tallyrail.catalog import AS_OF, BUSINESS_TABLES, PAYMENTS, Field, Table
 from tallyrail.functions.expressions import any_of, every_case, named, quote, quote_all, struct
-from tallyrail.operators.duplicates import count_ids
+from tallyrail.operators.id_sets import count_ids, pack_ids, without_ids
 from tallyrail.operators.frames import union_all
 from tallyrail.operators.joins import lookup
 from tallyrail.plans.analytics.disputes import with_payment
+from tallyrail.sources.scratch import materialize
 from tallyrail.sources.tables import Tables
 
 
 def key_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """Primary key and unique values held by several rows. One version means that the rows are mere repeats."""
+    """Primary key and unique values held by several rows. One version means that the rows are mere repeats.
+
+    Whole rows are never shuffled: those with the same primary key are told apart by a 64-bit hash.
+    """
     tables = Tables(spark, folder)
 
-    def values(table: Table) -> DataFrame:
-        # Only rows with the same primary key are told apart by a hash, which spares shuffling whole rows.
-        fingerprint = "xxhash64(" + ", ".join(f"{column}, {column} IS NULL" for column in table.columns) + ")"
+    def fingerprinted(table: Table) -> DataFrame:
+        cells = ", ".join(f"{column}, {column} IS NULL" for column in table.columns)
+        return tables.landed(table.name).selectExpr(table.key, *table.unique_columns, f"xxhash64({cells}) AS fingerprint")
+
+    def values(rows: DataFrame, table: Table) -> DataFrame:
         checked = [table.key, *table.unique_columns]
-        pairs = ", ".join(f"'{column}', CAST({column} AS string)" for column in checked)
-        return tables.landed(table.name).selectExpr(
+        pairs = ", ".join(f"'{column}', string({column})" for column in checked)
+        return rows.selectExpr(
             f"'{table.name}' AS table_name",
             f"stack({len(checked)}, {pairs}) AS (column_name, key_value)",
-            f"CAST({table.key if table.unique_columns else 'NULL'} AS string) AS row_key",
-            f"{fingerprint} AS fingerprint",
+            f"string({table.key}) AS row_key",
+            "fingerprint",
         )
 
+    # Counting versions takes two shuffles. In the largest table, one is enough for all ids whose rows agree.
+    rows = {name: fingerprinted(table) for name, table in BUSINESS_TABLES.items()}
+    per_id = rows["payments"].groupBy(PAYMENTS.key).agg(*named(n="count(*)", agree="min(fingerprint) = max(fingerprint)"))
+    repeated = materialize(per_id.where("n > 1"))
+    conflicts = repeated.where("NOT agree").select(PAYMENTS.key)
+    if conflicts.isEmpty():
+        del rows["payments"]
+    else:
+        rows["payments"] = lookup(rows["payments"], conflicts, PAYMENTS.key, "left_semi", spread_by=["fingerprint"])
+
     value = ("table_name", "column_name", "key_value")
     return (
-        union_all(map(values, BUSINESS_TABLES.values()))
+        union_all(values(frame, BUSINESS_TABLES[name]) for name, frame in rows.items())
         .where("key_value IS NOT NULL")
         .groupBy(*value, "row_key", "fingerprint")
         .agg(*named(copies="count(*)"))
         .groupBy(*value)
         .agg(*named(n_rows="sum(copies)", n_versions="count(*)"))
         .where("n_rows > 1")
+        .union(repeated.where("agree").selectExpr("'payments'", f"'{PAYMENTS.key}'", f"string({PAYMENTS.key})", "n", "1L"))
     )
 
 
@@ -82,8 +99,13 @@ def foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
         parent = BUSINESS_TABLES[field.parent]
         known = landed[parent.name].selectExpr(f"{parent.key} AS {field.name}")
         children = landed[child.name].where(f"{field.name} IS NOT NULL")
-        known = known.distinct() if parent.is_feed else known
-        return lookup(children, known, field.name, "left_anti", spread_by=[child.key]).selectExpr(
+        if parent.is_feed:
+            # This parent is far larger than its child, so it is only met as a packed set.
+            missing = without_ids(children.select(field.name).distinct(), field.name, pack_ids(known, field.name))
+            found = lookup(children, missing, field.name, "left_semi", spread_by=[child.key])
+        else:
+            found = lookup(children, known, field.name, "left_anti", spread_by=[child.key])
+        return found.selectExpr(
             f"'{child.name}' AS child_table",
             f"'{field.name}' AS child_column",
             f"CAST({field.name} AS string) AS missing_value",
@@ -102,7 +124,8 @@ def cross_row_rule_violations(spark: SparkSession, folder: str, data_end: date =
     holders = tables.landed("cards").selectExpr("card_id", "user_id AS holder_id")
     card_payments = lookup(payments.where("card_id IS NOT NULL"), holders, "card_id", spread_by=["transaction_id"])
     disputes = tables.once("disputes", "transaction_id", "opened_date")
-    disputed = with_payment(tables, disputes, "status = 'SUCCESS' AS succeeded", "date(transaction_ts) AS paid_on")
+    outcomes = payments.selectExpr("transaction_id", "status = 'SUCCESS' AS succeeded", "date(transaction_ts) AS paid_on")
+    disputed = with_payment(disputes, outcomes)
     disputes_per_payment = disputed.groupBy("transaction_id").agg(*named(n_disputes="count(*)"))
 
     def breaking(rows: DataFrame, record_id: str, **rules: str) -> DataFrame:

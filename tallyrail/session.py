@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sketches and short lists are small, so many of them can be built in memory before a task resorts to sorting.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Recording the call site of every column costs about ten JVM calls each while a plan is built.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

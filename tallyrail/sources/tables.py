@@ -5,8 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrail.catalog import BUSINESS_TABLES, FEED_KEYS, SCHEMAS
+from tallyrail.operators.frames import spread
+from tallyrail.operators.id_sets import distinct_ids
+from tallyrail.sources.files import Location
 
 MAX_BYTES_PER_BATCH = 64 << 30
+_NO_REPEATS = "_NO_REPEATS"
 
 
 @dataclass(frozen=True)
@@ -23,23 +27,35 @@ class Tables:
         """Every stored row, repeats included."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def once(self, name: str, *columns: str, where: str | None = None) -> DataFrame:
+    def may_repeat(self, name: str) -> bool:
+        """Whether readers have to drop repeated rows, which takes a shuffle."""
+        return name in FEED_KEYS and not Location(self.spark, f"{self.folder}/{_NO_REPEATS}").exists()
+
+    def declare_no_repeats(self) -> None:
+        """Tell all later readers that the tables in this folder hold each record once."""
+        Location(self.spark, f"{self.folder}/{_NO_REPEATS}").write_text("")
+
+    def spread(self, name: str) -> DataFrame:
+        """Like :meth:`landed`, for costly row-level work: a small table is first dealt out to all cores by its key."""
+        rows = self.landed(name)
+        return spread(rows, *FEED_KEYS.get(name, rows.columns[:1]))
+
+    def once(self, name: str, *columns: str, where: str | None = None, costly: bool = False) -> DataFrame:
         """Each record once. ``columns`` are SQL expressions; a feed's key is put in front of them.
 
         Filtering and projecting come first, so only what the caller needs is shuffled to drop the repeats.
         """
-        rows, key = self.landed(name), FEED_KEYS.get(name, ())
+        rows, key = self.spread(name) if costly else self.landed(name), FEED_KEYS.get(name, ())
         if where:
             rows = rows.where(where)
         if columns:
             rows = rows.selectExpr(*key, *columns)
-        return rows.distinct() if key else rows
+        return rows.distinct() if self.may_repeat(name) else rows
 
     def keys(self, name: str) -> DataFrame:
         """The distinct primary keys of a business table."""
-        table = BUSINESS_TABLES[name]
-        keys = self.landed(name).select(table.key)
-        return keys.distinct() if table.is_feed else keys
+        rows, key = self.landed(name), BUSINESS_TABLES[name].key
+        return distinct_ids(rows, key) if self.may_repeat(name) else rows.selectExpr(key)
 
     def stream(self, name: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
         """The table's files as they arrive."""

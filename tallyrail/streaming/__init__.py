@@ -4,6 +4,7 @@ Each ``follow_*`` function starts a stream that keeps its checkpoint and its tab
 there resumes it. With an ``interval`` it runs until it is stopped, otherwise until it has caught up. Each ``stream_*``
 function catches up and returns the stored result.
 
-Rows may repeat or come late by any amount and must still count exactly once, so there are no watermarks: the keys
-seen so far are kept in RocksDB, on disk, spread evenly over the executors.
+Rows may repeat or come late by any amount and must still count exactly once, so no watermark could ever expire state.
+Instead of a state store that grows by an entry per row, the streams keep what they must remember in compact Parquet
+tables and merge each batch with the batch operators, which also cope with hot keys.
 """

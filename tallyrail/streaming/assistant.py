@@ -5,22 +5,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyrail.functions.expressions import named, quote
 from tallyrail.functions.periods import hour_start
+from tallyrail.operators.frames import spread
 from tallyrail.plans.conversations.sessions import gather_sessions, last_resets, session_events, session_overview
-from tallyrail.plans.guardrails.replies import ATTEMPT, REPLIES, attempts_of
+from tallyrail.plans.guardrails.replies import ATTEMPT, DECISION, REPLIES, attempts_of
 from tallyrail.plans.guardrails.screen import screen
 from tallyrail.plans.traces.events import LATENCY, TRACE_SUFFIX, parse_lines
 from tallyrail.plans.traces.latency import EVENT_COUNTS
 from tallyrail.sources.scratch import scratch_path
-from tallyrail.sources.stored import StoredTable, replace_partitions
+from tallyrail.sources.stored import StoredTable
 from tallyrail.sources.tables import Tables
-from tallyrail.streaming.runtime import cached, each_batch, start
+from tallyrail.streaming.runtime import BatchTable, add_totals, only_new, start
 
 
 def follow_sessions(tables: Tables, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep the table ``sessions`` current. The table ``resets`` remembers each last reset, to judge late turns by.
 
-    The tables are the state. Merging into them is a join and an aggregation, so the requests of one busy conversation
-    are not funnelled through one state key, and merging the same requests again changes nothing.
+    Only the sessions that a batch touches are rebuilt, and merging the same requests again changes nothing.
     """
 
     def merge(events: DataFrame, _: int) -> None:
@@ -38,7 +38,7 @@ def follow_sessions(tables: Tables, output: str, interval: str | None = None) ->
         sessions.upsert(changed, ["session_id"], remove_if="turns IS NULL")
         resets.upsert(cleared, ["session_id"])
 
-    return start(tables.spark, each_batch(session_events(tables.stream("chat_requests")), merge), output, interval)
+    return start(session_events(tables.stream("chat_requests")), merge, output, interval)
 
 
 def stream_session_store(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -49,28 +49,23 @@ def stream_session_store(spark: SparkSession, folder: str, output: str | None =
 
 
 def follow_replies(tables: Tables, output: str, interval: str | None = None) -> StreamingQuery:
-    """Screen each new request's attempts, add the refused ones to ``refusals`` and keep ``counts`` current."""
+    """Screen each new request's attempts, add the refused ones to ``audit/decision=refused``, and keep ``counts``."""
     key = ["request_day", "verdict"]
 
-    def record(attempts: DataFrame, batch_id: int) -> None:
-        counts = StoredTable(attempts.sparkSession, f"{output}/counts")
-        with cached(attempts):
-            refused = attempts.where("verdict != 'valid'").selectExpr("*", f"{batch_id}L AS batch_id")
-            replace_partitions(refused, f"{output}/refusals", "batch_id")
-            # Counts are added to, so a batch that comes again must find its own label and leave them alone.
-            if counts.label() == f"batch {batch_id}":
-                return
-            added = attempts.groupBy(*key).agg(*named(n_attempts="count(*)", n_requests="count(DISTINCT request_id)"))
-            if counts.exists():
-                both = added.unionByName(counts.read().join(added, key, "left_semi"))
-                added = both.groupBy(*key).agg(*named(n_attempts="sum(n_attempts)", n_requests="sum(n_requests)"))
-            counts.upsert(added, key, label=f"batch {batch_id}")
-
-    requests = tables.stream("chat_requests").selectExpr("request_id", "date(request_ts) AS request_day", REPLIES)
-    screened = screen(attempts_of(requests.dropDuplicates(["request_id"])), "cleaned_sql").selectExpr(
-        *ATTEMPT, *key, "offenders", "message", "if(verdict = 'valid', NULL, cleaned_sql) AS cleaned_sql"
-    )
-    return start(tables.spark, each_batch(screened, record), output, interval)
+    def record(requests: DataFrame, batch_id: int) -> None:
+        spark = requests.sparkSession
+        attempts = screen(attempts_of(requests), "cleaned_sql").selectExpr(
+            *ATTEMPT, *key, "offenders", "message", "cleaned_sql", f"{DECISION} AS decision"
+        )
+        audit = BatchTable(spark, f"{output}/audit", attempts.schema)
+        audit.add(attempts, batch_id, "decision")
+        by_day = audit.read(f"batch_id = {batch_id}").groupBy(*key)
+        added = by_day.agg(*named(n_attempts="count(*)", n_requests="count(DISTINCT request_id)"))
+        add_totals(StoredTable(spark, f"{output}/counts"), added, key, {"n_attempts": "sum", "n_requests": "sum"}, batch_id)
+
+    arriving = tables.stream("chat_requests").selectExpr("request_id", "date(request_ts) AS request_day", REPLIES)
+    handle = only_new(["request_id"], output, record, prepare=lambda batch: spread(batch, "request_id"))
+    return start(arriving, handle, output, interval)
 
 
 def stream_sql_screen(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -82,28 +77,25 @@ def stream_sql_screen(spark: SparkSession, folder: str, output: str | None = Non
 
 def follow_traces(tables: Tables, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep the table ``health`` current: each batch upserts the hours and steps that it changes."""
-    key = ["hour_start", "node"]
-    lines = tables.stream("file_lines").where(f"endswith(file_name, {quote(TRACE_SUFFIX)})")
-    hourly = (
-        parse_lines(lines, "elapsed_ms")
-        .where("is_event")
-        .selectExpr("file_id", "line_no", "event", "node", f"{hour_start('written_ts')} AS hour_start", f"{LATENCY} AS ms")
-        .dropDuplicates(["file_id", "line_no"])
-        .groupBy(*key)
-        .agg(
-            *named(
-                **{name: f"count_if(event = '{kind}')" for name, kind in EVENT_COUNTS.items()},
-                mean_ms="avg(ms)",
-                max_ms="max(ms)",
-            )
-        )
-    )
-    health = StoredTable(tables.spark, f"{output}/health")
-    return start(tables.spark, each_batch(hourly, lambda rows, _: health.upsert(rows, key), "update"), output, interval)
+    position, key = ["file_id", "line_no"], ["hour_start", "node"]
+    totals = dict.fromkeys([*EVENT_COUNTS, "n_latencies", "total_ms"], "sum") | {"max_ms": "max"}
+
+    def events_of(lines: DataFrame) -> DataFrame:
+        events = parse_lines(spread(lines, *position), "elapsed_ms").where("is_event")
+        return events.selectExpr(*position, f"{hour_start('written_ts')} AS hour_start", "node", "event", f"{LATENCY} AS ms")
+
+    def merge(events: DataFrame, batch_id: int) -> None:
+        counts = (f"bigint(event = '{kind}') AS {name}" for name, kind in EVENT_COUNTS.items())
+        shares = events.selectExpr(*key, *counts, "bigint(ms IS NOT NULL) AS n_latencies", "ms AS total_ms", "ms AS max_ms")
+        health = StoredTable(events.sparkSession, f"{output}/health")
+        add_totals(health, shares, key, totals, batch_id, "try_divide(total_ms, n_latencies) AS mean_ms")
+
+    arriving = tables.stream("file_lines").where(f"endswith(file_name, {quote(TRACE_SUFFIX)})")
+    return start(arriving, only_new(position, output, merge, prepare=events_of), output, interval)
 
 
 def stream_node_health(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Calls, errors and latency per hour and step. A late line counts in its own hour, and a bad one is skipped."""
     output = output or scratch_path(spark, "node-health")
     follow_traces(Tables(spark, folder), output).awaitTermination()
-    return StoredTable(spark, f"{output}/health").read()
+    return StoredTable(spark, f"{output}/health").read().selectExpr("hour_start", "node", *EVENT_COUNTS, "mean_ms", "max_ms")

@@ -4,15 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyrail.catalog import PAYMENTS
-from tallyrail.functions.expressions import any_of, first_case, named
+from tallyrail.functions.expressions import any_of, first_case
+from tallyrail.functions.numbers import percent
 from tallyrail.operators.joins import flag_orphans
-from tallyrail.plans.analytics.glossary import RECORDS, SETTLED, SUBJECTS, SUCCESSES
+from tallyrail.plans.analytics.disputes import with_payment
+from tallyrail.plans.analytics.glossary import SETTLED, SUCCESSES
 from tallyrail.sources.scratch import scratch_path
-from tallyrail.sources.stored import StoredTable, replace_partitions
+from tallyrail.sources.stored import StoredTable
 from tallyrail.sources.tables import Tables
-from tallyrail.streaming.runtime import cached, each_batch, start
+from tallyrail.streaming.runtime import BatchTable, add_totals, having_keys, only_new, start
 
-DAILY_METRICS = ("volume", "gmv", "success_rate_pct")
+_CHECKED = f"{PAYMENTS.schema}, outcome string, destination string"
+_MATCH = """dispute_id bigint, transaction_id bigint, reason string, dispute_status string, merchant_id bigint,
+            amount decimal(12,2), days_to_dispute int"""
 
 
 def check_payments(payments: DataFrame, parents: Tables) -> DataFrame:
@@ -27,72 +31,86 @@ def check_payments(payments: DataFrame, parents: Tables) -> DataFrame:
 def follow_payments(tables: Tables, output: str, interval: str | None = None) -> StreamingQuery:
     """Add each new payment to ``payments/destination=accepted`` or, with its reason, to ``destination=quarantine``.
 
-    The parent tables are read anew for each batch. A batch has folders of its own, so repeating it doubles nothing.
+    The parent tables are read anew for each batch.
     """
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            checked = check_payments(batch, Tables(batch.sparkSession, tables.folder)).selectExpr(
-                "*", "if(outcome = 'stored', 'accepted', 'quarantine') AS destination", f"{batch_id}L AS batch_id"
-            )
-            replace_partitions(checked, f"{output}/payments", "destination", "batch_id")
+    def store(payments: DataFrame, batch_id: int) -> None:
+        spark = payments.sparkSession
+        checked = check_payments(payments, Tables(spark, tables.folder))
+        routed = checked.selectExpr("*", "if(outcome = 'stored', 'accepted', 'quarantine') AS destination")
+        BatchTable(spark, f"{output}/payments", _CHECKED).add(routed, batch_id, "destination")
 
-    return start(tables.spark, each_batch(_new_payments(tables, *PAYMENTS.columns[1:]), store), output, interval)
+    return start(tables.stream("payments"), only_new([PAYMENTS.key], output, store), output, interval)
 
 
 def stream_payments_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Take in the payments that have arrived, and return all so far with their outcome."""
     output = output or scratch_path(spark, "payments-stream")
     follow_payments(Tables(spark, folder), output).awaitTermination()
-    stored = spark.read.schema(f"{PAYMENTS.schema}, outcome string").parquet(f"{output}/payments")
-    return stored.selectExpr(*PAYMENTS.columns, "outcome")
+    return BatchTable(spark, f"{output}/payments", _CHECKED).read().drop("destination")
 
 
 def follow_daily_metrics(tables: Tables, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep the table ``metrics`` current: each batch upserts the days and rails that it changes."""
-    key, totals = ["payment_day", "transaction_type"], (RECORDS, SUCCESSES, SETTLED)
-    daily = (
-        _new_payments(tables, "date(transaction_ts) AS payment_day", "transaction_type", "status", "amount")
-        .where("payment_day IS NOT NULL")
-        .groupBy(*key)
-        .agg(*named(**{total.name: f"sum({total.sql})" for total in totals}))
-        .selectExpr(*key, *(f"{SUBJECTS['payments'].metrics[name].formula} AS {name}" for name in DAILY_METRICS))
+    key, totals = ["payment_day", "transaction_type"], dict.fromkeys(["volume", "n_successes", "gmv"], "sum")
+
+    def merge(payments: DataFrame, batch_id: int) -> None:
+        shares = payments.selectExpr(*key, "1L AS volume", "n_successes", "CAST(settled AS decimal(22,2)) AS gmv")
+        rate = f"{percent('n_successes', 'volume')} AS success_rate_pct"
+        add_totals(StoredTable(payments.sparkSession, f"{output}/metrics"), shares, key, totals, batch_id, rate)
+
+    dated = (
+        tables.stream("payments")
+        .where("transaction_ts IS NOT NULL")
+        .selectExpr(
+            PAYMENTS.key,
+            "date(transaction_ts) AS payment_day",
+            "transaction_type",
+            f"bigint({SUCCESSES.sql}) AS n_successes",
+            f"{SETTLED.sql} AS settled",
+        )
     )
-    metrics = StoredTable(tables.spark, f"{output}/metrics")
-    return start(tables.spark, each_batch(daily, lambda rows, _: metrics.upsert(rows, key), "update"), output, interval)
+    return start(dated, only_new([PAYMENTS.key], output, merge), output, interval)
 
 
 def stream_daily_rail_metrics(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Volume, value and success rate per day and rail. A late payment counts on its own day."""
     output = output or scratch_path(spark, "daily-metrics")
     follow_daily_metrics(Tables(spark, folder), output).awaitTermination()
-    return StoredTable(spark, f"{output}/metrics").read()
+    return StoredTable(spark, f"{output}/metrics").read().drop("n_successes")
 
 
 def follow_disputes(tables: Tables, output: str, interval: str | None = None) -> StreamingQuery:
-    """Add each dispute to the table ``matches`` once both it and its payment have arrived, however far apart."""
-    writer = _matched_disputes(tables).writeStream.format("parquet").option("path", f"{output}/matches")
-    return start(tables.spark, writer, output, interval)
-
-
-def stream_dispute_matching(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Each dispute with its payment's merchant and amount. Disputes that wait for their payment survive a restart."""
-    output = output or scratch_path(spark, "dispute-matches")
-    follow_disputes(Tables(spark, folder), output).awaitTermination()
-    return spark.read.parquet(f"{output}/matches")
+    """Add each dispute to the table ``matches`` once both it and its payment have arrived, however far apart.
 
+    The needed columns of both feeds are kept. New payments are looked up among the earlier disputes, and new disputes
+    among all payments, so two histories are never joined with each other.
+    """
+    payments = tables.stream("payments").selectExpr(PAYMENTS.key, "merchant_id", "amount", "date(transaction_ts) AS paid_on")
+    disputes = tables.stream("disputes").where("transaction_id IS NOT NULL").drop("resolved_date")
 
-def _new_payments(tables: Tables, *columns: str) -> DataFrame:
-    return tables.stream("payments").selectExpr(PAYMENTS.key, *columns).dropDuplicates([PAYMENTS.key])
+    def match(batch: DataFrame, batch_id: int) -> None:
+        arrivals = BatchTable(batch.sparkSession, f"{output}/arrivals", batch.schema)
+        matches = BatchTable(batch.sparkSession, f"{output}/matches", _MATCH)
+        arrivals.add(batch, batch_id, "feed")
 
+        def feeds(batches: str) -> tuple[DataFrame, DataFrame]:
+            rows = arrivals.read(batches)
+            return (
+                rows.where("feed = 'payments'").selectExpr(*payments.columns),
+                rows.where("feed = 'disputes'").selectExpr(*disputes.columns),
+            )
 
-def _matched_disputes(tables: Tables) -> DataFrame:
-    disputes = tables.stream("disputes").where("transaction_id IS NOT NULL").drop("resolved_date")
-    payments = _new_payments(tables, "merchant_id", "amount", "date(transaction_ts) AS paid_on")
-    return (
-        disputes.dropDuplicates(["dispute_id"])
-        .join(payments, "transaction_id")
-        .selectExpr(
+        paid, disputed = feeds(f"batch_id = {batch_id}")
+        if batch_id > 0:
+            earlier_paid, earlier_disputed = feeds(f"batch_id < {batch_id}")
+            paid, disputed = (
+                paid.unionByName(having_keys(earlier_paid, disputed.select(PAYMENTS.key).distinct())),
+                disputed.unionByName(having_keys(earlier_disputed, paid.select(PAYMENTS.key).distinct())),
+            )
+            done = having_keys(matches.read(f"batch_id < {batch_id}"), disputed.select("dispute_id").distinct())
+            disputed = disputed.join(done, "dispute_id", "left_anti")
+        matched = with_payment(disputed.distinct(), paid).selectExpr(
             "dispute_id",
             "transaction_id",
             "reason",
@@ -101,4 +119,16 @@ def _matched_disputes(tables: Tables) -> DataFrame:
             "amount",
             "datediff(opened_date, paid_on) AS days_to_dispute",
         )
+        matches.add(matched, batch_id)
+
+    both = payments.selectExpr("*", "'payments' AS feed").unionByName(
+        disputes.selectExpr("*", "'disputes' AS feed"), allowMissingColumns=True
     )
+    return start(both, match, output, interval)
+
+
+def stream_dispute_matching(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Each dispute with its payment's merchant and amount. Disputes that wait for their payment survive a restart."""
+    output = output or scratch_path(spark, "dispute-matches")
+    follow_disputes(Tables(spark, folder), output).awaitTermination()
+    return BatchTable(spark, f"{output}/matches", _MATCH).read()

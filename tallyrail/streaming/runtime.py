@@ -1,50 +1,93 @@
-"""Starting streams."""
+"""Handling each row of a feed exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the state's rows costs one more lookup per write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from tallyrail.functions.expressions import named
+from tallyrail.operators.id_sets import pack_ids, without_ids
+from tallyrail.operators.joins import lookup
+from tallyrail.session import run_together
+from tallyrail.sources.stored import StoredTable, replace_partitions
 
+BatchHandler = Callable[[DataFrame, int], None]
 
-def start(spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
-    """Start a stream, or resume it from the checkpoint under ``output``."""
+
+class BatchTable:
+    """A table to which each batch adds a folder of its own, so that a batch that comes again doubles nothing."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        self.spark = spark
+        self.path = path
+        self.schema = schema if isinstance(schema, str) else schema.toDDL()
+
+    def add(self, rows: DataFrame, batch_id: int, *partition_by: str) -> None:
+        replace_partitions(rows.selectExpr("*", f"{batch_id}L AS batch_id"), self.path, *partition_by, "batch_id")
+
+    def read(self, batches: str = "true") -> DataFrame:
+        """The rows of the batches whose ``batch_id`` meets a condition."""
+        return self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(self.path).where(batches).drop("batch_id")
+
+
+def start(rows: DataFrame, handle: BatchHandler, output: str, interval: str | None) -> StreamingQuery:
+    """Hand each batch to ``handle``, resuming from the checkpoint under ``output``.
+
+    After a stop the last batch may come again, with the same rows and the same id.
+    """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _defaults(spark, STATE_SETTINGS):
-        return writer.trigger(**trigger).option("checkpointLocation", f"{output}/checkpoint").start()
-
-
-def each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> DataStreamWriter:
-    """A writer that hands each batch to ``handle``. After a stop the last batch may come again, under the same id."""
-    return rows.writeStream.outputMode(mode).foreachBatch(handle)
-
-
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch that is used more than once, so that its stateful steps run only once."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the user hasn't made, just long enough for a starting stream to copy them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return rows.writeStream.foreachBatch(handle).trigger(**trigger).start(checkpointLocation=f"{output}/checkpoint")
+
+
+def only_new(
+    key: Sequence[str], output: str, handle: BatchHandler, prepare: Callable[[DataFrame], DataFrame] | None = None
+) -> BatchHandler:
+    """Wrap ``handle`` so that it gets each row once, in the first batch that holds it.
+
+    The last column of ``key`` is a bigint id. The ids of each batch are kept under ``output``, packed to about a bit
+    each. ``prepare`` is row-level work that is done before the shuffle that drops the repeats.
+    """
+    *scope, id_column = key
+
+    def handle_new(batch: DataFrame, batch_id: int) -> None:
+        arrived, new = pack_ids(batch, id_column, scope), (prepare(batch) if prepare else batch).distinct()
+        seen = BatchTable(batch.sparkSession, f"{output}/seen_ids", arrived.schema)
+        if batch_id > 0:
+            earlier = having_keys(seen.read(f"batch_id < {batch_id}"), arrived.drop("id_mask"))
+            known = earlier.groupBy(*scope, "id_run").agg(*named(id_mask="bit_or(id_mask)"))
+            new = without_ids(new, id_column, known, scope)
+        run_together(batch.sparkSession, lambda: handle(new, batch_id), lambda: seen.add(arrived, batch_id))
+
+    return handle_new
+
+
+def having_keys(history: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a long history that match one of a batch's distinct numeric ``keys``.
+
+    The range of the keys is pushed into the scan, so that row groups of much older ids are not even read.
+    """
+    bounds = keys.agg(*named(**{name: f"array(min({name}), max({name}))" for name in keys.columns})).first()
+    for name, (lowest, highest) in bounds.asDict().items():
+        history = history.where(history[name].between(lowest, highest))
+    return lookup(history, keys, keys.columns, "left_semi", spread_by=history.columns)
+
+
+def add_totals(
+    table: StoredTable, shares: DataFrame, key: Sequence[str], totals: dict[str, str], batch_id: int, *derived: str
+) -> None:
+    """Merge a batch's ``shares`` into a table of totals, and upsert the keys that they change.
+
+    ``totals`` maps each column to the function that merges it, sum or max; ``derived`` columns are computed from them.
+    The commit carries the batch's id, so a batch that comes again is not added twice.
+    """
+    label = f"batch {batch_id}"
+    if table.label() == label:
+        return
+    rows = shares.selectExpr(*key, *totals, "true AS is_changed")
+    if table.exists():
+        rows = rows.union(table.read().selectExpr(*key, *totals, "false"))
+    types = dict(shares.dtypes)
+    merges = {name: f"CAST({function}({name}) AS {types[name]})" for name, function in totals.items()}
+    merged = rows.groupBy(*key).agg(*named(**merges, is_changed="bool_or(is_changed)"))
+    table.upsert(merged.where("is_changed").selectExpr(*key, *totals, *derived), key, label=label)
