@@ -180,7 +180,7 @@ SCHEMAS = {
         retrieved_titles array<string>, retry_count int, latency_ms double, token_usage {_TOKEN_USAGE}""",
     "documents": "doc_id bigint, text string",
     "benchmark": "item_id bigint, text string",
-    "embeddings": "vec_id bigint, embedding array<float>",
+    "embeddings": "vec_id bigint, embedding array<double>",
 }
 
 # What identifies a row of each feed. Rows that agree in these columns are copies of one another.

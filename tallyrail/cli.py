@@ -10,6 +10,7 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyrail.functions.embedding import HASHING
 from tallyrail.jobs import find_jobs
 from tallyrail.operators.multisets import compare_results
 from tallyrail.plans.analytics.breakdown import Breakdown
@@ -22,7 +23,6 @@ from tallyrail.sources.tables import Tables
 from tallyrail.sources.text_files import read_notes
 
 _TABLES_HELP = "folder with the input tables"
-_DEFAULT_EMBEDDER = "tallyrail.functions.embedding:HASHING"
 # An option of any other type names a Python object, as module:attribute.
 _CONVERTERS = {str: str, int: int, date: date.fromisoformat}
 
@@ -74,7 +74,7 @@ def build_parser() -> argparse.ArgumentParser:
     search.add_argument("questions", nargs="+")
     search.add_argument("--hits", type=int, default=CHECK_HITS)
     for embedding in (index, search):
-        embedding.add_argument("--embedder", type=pkgutil.resolve_name, default=_DEFAULT_EMBEDDER, metavar="MODULE:NAME")
+        embedding.add_argument("--embedder", type=pkgutil.resolve_name, default=HASHING, metavar="MODULE:NAME")
 
     compare = add("compare", _compare)
     compare.add_argument("gold", help="Parquet file or folder")

@@ -1,19 +1,19 @@
 """Independent statements of the queries in DuckDB's SQL, kept in ``sql`` folders beside the code that they check.
 
-A line ``-- include: name`` stands for the shared common table expressions in ``_name.sql``.
+``{{name}}`` stands for the shared common table expressions in ``_name.sql``.
 """
 
 import re
 from functools import cache
 from pathlib import Path
 
-_INCLUDE = re.compile(r"^-- include: (\w+)$", re.MULTILINE)
+_INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
 def equivalent_sql(name: str) -> str:
     """The statement for the query function of this name, over views named like the tables."""
     text = _files()[name].read_text(encoding="utf-8")
-    return _INCLUDE.sub(lambda line: equivalent_sql(f"_{line[1]}"), text)
+    return _INCLUDE.sub(lambda mention: equivalent_sql(f"_{mention[1]}"), text)
 
 
 def names_with_sql() -> list[str]:

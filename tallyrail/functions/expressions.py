@@ -26,6 +26,12 @@ def struct(**expressions: str) -> str:
     return "named_struct(" + ", ".join(f"'{name}', {sql}" for name, sql in expressions.items()) + ")"
 
 
+def ordered_list(value: str, order: str, where: str | None = None) -> str:
+    """An aggregate that lists ``value`` by rising ``order``, for groups that fit into one row."""
+    only = f" FILTER (WHERE {where})" if where else ""
+    return f"sort_array(collect_list({struct(place=order, value=value)}){only}).value"
+
+
 def computed_once(**expressions: str) -> Column:
     """Like :func:`named`, for costly expressions.
 

@@ -39,9 +39,8 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
 def to_packed(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as a column of packed vectors."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * 8 * matrix.shape[1]
-    return pa.Array.from_buffers(
-        pa.binary(), len(matrix), [None, pa.py_buffer(offsets), pa.py_buffer(matrix.astype("<f8", copy=False).tobytes())]
-    )
+    data = matrix.astype("<f8", copy=False).tobytes()
+    return pa.Array.from_buffers(pa.binary(), len(matrix), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
 def directions(rows: pa.Table | pa.RecordBatch, dimensions: int) -> tuple[pa.Table, np.ndarray]:

@@ -16,15 +16,18 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: str, n: int, rank:
     return ranked.where(f"{rank} <= {n}")
 
 
-def reject_repeats(rows: DataFrame, column: str, position: Sequence[str], reason: str) -> DataFrame:
+def reject_repeats(
+    rows: DataFrame, column: str, position: Sequence[str], reason: str, *, in_heats: bool = True
+) -> DataFrame:
     """Among rows whose ``rejection`` is still null, set it for all but the first (by ``position``) of each value.
 
     Every row is kept, so one window per value would send a hot value to one task. Instead rows meet in heats, and
-    only the winners of the heats meet by value. Rows that are out stay spread by their position.
+    only the winners of the heats meet by value. Rows that are out stay spread by their position. An input that is
+    known to be small can do without the heats.
     """
     order = ", ".join(position)
-    for heat in (f"pmod(hash({order}), {_HEATS})", "0"):
+    for heat in (f"pmod(hash({order}), {_HEATS})", "0") if in_heats else ("0",):
         meeting = f"{column}, rejection IS NULL, if(rejection IS NULL, {heat}, hash({order}))"
-        lost = f"row_number() OVER (PARTITION BY {meeting} ORDER BY {order}) > 1"
-        rows = rows.selectExpr("* EXCEPT (rejection)", f"coalesce(rejection, if({lost}, '{reason}', NULL)) AS rejection")
+        if_lost = f"if(row_number() OVER (PARTITION BY {meeting} ORDER BY {order}) > 1, '{reason}', NULL)"
+        rows = rows.selectExpr("* EXCEPT (rejection)", f"coalesce(rejection, {if_lost}) AS rejection")
     return rows

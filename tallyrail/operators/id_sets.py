@@ -1,7 +1,8 @@
 """Exact sets of bigint ids, packed into one bit mask per run of 64 ids.
 
 Feeds hand out ids in sequence, so packing before a shuffle moves a small fraction of the rows that ``DISTINCT`` would,
-and never more. A packed set has the columns ``id_run`` and ``id_mask``, and the columns ``by`` if there is a set per group.
+and never more. A packed set has the columns ``id_run`` and ``id_mask``, and also the columns ``by`` if there is one set
+per group.
 """
 
 from collections.abc import Sequence

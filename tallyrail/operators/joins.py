@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyrail.functions.expressions import named
+from tallyrail.functions.expressions import any_of, named
 from tallyrail.operators.frames import fits_broadcast
+from tallyrail.sources.scratch import materialize
 
 ROWS_PER_SLICE = 10_000
 # Bounds the broadcast list of hot keys. A key that misses the list holds under 1 / MAX_HOT_KEYS of the rows.
@@ -61,11 +62,16 @@ def lookup(
 def flag_orphans(rows: DataFrame, parents: dict[str, DataFrame], *, spread_by: Sequence[str]) -> DataFrame:
     """Add ``is_orphan``: some column holds a value that its parent lacks. Nulls pass.
 
-    ``parents`` maps each referring column to a one-column frame of the parent's keys.
+    ``parents`` maps each referring column to a one-column frame of the parent's keys. Where these are too many to
+    broadcast, the missing values are found first. They are few as a rule, so the rows themselves still stay in place.
     """
-    flagged, missing = rows, ["false"]
-    for column, keys in parents.items():
-        known = keys.selectExpr(f"{keys.columns[0]} AS {column}", f"true AS _known_{column}")
-        flagged = lookup(flagged, known, column, "left", spread_by=spread_by, key_source=rows)
-        missing.append(f"{column} IS NOT NULL AND _known_{column} IS NULL")
-    return flagged.selectExpr(*rows.columns, " OR ".join(missing) + " AS is_orphan")
+    flagged, tests = rows, []
+    for column, parent in parents.items():
+        values, is_missing = parent.toDF(column), f"{column} IS NOT NULL AND _listed_{column} IS NULL"
+        if not fits_broadcast(values):
+            values = materialize(rows.select(column).dropna().distinct().join(values, column, "left_anti"))
+            is_missing = f"_listed_{column} IS NOT NULL"
+        listed = values.selectExpr(column, f"true AS _listed_{column}")
+        flagged = lookup(flagged, listed, column, "left", spread_by=spread_by, key_source=rows)
+        tests.append(is_missing)
+    return flagged.selectExpr(*rows.columns, f"{any_of(tests)} AS is_orphan")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tallyrail.catalog import BUSINESS_TABLES
 from tallyrail.functions.expressions import every_case, named, quote, struct
 from tallyrail.functions.periods import within
-from tallyrail.operators.id_sets import count_ids
 from tallyrail.operators.frames import fits_broadcast, union_all
+from tallyrail.operators.id_sets import count_ids
 from tallyrail.operators.joins import lookup
 from tallyrail.plans.analytics.glossary import DISPUTES, MANY_VALUED_KEYS, SUBJECTS, Dimension, Total
 from tallyrail.sources.tables import Tables
@@ -140,7 +140,7 @@ class Breakdown:
         if DISPUTES in totals:
             per_payment = count_ids(tables.landed("disputes"), "dispute_id", [table.key], DISPUTES.name)
             if may_repeat:
-                # Grouping by the key alone needs a sort, but shares its shuffle with a join that is too big to broadcast.
+                # Grouping by the key alone needs a sort, but shares its shuffle with a join too big to broadcast.
                 rows = rows.distinct() if fits_broadcast(per_payment) else rows.dropDuplicates([table.key])
             return rows.join(per_payment, table.key, "left").fillna({DISPUTES.name: 0})
         if not may_repeat:

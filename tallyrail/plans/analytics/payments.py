@@ -9,8 +9,8 @@ from tallyrail.catalog import AS_OF
 from tallyrail.functions.expressions import named
 from tallyrail.functions.numbers import percent
 from tallyrail.functions.periods import last_quarter, quarter_start
-from tallyrail.operators.id_sets import count_ids
 from tallyrail.operators.frames import side_by_side, union_all
+from tallyrail.operators.id_sets import count_ids
 from tallyrail.plans.analytics.breakdown import Breakdown
 from tallyrail.sources.tables import Tables
 
@@ -120,9 +120,10 @@ def quarter_over_quarter_gmv(spark: SparkSession, folder: str) -> DataFrame:
 def narrowed_breakdowns(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Four everyday breakdowns, each followed by its usual "now only ..." question."""
     tables = Tables(spark, folder)
+    group_gmv = Breakdown(("gmv",), ("category_group",), known_only=True).narrow("status", "SUCCESS")
     topics = {
         "rail_volume": (Breakdown(("volume",), ("transaction_type",)), "UPI"),
-        "group_gmv": (Breakdown(("gmv",), ("category_group",), known_only=True).narrow("status", "SUCCESS"), "Essential"),
+        "group_gmv": (group_gmv, "Essential"),
         "dispute_status": (Breakdown(("dispute_count",), ("status",), subject="disputes"), "OPEN"),
         "state_volume": (Breakdown(("volume",), ("state_code",), period=last_quarter(as_of)), "KA"),
     }

@@ -1,5 +1,4 @@
-WITH
--- include: feeds
+WITH {{feeds}}
 SELECT category_name,
        count(DISTINCT transaction_id) FILTER (p.status = 'SUCCESS') AS success_count,
        count(dispute_id) AS dispute_count,

@@ -1,7 +1,6 @@
-WITH
--- include: feeds
-, opened AS (SELECT date_trunc('quarter', opened_date)::DATE AS quarter_start, count(*) AS n FROM d GROUP BY 1)
-, settled AS (
+WITH {{feeds}},
+opened AS (SELECT date_trunc('quarter', opened_date)::DATE AS quarter_start, count(*) AS n FROM d GROUP BY 1),
+settled AS (
     SELECT date_trunc('quarter', transaction_ts)::DATE AS quarter_start, count(*) AS ok
     FROM p WHERE status = 'SUCCESS' GROUP BY 1)
 SELECT quarter_start, coalesce(n, 0) AS dispute_count, coalesce(ok, 0) AS success_count,

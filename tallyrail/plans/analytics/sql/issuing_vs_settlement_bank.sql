@@ -1,5 +1,4 @@
-WITH
--- include: feeds
+WITH {{feeds}}
 SELECT issuer.bank_id AS issuing_bank_id, settlement_bank_id, issuer.bank_name AS issuing_bank,
        settler.bank_name AS settlement_bank, count(*) AS transaction_count,
        (sum(amount) FILTER (status = 'SUCCESS'))::DECIMAL(22, 2) AS gmv

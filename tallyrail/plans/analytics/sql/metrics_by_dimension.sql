@@ -1,6 +1,5 @@
-WITH
--- include: feeds
-, labelled AS (
+WITH {{feeds}},
+labelled AS (
     SELECT unnest(['total', 'rail', 'region', 'category', 'category_group', 'settlement_bank', 'issuing_bank',
                    'segment', 'quarter']) AS dimension,
            unnest(['all', transaction_type, region, category_name, category_group, settler.bank_name, issuer.bank_name,
@@ -13,8 +12,8 @@ WITH
     LEFT JOIN banks settler ON settler.bank_id = settlement_bank_id
     LEFT JOIN cards USING (card_id)
     LEFT JOIN banks issuer ON issuer.bank_id = cards.bank_id
-    LEFT JOIN users ON users.user_id = p.user_id)
-, totals AS (
+    LEFT JOIN users ON users.user_id = p.user_id),
+totals AS (
     SELECT dimension, group_value, count(*) AS volume, count(*) FILTER (status = 'SUCCESS') AS ok,
            sum(amount) FILTER (status = 'SUCCESS') AS gmv, sum(n_disputes)::BIGINT AS n_disputes
     FROM labelled GROUP BY ALL)

@@ -1,6 +1,5 @@
-WITH
--- include: feeds
-, shares AS (
+WITH {{feeds}},
+shares AS (
     SELECT 'rail_volume' AS topic, transaction_type AS group_value, 1::DECIMAL(12, 2) AS share, 'UPI' AS wanted FROM p
     UNION ALL
     SELECT 'group_gmv', category_group, amount, 'Essential'

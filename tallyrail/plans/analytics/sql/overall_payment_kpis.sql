@@ -1,6 +1,5 @@
-WITH
--- include: feeds
-, totals AS (
+WITH {{feeds}},
+totals AS (
     SELECT sum(amount) FILTER (status = 'SUCCESS') AS gmv, nullif(count(*), 0) AS n,
            count(*) FILTER (status = 'FAILED') AS failed, nullif(count(*) FILTER (status = 'SUCCESS'), 0) AS ok
     FROM p)

@@ -1,6 +1,5 @@
-WITH
--- include: feeds
-, quarters AS (
+WITH {{feeds}},
+quarters AS (
     SELECT merchant_id, date_trunc('quarter', transaction_ts)::DATE AS quarter_start,
            sum(amount)::DECIMAL(22, 2) AS gmv, (100 * sum(amount))::HUGEINT AS cents
     FROM p

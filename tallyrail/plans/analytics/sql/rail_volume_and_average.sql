@@ -1,6 +1,5 @@
-WITH
--- include: feeds
-, rails AS (
+WITH {{feeds}},
+rails AS (
     SELECT transaction_type, count(*) AS transaction_count, (100 * sum(amount))::HUGEINT AS cents,
            nullif(count(amount), 0) AS n
     FROM p GROUP BY transaction_type)

@@ -1,5 +1,5 @@
--- include: turns
-, followups AS (
+{{turns}},
+followups AS (
     SELECT *, turn_no > 1 AND regexp_matches(lower(question), 'now |only |just |restrict') AS is_followup,
            list_filter(
                ['upi', 'card', 'neft', 'imps', 'essential', 'discretionary', 'open', 'resolved', 'rejected', 'kavela'],
@@ -10,5 +10,5 @@
                 WHEN keyword = 'kavela' THEN 'state_code' END AS narrow_column,
            CASE narrow_column WHEN 'state_code' THEN 'KA' WHEN 'category_group' THEN upper(keyword[1]) || keyword[2:]
                 ELSE upper(keyword) END AS narrow_value
-    FROM turns)
-, narrowing AS (FROM followups WHERE is_followup AND keyword IS NOT NULL)
+    FROM turns),
+narrowing AS (FROM followups WHERE is_followup AND keyword IS NOT NULL)

@@ -1,5 +1,5 @@
--- include: turns
-, sessions AS (
+{{turns}},
+sessions AS (
     SELECT first_request_id, arg_max(request_id, turn_no) AS last_request_id, session AS conversation_id,
            count(*) AS n_turns, list(question ORDER BY turn_no) AS questions
     FROM turns

@@ -1,10 +1,9 @@
-WITH
--- include: followups
-,
--- include: cleaned_replies
-, last_replies AS (
-    SELECT request_id AS previous_request_id, arg_max(cleaned_sql, attempt_no) AS last_sql FROM cleaned_replies GROUP BY 1)
-, bases AS (
+WITH {{followups}},
+{{cleaned_replies}},
+last_replies AS (
+    SELECT request_id AS previous_request_id, arg_max(cleaned_sql, attempt_no) AS last_sql
+    FROM cleaned_replies GROUP BY 1),
+bases AS (
     SELECT narrowing.*, coalesce(last_sql, '') AS base,
            regexp_extract(base, '(?is)(?:^|[^\pL\pN_])((?:GROUP BY|ORDER BY|LIMIT)(?:[^\pL\pN_].*|$))', 1) AS tail,
            if(tail = '', base || ' ', left(base, length(base) - length(tail))) AS head

@@ -1,8 +1,7 @@
-WITH
--- include: histories
-, questions AS (SELECT request_id AS id, retrieval_text AS text FROM turns),
--- include: context_hits
-, contexts AS (
+WITH {{histories}},
+questions AS (SELECT request_id AS id, retrieval_text AS text FROM turns),
+{{context_hits}},
+contexts AS (
     SELECT question_id::BIGINT AS request_id,
            string_agg('[' || upper(doc_type) || ': ' || title || E']\n' || text, E'\n\n' ORDER BY rank_no) AS context
     FROM context_hits WHERE rank_no <= 8 GROUP BY 1)

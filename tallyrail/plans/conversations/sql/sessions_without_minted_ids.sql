@@ -1,3 +1,2 @@
-WITH
--- include: sessions
+WITH {{sessions}}
 SELECT * FROM sessions

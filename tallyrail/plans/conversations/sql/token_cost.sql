@@ -1,4 +1,5 @@
-WITH calls AS (SELECT request_ts::DATE AS usage_day, unnest(token_usage) AS entry FROM (SELECT DISTINCT * FROM chat_requests))
+WITH calls AS (
+    SELECT request_ts::DATE AS usage_day, unnest(token_usage) AS entry FROM (SELECT DISTINCT * FROM chat_requests))
 SELECT usage_day, entry.provider AS provider, entry.model AS model, entry.call_name AS call_name, count(*) AS n_calls,
        coalesce(sum(entry.input_tokens), 0)::BIGINT AS input_tokens,
        coalesce(sum(entry.output_tokens), 0)::BIGINT AS output_tokens,

@@ -1,5 +1,4 @@
-WITH
--- include: turns
-, questions AS (SELECT request_id AS id, retrieval_text AS text FROM turns),
--- include: context_hits
+WITH {{turns}},
+questions AS (SELECT request_id AS id, retrieval_text AS text FROM turns),
+{{context_hits}}
 SELECT question_id::BIGINT AS request_id, rank_no, doc_id, title, similarity FROM context_hits WHERE rank_no <= 8

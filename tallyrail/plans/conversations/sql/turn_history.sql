@@ -1,3 +1,2 @@
-WITH
--- include: histories
+WITH {{histories}}
 SELECT request_id, turn_no, history FROM histories

@@ -15,7 +15,7 @@ HELD_OUT = "item_id % 5 = 0"
 
 
 def benchmark_items(records: DataFrame, *columns: str) -> DataFrame:
-    """``item_id`` and ``columns`` of each item. Every run records the item anew; the first run label's record counts."""
+    """``item_id`` and ``columns`` of each item. Every run records the item anew; the first run label's counts."""
     wanted = records.selectExpr("item_id", "run_label", *columns)
     return top_per_group(wanted, ["item_id"], "run_label", 1).drop("run_label", "rank_no")
 

@@ -61,7 +61,7 @@ def result_row_differences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def large_result_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Two uncapped readings of "successful payments by region" compared: by place of payment and by the payer's home."""
+    """Two uncapped readings of "successful payments by region" compared: by place of payment and by payer's home."""
     tables = Tables(spark, folder)
     regions = tables.landed("states").selectExpr("state_code", "region")
     homes = tables.landed("users").selectExpr("user_id", "state_code AS home_code")

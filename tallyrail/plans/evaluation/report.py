@@ -42,6 +42,11 @@ RUN_SETTINGS = {
     "n_unsafe": "Unsafe items",
     "n_infra_errors": "Infrastructure errors",
 }
+# Per category, which count is shown out of which.
+TALLIES = {
+    "Guardrail right": ("n_guardrail_correct", "n_items"),
+    "Result right": ("n_result_correct", "n_result_scored"),
+}
 
 
 class Comparison(NamedTuple):
@@ -88,7 +93,7 @@ def _markdown(runs: list[dict], comparisons: list[Comparison], categories: list[
         row = counts.get((category, label))
         return f"{row[part]}/{row[whole]}" if row and row[whole] else MISSING
 
-    tallies = {"Guardrail right": ("n_guardrail_correct", "n_items"), "Result right": ("n_result_correct", "n_result_scored")}
+    settings = ([caption, *(_shown(run.get(name)) for run in runs)] for name, caption in RUN_SETTINGS.items())
     blocks = [
         f"# Evaluation: {labels[0]} and {labels[1]}",
         *(
@@ -98,14 +103,14 @@ def _markdown(runs: list[dict], comparisons: list[Comparison], categories: list[
             if run.get("n_infra_errors")
         ),
         "## Run settings",
-        _table(["", *labels], ([text, *(_shown(run.get(name)) for run in runs)] for name, text in RUN_SETTINGS.items())),
+        _table(["", *labels], settings),
         "## Headline metrics",
         _table(["Metric", *labels, "Change"], map(headline, comparisons)),
         "## Counts by category",
         _table(
-            ["Category", *(f"{caption}, {label}" for caption in tallies for label in labels)],
+            ["Category", *(f"{caption}, {label}" for caption in TALLIES for label in labels)],
             (
-                [category, *(out_of(category, label, *columns) for columns in tallies.values() for label in labels)]
+                [category, *(out_of(category, label, *columns) for columns in TALLIES.values() for label in labels)]
                 for category in sorted({row.category for row in categories})
             ),
         ),

@@ -102,7 +102,7 @@ def run_log(scored: DataFrame) -> DataFrame:
 def eval_item_verdicts(
     spark: SparkSession, folder: str, output: str | None = None, run_label: str | None = None
 ) -> DataFrame:
-    """Score one run, or all. Writes ``verdicts`` and a ``log`` per run label, and leaves other labels' folders alone."""
+    """Score one run, or all. Writes ``verdicts`` and a ``log`` per run label; other labels' folders stay."""
     output = output or scratch_path(spark, "evaluation")
     scored = score_runs(Tables(spark, folder), [] if run_label is None else [run_label])
     verdicts = scored.selectExpr(*RECORD, *VERDICTS)

@@ -12,7 +12,8 @@ cell_values AS (
            coalesce('n:' || half_even, 't:' || cell.val, 'null') AS tagged
     FROM (SELECT *, unnest(cells) AS cell FROM result_rows)),
 signatures AS (
-    SELECT run_label, item_id, is_gold, coalesce(list(tagged ORDER BY tagged) FILTER (tagged IS NOT NULL), []) AS signature
+    SELECT run_label, item_id, is_gold,
+           coalesce(list(tagged ORDER BY tagged) FILTER (tagged IS NOT NULL), []) AS signature
     FROM result_rows LEFT JOIN cell_values USING (run_label, item_id, is_gold, row_no)
     GROUP BY run_label, item_id, is_gold, row_no),
 row_differences AS (

@@ -1,3 +1,2 @@
-WITH
--- include: run_summaries
+WITH {{run_summaries}}
 SELECT * FROM run_summaries

@@ -1,5 +1,4 @@
-WITH
--- include: row_differences
+WITH {{row_differences}}
 SELECT run_label, item_id, len(gold_rows)::INT AS gold_count, len(agent_rows)::INT AS agent_count,
        if(gold_count > 50, 'subset', 'exact') AS match_mode, is_match
 FROM compared

@@ -9,14 +9,17 @@ from tallyrail.plans.guardrails.screen import limit_rows
 from tallyrail.sources.tables import Tables
 
 # The words of a query that are printed in capitals, besides the names of functions.
-KEYWORDS = """all and any as asc between both by case cross current_date desc distinct else end except exists false fetch
-    filter first for from full group having ilike in inner intersect interval is join last lateral leading left like
-    limit natural not null nulls offset on only or order outer over partition recursive right rows select then trailing
-    true union using values when where window with within""".split()
+KEYWORDS = """
+    all and any as asc between both by case cross current_date desc distinct else end except exists false fetch filter
+    first for from full group having ilike in inner intersect interval is join last lateral leading left like limit
+    natural not null nulls offset on only or order outer over partition recursive right rows select then trailing true
+    union using values when where window with within
+""".split()
 
 # A lexeme of the first list needs something after it, and one of the second list cannot be that something.
-NEEDS_MORE = ", = <> != < > <= >= + - / || :: . and between by else from having in join like on or then when where".split()
-ENDS_A_PART = ") , = <> != < > <= >= and else end from group having join limit or order then union when where".split()
+_COMPARISONS = "= <> != < > <= >="
+NEEDS_MORE = f", {_COMPARISONS} + - / || :: and between by else from having in join like on or then when where".split()
+ENDS_A_PART = f") , {_COMPARISONS} and else end from group having join limit or order then union when where".split()
 
 
 def canonicalize(limited: DataFrame) -> DataFrame:
@@ -30,7 +33,9 @@ def canonicalize(limited: DataFrame) -> DataFrame:
     in_capitals = f"(lexeme IN ({quote_all(KEYWORDS)}) OR {is_function_or_type}) AND NOT get(_lexemes, i - 1) <=> '.'"
     spaced = f"array_join(transform(_lexemes, (lexeme, i) -> if({in_capitals}, upper(lexeme), lexeme)), ' ')"
     gap = quote(f" (?:{_any_of(NEEDS_MORE)}) (?:{_any_of(ENDS_A_PART)}) ")
-    needless_space = quote(rf" (?:(?=[,)\[\]]|\. |::)|(?<=[(\[] | \. |:: )|(?=\()(?<=[\w\"] )(?<!\b(?:{_any_of(KEYWORDS)}) ))")
+    before_closing, after_opening = r"(?=[,)\[\]]|\. |::)", r"(?<=[(\[] | \. |:: )"
+    before_arguments = rf'(?=\()(?<=[\w"] )(?<!\b(?:{_any_of(KEYWORDS)}) )'
+    needless_space = quote(f" (?:{before_closing}|{after_opening}|{before_arguments})")
     printed = f"replace(regexp_replace(_spaced, {needless_space}, ''), ' != ', ' <> ')"
     return (
         limited.selectExpr("*", f"{sql_text.lexemes('lower(limited)')} AS _lexemes")
@@ -41,7 +46,7 @@ def canonicalize(limited: DataFrame) -> DataFrame:
 
 
 def sql_canonical_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Each logged attempt's verdict and, if it is accepted, its row-limited text in standard form with a fingerprint."""
+    """Each logged attempt's verdict and, if accepted, its row-limited text in standard form with a fingerprint."""
     return canonicalize(limit_rows(screened_attempts(Tables(spark, folder)))).selectExpr(
         *ATTEMPT, "verdict", "canonical_sql", "sha2(canonical_sql, 256) AS fingerprint"
     )

@@ -8,7 +8,7 @@ from tallyrail.functions.expressions import named
 from tallyrail.operators.cell_index import CellIndex
 from tallyrail.operators.nearest import Vectors, nearest
 from tallyrail.sources.scratch import scratch_path
-from tallyrail.sources.stored import StoredTable
+from tallyrail.sources.stored import StoredTable, Versions
 from tallyrail.sources.tables import Tables
 
 HITS = 8
@@ -51,10 +51,13 @@ def corpus_search_topk(spark: SparkSession, folder: str, k: int = HITS) -> DataF
 
 
 def corpus_search_approx(spark: SparkSession, folder: str, output: str | None = None, k: int = HITS) -> DataFrame:
-    """Store a cell index of the corpus at ``output``, and answer each question from its most promising cells."""
+    """Answer each question from the most promising cells of the index at ``output``, which is built if absent."""
     questions, documents = _questions_and_documents(Tables(spark, folder))
     output = output or scratch_path(spark, "corpus-index")
-    index = CellIndex.build(documents.first_copies(k), output, k=k, recall=TARGET_RECALL)
+    if Versions(spark, output).latest():
+        index = CellIndex(spark, output)
+    else:
+        index = CellIndex.build(documents.first_copies(k), output, k=k, recall=TARGET_RECALL)
     return index.search(questions, k).toDF("item_id", "rank_no", "doc_id", "similarity")
 
 

@@ -10,7 +10,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrail.functions.embedding import word_features
-from tallyrail.functions.expressions import named
+from tallyrail.functions.expressions import named, ordered_list
 from tallyrail.operators.duplicates import top_per_group
 from tallyrail.operators.joins import lookup
 from tallyrail.plans.evaluation.benchmark import HELD_OUT, LABELS, benchmark_items
@@ -68,7 +68,7 @@ def rank_titles(model: DataFrame, questions: DataFrame, k: int = CONTEXT_HITS) -
         .agg(*named(score="sum(vote)"))
     )
     best = top_per_group(scores, ["question"], "score DESC, title", k)
-    return best.groupBy("question").agg(*named(titles="sort_array(collect_list(struct(rank_no, title))).title"))
+    return best.groupBy("question").agg(*named(titles=ordered_list("title", "rank_no")))
 
 
 def context_ranker_learned(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyrail.functions.expressions import named
+from tallyrail.functions.expressions import named, ordered_list
 from tallyrail.functions.numbers import ratio
 from tallyrail.operators.joins import lookup
 from tallyrail.plans.evaluation.benchmark import LABELS, benchmark_items
@@ -21,7 +21,7 @@ def retrieval_recall_by_k(spark: SparkSession, folder: str, max_k: int = CONTEXT
         ContextIndex.of(tables.landed("context_docs"))
         .search(records.select("question").distinct(), "question", "question", max_k)
         .groupBy("question")
-        .agg(*named(titles="sort_array(collect_list(struct(rank_no, title))).title"))
+        .agg(*named(titles=ordered_list("title", "rank_no")))
     )
     alike = items.groupBy("question", "labels").agg(*named(n="count(*)"))
     ks = range(1, max_k + 1)

@@ -1,4 +1,3 @@
--- include: context_corpus
-,
--- include: hits
-, context_hits AS (FROM hits JOIN corpus USING (doc_id))
+{{context_corpus}},
+{{hits}},
+context_hits AS (FROM hits JOIN corpus USING (doc_id))

@@ -10,4 +10,5 @@ sparse AS (
            map(list(bucket), list(weight)) AS weights
     FROM entries GROUP BY ALL),
 dense AS (
-    SELECT * EXCLUDE (weights), [coalesce(weights[i::INT] / nullif(norm, 0), 0) FOR i IN range(384)] AS vector FROM sparse)
+    SELECT * EXCLUDE (weights), [coalesce(weights[i::INT] / nullif(norm, 0), 0) FOR i IN range(384)] AS vector
+    FROM sparse)

@@ -18,7 +18,9 @@ def vector_neighbors_exact(spark: SparkSession, folder: str, k: int = NEIGHBORS)
     return nearest_others(_embeddings(spark, folder), k).withColumnRenamed("query_id", "vec_id")
 
 
-def vector_neighbors_approx(spark: SparkSession, folder: str, output: str | None = None, k: int = NEIGHBORS) -> DataFrame:
+def vector_neighbors_approx(
+    spark: SparkSession, folder: str, output: str | None = None, k: int = NEIGHBORS
+) -> DataFrame:
     """Close neighbours of each embedding, looked for only in the cells nearest to it."""
     vectors, output = _embeddings(spark, folder), output or scratch_path(spark, "vector-index")
     index = CellIndex.build(vectors.first_copies(k + 1), output, k=k, recall=TARGET_RECALL)
@@ -26,7 +28,7 @@ def vector_neighbors_approx(spark: SparkSession, folder: str, output: str | None
 
 
 def vector_index_cells(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Group the n embeddings into ceil(sqrt(n)) cells of similar direction; store the centres, and the vectors by cell."""
+    """Group n embeddings into ceil(sqrt(n)) cells of similar direction; store the centres and the vectors by cell."""
     output = output or scratch_path(spark, "vector-cells")
     index = CellIndex.build(_embeddings(spark, folder), output, max_misplaced=MAX_MISPLACED)
     return index.members().selectExpr("id AS vec_id", "cell_id", "centre_similarity")

@@ -17,17 +17,22 @@ MAX_PREVIEW = 2000
 # Only the time that an end or an error reports is a latency.
 LATENCY = "if(event = 'node_start', NULL, elapsed_ms)"
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"""
 
 
 def _string(value: str) -> str:
     return f"if(schema_of_variant({value}) = 'STRING', string({value}), NULL)"
 
 
+def _number(value: str) -> str:
+    return f"if(schema_of_variant({value}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({value} AS double))"
+
+
 # Fields are read as variants and checked, because a declared string would take any JSON value as its text.
 _KEYS = "try_cast(line.output_keys AS array<variant>)"
 OPTIONAL_FIELDS = {
-    "elapsed_ms": "if(schema_of_variant(line.elapsed_ms) IN ('STRING', 'BOOLEAN'), NULL, try_cast(line.elapsed_ms AS double))",
+    "elapsed_ms": _number("line.elapsed_ms"),
     "output_keys": f"""if(forall({_KEYS}, key -> schema_of_variant(key) <=> 'STRING'),
                           try_cast(line.output_keys AS array<string>), NULL)""",
     "output_preview": _string("line.output_preview"),
@@ -44,10 +49,11 @@ def parse_lines(lines: DataFrame, *fields: str) -> DataFrame:
     # The parser ignores what follows a complete value. Inside a list, such leftovers break the record instead.
     wrapped = """'{"lines":[' || line_text || ',{}]}'"""
     parsed = f"from_json({wrapped}, 'lines array<struct<{declared}>>, broken string', {_STRICT_JSON})"
-    typed = computed_once(event="line.event", node=_string("line.node"), **{name: OPTIONAL_FIELDS[name] for name in fields})
+    optional = {name: OPTIONAL_FIELDS[name] for name in fields}
+    typed = computed_once(event="line.event", node=_string("line.node"), **optional)
     return (
         lines.selectExpr("*", f"{parsed} AS parsed")
-        .selectExpr(*lines.columns, "if(parsed.broken IS NULL AND size(parsed.lines) = 2, parsed.lines[0], NULL) AS line")
+        .selectExpr("*", "if(parsed.broken IS NULL AND size(parsed.lines) = 2, parsed.lines[0], NULL) AS line")
         .select(*lines.columns, typed)
         .selectExpr("*", f"node IS NOT NULL AND coalesce(event, '') IN ({quote_all(EVENT_KINDS)}) AS is_event")
     )
@@ -60,7 +66,7 @@ def trace_events(tables: Tables) -> DataFrame:
 
 
 def trace_events_parse(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store the typed events under ``kind=event``, long previews shortened, and all other lines under ``kind=quarantine``."""
+    """Store the typed events under ``kind=event``, long previews cut, and all other lines under ``kind=quarantine``."""
     lines = _trace_lines(Tables(spark, folder)).distinct()
     sorted_out = parse_lines(lines, *OPTIONAL_FIELDS).selectExpr(
         "file_id",

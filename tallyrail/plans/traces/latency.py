@@ -10,12 +10,13 @@ from tallyrail.sources.tables import Tables
 
 EVENT_COUNTS = {"n_started": "node_start", "n_ended": "node_end", "n_errors": "node_error"}
 # An estimate's rank is off by at most one in this many.
-SKETCH_ACCURACY = 2000
+ACCURACY = 2000
 
 
 def trace_node_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Starts, ends and errors per step, with the mean, the exact 95th percentile and the maximum of its latency."""
-    tally = materialize(trace_events(Tables(spark, folder)).groupBy("node", "event", "latency_ms").agg(*named(n="count(*)")))
+    events = trace_events(Tables(spark, folder))
+    tally = materialize(events.groupBy("node", "event", "latency_ms").agg(*named(n="count(*)")))
     figures = tally.groupBy("node").agg(
         *named(
             **{name: f"sum(if(event = '{kind}', n, 0))" for name, kind in EVENT_COUNTS.items()},
@@ -33,6 +34,6 @@ def approx_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
         trace_events(Tables(spark, folder))
         .where("latency_ms IS NOT NULL")
         .groupBy("node")
-        .agg(*named(n_latencies="count(*)", at=f"percentile_approx(latency_ms, array(0.5, 0.95, 0.99), {SKETCH_ACCURACY})"))
+        .agg(*named(n_latencies="count(*)", at=f"percentile_approx(latency_ms, array(0.5, 0.95, 0.99), {ACCURACY})"))
         .selectExpr("node", "n_latencies", "at[0] AS p50_ms", "at[1] AS p95_ms", "at[2] AS p99_ms")
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyrail.functions.expressions import first_case, named
+from tallyrail.functions.expressions import first_case, named, ordered_list
 from tallyrail.operators.sequences import Sequences
 from tallyrail.plans.traces.events import trace_events
 from tallyrail.sources.tables import Tables
@@ -10,18 +10,21 @@ from tallyrail.sources.tables import Tables
 # One trace file can hold much of the data, so files are worked on in blocks of lines.
 LINES_PER_BLOCK = 16_384
 
+_IS_START = "event = 'node_start'"
+
 
 def trace_span_pairing(spark: SparkSession, folder: str, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
     """Each step's start with the next event of that step in the file: ``ok``, ``error`` or ``unfinished``."""
     steps = Sequences(("file_id", "node"), ("line_no",), f"line_no DIV {lines_per_block}")
     return (
         steps.neighbors(trace_events(Tables(spark, folder)), "struct(event, line_no, latency_ms)", following=1)
-        .where("event = 'node_start'")
+        .where(_IS_START)
         .selectExpr(
             "file_id",
             "line_no AS start_line",
             "node",
-            "CASE following.event WHEN 'node_end' THEN 'ok' WHEN 'node_error' THEN 'error' ELSE 'unfinished' END AS outcome",
+            """CASE following.event WHEN 'node_end' THEN 'ok' WHEN 'node_error' THEN 'error'
+                    ELSE 'unfinished' END AS outcome""",
             "if(following.event = 'node_start', NULL, following.line_no) AS end_line",
             "following.latency_ms AS elapsed_ms",
         )
@@ -31,7 +34,7 @@ def trace_span_pairing(spark: SparkSession, folder: str, lines_per_block: int =
 def trace_turn_paths(spark: SparkSession, folder: str, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
     """Each turn's route, retries, time and outcome. A turn runs from one start of context retrieval to the next."""
     files = Sequences(("file_id",), ("line_no",), f"line_no DIV {lines_per_block}")
-    turn_start = "if(event = 'node_start' AND node = 'retrieve_context', line_no, NULL)"
+    turn_start = f"if({_IS_START} AND node = 'retrieve_context', line_no, NULL)"
     outcome = first_case(
         [
             ("bool_or(event = 'node_error')", "'crash'"),
@@ -46,8 +49,8 @@ def trace_turn_paths(spark: SparkSession, folder: str, lines_per_block: int = LI
         .groupBy("file_id", "start_line")
         .agg(
             *named(
-                route="array_join(sort_array(collect_list(if(event = 'node_start', struct(line_no, node), NULL))).node, '>')",
-                retries="int(greatest(count_if(event = 'node_start' AND node = 'generate_sql') - 1, 0))",
+                route=f"array_join({ordered_list('node', 'line_no', where=_IS_START)}, '>')",
+                retries=f"int(greatest(count_if({_IS_START} AND node = 'generate_sql') - 1, 0))",
                 total_ms="coalesce(sum(latency_ms), 0)",
                 outcome=outcome,
             )

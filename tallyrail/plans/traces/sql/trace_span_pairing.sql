@@ -1,6 +1,5 @@
-WITH
--- include: trace_events
-, paired AS (
+WITH {{trace_events}},
+paired AS (
     SELECT *, lead(if(event = 'node_start', NULL, {kind: event, line: line_no, ms: elapsed_ms}))
                   OVER (PARTITION BY file_id, node ORDER BY line_no) AS ending
     FROM trace_events)

@@ -1,6 +1,6 @@
-WITH
--- include: trace_events
-, starts AS (SELECT file_id, line_no AS start_line FROM trace_events WHERE event = 'node_start' AND node = 'retrieve_context')
+WITH {{trace_events}},
+starts AS (
+    SELECT file_id, line_no AS start_line FROM trace_events WHERE event = 'node_start' AND node = 'retrieve_context')
 SELECT e.file_id, start_line, string_agg(node, '>' ORDER BY line_no) FILTER (event = 'node_start') AS route,
        greatest(count(*) FILTER (event = 'node_start' AND node = 'generate_sql') - 1, 0)::INT AS retries,
        coalesce(sum(latency), 0) AS total_ms,

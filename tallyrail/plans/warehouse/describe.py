@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyrail.catalog import BUSINESS_TABLES, Field, Table
 from tallyrail.functions.expressions import named
-from tallyrail.operators.id_sets import count_ids
 from tallyrail.operators.frames import literal_frame, union_all
+from tallyrail.operators.id_sets import count_ids
 from tallyrail.session import concurrently, run_together
 from tallyrail.sources.files import Location
 from tallyrail.sources.scratch import scratch_path
@@ -14,6 +14,8 @@ from tallyrail.sources.tables import Tables
 
 SAMPLE_ROWS = 3
 
+_DESCRIPTION = "table_name string, row_count bigint, document string, sample_section string"
+
 
 def null_patterns(tables: Tables, *, with_nulls: bool = True) -> DataFrame:
     """``n_rows`` per ``table_name`` and ``nulls``, a bit per column that is null. Repeated rows count once."""
@@ -102,7 +104,7 @@ def write_table_documents(tables: Tables, output: str, seed: int = 0) -> DataFra
         return table.name, row_count, document, sample_section
 
     described = concurrently(spark, write, BUSINESS_TABLES.values())
-    return literal_frame(spark, described, "table_name string, row_count bigint, document string, sample_section string")
+    return literal_frame(spark, described, _DESCRIPTION)
 
 
 def table_documents_write(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyrail.catalog import BUSINESS_TABLES, Table
 from tallyrail.functions.expressions import any_of, first_case, named, quote_all
 from tallyrail.operators.duplicates import reject_repeats
-from tallyrail.operators.frames import literal_frame, union_all
+from tallyrail.operators.frames import fits_broadcast, literal_frame, union_all
 from tallyrail.operators.joins import flag_orphans
 from tallyrail.plans.warehouse.export import POSITION, parse_records, record_lines
 from tallyrail.session import concurrently, run_together
@@ -66,40 +66,46 @@ class Warehouse:
         )
 
 
-def judge_records(records: DataFrame, table: Table, accepted_keys: dict[str, DataFrame]) -> DataFrame:
-    """One table's typed records with the ``rejection`` of each: its first failed check, or null.
-
-    ``accepted_keys`` has the primary keys of the accepted records of each parent table.
-    """
-    parents = {field.name: accepted_keys[field.parent] for field in table.foreign_keys}
-    reason = first_case(
+def check_alone(records: DataFrame, table: Table) -> DataFrame:
+    """One table's typed records with ``rejection``: the first failed check that needs no other record, or null."""
+    rejection = first_case(
         [
             ("malformed", "'malformed'"),
             ("size(bad_columns) > 0", "'bad_value'"),
             (any_of(f"length({f.name}) > {f.max_length}" for f in table.fields if f.max_length), "'too_long'"),
             (any_of(f"{f.name} IS NULL" for f in table.fields if not f.nullable), "'missing_value'"),
-            ("is_orphan", "'orphan'"),
         ]
     )
-    checked = flag_orphans(parse_records(records, table), parents, spread_by=POSITION)
-    judged = checked.selectExpr(*POSITION, "line_text", *table.columns, f"{reason} AS rejection")
-    judged = reject_repeats(judged, table.key, POSITION, "duplicate_key")
-    for column in table.unique_columns:
-        judged = reject_repeats(judged, column, POSITION, "duplicate_unique")
+    return parse_records(records, table).selectExpr("* EXCEPT (malformed, bad_columns)", f"{rejection} AS rejection")
+
+
+def check_together(typed: DataFrame, table: Table, accepted_keys: dict[str, DataFrame]) -> DataFrame:
+    """Go on to reject orphans, then repeated keys, then repeated unique values.
+
+    ``accepted_keys`` has the primary keys of the accepted records of each parent table.
+    """
+    parents = {field.name: accepted_keys[field.parent] for field in table.foreign_keys}
+    judged = flag_orphans(typed, parents, spread_by=POSITION).selectExpr(
+        "* EXCEPT (rejection, is_orphan)", "coalesce(rejection, if(is_orphan, 'orphan', NULL)) AS rejection"
+    )
+    reasons = {table.key: "duplicate_key"} | dict.fromkeys(table.unique_columns, "duplicate_unique")
+    for column, reason in reasons.items():
+        judged = reject_repeats(judged, column, POSITION, reason, in_heats=not fits_broadcast(typed))
     return judged.selectExpr("* EXCEPT (line_text)", "if(rejection IS NULL, NULL, line_text) AS line_text")
 
 
 def judge_export(lines: DataFrame) -> dict[str, DataFrame]:
-    """The judged records of all tables. Each table starts as soon as its parents are done."""
+    """The judged records of all tables. They are parsed side by side, and each goes on when its parents are done."""
     records = materialize(record_lines(lines, *BUSINESS_TABLES.values()), partition_by="file_name")
     judged: dict[str, Future[DataFrame]] = {}
 
     def judge(table: Table) -> DataFrame:
+        typed = materialize(check_alone(records.where(f"file_name = '{table.name}.csv'"), table))
         accepted_keys = {
-            parent: judged[parent].result().where("rejection IS NULL").select(BUSINESS_TABLES[parent].key)
+            parent: judged[parent].result().where("rejection IS NULL").selectExpr(BUSINESS_TABLES[parent].key)
             for parent in {field.parent for field in table.foreign_keys}
         }
-        return materialize(judge_records(records.where(f"file_name = '{table.name}.csv'"), table, accepted_keys))
+        return materialize(check_together(typed, table, accepted_keys))
 
     with ThreadPoolExecutor(len(BUSINESS_TABLES)) as pool:
         for table in BUSINESS_TABLES.values():

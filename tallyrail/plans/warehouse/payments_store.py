@@ -28,7 +28,8 @@ def merge_export(target: StoredTable, lines: DataFrame, quarantine: StoredTable)
         ("size(bad_columns) > 0", "'bad_value'"),
         ("transaction_id IS NULL", "'missing_key'"),
     ]
-    records = parse_records(record_lines(lines, PAYMENTS), PAYMENTS).selectExpr("*", f"{first_case(unusable)} AS reason")
+    parsed = parse_records(record_lines(lines, PAYMENTS), PAYMENTS)
+    records = parsed.selectExpr("*", f"{first_case(unusable)} AS reason")
     latest = top_per_group(records.where("reason IS NULL"), ["transaction_id"], "file_id DESC, line_no DESC", 1)
     updates, _ = run_together(
         target.spark,
@@ -38,7 +39,8 @@ def merge_export(target: StoredTable, lines: DataFrame, quarantine: StoredTable)
 
     # The updates have a measured size now, so an export that is small next to the table spares it a shuffle.
     row = f"struct({', '.join(PAYMENTS.columns)})"
-    affected = target.read().join(updates, "transaction_id", "left_semi").selectExpr("transaction_id", f"{row} AS stored")
+    stored = target.read().selectExpr("transaction_id", f"{row} AS stored")
+    affected = stored.join(updates, "transaction_id", "left_semi")
     changes = materialize(
         updates.join(affected, "transaction_id", "left")
         .where(f"NOT {row} <=> stored")
@@ -65,7 +67,7 @@ def store_by_month(payments: DataFrame, output: str, months: Iterable[date | Non
     if months is not None:
         days = (f"DATE '{month}'" if month else "NULL" for month in months)
         monthly = monthly.where(any_of(f"month_start <=> {day}" for day in days))
-    # Rebalancing gives a small month one file and splits a large one, where partitioning by month would give it one task.
+    # Rebalancing gives a small month one file and splits a large one, which plain partitioning would give one task.
     replace_partitions(monthly.hint("rebalance", "month_start"), f"{output}/payments_by_month", "month_start")
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyrail.catalog import AS_OF, BUSINESS_TABLES, PAYMENTS, Field, Table
 from tallyrail.functions.expressions import any_of, every_case, named, quote, quote_all, struct
-from tallyrail.operators.id_sets import count_ids, pack_ids, without_ids
 from tallyrail.operators.frames import union_all
+from tallyrail.operators.id_sets import count_ids, pack_ids, without_ids
 from tallyrail.operators.joins import lookup
 from tallyrail.plans.analytics.disputes import with_payment
 from tallyrail.sources.scratch import materialize
@@ -26,7 +26,7 @@ def key_violations(spark: SparkSession, folder: str) -> DataFrame:
 
     def fingerprinted(table: Table) -> DataFrame:
         cells = ", ".join(f"{column}, {column} IS NULL" for column in table.columns)
-        return tables.landed(table.name).selectExpr(table.key, *table.unique_columns, f"xxhash64({cells}) AS fingerprint")
+        return tables.landed(table.name).selectExpr("*", f"xxhash64({cells}) AS fingerprint")
 
     def values(rows: DataFrame, table: Table) -> DataFrame:
         checked = [table.key, *table.unique_columns]
@@ -40,8 +40,12 @@ def key_violations(spark: SparkSession, folder: str) -> DataFrame:
 
     # Counting versions takes two shuffles. In the largest table, one is enough for all ids whose rows agree.
     rows = {name: fingerprinted(table) for name, table in BUSINESS_TABLES.items()}
-    per_id = rows["payments"].groupBy(PAYMENTS.key).agg(*named(n="count(*)", agree="min(fingerprint) = max(fingerprint)"))
+    agreement = named(n="count(*)", agree="min(fingerprint) = max(fingerprint)")
+    per_id = rows["payments"].groupBy(PAYMENTS.key).agg(*agreement)
     repeated = materialize(per_id.where("n > 1"))
+    mere_repeats = repeated.where("agree").selectExpr(
+        "'payments'", f"'{PAYMENTS.key}'", f"string({PAYMENTS.key})", "n AS n_rows", "1L AS n_versions"
+    )
     conflicts = repeated.where("NOT agree").select(PAYMENTS.key)
     if conflicts.isEmpty():
         del rows["payments"]
@@ -57,7 +61,7 @@ def key_violations(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy(*value)
         .agg(*named(n_rows="sum(copies)", n_versions="count(*)"))
         .where("n_rows > 1")
-        .union(repeated.where("agree").selectExpr("'payments'", f"'{PAYMENTS.key}'", f"string({PAYMENTS.key})", "n", "1L"))
+        .union(mere_repeats)
     )
 
 
@@ -124,7 +128,7 @@ def cross_row_rule_violations(spark: SparkSession, folder: str, data_end: date =
     holders = tables.landed("cards").selectExpr("card_id", "user_id AS holder_id")
     card_payments = lookup(payments.where("card_id IS NOT NULL"), holders, "card_id", spread_by=["transaction_id"])
     disputes = tables.once("disputes", "transaction_id", "opened_date")
-    outcomes = payments.selectExpr("transaction_id", "status = 'SUCCESS' AS succeeded", "date(transaction_ts) AS paid_on")
+    outcomes = payments.select("transaction_id", *named(succeeded="status = 'SUCCESS'", paid_on="date(transaction_ts)"))
     disputed = with_payment(disputes, outcomes)
     disputes_per_payment = disputed.groupBy("transaction_id").agg(*named(n_disputes="count(*)"))
 

@@ -1,6 +1,5 @@
-WITH
--- include: cells
-, lists (table_name, column_name, allowed) AS (
+WITH {{cells}},
+lists (table_name, column_name, allowed) AS (
     VALUES ('states', 'region', ['North', 'South', 'East', 'West', 'Central', 'Northeast']),
            ('banks', 'bank_type', ['Public', 'Private', 'Payments Bank', 'NBFC']),
            ('merchant_categories', 'category_group', ['Essential', 'Discretionary']),

@@ -1,6 +1,5 @@
-WITH
--- include: cells
-, parents (column_name, parent_table) AS (
+WITH {{cells}},
+parents (column_name, parent_table) AS (
     VALUES ('state_code', 'states'), ('category_id', 'merchant_categories'), ('settlement_bank_id', 'banks'),
            ('bank_id', 'banks'), ('user_id', 'users'), ('card_id', 'cards'), ('merchant_id', 'merchants'),
            ('transaction_id', 'payments'))

@@ -1,6 +1,5 @@
-WITH
--- include: cells
-, lengths (column_name, max_length) AS (
+WITH {{cells}},
+lengths (column_name, max_length) AS (
     VALUES ('state_code', 2), ('state_name', 50), ('region', 20), ('bank_name', 100), ('bank_code', 10),
            ('bank_type', 20), ('category_name', 50), ('category_group', 30), ('full_name', 100), ('email', 120),
            ('phone', 15), ('user_segment', 20), ('merchant_name', 120), ('card_type', 10), ('card_network', 15),

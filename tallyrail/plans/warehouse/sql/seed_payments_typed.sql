@@ -1,3 +1,2 @@
-WITH
--- include: typed_payments
+WITH {{typed_payments}}
 SELECT * FROM typed_payments

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyrail.operators.duplicates import top_per_group
@@ -80,7 +79,9 @@ class StoredTable(Versions):
         self.commit(**commit, label=label)
         return self._read(commit)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], *, remove_if: str = "false", label: str | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], *, remove_if: str = "false", label: str | None = None
+    ) -> None:
         """Insert or overwrite by ``key``, which must be unique in ``rows``. Rows that meet ``remove_if`` are deleted.
 
         Only the changes are written; :meth:`read` lays them over the older rows.
@@ -101,14 +102,17 @@ class StoredTable(Versions):
         rows.write.save(f"{self.path}/{folder}", self.file_format, partitionBy=partition_by, **JSON_OPTIONS)
         return folder
 
+    def _load(self, folder: str, schema: StructType) -> DataFrame:
+        return self.spark.read.load(f"{self.path}/{folder}", self.file_format, schema)
+
     def _read(self, commit: dict[str, Any]) -> DataFrame:
         schema = StructType.fromJson(commit["schema"])
-        base = self.spark.read.load(f"{self.path}/{commit['base']}", self.file_format, schema).selectExpr(*schema.names)
+        base = self._load(commit["base"], schema).selectExpr(*schema.names)
         if not commit["changes"]:
             return base
         change_schema = StructType(list(schema)).add("_removed", "boolean")
         changes = union_all(
-            self.spark.read.load(f"{self.path}/{folder}", self.file_format, change_schema).withColumn("_age", F.lit(age))
+            self._load(folder, change_schema).selectExpr("*", f"{age} AS _age")
             for age, folder in enumerate(reversed(commit["changes"]))
         )
         newest = top_per_group(changes, commit["key"], "_age", 1, "_rank") if len(commit["changes"]) > 1 else changes

@@ -61,7 +61,8 @@ def follow_replies(tables: Tables, output: str, interval: str | None = None) ->
         audit.add(attempts, batch_id, "decision")
         by_day = audit.read(f"batch_id = {batch_id}").groupBy(*key)
         added = by_day.agg(*named(n_attempts="count(*)", n_requests="count(DISTINCT request_id)"))
-        add_totals(StoredTable(spark, f"{output}/counts"), added, key, {"n_attempts": "sum", "n_requests": "sum"}, batch_id)
+        totals = {"n_attempts": "sum", "n_requests": "sum"}
+        add_totals(StoredTable(spark, f"{output}/counts"), added, key, totals, batch_id)
 
     arriving = tables.stream("chat_requests").selectExpr("request_id", "date(request_ts) AS request_day", REPLIES)
     handle = only_new(["request_id"], output, record, prepare=lambda batch: spread(batch, "request_id"))
@@ -82,11 +83,12 @@ def follow_traces(tables: Tables, output: str, interval: str | None = None) -> S
 
     def events_of(lines: DataFrame) -> DataFrame:
         events = parse_lines(spread(lines, *position), "elapsed_ms").where("is_event")
-        return events.selectExpr(*position, f"{hour_start('written_ts')} AS hour_start", "node", "event", f"{LATENCY} AS ms")
+        return events.select(*position, "node", "event", *named(hour_start=hour_start("written_ts"), ms=LATENCY))
 
     def merge(events: DataFrame, batch_id: int) -> None:
         counts = (f"bigint(event = '{kind}') AS {name}" for name, kind in EVENT_COUNTS.items())
-        shares = events.selectExpr(*key, *counts, "bigint(ms IS NOT NULL) AS n_latencies", "ms AS total_ms", "ms AS max_ms")
+        latencies = ("bigint(ms IS NOT NULL) AS n_latencies", "ms AS total_ms", "ms AS max_ms")
+        shares = events.selectExpr(*key, *counts, *latencies)
         health = StoredTable(events.sparkSession, f"{output}/health")
         add_totals(health, shares, key, totals, batch_id, "try_divide(total_ms, n_latencies) AS mean_ms")
 
@@ -98,4 +100,5 @@ def stream_node_health(spark: SparkSession, folder: str, output: str | None = No
     """Calls, errors and latency per hour and step. A late line counts in its own hour, and a bad one is skipped."""
     output = output or scratch_path(spark, "node-health")
     follow_traces(Tables(spark, folder), output).awaitTermination()
-    return StoredTable(spark, f"{output}/health").read().selectExpr("hour_start", "node", *EVENT_COUNTS, "mean_ms", "max_ms")
+    health = StoredTable(spark, f"{output}/health").read()
+    return health.selectExpr("hour_start", "node", *EVENT_COUNTS, "mean_ms", "max_ms")

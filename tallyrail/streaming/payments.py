@@ -86,7 +86,9 @@ def follow_disputes(tables: Tables, output: str, interval: str | None = None) ->
     The needed columns of both feeds are kept. New payments are looked up among the earlier disputes, and new disputes
     among all payments, so two histories are never joined with each other.
     """
-    payments = tables.stream("payments").selectExpr(PAYMENTS.key, "merchant_id", "amount", "date(transaction_ts) AS paid_on")
+    payments = tables.stream("payments").selectExpr(
+        PAYMENTS.key, "merchant_id", "amount", "date(transaction_ts) AS paid_on"
+    )
     disputes = tables.stream("disputes").where("transaction_id IS NOT NULL").drop("resolved_date")
 
     def match(batch: DataFrame, batch_id: int) -> None:

@@ -28,7 +28,8 @@ class BatchTable:
 
     def read(self, batches: str = "true") -> DataFrame:
         """The rows of the batches whose ``batch_id`` meets a condition."""
-        return self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(self.path).where(batches).drop("batch_id")
+        rows = self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(self.path)
+        return rows.where(batches).drop("batch_id")
 
 
 def start(rows: DataFrame, handle: BatchHandler, output: str, interval: str | None) -> StreamingQuery:

@@ -35,7 +35,8 @@ def add_rows(folder: Path, table: str, rows: Iterable[dict] | pa.Table) -> str:
 def made_up_requests() -> list[dict]:
     """A shuffled log of invented chat turns with repeats, equal times, resets and two very long conversations."""
     draw = random.Random(11)
-    questions = ["Now UPI", "just card ", "only OPEN", "restrict: Kavela", "just essential", "now occupied", "?", "", None]
+    questions = ["Now UPI", "just card ", "only OPEN", "restrict: Kavela", "just essential", "now occupied"]
+    questions += ["?", "", None]
     replies = ["SELECT 😀 FROM t\nwhere a group by b", "SQL: SELECT _limit, élimit", "x ORDER  BY y Limit 1 WHERE", None]
     rows = [
         {

@@ -47,9 +47,8 @@ def test_a_follow_up_may_narrow_by_another_dimension(tables):
     breakdown = Breakdown(("volume",), ("rail",))
     both = breakdown.run_with_follow_up(tables, "state_code", "KA")
     expected = "SELECT transaction_type AS rail, count(DISTINCT transaction_id) AS volume FROM payments"
-    assert_same_rows(
-        both.where("turn_no = 2").drop("turn_no"), run_sql(tables.folder, f"{expected} WHERE state_code = 'KA' GROUP BY 1")
-    )
+    expected = run_sql(tables.folder, f"{expected} WHERE state_code = 'KA' GROUP BY 1")
+    assert_same_rows(both.where("turn_no = 2").drop("turn_no"), expected)
 
 
 def test_all_dimensions_take_one_scan_of_the_payments(no_broadcast, tables):
@@ -75,7 +74,8 @@ def test_empty_tables_still_give_one_row(spark, tmp_path):
 def test_growth_needs_a_positive_quarter_directly_before(spark, tmp_path):
     amounts = {(2025, 1): "-5", (2025, 4): "800", (2025, 7): "799.96", (2026, 1): "7"}
     rows = [
-        {"transaction_id": i, "merchant_id": 1, "status": "SUCCESS", "amount": Decimal(a), "transaction_ts": datetime(*m, 1)}
+        {"merchant_id": 1, "status": "SUCCESS"}
+        | {"transaction_id": i, "amount": Decimal(a), "transaction_ts": datetime(*m, 1)}
         for i, (m, a) in enumerate(amounts.items())
     ]
     result = payments.quarter_over_quarter_gmv(spark, add_rows(tmp_path, "payments", rows * 2)).orderBy("quarter_start")

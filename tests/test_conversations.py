@@ -22,7 +22,8 @@ def busy_log(tmp_path_factory):
     folder = tmp_path_factory.mktemp("log")
     for name in ("payments", "disputes", "merchants", "merchant_categories"):
         add_rows(folder, name, run_sql(sample_folder("sf0.001"), f"FROM {name}"))
-    notes = [{"doc_id": i, "doc_type": "table", "title": "t", "body": body} for i, body in enumerate(["100% upi", None, "x"])]
+    bodies = ["100% upi", None, "x"]
+    notes = [{"doc_id": i, "doc_type": "table", "title": "t", "body": body} for i, body in enumerate(bodies)]
     add_rows(folder, "context_docs", notes)
     return add_rows(folder, "chat_requests", made_up_requests())
 
@@ -87,7 +88,8 @@ def test_only_statements_that_fail_to_run_are_retried(spark):
         return scripted_model
 
     questions = ["easy", "learns", "stubborn", "wipe"]
-    prompts = literal_frame(spark, [(i, q, q) for i, q in enumerate(questions)], "request_id int, question string, prompt string")
+    rows = [(request_id, question, question) for request_id, question in enumerate(questions)]
+    prompts = literal_frame(spark, rows, "request_id int, question string, prompt string")
     answers = answer_prompts(prompts, HostedModel(connect), Sandbox(Tables(spark, sample_folder("sf0.001"))))
     assert tuples(answers.selectExpr("question", "outcome", "retry_count", "rows", "left(explanation, 10)")) == [
         ("easy", "answered", 0, [["20"]], "Explained."),

@@ -31,7 +31,14 @@ RESULTS = [
     ([ONE] * 50 + [TWO], [TWO, ONE], True),
     ([ONE] * 50 + [TWO], [TWO, TWO], False),
 ]
-PLAIN = {"provider": "p", "top_k": 5, "category": "a|b", "question": "q", "expected_reject": False, "agent_failed": False}
+PLAIN = {
+    "provider": "p",
+    "top_k": 5,
+    "category": "a|b",
+    "question": "q",
+    "expected_reject": False,
+    "agent_failed": False,
+}
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +50,8 @@ def folder(tmp_path_factory):
         {"expected_reject": True, "agent_failed": True, "token_usage": [None, {"input_tokens": 2**31 - 1}]},
     ]
     rows = [PLAIN | item | {"item_id": i, "run_label": "before"} for i, item in enumerate(items)]
-    return add_rows(tmp_path_factory.mktemp("runs"), "eval_records", [*rows, *rows, PLAIN | {"item_id": 0, "run_label": "x/y"}])
+    other_run = PLAIN | {"item_id": 0, "run_label": "x/y"}
+    return add_rows(tmp_path_factory.mktemp("runs"), "eval_records", [*rows, *rows, other_run])
 
 
 def json_lines(folder):
@@ -71,7 +79,8 @@ def test_scoring_one_run_again_leaves_the_other_alone(spark, folder, tmp_path):
 
 
 def test_summary_warns_of_crashes_and_lists_them(spark, folder, tmp_path, caplog):
-    assert_same_rows(runs.eval_run_summary(spark, folder, str(tmp_path)), run_sql(folder, equivalent_sql("eval_run_summary")))
+    found = runs.eval_run_summary(spark, folder, str(tmp_path))
+    assert_same_rows(found, run_sql(folder, equivalent_sql("eval_run_summary")))
     assert "'before': 1 of 13 items" in caplog.text
     assert json_lines(tmp_path / "infra_errors") == [{"run_label": "before", "item_id": 11}]
     assert [summary["n_items"] for summary in json_lines(tmp_path / "summary")] == [13, 1]

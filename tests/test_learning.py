@@ -25,9 +25,11 @@ def test_ranker_recalls_held_out_labels(spark, tmp_path):
     folder, lists = sample_folder("sf0.1"), defaultdict(set)
     for row in records(context_ranker_learned(spark, folder, str(tmp_path))):
         lists[row["item_id"]].add(row["title"])
-    items = tuples(run_sql(folder, "SELECT item_id, first(expected_titles ORDER BY run_label) FROM eval_records GROUP BY 1"))
+    first_labels = "SELECT item_id, first(expected_titles ORDER BY run_label) FROM eval_records GROUP BY 1"
+    items = tuples(run_sql(folder, first_labels))
     assert {item: len(titles) for item, titles in lists.items()} == {item: 8 for item, _ in items}
-    hits = [[title in lists[item] for title in labels or [] if title is not None] for item, labels in items if item % 5 == 0]
+    held_out = {item: labels or [] for item, labels in items if item % 5 == 0}
+    hits = [[title in lists[item] for title in labels if title is not None] for item, labels in held_out.items()]
     recall = np.mean([np.mean(found) for found in hits if found])
     assert recall >= 0.85
     assert json.loads((tmp_path / "report.json").read_text())["recall"] == pytest.approx(recall)
@@ -37,7 +39,8 @@ def test_held_out_labels_are_not_learned(no_broadcast, tmp_path):
     def learn(name, held_out_label):
         questions = {1: "count cards", 2: "???", 5: "wipe cards", 10: "count cards"}
         rows = [
-            {"item_id": i, "run_label": "a", "question": q, "expected_reject": False, "expected_titles": ["cards", "gone"]}
+            {"item_id": i, "run_label": "a", "question": q}
+            | {"expected_reject": False, "expected_titles": ["cards", "gone"]}
             | (held_out_label if i % 5 == 0 else {})
             for i, q in questions.items()
         ]
@@ -54,6 +57,7 @@ def test_held_out_labels_are_not_learned(no_broadcast, tmp_path):
 
 def test_models_without_any_training_item(spark, tmp_path):
     add_rows(tmp_path, "context_docs", [{"title": "cards"}])
-    folder = add_rows(tmp_path, "eval_records", [{"item_id": 5, "run_label": "a", "question": "", "expected_reject": True}])
+    held_out = {"item_id": 5, "run_label": "a", "question": "", "expected_reject": True}
+    folder = add_rows(tmp_path, "eval_records", [held_out])
     assert tuples(unsafe_question_classifier(spark, folder)) == [(5, True, True, 0.5, True)]
     assert tuples(context_ranker_learned(spark, folder)) == [(5, 1, True, "cards")]

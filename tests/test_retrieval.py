@@ -23,7 +23,8 @@ UNUSABLE = [None, [], [1.0] * 3, [0.0] * 4, [1.0, None, 0.0, 0.0], [math.nan] *
 def points():
     """Vectors by id, a third of them copies of one, and many with equal cosines."""
     draw = np.random.default_rng(5)
-    drawn = [[1.0, 2.0, 0.0, -1.0]] * 30 + [row for row in draw.integers(-2, 3, (60, 4)).astype(float).tolist() if any(row)]
+    on_a_grid = draw.integers(-2, 3, (60, 4)).astype(float).tolist()
+    drawn = [[1.0, 2.0, 0.0, -1.0]] * 30 + [row for row in on_a_grid if any(row)]
     return dict(zip(draw.permutation(200).tolist(), drawn))
 
 
@@ -119,7 +120,8 @@ def test_index_with_a_hosted_embedder_that_fails_once(spark, tmp_path):
 
         return embed
 
-    rows = [{"doc_id": i, "doc_type": "table", "title": "t", "body": body} for i, body in enumerate(["aa", "bbc", None])]
+    bodies = ["aa", "bbc", None]
+    rows = [{"doc_id": i, "doc_type": "table", "title": "t", "body": body} for i, body in enumerate(bodies)]
     embedder = hosted_embedder(connect, 3, texts_per_call=1)
     notes = Tables(spark, add_rows(tmp_path, "context_docs", rows)).landed("context_docs")
     ContextIndex.of(notes, embedder).store(str(tmp_path / "index"))

@@ -35,7 +35,8 @@ def test_upserts_read_the_same_before_and_after_compaction(spark, tmp_path, monk
 
 def test_scratch_folder_is_the_shared_one_and_never_local_on_a_cluster():
     def session(master, settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert scratch_path(session("yarn", {"spark.checkpoint.dir": "hdfs:///shared"}), "x").startswith("hdfs:///shared/")
     assert scratch_path(session("local[2]", {}), "x") != scratch_path(session("local[2]", {}), "x")
@@ -62,7 +63,8 @@ def test_notes_and_glossary_files(spark, tmp_path):
     (tmp_path / "users.txt").write_text("Payers.\n\nZoë too.", encoding="utf-8")
     (tmp_path / "banks.txt").write_text("Banks.")
     glossary = tmp_path / "terms.json"
-    glossary.write_text(json.dumps([{"term": "Rail", "definition": "A channel.", "related_tables": ["payments"]}], indent=1))
+    terms = [{"term": "Rail", "definition": "A channel.", "related_tables": ["payments"]}]
+    glossary.write_text(json.dumps(terms, indent=1))
     assert tuples(read_notes(spark, str(tmp_path), str(glossary))) == [
         (1, "table", "banks", "Banks.", None),
         (2, "table", "users", "Payers.\n\nZoë too.", None),

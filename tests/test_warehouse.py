@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from tallyrail.catalog import BUSINESS_TABLES
+from tallyrail.plans.analytics.payments import gmv_by_region
 from tallyrail.plans.warehouse import bootstrap, describe, load, payments_store, quality
 from tallyrail.sources.stored import StoredTable, Versions
 from tallyrail.sources.tables import Tables
@@ -82,7 +83,8 @@ def test_load_equals_inserting_the_records_one_by_one(spark, tmp_path):
     folder, taken, refused = sample_folder("sf0.01"), {}, []
     for name, table in BUSINESS_TABLES.items():
         wanted = f"file_name = '{name}.csv' AND line_no > 1 AND line_text <> ''"
-        for line in records(run_sql(folder, f"SELECT DISTINCT * FROM file_lines WHERE {wanted} ORDER BY file_id, line_no")):
+        in_order = f"SELECT DISTINCT * FROM file_lines WHERE {wanted} ORDER BY file_id, line_no"
+        for line in records(run_sql(folder, in_order)):
             if reason := insert_by_hand(table, line["line_text"], taken):
                 refused.append((line["file_id"], line["line_no"], name, reason, line["line_text"]))
 
@@ -110,7 +112,11 @@ def test_bootstrap_from_csv_files_resumes_after_a_stop(no_broadcast, export, tmp
     assert warehouse.missing_files == ["disputes.csv"]
     refused = {line: reason for lines in EXPORT.values() for line, reason in lines.items() if reason}
     assert dict(tuples(warehouse.quarantine().select("line_text", "reason"))) == refused
-    assert tuples(warehouse.tables.landed("users")) == [(1, "Zoë", "a@example.test", "1", "KA", date(2025, 1, 1), "SME", True)]
+    assert tuples(warehouse.tables.landed("users")) == [
+        (1, "Zoë", "a@example.test", "1", "KA", date(2025, 1, 1), "SME", True)
+    ]
+    assert not warehouse.tables.may_repeat("payments")
+    assert tuples(gmv_by_region(no_broadcast, warehouse.tables.folder)) == [("South", Decimal("10.50"))]
     assert {("cards", 1, 0, 1, 1), ("disputes", 0, 0, 0, 1), ("payments", 3, 1, 2, 5)} < set(tuples(warehouse.audit()))
 
     titles = [*sorted(BUSINESS_TABLES), "Term -4", "Term 3", f"Term {10**12}"]
@@ -130,7 +136,8 @@ def test_a_stage_without_its_input_says_so(spark, export, tmp_path):
 
 def test_documents_and_profile(spark, tmp_path):
     folder = sample_folder("sf0.01")
-    described = {row["table_name"]: row for row in records(describe.table_documents_write(spark, folder, str(tmp_path)))}
+    documents = describe.table_documents_write(spark, folder, str(tmp_path))
+    described = {row["table_name"]: row for row in records(documents)}
     assert {path.stem for path in tmp_path.glob("*.txt")} == set(BUSINESS_TABLES)
     assert described["banks"]["document"] == (
         "TABLE: banks\nROW COUNT (at seed time): 20\n\n"
@@ -166,7 +173,8 @@ def test_merging_an_export_twice_changes_nothing(spark, tmp_path):
         (3, "SUCCESS", "INR", "unchanged"),
         (4, "SUCCESS", "INR", "inserted"),
     ]
-    assert tuples(StoredTable(spark, output / "quarantine").read().select("reason")) == [("bad_value",), ("missing_key",)]
+    quarantine = StoredTable(spark, output / "quarantine").read()
+    assert tuples(quarantine.select("reason")) == [("bad_value",), ("missing_key",)]
     version = Versions(spark, output / "payments").latest()
     second = payments_store.payments_upsert(spark, folder, str(output))
     assert tuples(second) == [(*row[:-1], "unchanged") for row in tuples(first)]
