@@ -31,20 +31,25 @@ def spread(frame: DataFrame, *by: str) -> DataFrame:
 
     A Parquet row group is read by one task, so an input with fewer row groups than cores would leave cores idle.
     Larger inputs are returned as they are, without a shuffle. Dealing ``by`` the row key also serves a later grouping
-    by that key.
+    by that key, and is done where even a key that held every row would fit into a task.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(frame)
     tasks = min(cores, size // MIN_BYTES_PER_TASK)
     if tasks <= max(1, size // _ROW_GROUP_BYTES) or tasks <= len(frame.inputFiles()):
         return frame
-    return frame.repartition(tasks, *by)
+    return frame.repartition(tasks, *by) if size <= _ROW_GROUP_BYTES else frame.repartition(tasks)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def number_columns(frame: DataFrame) -> DataFrame:
+    """Rename the columns to ``c0``, ``c1`` and so on. Those of a foreign query may repeat or hold any character."""
+    return frame.toDF(*(f"c{place}" for place in range(len(frame.columns))))
+
+
 def side_by_side(*frames: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     """The columns of frames that have at most one row per ``key``, put together by an aggregation instead of joins."""
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

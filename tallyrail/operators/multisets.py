@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from tallyrail.functions.expressions import named
 from tallyrail.functions.results import row_signature
+from tallyrail.operators.frames import number_columns
 
 
 def multiset_differences(gold: DataFrame, candidate: DataFrame) -> DataFrame:
@@ -26,15 +27,26 @@ def sides_differences(both: DataFrame, is_gold: str) -> DataFrame:
 
 def compare_results(gold: DataFrame, candidate: DataFrame) -> DataFrame:
     """Like :func:`multiset_differences`, by row ``signature``: column names and column order don't matter."""
-
-    def signatures(result: DataFrame) -> DataFrame:
-        numbered = result.toDF(*(f"c{position}" for position in range(len(result.columns))))
-        return numbered.select(*named(signature=row_signature(numbered.schema)))
-
-    return multiset_differences(signatures(gold), signatures(candidate))
+    return multiset_differences(_signatures(gold), _signatures(candidate))
 
 
 def results_match(gold: DataFrame, candidate: DataFrame, *, subset: bool = False) -> bool:
     """Whether the results are equal; with ``subset``, whether a capped candidate holds only rows of gold."""
     differences = compare_results(gold, candidate)
     return (differences.where("candidate_times > gold_times") if subset else differences).isEmpty()
+
+
+def result_digest(result: DataFrame) -> DataFrame:
+    """One row of ``n_rows`` and ``digest``. Results that match have equal digests, and others practically never do.
+
+    The digest sums two 60-bit hashes of each row's signature, so it needs no shuffle and ignores row order. With it,
+    one result can be compared with many others without joining their rows.
+    """
+    hashed = _signatures(result).selectExpr("sha2(to_json(signature), 256) AS hash")
+    sums = (f"sum(CAST(conv(substr(hash, {start}, 15), 16, 10) AS decimal(28,0)))" for start in (1, 16))
+    return hashed.agg(*named(n_rows="count(*)", digest=f"to_json(array({', '.join(sums)}))"))
+
+
+def _signatures(result: DataFrame) -> DataFrame:
+    numbered = number_columns(result)
+    return numbered.select(*named(signature=row_signature(numbered.schema)))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import NumericType, StructField
 
 from tallyrail.functions.expressions import named
-from tallyrail.operators.frames import literal_frame
+from tallyrail.operators.frames import literal_frame, number_columns
 from tallyrail.operators.joins import lookup
 from tallyrail.plans.guardrails.runner import for_each_statement
 from tallyrail.plans.guardrails.sandbox import STATEMENT_ERRORS, Sandbox, error_text
@@ -30,7 +30,7 @@ def tally_rows(result: DataFrame) -> DataFrame:
         number = [f"string(try_cast({field.name} AS decimal(38,2)))"] if isinstance(field.dataType, NumericType) else []
         return f"coalesce({', '.join([*number, f'string({field.name})'])}, '<null>')"
 
-    numbered = result.toDF(*(f"c{place}" for place in range(len(result.columns))))
+    numbered = number_columns(result)
     row_text = f"concat_ws(' | ', {', '.join(map(cell, numbered.schema))})"
     return numbered.groupBy(*named(row_text=row_text)).agg(*named(n_times="count(*)"))
 

@@ -16,7 +16,7 @@ from tallyrail.plans.evaluation.comparison import RECORD
 from tallyrail.plans.evaluation.verdicts import VERDICTS, score_items
 from tallyrail.session import run_together
 from tallyrail.sources.scratch import materialize, scratch_path
-from tallyrail.sources.stored import StoredTable, replace_partitions
+from tallyrail.sources.stored import StoredTable
 from tallyrail.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -108,8 +108,8 @@ def eval_item_verdicts(
     verdicts = scored.selectExpr(*RECORD, *VERDICTS)
     run_together(
         spark,
-        lambda: replace_partitions(verdicts, f"{output}/verdicts", "run_label", file_format="json"),
-        lambda: replace_partitions(run_log(scored), f"{output}/log", "run_label", "section", file_format="text"),
+        lambda: StoredTable(spark, f"{output}/verdicts", "json").replace_partitions(verdicts, "run_label"),
+        lambda: StoredTable(spark, f"{output}/log", "text").replace_partitions(run_log(scored), "run_label", "section"),
     )
     return verdicts
 
@@ -127,7 +127,7 @@ def eval_run_summary(spark: SparkSession, folder: str, output: str | None = None
                 message = "Run %r: %d of %d items had infrastructure errors and are left out of the accuracies"
                 log.warning(message, run.run_label, run.n_infra_errors, run.n_items)
         summaries = literal_frame(spark, runs, figures.schema)
-        replace_partitions(summaries, f"{output}/summary", "run_label", file_format="json")
+        StoredTable(spark, f"{output}/summary", "json").replace_partitions(summaries, "run_label")
         return summaries
 
     crashed = scored.where("infra_error").selectExpr(*RECORD)

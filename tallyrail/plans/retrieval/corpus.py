@@ -54,7 +54,7 @@ def corpus_search_approx(spark: SparkSession, folder: str, output: str | None =
     """Answer each question from the most promising cells of the index at ``output``, which is built if absent."""
     questions, documents = _questions_and_documents(Tables(spark, folder))
     output = output or scratch_path(spark, "corpus-index")
-    if Versions(spark, output).latest():
+    if Versions(spark, output).exists():
         index = CellIndex(spark, output)
     else:
         index = CellIndex.build(documents.first_copies(k), output, k=k, recall=TARGET_RECALL)

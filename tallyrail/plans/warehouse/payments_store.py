@@ -12,7 +12,7 @@ from tallyrail.operators.duplicates import top_per_group
 from tallyrail.plans.warehouse.export import POSITION, parse_records, record_lines
 from tallyrail.session import run_together
 from tallyrail.sources.scratch import materialize, scratch_path
-from tallyrail.sources.stored import StoredTable, replace_partitions
+from tallyrail.sources.stored import StoredTable
 from tallyrail.sources.tables import Tables
 from tallyrail.sources.text_files import read_lines
 
@@ -62,18 +62,17 @@ def payments_upsert(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def store_by_month(payments: DataFrame, output: str, months: Iterable[date | None] | None = None) -> None:
-    """Write one folder per calendar month, or rewrite only ``months`` (first days; None for payments without time)."""
+    """Write one folder per calendar month, or rewrite only ``months`` (first days; None for payments without time).
+
+    A filter on ``month_start`` of the stored table then reads only those months' folders.
+    """
     monthly = payments.selectExpr("*", f"{month_start('transaction_ts')} AS month_start")
     if months is not None:
         days = (f"DATE '{month}'" if month else "NULL" for month in months)
         monthly = monthly.where(any_of(f"month_start <=> {day}" for day in days))
     # Rebalancing gives a small month one file and splits a large one, which plain partitioning would give one task.
-    replace_partitions(monthly.hint("rebalance", "month_start"), f"{output}/payments_by_month", "month_start")
-
-
-def read_by_month(spark: SparkSession, output: str) -> DataFrame:
-    """The stored payments. A filter on ``month_start`` reads only those months' folders."""
-    return spark.read.schema(f"{PAYMENTS.schema}, month_start date").parquet(f"{output}/payments_by_month")
+    balanced = monthly.hint("rebalance", "month_start")
+    StoredTable(payments.sparkSession, output).replace_partitions(balanced, "month_start")
 
 
 def payments_monthly_store(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -81,7 +80,8 @@ def payments_monthly_store(spark: SparkSession, folder: str, output: str | None
     output = output or scratch_path(spark, "monthly")
     store_by_month(_each_payment(Tables(spark, folder)), output)
     return (
-        read_by_month(spark, output)
+        StoredTable(spark, output)
+        .read()
         .groupBy("month_start")
         .agg(
             *named(

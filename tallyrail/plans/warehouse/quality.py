@@ -11,7 +11,7 @@ from tallyrail.catalog import AS_OF, BUSINESS_TABLES, PAYMENTS, Field, Table
 from tallyrail.functions.expressions import any_of, every_case, named, quote, quote_all, struct
 from tallyrail.operators.frames import union_all
 from tallyrail.operators.id_sets import count_ids, pack_ids, without_ids
-from tallyrail.operators.joins import lookup
+from tallyrail.operators.joins import flag_orphans, lookup
 from tallyrail.plans.analytics.disputes import with_payment
 from tallyrail.sources.scratch import materialize
 from tallyrail.sources.tables import Tables
@@ -108,7 +108,7 @@ def foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
             missing = without_ids(children.select(field.name).distinct(), field.name, pack_ids(known, field.name))
             found = lookup(children, missing, field.name, "left_semi", spread_by=[child.key])
         else:
-            found = lookup(children, known, field.name, "left_anti", spread_by=[child.key])
+            found = flag_orphans(children, {field.name: known}, spread_by=[child.key]).where("is_orphan")
         return found.selectExpr(
             f"'{child.name}' AS child_table",
             f"'{field.name}' AS child_column",

@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches and short lists are small, so many of them can be built in memory before a task resorts to sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # The JVM's own case mapping gives the same tokens, and ICU's takes seconds to load on every executor.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the call site of every column costs about ten JVM calls each while a plan is built.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

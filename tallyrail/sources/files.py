@@ -1,21 +1,25 @@
 """Small files and folders on any file system that Spark can reach."""
 
+import copy
 import json
 
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 class Location:
     """A path on the cluster's file system, for the few bytes that are no DataFrame: reports and commit records."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
         self.path = str(path)
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = getattr(spark._jvm, _HADOOP_PATH)(self.path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path, child._path = f"{self.path}/{name}", self._path.suffix(f"/{name}")
+        return child
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -44,6 +48,6 @@ class Location:
         self.write_text(json.dumps(value, indent=2))
 
     def publish_as(self, target: "Location") -> None:
-        """Give this finished file its final name, which must be free."""
+        """Give this finished file or folder its final name, which must be free."""
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"{target.path} was written by another job")

@@ -1,10 +1,11 @@
 """Outputs that change all at once.
 
 New data goes to a new folder, and a small numbered commit file then names the folders that count. A job that stops
-early leaves the previous version in force. Nothing is ever deleted: folders that no commit names any more are left
-to the retention policy of the storage.
+early leaves the previous version in force. Nothing is ever deleted: folders that the latest commit doesn't name are
+left to the retention policy of the storage.
 """
 
+import bisect
 import json
 import uuid
 from collections.abc import Sequence
@@ -14,25 +15,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyrail.operators.duplicates import top_per_group
-from tallyrail.operators.frames import union_all
+from tallyrail.operators.frames import literal_frame, union_all
 from tallyrail.sources.files import Location
 
 # An upsert that would go beyond this many change sets rewrites the table instead, which keeps reading cheap.
 MAX_CHANGE_SETS = 8
 # JSON keeps its null fields and the microseconds of its timestamps.
-JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 class Versions:
     """The commits of one output location. It expects one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = str(path)
         self._commits = Location(spark, f"{path}/_commits")
 
+    def exists(self) -> bool:
+        return self._commit_file(1).exists()
+
     def latest(self) -> dict[str, Any] | None:
-        names = self._names()
-        return json.loads((self._commits / names[-1]).read_text()) if names else None
+        number = self._latest_number()
+        return json.loads(self._commit_file(number).read_text()) if number else None
 
     def required(self) -> dict[str, Any]:
         commit = self.latest()
@@ -45,44 +50,54 @@ class Versions:
         return (self.latest() or {}).get("label")
 
     def commit(self, **details: Any) -> None:
-        names = self._names()
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
         draft = self._commits / f"{uuid.uuid4().hex}.draft"
         draft.write_json(details)
-        draft.publish_as(self._commits / f"{number:010}.json")
+        draft.publish_as(self._commit_file(self._latest_number() + 1))
 
     @staticmethod
     def new_folder() -> str:
-        return f"data-{uuid.uuid4().hex}"
+        return f"version=v{uuid.uuid4().hex}"
 
-    def _names(self) -> list[str]:
-        return [name for name in self._commits.names() if name.endswith(".json")]
+    def _commit_file(self, number: int) -> Location:
+        return self._commits / f"{number:010}.json"
+
+    def _latest_number(self) -> int:
+        """Commits are numbered without gaps, so the last of a stream's many is found without listing them."""
+        beyond = 1
+        while self._commit_file(beyond).exists():
+            beyond *= 2
+        unknown = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect.bisect(unknown, False, key=lambda number: not self._commit_file(number).exists())
 
 
 class StoredTable(Versions):
-    """A Parquet or JSON-lines table that can be replaced or upserted atomically."""
+    """A table of Parquet, JSON-lines or text files that is replaced whole, or else by key or by partition."""
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         super().__init__(spark, path)
-        self.spark = spark
         self.file_format = file_format
 
-    def exists(self) -> bool:
-        return bool(self._names())
-
     def read(self) -> DataFrame:
         return self._read(self.required())
 
     def replace(self, rows: DataFrame, *, label: str | None = None, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return it as it reads back."""
-        commit = {"schema": rows.schema.jsonValue(), "base": self._write(rows, partition_by), "changes": []}
+        commit = {"schema": rows.schema.jsonValue(), "folders": [self._write(rows, partition_by)], "changes": []}
         self.commit(**commit, label=label)
         return self._read(commit)
 
+    def replace_partitions(self, rows: DataFrame, column: str, *subfolders: str) -> None:
+        """Write one folder per value of ``column``. The folders of values that ``rows`` doesn't hold stay in force."""
+        version = self._write(rows, [column, *subfolders])
+        names = Location(self.spark, f"{self.path}/{version}").names()
+        folders = (self.latest() or {}).get("folders", []) + [f"{version}/{name}" for name in names if "=" in name]
+        by_value = {folder.split("/")[1]: folder for folder in folders}
+        self.commit(schema=rows.schema.jsonValue(), folders=[by_value[name] for name in sorted(by_value)], changes=[])
+
     def upsert(
         self, rows: DataFrame, key: Sequence[str], *, remove_if: str = "false", label: str | None = None
     ) -> None:
-        """Insert or overwrite by ``key``, which must be unique in ``rows``. Rows that meet ``remove_if`` are deleted.
+        """Insert or overwrite by ``key``, which must be unique in ``rows``. Rows that meet ``remove_if`` are taken out.
 
         Only the changes are written; :meth:`read` lays them over the older rows.
         """
@@ -97,29 +112,28 @@ class StoredTable(Versions):
         else:
             self.commit(**commit)
 
-    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
+    def _write(self, rows: DataFrame, partition_by: str | list[str] | None = None) -> str:
         folder = self.new_folder()
-        rows.write.save(f"{self.path}/{folder}", self.file_format, partitionBy=partition_by, **JSON_OPTIONS)
+        options = _JSON_OPTIONS if self.file_format == "json" else {}
+        rows.write.save(f"{self.path}/{folder}", self.file_format, partitionBy=partition_by, **options)
         return folder
 
-    def _load(self, folder: str, schema: StructType) -> DataFrame:
-        return self.spark.read.load(f"{self.path}/{folder}", self.file_format, schema)
+    def _load(self, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return literal_frame(self.spark, [], schema)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.load(paths, self.file_format, schema, basePath=self.path).selectExpr(*schema.names)
 
     def _read(self, commit: dict[str, Any]) -> DataFrame:
         schema = StructType.fromJson(commit["schema"])
-        base = self._load(commit["base"], schema).selectExpr(*schema.names)
+        base = self._load(commit["folders"], schema)
         if not commit["changes"]:
             return base
         change_schema = StructType(list(schema)).add("_removed", "boolean")
         changes = union_all(
-            self._load(folder, change_schema).selectExpr("*", f"{age} AS _age")
+            self._load([folder], change_schema).selectExpr("*", f"{age} AS _age")
             for age, folder in enumerate(reversed(commit["changes"]))
         )
         newest = top_per_group(changes, commit["key"], "_age", 1, "_rank") if len(commit["changes"]) > 1 else changes
         untouched = base.join(changes, [base[name].eqNullSafe(changes[name]) for name in commit["key"]], "left_anti")
         return untouched.union(newest.where("NOT _removed").selectExpr(*schema.names))
-
-
-def replace_partitions(rows: DataFrame, path: str, *columns: str, file_format: str = "parquet") -> None:
-    """Write one folder per value of ``columns``. Folders of values that ``rows`` doesn't hold stay as they are."""
-    rows.write.save(path, file_format, "overwrite", list(columns), partitionOverwriteMode="dynamic", **JSON_OPTIONS)

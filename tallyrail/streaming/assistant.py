@@ -49,7 +49,7 @@ def stream_session_store(spark: SparkSession, folder: str, output: str | None =
 
 
 def follow_replies(tables: Tables, output: str, interval: str | None = None) -> StreamingQuery:
-    """Screen each new request's attempts, add the refused ones to ``audit/decision=refused``, and keep ``counts``."""
+    """Screen each new request's attempts, add them to the table ``audit`` by ``decision``, and keep ``counts``."""
     key = ["request_day", "verdict"]
 
     def record(requests: DataFrame, batch_id: int) -> None:

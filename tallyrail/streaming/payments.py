@@ -29,7 +29,7 @@ def check_payments(payments: DataFrame, parents: Tables) -> DataFrame:
 
 
 def follow_payments(tables: Tables, output: str, interval: str | None = None) -> StreamingQuery:
-    """Add each new payment to ``payments/destination=accepted`` or, with its reason, to ``destination=quarantine``.
+    """Add each new payment to the table ``payments``: as ``destination`` accepted or, with its reason, quarantine.
 
     The parent tables are read anew for each batch.
     """

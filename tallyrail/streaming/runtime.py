@@ -1,5 +1,6 @@
 """Handling each row of a feed exactly once."""
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from tallyrail.functions.expressions import named
 from tallyrail.operators.id_sets import pack_ids, without_ids
 from tallyrail.operators.joins import lookup
 from tallyrail.session import run_together
-from tallyrail.sources.stored import StoredTable, replace_partitions
+from tallyrail.sources.files import Location
+from tallyrail.sources.stored import StoredTable
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -23,8 +25,13 @@ class BatchTable:
         self.path = path
         self.schema = schema if isinstance(schema, str) else schema.toDDL()
 
-    def add(self, rows: DataFrame, batch_id: int, *partition_by: str) -> None:
-        replace_partitions(rows.selectExpr("*", f"{batch_id}L AS batch_id"), self.path, *partition_by, "batch_id")
+    def add(self, rows: DataFrame, batch_id: int, partition_by: str | None = None) -> None:
+        """The folder gets its name only when it is complete; until then, readers skip it for its underscore."""
+        target = Location(self.spark, f"{self.path}/batch_id={batch_id}")
+        if not target.exists():
+            draft = Location(self.spark, f"{self.path}/_draft-{uuid.uuid4().hex}")
+            rows.write.parquet(draft.path, partitionBy=partition_by)
+            draft.publish_as(target)
 
     def read(self, batches: str = "true") -> DataFrame:
         """The rows of the batches whose ``batch_id`` meets a condition."""

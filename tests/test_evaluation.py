@@ -8,7 +8,7 @@ import pytest
 
 from tallyrail.catalog import BUSINESS_TABLES
 from tallyrail.equivalent_sql import equivalent_sql
-from tallyrail.plans.evaluation import comparison, gold, report, runs
+from tallyrail.plans.evaluation import comparison, gold, live, report, runs
 from tallyrail.sources.stored import StoredTable
 from tests.support import add_rows, assert_same_rows, run_sql, tuples
 
@@ -54,8 +54,14 @@ def folder(tmp_path_factory):
     return add_rows(tmp_path_factory.mktemp("runs"), "eval_records", [*rows, *rows, other_run])
 
 
-def json_lines(folder):
-    return [json.loads(line) for path in sorted(folder.rglob("part-*")) for line in path.read_text().splitlines()]
+def current_files(spark, table):
+    """The files that the table's latest version consists of, in reading order."""
+    folders = StoredTable(spark, table).required()["folders"]
+    return [path for folder in folders for path in sorted((table / folder).rglob("part-*"))]
+
+
+def json_lines(spark, table):
+    return [json.loads(line) for path in current_files(spark, table) for line in path.read_text().splitlines()]
 
 
 def test_matching_rules(spark, folder):
@@ -70,11 +76,12 @@ def test_scoring_one_run_again_leaves_the_other_alone(spark, folder, tmp_path):
     assert ("before", 10, False, False, True, True, True, Decimal("0.667")) in verdicts
     assert ("before", 11, True, True, None, False, None, 0) in verdicts
     assert ("before", 12, False, True, True, None, None, None) in verdicts
-    others = set(tmp_path.glob("*/run_label=x*/**/part-*"))
+    files = set(current_files(spark, tmp_path / "verdicts"))
     assert len(tuples(runs.eval_item_verdicts(spark, folder, str(tmp_path), "before"))) == 13
-    assert set() < others == set(tmp_path.glob("*/run_label=x*/**/part-*"))
-    assert len(json_lines(tmp_path / "verdicts")) == 14
-    events = [line["event"] for line in json_lines(tmp_path / "log" / "run_label=before")]
+    kept = files & set(current_files(spark, tmp_path / "verdicts"))
+    assert {path.parent.name for path in kept} == {"run_label=x%2Fy"}
+    assert len(json_lines(spark, tmp_path / "verdicts")) == 14
+    events = [line["event"] for line in json_lines(spark, tmp_path / "log") if line["run_label"] == "before"]
     assert events == ["eval_run_start", *["item_result"] * 13, "eval_run_summary"]
 
 
@@ -82,8 +89,8 @@ def test_summary_warns_of_crashes_and_lists_them(spark, folder, tmp_path, caplog
     found = runs.eval_run_summary(spark, folder, str(tmp_path))
     assert_same_rows(found, run_sql(folder, equivalent_sql("eval_run_summary")))
     assert "'before': 1 of 13 items" in caplog.text
-    assert json_lines(tmp_path / "infra_errors") == [{"run_label": "before", "item_id": 11}]
-    assert [summary["n_items"] for summary in json_lines(tmp_path / "summary")] == [13, 1]
+    assert json_lines(spark, tmp_path / "infra_errors") == [{"run_label": "before", "item_id": 11}]
+    assert [summary["n_items"] for summary in json_lines(spark, tmp_path / "summary")] == [13, 1]
 
 
 def test_report_with_a_missing_run(spark, folder, tmp_path):
@@ -110,3 +117,24 @@ def test_gold_statements_without_a_result_are_reported(spark, tmp_path):
     assert tuples(gold.gold_query_results(spark, folder, str(tmp_path / "out"))) == []
     reported = StoredTable(spark, tmp_path / "out" / "statements").read()
     assert dict(tuples(reported.select("gold_sql", "outcome"))) == outcomes
+
+
+def test_live_scoring_compares_whole_results(spark, tmp_path):
+    for name in BUSINESS_TABLES:
+        add_rows(tmp_path, name, [])
+    add_rows(tmp_path, "payments", [{"transaction_id": i, "status": "ab"[i % 2]} for i in range(1500)] * 2)
+    gold_sql = "SELECT status, amount FROM payments"
+    answers = {
+        "SELECT amount AS x, status AS x FROM payments ORDER BY transaction_id DESC": ("ok", 1500, True),
+        "SELECT if(transaction_id = 1499, 'a', status), amount FROM payments": ("ok", 1500, False),
+        "SELECT DISTINCT status, amount FROM payments": ("ok", 2, False),
+        "SELECT * FROM users": ("ok", 0, False),
+        "SELECT typo FROM payments": ("error", None, None),
+        "DELETE FROM payments": ("rejected", None, None),
+    }
+    item = {"run_label": "a", "gold_sql": gold_sql}
+    rows = [item | {"item_id": i, "agent_sql": sql} for i, sql in enumerate([*answers, None])]
+    found = live.eval_live_results(spark, add_rows(tmp_path, "eval_records", rows * 2))
+    assert tuples(found) == [
+        ("a", i, "ok", outcome, 1500, count, is_match) for i, (outcome, count, is_match) in enumerate(answers.values())
+    ]

@@ -7,11 +7,19 @@ from pyspark.errors import PySparkException
 from tallyrail.operators.frames import literal_frame
 from tallyrail.sources import stored
 from tallyrail.sources.scratch import scratch_path
-from tallyrail.sources.stored import StoredTable
+from tallyrail.sources.stored import StoredTable, Versions
 from tallyrail.sources.text_files import read_lines, read_notes
 from tests.support import tuples
 
 
+def test_the_latest_of_many_commits_is_found(spark, tmp_path):
+    versions = Versions(spark, tmp_path)
+    assert versions.latest() is None
+    for number in range(1, 20):
+        versions.commit(label=str(number))
+        assert versions.label() == str(number)
+
+
 def test_a_failed_replace_leaves_the_old_rows(spark, tmp_path):
     table = StoredTable(spark, tmp_path)
     with pytest.raises(FileNotFoundError, match="No finished output"):

@@ -186,8 +186,10 @@ def test_rewriting_a_month_leaves_the_others_untouched(spark, tmp_path):
     folder = add_rows(tmp_path, "payments", [{"transaction_id": i, "transaction_ts": t} for i, t in enumerate(times)])
     payments, output = Tables(spark, folder).landed("payments"), str(tmp_path / "out")
     payments_store.store_by_month(payments, output)
+    files = set(tmp_path.rglob("part-*"))
     payments_store.store_by_month(payments.fillna({"status": "NEW"}), output, [date(2026, 2, 1)])
-    stored = payments_store.read_by_month(spark, output).select("transaction_id", "month_start", "status")
+    assert [path.parent.name for path in files ^ set(tmp_path.rglob("part-*"))] == ["month_start=2026-02-01"]
+    stored = StoredTable(spark, output).read().select("transaction_id", "month_start", "status")
     assert tuples(stored) == [(0, date(2026, 1, 1), None), (1, date(2026, 2, 1), "NEW"), (2, None, None)]
 
 
