@@ -22,6 +22,8 @@ from tallyrail.session import build_session
 from tallyrail.sources.tables import Tables
 from tallyrail.sources.text_files import read_notes
 
+_CELL_WIDTH = 200
+_COLUMNS_SIDE_BY_SIDE = 9
 _TABLES_HELP = "folder with the input tables"
 # An option of any other type names a Python object, as module:attribute.
 _CONVERTERS = {str: str, int: int, date: date.fromisoformat}
@@ -31,11 +33,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tallyrail").setLevel(logging.INFO)
-    result = options.command(build_session(options.master), options)
+    try:
+        result = options.command(build_session(options.master), options)
+    except (FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"tallyrail: {error}") from error
     if options.save:
         result.write.parquet(options.save)
     else:
-        result.show(options.show, truncate=100)
+        result.show(options.show, truncate=_CELL_WIDTH, vertical=len(result.columns) > _COLUMNS_SIDE_BY_SIDE)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -32,7 +32,10 @@ _DOLLAR_TAG = rf"\$(?:{_LETTER}{_none_of([*_SEPARATORS, '$'])}*+)?\$"
 # In an outline, this is all that remains of a pair of parentheses.
 _GROUP = r"\(++\)"
 # A reserved word is only a name in "t.limit" and "AS limit". An AS that is itself such a name labels nothing.
-_NOT_AS_NAME = r"(?<![^0-9]\.)(?<!(?<! as|\.) as )"
+_NOT_AFTER_QUALIFIER = rf"(?:(?<!\. ?)|(?<!(?:[^0-9]|{_LETTER}[0-9]{{1,62}})\. ?))"
+_NOT_AS_NAME = rf"{_NOT_AFTER_QUALIFIER}(?<!(?<! as|\.) as )"
+_BEFORE_TABLE = f"(?:[ (]|(?:lateral|only){_WORD_END})*+"
+_APOSTROPHE = quote("'")
 
 
 def keyword(words: str) -> str:
@@ -71,7 +74,7 @@ def mask(sql: str) -> str:
         WHEN chunk = '' THEN NULL
         WHEN left(chunk, 2) IN ('--', '/*') THEN array(' ')
         WHEN startswith(chunk, '"') THEN array('"', hex(chunk), '"')
-        WHEN chunk RLIKE {string_start} THEN array("'", hex(chunk), "'")
+        WHEN chunk RLIKE {string_start} THEN array({_APOSTROPHE}, hex(chunk), {_APOSTROPHE})
         ELSE array(chunk) END)"""
     # Older servers read "1FROM t" as "1 FROM t", so such a keyword must not hide behind its number.
     glued_number = quote(rf"[0-9](?<!{_WORD_CHAR}[0-9])[0-9eE]*+(?=(?i:from|join|into|limit){_WORD_END})")
@@ -82,7 +85,7 @@ def mask(sql: str) -> str:
 def unmask(masked: str) -> str:
     """Masked text with its literals and quoted names restored."""
     chunks = quote("""'[^']*'|"[^"]*"|[^'"]+""")
-    restored = f"""if(left(chunk, 1) IN ("'", '"'), {_decoded("chunk")}, chunk)"""
+    restored = f"""if(left(chunk, 1) IN ({_APOSTROPHE}, '"'), {_decoded("chunk")}, chunk)"""
     return f"array_join(transform(regexp_extract_all({masked}, {chunks}, 0), chunk -> {restored}), '')"
 
 
@@ -136,23 +139,10 @@ def relations(code: str) -> str:
     follows a landmark that leaves ``f`` on top. That excludes the FROM of ``EXTRACT(MONTH FROM x)`` and the commas
     of a select list.
     """
-    not_a_name = f"(?:select|from|join|on|where|group|order|limit|with|values|table|lateral|only|rows from){_WORD_END}"
-    table = rf"(?!{not_a_name}){_NAME}(?: ?\. ?{_NAME})*+(?! ?\()"
-    before_table = f"(?:[ (]|(?:lateral|only){_WORD_END})*+"
-    query_start = "select|with(?! ordinality| time zone| ties)|delete|update"
-    from_end = "where|group by|having|window|order by|limit|offset|fetch|for|values|returning"
-    pattern = "|".join(
-        [
-            r"[()\[\]]",
-            f"(?:,|{keyword('from|join|table')}){before_table}(?:{table})?",
-            keyword(f"{query_start}|{from_end}|is (?:not )?distinct from"),
-        ]
-    )
-
     top = "right(seen.stack, 1)"
     below = "left(seen.stack, length(seen.stack) - 1)"
     opened = "length(mark) - length(replace(mark, '('))"
-    name = f"regexp_replace(mark, {quote('^(?:,|from|join|table)' + before_table)}, '')"
+    name = f"regexp_replace(mark, {quote('^(?:,|from|join|table)' + _BEFORE_TABLE)}, '')"
     lists_table = f"""(startswith(mark, ',') AND {top} = 'f' OR startswith(mark, 'from') AND {top} != 'e'
                        OR startswith(mark, 'join') OR startswith(mark, 'table'))"""
     stack = f"""CASE WHEN mark IN ('(', '[') THEN seen.stack || 'e'
@@ -163,12 +153,28 @@ def relations(code: str) -> str:
     in_from_list = struct(stack=f"{below} || repeat('f', 1 + {opened})", names=f"seen.names || array({name})")
     elsewhere = struct(stack=stack, names="seen.names")
     return f"""aggregate(
-        regexp_extract_all({code}, {quote(pattern)}, 0),
+        {_landmarks(code)},
         {struct(stack="'e'", names="CAST(array() AS array<string>)")},
         (seen, mark) -> if({lists_table}, {in_from_list}, {elsewhere}),
         seen -> array_distinct(array_remove(seen.names, '')))"""
 
 
+def _landmarks(code: str) -> str:
+    """Brackets, clause keywords, and each comma, FROM, JOIN or TABLE together with the name that may follow it."""
+    not_a_name = f"(?:select|from|join|on|where|group|order|limit|with|values|table|lateral|only|rows from){_WORD_END}"
+    table = rf"(?!{not_a_name}){_NAME}(?: ?\. ?{_NAME})*+(?! ?\()"
+    table_words = "from|join|table"
+    query_start = "select|with(?! ordinality| time zone| ties)|delete|update"
+    from_end = "where|group by|having|window|order by|limit|offset|fetch|for|values|returning"
+    other_words = f"{query_start}|{from_end}|is (?:not )?distinct from"
+    landmark = rf"[()\[\]]|(?:,|{keyword(table_words)}){_BEFORE_TABLE}(?:{table})?|{keyword(other_words)}"
+    # Stepping over the text between landmarks word by word is about twice as fast as searching at every position.
+    filler = "[" + re.escape("".join(sorted(_SEPARATORS - set("()[],")))) + "]"
+    skipped = f"(?:{filler}++|(?!(?:{table_words}|{other_words}){_WORD_END}){_WORD_CHAR}++)*+"
+    pattern = rf"{skipped}(?:({landmark})|{_WORD}|\z)"
+    return f"array_remove(regexp_extract_all({code}, {quote(pattern)}, 1), '')"
+
+
 def bare_names(names: str) -> str:
     """Distinct lower-case names without schema prefix and quotes."""
     last_parts = f"transform({names}, name -> trim(substring_index(name, '.', -1)))"

@@ -3,13 +3,14 @@
 The n vectors are grouped into about sqrt(n) cells of similar direction, and a query is compared only with the cells
 whose centres are most similar to it. How many cells that takes depends on the data, so the build measures it.
 
-Cells are laid out one after another and cut into equally large shards, one folder each. A cell that holds a third of
-all vectors thus spans a third of the shards instead of landing in one file and one task.
+Cells are laid out one after another and cut into equally large shards. A cell that holds a third of all vectors thus
+spans a third of the shards instead of landing in one file and one task. Neighbouring shards share a folder, a shelf.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +19,32 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from tallyrail.functions.expressions import named
 from tallyrail.functions.matrices import directions, to_lists, to_matrix, to_packed
 from tallyrail.operators.clustering import Cells, draw_directions, fit_cells, max_cells, most_similar
+from tallyrail.operators.frames import literal_frame
 from tallyrail.operators.nearest import Matcher, Vectors, best_hits
 from tallyrail.session import run_together
 from tallyrail.sources.scratch import materialize
 from tallyrail.sources.stored import Versions
 
-TRIAL_QUERIES = 256
+TRIAL_VECTORS = 256
+TRIAL_QUERIES = 32
+MAX_SHELVES = 4096
 _QUERIES_AT_ONCE = 256
 _CENTRES = "cell_id int, size bigint, centre array<double>"
 
 
+@dataclass(frozen=True)
+class RecallTarget:
+    """The share of the true ``k`` nearest neighbours that a search should find.
+
+    It is measured on a fixed number of trials. They are drawn from ``queries`` if those are of another kind than the
+    indexed vectors, as short questions are next to long documents, and otherwise from the vectors themselves.
+    """
+
+    recall: float
+    k: int
+    queries: Vectors | None = None
+
+
 @dataclass(frozen=True)
 class Layout:
     """The centres of the cells and where their members are stored."""
@@ -36,6 +53,10 @@ class Layout:
     sizes: np.ndarray
     shard_rows: int
 
+    @property
+    def shards_per_shelf(self) -> int:
+        return max(1, math.ceil(self.sizes.sum() / self.shard_rows / MAX_SHELVES))
+
     def share(self, spark: SparkSession) -> Callable[[], "Layout"]:
         """Broadcast the layout as plain arrays; tasks get it back by calling the result."""
         parts = spark.sparkContext.broadcast((self.centres, self.sizes, self.shard_rows))
@@ -83,36 +104,37 @@ class CellIndex:
 
     @classmethod
     def build(
-        cls, vectors: Vectors, path: str, *, max_misplaced: float = 0.25, k: int = 8, recall: float | None = None
+        cls, vectors: Vectors, path: str, *, max_misplaced: float = 1.0, target: RecallTarget | None = None
     ) -> "CellIndex":
         """Cluster and store ``vectors``, replacing an earlier index at once.
 
-        With ``recall``, searches probe by default as many cells as trial queries drawn from the vectors need to find
-        that share of their true ``k`` nearest neighbours.
+        One pass gives cells that are good enough to search; ``max_misplaced`` below 1 asks for more. With a
+        ``target``, searches probe by default as many cells as it was measured to take.
         """
         spark = vectors.rows.sparkSession
         vectors, n = _stage_usable(vectors)
         n_cells = min(math.ceil(math.sqrt(n)), max_cells(vectors.dimensions))
-        drawn = draw_directions(vectors, n_cells + TRIAL_QUERIES)
+        drawn = draw_directions(vectors, n_cells + TRIAL_VECTORS)
         cells = fit_cells(vectors, drawn[:n_cells], max_misplaced)
         shard_rows = max(1, min(vectors.block_rows, math.ceil(n / spark.sparkContext.defaultParallelism)))
         layout = Layout(cells.centres, cells.sizes, shard_rows)
 
         schema = f"id {vectors.id_type}, vector binary, cell_id int, centre_similarity double, shard int"
         members = _members(vectors, cells, layout, schema)
+        shelved = members.selectExpr("*", f"int(shard DIV {layout.shards_per_shelf}) AS shelf")
+        by_cell = shelved.repartition("shard").sortWithinPartitions("shelf", "shard", "cell_id")
         centres = pa.table(
             [np.arange(len(cells.sizes), dtype=np.int32), cells.sizes, to_lists(cells.centres)],
             names=["cell_id", "size", "centre"],
         )
         folder = Versions.new_folder()
-        by_cell = members.repartition("shard").sortWithinPartitions("shard", "cell_id")
         needed, *_ = run_together(
             spark,
-            lambda: _probes_needed(members, layout, drawn[-TRIAL_QUERIES:], k, recall) if recall and n else 0,
-            lambda: by_cell.write.partitionBy("shard").parquet(f"{path}/{folder}/vectors"),
-            lambda: spark.createDataFrame(centres, _CENTRES).coalesce(1).write.parquet(f"{path}/{folder}/centres"),
+            lambda: _probes_needed(members, layout, target, drawn[-TRIAL_VECTORS:]) if target and n else 0,
+            lambda: by_cell.write.partitionBy("shelf").parquet(f"{path}/{folder}/vectors"),
+            lambda: spark.createDataFrame(centres, _CENTRES).write.parquet(f"{path}/{folder}/centres"),
         )
-        # Real queries may look unlike the trial ones, so the measurement never takes the probes below a safe floor.
+        # A measurement on few trials can be lucky, so it never takes the probes below a floor.
         probes = max(needed, math.ceil(2 * math.sqrt(n_cells)))
         Versions(spark, path).commit(
             folder=folder, schema=schema, dimensions=vectors.dimensions, shard_rows=shard_rows, probes=probes
@@ -120,8 +142,8 @@ class CellIndex:
         return cls(spark, path)
 
     def members(self) -> DataFrame:
-        """The stored unit vectors, packed, with ``cell_id``, ``centre_similarity`` and ``shard``."""
-        return self.spark.read.schema(self._details["schema"]).parquet(f"{self._folder}/vectors")
+        """The stored unit vectors, packed, with ``cell_id``, ``centre_similarity``, ``shard`` and ``shelf``."""
+        return self.spark.read.schema(f"{self._details['schema']}, shelf int").parquet(f"{self._folder}/vectors")
 
     def centres(self) -> DataFrame:
         return self.spark.read.schema(_CENTRES).parquet(f"{self._folder}/centres")
@@ -139,28 +161,37 @@ class CellIndex:
         corpus = Vectors(self.members().drop("centre_similarity"), dimensions)
         matcher = Matcher.between(queries, corpus, k + others_only, lambda *blocks: shared().probed(*blocks))
         if not len(stored):
-            return self.spark.createDataFrame([], matcher.schema)
-
-        block = None if others_only else queries.as_block()
-        if block is not None:
-            routed = list(layout.route(block, probes))
-            if not routed:
-                return self.spark.createDataFrame([], matcher.schema)
-            block = pa.Table.from_batches(routed)
-            shards = ", ".join(map(str, block["shards"].combine_chunks().flatten().unique().to_pylist()))
-            probed = corpus.rows.where(f"shard IN ({shards})")
-            return best_hits(matcher.with_broadcast(block.drop_columns("shards"), "queries", probed), k)
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from shared().route(batch, probes)
-
-        routed_schema = queries.rows.schema.toDDL() + ", reach double, shards array<int>"
-        sent = queries.rows.mapInArrow(route, routed_schema).selectExpr("* EXCEPT (shards)", "explode(shards) AS shard")
-        hits = matcher.in_tiles(sent, corpus.rows, max(1, math.ceil(queries.rows.count() / queries.block_rows)))
+            hits = literal_frame(self.spark, [], matcher.schema)
+        elif not others_only and (block := queries.as_block()) is not None:
+            hits = _search_in_place(matcher, list(layout.route(block, probes)), corpus.rows, layout.shards_per_shelf)
+        else:
+            hits = _search_by_shard(matcher, queries, corpus.rows, lambda batch: shared().route(batch, probes))
         return best_hits(hits.where("query_id != neighbor_id") if others_only else hits, k)
 
 
+def _search_in_place(
+    matcher: Matcher, routed: list[pa.RecordBatch], members: DataFrame, shards_per_shelf: int
+) -> DataFrame:
+    if not routed:
+        return literal_frame(members.sparkSession, [], matcher.schema)
+    block = pa.Table.from_batches(routed)
+    shards = block["shards"].combine_chunks().flatten().unique().to_numpy()
+    for column, wanted in (("shelf", np.unique(shards // shards_per_shelf)), ("shard", shards)):
+        members = members.where(f"{column} IN ({', '.join(map(str, wanted))})")
+    return matcher.with_broadcast(block.drop_columns("shards"), "queries", members)
+
+
+def _search_by_shard(
+    matcher: Matcher, queries: Vectors, members: DataFrame, route: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]
+) -> DataFrame:
+    routed = queries.rows.mapInArrow(
+        lambda batches: chain.from_iterable(map(route, batches)),
+        f"{queries.rows.schema.toDDL()}, reach double, shards array<int>",
+    )
+    sent = routed.selectExpr("* EXCEPT (shards)", "explode(shards) AS shard")
+    return matcher.in_tiles(sent, members, max(1, math.ceil(queries.rows.count() / queries.block_rows)))
+
+
 def _stage_usable(vectors: Vectors) -> tuple[Vectors, int]:
     """Store the usable vectors, since clustering reads them several times, and count them on the way."""
     dimensions = vectors.dimensions
@@ -197,15 +228,18 @@ def _members(vectors: Vectors, cells: Cells, layout: Layout, schema: str) -> Dat
     return vectors.rows.selectExpr("*", "xxhash64(id) AS id_hash").mapInArrow(place, schema)
 
 
-def _probes_needed(members: DataFrame, layout: Layout, trials: np.ndarray, k: int, recall: float) -> int:
-    """How far down their ranking of cells the trial queries must go to meet this share of their true neighbours."""
+def _probes_needed(members: DataFrame, layout: Layout, target: RecallTarget, own_trials: np.ndarray) -> int:
+    """How far down their ranking of cells the trials must go to meet the wanted share of their true neighbours."""
+    finds_itself = int(target.queries is None)
+    trials = own_trials if finds_itself else draw_directions(target.queries, TRIAL_QUERIES)
+    block = pa.table({"id": np.arange(len(trials)), "vector": to_packed(trials)})
+    # Only a neighbour's cell matters here, so the cell stands in for its id.
     schema = "query_id bigint, rank_no int, neighbor_id int, similarity double"
-    block = pa.table({"id": np.arange(len(trials)), "vector": to_lists(trials)})
-    # Only a neighbour's cell matters here, so the cell stands in for its id. The best hit is the trial query itself.
-    in_cells = members.selectExpr("cell_id AS id", "vector")
-    hits = Matcher(k + 1, trials.shape[1], schema).with_broadcast(block, "queries", in_cells)
-    hits = best_hits(hits, k + 1).where("rank_no > 1").toArrow()
+    matcher = Matcher(target.k + finds_itself, trials.shape[1], schema)
+    found = matcher.with_broadcast(block, "queries", members.selectExpr("cell_id AS id", "vector"))
+    hits = best_hits(found, matcher.k).where(f"rank_no > {finds_itself}").toArrow()
     if not len(hits):
         return 0
     cell_ranks = (-trials @ layout.centres.T).argsort(axis=1).argsort(axis=1) + 1
-    return math.ceil(np.quantile(cell_ranks[hits["query_id"].to_numpy(), hits["neighbor_id"].to_numpy()], recall))
+    needed = cell_ranks[hits["query_id"].to_numpy(), hits["neighbor_id"].to_numpy()]
+    return math.ceil(np.quantile(needed, target.recall))

@@ -64,6 +64,8 @@ def fit_cells(vectors: Vectors, seeds: np.ndarray, max_misplaced: float) -> Cell
     if not len(seeds):
         return Cells(seeds, seeds, np.zeros(0, np.int64))
     cells, _ = _assign_and_average(vectors, seeds, None)
+    if max_misplaced >= 1:
+        return cells
     for _ in range(MAX_PASSES):
         following, misplaced = _assign_and_average(vectors, cells.centres, cells.anchors)
         if misplaced <= max_misplaced * cells.sizes.sum():

@@ -74,4 +74,4 @@ def _run_all(sandbox: Sandbox, statements: DataFrame, results: str) -> DataFrame
             return row.gold_sql, "error", error_text(error), None
         return row.gold_sql, "ok", None, result_id
 
-    return for_each_statement(screen(statements, "gold_sql"), run, _STATEMENT)
+    return for_each_statement(sandbox, screen(statements, "gold_sql"), run, _STATEMENT)

@@ -23,7 +23,7 @@ def digest_statements(sandbox: Sandbox, statements: DataFrame) -> DataFrame:
             return row.statement, "error", None, None
 
     schema = "statement string, outcome string, n_rows bigint, digest string"
-    return for_each_statement(screen(statements, "statement"), run, schema)
+    return for_each_statement(sandbox, screen(statements, "statement"), run, schema)
 
 
 def eval_live_results(spark: SparkSession, folder: str) -> DataFrame:

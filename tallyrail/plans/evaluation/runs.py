@@ -105,6 +105,8 @@ def eval_item_verdicts(
     """Score one run, or all. Writes ``verdicts`` and a ``log`` per run label; other labels' folders stay."""
     output = output or scratch_path(spark, "evaluation")
     scored = score_runs(Tables(spark, folder), [] if run_label is None else [run_label])
+    if run_label is not None and scored.isEmpty():
+        raise ValueError(f"There are no records of a run labelled {run_label!r}")
     verdicts = scored.selectExpr(*RECORD, *VERDICTS)
     run_together(
         spark,

@@ -29,7 +29,7 @@ def canonicalize(limited: DataFrame) -> DataFrame:
     and uniform spacing. Literals and quoted names are kept. A statement is ``incomplete`` if a clause or an operand is
     missing, as in a reply that was cut off. That is not the whole grammar; the rest is checked when a statement runs.
     """
-    is_function_or_type = "left(get(_lexemes, i + 1), 1) IN ('(', \"'\")"
+    is_function_or_type = "left(get(_lexemes, i + 1), 1) IN (" + quote_all("('") + ")"
     in_capitals = f"(lexeme IN ({quote_all(KEYWORDS)}) OR {is_function_or_type}) AND NOT get(_lexemes, i - 1) <=> '.'"
     spaced = f"array_join(transform(_lexemes, (lexeme, i) -> if({in_capitals}, upper(lexeme), lexeme)), ' ')"
     gap = quote(f" (?:{_any_of(NEEDS_MORE)}) (?:{_any_of(ENDS_A_PART)}) ")

@@ -3,7 +3,8 @@
 import re
 import threading
 import uuid
-from collections.abc import Collection, Iterator
+from collections import Counter
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
 
@@ -27,6 +28,7 @@ _SETTINGS = {
     "spark.sql.scripting.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
 }
+_READS_WORTH_STORING = 4
 _INHERITED = ("spark.checkpoint.dir", "spark.sql.shuffle.partitions", "spark.sql.autoBroadcastJoinThreshold")
 _RELATION = re.compile(r"'UnresolvedRelation \[(.*?)\], \[", re.S)
 
@@ -39,16 +41,23 @@ class Sandbox:
         self.spark = tables.spark.newSession()
         inherited = {name: tables.spark.conf.get(name, None) for name in _INHERITED}
         for name, value in (inherited | _SETTINGS).items():
-            if value != self.spark.conf.get(name, None) and value is not None:
+            if value not in (None, self.spark.conf.get(name, None)):
                 self.spark.conf.set(name, value)
-        private = Tables(self.spark, tables.folder)
-
-        def register(name: str) -> None:
-            # The feeds lose their repeats once, not in a shuffle of every statement.
-            rows = materialize(private.once(name)) if private.may_repeat(name) else private.landed(name)
-            rows.createTempView(name)
-
-        concurrently(self.spark, register, reversed(BUSINESS_TABLES))
+        self._tables = Tables(self.spark, tables.folder)
+        self._with_repeats = {name for name in BUSINESS_TABLES if tables.may_repeat(name)}
+        for name, table in BUSINESS_TABLES.items():
+            rows = self._tables.landed(name)
+            (rows.dropDuplicates([table.key]) if name in self._with_repeats else rows).createTempView(name)
+
+    def expect_reads(self, table_names: Iterable[str]) -> None:
+        """Store the feeds that are about to be read often without their repeats, which spares each read a shuffle."""
+        often = [name for name, reads in Counter(table_names).items() if reads >= _READS_WORTH_STORING]
+        concurrently(
+            self.spark,
+            lambda name: materialize(self._tables.once(name)).createOrReplaceTempView(name),
+            self._with_repeats.intersection(often),
+        )
+        self._with_repeats.difference_update(often)
 
     def query(self, masked: str, local_tables: Collection[str] = ()) -> DataFrame:
         """The result of a statement that the screen found valid, given its ``masked`` text and ``local_tables``."""

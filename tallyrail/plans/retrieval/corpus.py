@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyrail.functions import embedding
 from tallyrail.functions.embedding import HASHING
 from tallyrail.functions.expressions import named
-from tallyrail.operators.cell_index import CellIndex
+from tallyrail.operators.cell_index import CellIndex, RecallTarget
 from tallyrail.operators.nearest import Vectors, nearest
 from tallyrail.sources.scratch import scratch_path
 from tallyrail.sources.stored import StoredTable, Versions
@@ -57,7 +57,7 @@ def corpus_search_approx(spark: SparkSession, folder: str, output: str | None =
     if Versions(spark, output).exists():
         index = CellIndex(spark, output)
     else:
-        index = CellIndex.build(documents.first_copies(k), output, k=k, recall=TARGET_RECALL)
+        index = CellIndex.build(documents.first_copies(k), output, target=RecallTarget(TARGET_RECALL, k, questions))
     return index.search(questions, k).toDF("item_id", "rank_no", "doc_id", "similarity")
 
 

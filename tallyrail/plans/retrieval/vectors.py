@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyrail.operators.cell_index import CellIndex
+from tallyrail.operators.cell_index import CellIndex, RecallTarget
 from tallyrail.operators.nearest import Vectors, nearest_others
 from tallyrail.sources.scratch import scratch_path
 from tallyrail.sources.tables import Tables
@@ -23,7 +23,7 @@ def vector_neighbors_approx(
 ) -> DataFrame:
     """Close neighbours of each embedding, looked for only in the cells nearest to it."""
     vectors, output = _embeddings(spark, folder), output or scratch_path(spark, "vector-index")
-    index = CellIndex.build(vectors.first_copies(k + 1), output, k=k, recall=TARGET_RECALL)
+    index = CellIndex.build(vectors.first_copies(k + 1), output, target=RecallTarget(TARGET_RECALL, k))
     return index.search(vectors, k, others_only=True).withColumnRenamed("query_id", "vec_id")
 
 

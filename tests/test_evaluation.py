@@ -102,6 +102,11 @@ def test_report_with_a_missing_run(spark, folder, tmp_path):
     assert "Warning:** run before had 1" in text
 
 
+def test_an_unknown_run_is_refused(spark, folder):
+    with pytest.raises(ValueError, match="no records of a run labelled 'typo'"):
+        runs.eval_item_verdicts(spark, folder, run_label="typo")
+
+
 def test_incomplete_input_is_not_scored(spark, tmp_path):
     folder = add_rows(tmp_path, "eval_records", pa.table({"item_id": [1], "run_label": ["before"]}))
     with pytest.raises(ValueError, match="lacks the columns provider"):

@@ -8,7 +8,7 @@ import pytest
 
 from tallyrail.equivalent_sql import equivalent_sql
 from tallyrail.functions.hosted import hosted_embedder
-from tallyrail.operators.cell_index import CellIndex
+from tallyrail.operators.cell_index import CellIndex, RecallTarget
 from tallyrail.operators.frames import literal_frame
 from tallyrail.operators.nearest import Vectors, nearest, nearest_others
 from tallyrail.plans.retrieval import corpus, vectors
@@ -60,7 +60,8 @@ def test_a_vector_is_not_its_own_neighbour_but_its_copy_is(spark, points):
     assert_same_rows(nearest_others(as_vectors(spark, points), 5), brute_force(points, 5, others_only=True))
 
 
-def test_probing_every_cell_is_exact_and_a_hot_cell_is_split(spark, points, tmp_path):
+def test_probing_every_cell_is_exact_and_a_hot_cell_is_split(spark, points, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyrail.operators.cell_index.MAX_SHELVES", 3)
     both = as_vectors(spark, points)
     index = CellIndex.build(both, str(tmp_path))
     for queries in (both, replace(both, block_bytes=640)):
@@ -71,20 +72,29 @@ def test_probing_every_cell_is_exact_and_a_hot_cell_is_split(spark, points, tmp_
 @pytest.mark.parametrize("few", [{}, {1: [1.0, 0.0, 0.0, 0.0]}, {1: [1.0, 0.0, 0.0, 0.0], 2: [-2.0, 0.0, 0.0, 0.0]}])
 def test_index_of_hardly_any_vectors(spark, few, tmp_path):
     both = as_vectors(spark, few)
-    found = CellIndex.build(both, str(tmp_path), recall=0.9).search(both, 8, others_only=True)
+    found = CellIndex.build(both, str(tmp_path), target=RecallTarget(0.9, 8)).search(both, 8, others_only=True)
     assert_same_rows(found, brute_force(few, 8, others_only=True))
 
 
+def test_index_without_a_usable_query(spark, points, tmp_path):
+    queries = as_vectors(spark, {})
+    index = CellIndex.build(as_vectors(spark, points), str(tmp_path), target=RecallTarget(0.9, 8, queries))
+    assert tuples(index.search(queries, 8)) == []
+
+
 def test_approximate_neighbours_find_most_true_ones(spark):
     folder = sample_folder("sf0.1")
     exact = tuples(vectors.vector_neighbors_exact(spark, folder))
     assert 0.7 <= recall(tuples(vectors.vector_neighbors_approx(spark, folder)), exact) < 1
 
 
-def test_approximate_corpus_search_finds_most_true_hits(spark):
+def test_approximate_corpus_search_finds_most_true_hits_and_reuses_its_index(spark, tmp_path):
     folder = sample_folder("sf0.01")
     exact = tuples(run_sql(folder, equivalent_sql("corpus_search_topk")))
-    assert recall(tuples(corpus.corpus_search_approx(spark, folder)), exact) >= 0.8
+    found = tuples(corpus.corpus_search_approx(spark, folder, str(tmp_path)))
+    assert recall(found, exact) >= 0.8
+    assert tuples(corpus.corpus_search_approx(spark, folder, str(tmp_path))) == found
+    assert len(list(tmp_path.glob("version=*"))) == 1
 
 
 def test_cells_have_settled(spark):
