@@ -3,10 +3,34 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyrail.operators.frames import broadcast_threshold, estimated_bytes, fits_broadcast
+from tallyrail.operators.id_sets import flag_ids, repeated_ids
+from tallyrail.sources.scratch import materialize
+
+# A smaller table is shuffled faster than it is searched for its repeats.
+MIN_BYTES_TO_SEARCH = 32 << 20
+# The repeats of a table that is this many times the broadcast threshold would hardly ever fit into it.
+_MAX_THRESHOLDS_TO_SEARCH = 4096
 _HEATS = 4096
 
 
+def drop_repeats(rows: DataFrame, id_column: str, table: DataFrame) -> DataFrame:
+    """``rows.distinct()`` for rows taken from ``table``, in which rows with equal ids are copies.
+
+    Repeats are rare, and a pass over the ids alone finds them. If they fit into a broadcast, only their rows are
+    shuffled; otherwise all are.
+    """
+    largest = _MAX_THRESHOLDS_TO_SEARCH * broadcast_threshold(rows.sparkSession)
+    if MIN_BYTES_TO_SEARCH <= estimated_bytes(table) <= largest:
+        repeated = materialize(repeated_ids(table, id_column))
+        if fits_broadcast(repeated):
+            flagged = flag_ids(rows, id_column, F.broadcast(repeated))
+            return flagged.where("NOT is_in_set").union(flagged.where("is_in_set").distinct()).drop("is_in_set")
+    return rows.distinct()
+
+
 def top_per_group(rows: DataFrame, by: Sequence[str], order: str, n: int, rank: str = "rank_no") -> DataFrame:
     """The first ``n`` rows of each group under the SQL ordering ``order``, numbered from 1.
 

@@ -13,8 +13,7 @@ from tallyrail.functions.expressions import named
 
 
 def pack_ids(rows: DataFrame, id_column: str, by: Sequence[str] = ()) -> DataFrame:
-    runs = rows.groupBy(*by, *named(id_run=_run(id_column)))
-    return runs.agg(*named(id_mask=f"bit_or(shiftleft(1L, {_bit(id_column)}))"))
+    return rows.groupBy(*by, *named(id_run=_run(id_column))).agg(*named(id_mask=f"bit_or({_bit(id_column)})"))
 
 
 def count_ids(rows: DataFrame, id_column: str, by: Sequence[str], name: str) -> DataFrame:
@@ -27,19 +26,34 @@ def distinct_ids(rows: DataFrame, id_column: str) -> DataFrame:
     return places.where("getbit(id_mask, place) = 1").selectExpr(f"shiftleft(id_run, 6) + place AS {id_column}")
 
 
-def without_ids(rows: DataFrame, id_column: str, packed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The rows whose id is not in a packed set. With one row per id, no key of the join has more than 64 rows."""
+def repeated_ids(rows: DataFrame, id_column: str) -> DataFrame:
+    """A packed set that holds every id that occurs more than once, and few others.
+
+    An id that occurs twice cancels out of the XOR of its run. Where such ids don't account for all surplus rows of a
+    run, one occurs more often, and the whole run is taken.
+    """
+    bit = _bit(id_column)
     return (
-        rows.selectExpr("*", f"{_run(id_column)} AS id_run")
-        .join(packed, [*by, "id_run"], "left")
-        .where(f"getbit(coalesce(id_mask, 0), {_bit(id_column)}) = 0")
-        .selectExpr(*rows.columns)
+        rows.groupBy(*named(id_run=_run(id_column)))
+        .agg(*named(n="count(*)", present=f"bit_or({bit})", twice=f"bit_or({bit}) ^ bit_xor({bit})"))
+        .where("n > bit_count(present)")
+        .selectExpr("id_run", "if(n = bit_count(present) + bit_count(twice), twice, present) AS id_mask")
     )
 
 
+def flag_ids(rows: DataFrame, id_column: str, packed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``is_in_set``. With one row per id, no key of the join has more than 64 rows."""
+    joined = rows.selectExpr("*", f"{_run(id_column)} AS id_run").join(packed, [*by, "id_run"], "left")
+    return joined.selectExpr(*rows.columns, f"coalesce(id_mask, 0) & {_bit(id_column)} != 0 AS is_in_set")
+
+
+def without_ids(rows: DataFrame, id_column: str, packed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return flag_ids(rows, id_column, packed, by).where("NOT is_in_set").drop("is_in_set")
+
+
 def _run(id_column: str) -> str:
     return f"shiftright({id_column}, 6)"
 
 
 def _bit(id_column: str) -> str:
-    return f"int({id_column} & 63)"
+    return f"shiftleft(1L, int({id_column} & 63))"

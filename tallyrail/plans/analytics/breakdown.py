@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrail.catalog import BUSINESS_TABLES
@@ -120,7 +120,7 @@ class Breakdown:
         return list(dict.fromkeys(total for name in self.metrics for total in metrics[name].totals))
 
     @property
-    def _sums(self) -> list:
+    def _sums(self) -> list[Column]:
         return named(**{total.name: f"sum({total.name})" for total in self._totals})
 
     @property
@@ -136,19 +136,14 @@ class Breakdown:
         keys = {self._dimensions[name].key: self._dimensions[name].key_column for name in self.by}
         shares = [f"{total.sql} AS {total.name}" for total in totals if total.sql]
         rows = self._filtered(tables).selectExpr(table.key, *keys.values(), *shares)
-        may_repeat = tables.may_repeat(table.name)
         if DISPUTES in totals:
             per_payment = count_ids(tables.landed("disputes"), "dispute_id", [table.key], DISPUTES.name)
-            if may_repeat:
-                # Grouping by the key alone needs a sort, but shares its shuffle with a join too big to broadcast.
-                rows = rows.distinct() if fits_broadcast(per_payment) else rows.dropDuplicates([table.key])
-            return rows.join(per_payment, table.key, "left").fillna({DISPUTES.name: 0})
-        if not may_repeat:
-            return rows
-        if all(total.is_count for total in totals):
+            return each_payment_with(tables, rows, per_payment).fillna({DISPUTES.name: 0})
+        packs_well = all(total.is_count for total in totals) and not keys.keys() & MANY_VALUED_KEYS
+        if packs_well and tables.may_repeat(table.name):
             alike = count_ids(rows, table.key, [*keys, *(total.name for total in totals)], "n_alike")
             return alike.selectExpr(*keys, *(f"n_alike * {total.name} AS {total.name}" for total in totals))
-        return rows.distinct()
+        return tables.without_repeats(table.name, rows)
 
     def _filtered(self, tables: Tables) -> DataFrame:
         rows = landed = tables.landed(self.subject)
@@ -182,6 +177,16 @@ def dimension_labels(tables: Tables, subject: str, name: str) -> DataFrame:
     return labels.toDF(dimension.key, name)
 
 
+def each_payment_with(tables: Tables, payments: DataFrame, per_payment: DataFrame) -> DataFrame:
+    """Each of the landed ``payments`` once, with its row of ``per_payment`` if it has one."""
+    if tables.may_repeat("payments") and not fits_broadcast(per_payment):
+        # Grouping by the key alone needs a sort, but shares its shuffle with the join.
+        payments = payments.dropDuplicates(["transaction_id"])
+    else:
+        payments = tables.without_repeats("payments", payments)
+    return payments.join(per_payment, "transaction_id", "left")
+
+
 def _require_known(kind: str, names: Iterable[str], known: dict) -> None:
     for name in names:
         if name not in known:

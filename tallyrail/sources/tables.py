@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrail.catalog import BUSINESS_TABLES, FEED_KEYS, SCHEMAS
+from tallyrail.operators.duplicates import drop_repeats
 from tallyrail.operators.frames import spread
 from tallyrail.operators.id_sets import distinct_ids
 from tallyrail.sources.files import Location
@@ -50,7 +51,15 @@ class Tables:
             rows = rows.where(where)
         if columns:
             rows = rows.selectExpr(*key, *columns)
-        return rows.distinct() if self.may_repeat(name) else rows
+        return self.without_repeats(name, rows)
+
+    def without_repeats(self, name: str, rows: DataFrame) -> DataFrame:
+        """Each of ``rows`` once. They are made from the table's landed rows, and hold its key."""
+        if not self.may_repeat(name):
+            return rows
+        if name in BUSINESS_TABLES:
+            return drop_repeats(rows, BUSINESS_TABLES[name].key, self.landed(name))
+        return rows.distinct()
 
     def keys(self, name: str) -> DataFrame:
         """The distinct primary keys of a business table."""
