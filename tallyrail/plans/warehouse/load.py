@@ -7,7 +7,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrail.catalog import BUSINESS_TABLES, Table
-from tallyrail.functions.expressions import any_of, first_case, named, quote_all
+from tallyrail.functions.expressions import any_of, first_case, named, quote, quote_all
 from tallyrail.operators.duplicates import reject_repeats
 from tallyrail.operators.frames import fits_broadcast, literal_frame, union_all
 from tallyrail.operators.joins import flag_orphans
@@ -122,19 +122,28 @@ def refused_lines(judged: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def missing_files(lines: DataFrame) -> list[str]:
-    """The export files of which there is not even a header."""
-    expected = [f"{name}.csv" for name in BUSINESS_TABLES]
-    found = lines.where(f"file_name IN ({quote_all(expected)})").select("file_name").distinct()
-    return sorted(set(expected) - {row.file_name for row in found.collect()})
+def check_files(lines: DataFrame) -> list[str]:
+    """Warn of export files that are missing or whose header differs from the table, and return the missing ones."""
+    headers = {f"{name}.csv": ",".join(table.columns) for name, table in BUSINESS_TABLES.items()}
+    declared = first_case((f"file_name = '{name}'", quote(header)) for name, header in headers.items())
+    found = (
+        lines.where(f"file_name IN ({quote_all(headers)})")
+        .groupBy("file_name")
+        .agg(*named(differs=f"bool_or(line_no = 1 AND replace(line_text, '\"') != {declared})"))
+        .collect()
+    )
+    for name in sorted(row.file_name for row in found if row.differs):
+        log.warning("A header of %s is not %s; its fields are read in that order all the same", name, headers[name])
+    missing = sorted(headers.keys() - {row.file_name for row in found})
+    for name in missing:
+        log.warning("The export has no %s; its table is loaded empty", name)
+    return missing
 
 
 def load_export(lines: DataFrame, output: str, label: str | None = None) -> Warehouse:
     """Load the export's lines. The eight tables and the quarantine replace those at ``output`` in one step."""
     spark = lines.sparkSession
-    judged, missing = run_together(spark, lambda: judge_export(lines), lambda: missing_files(lines))
-    for file_name in missing:
-        log.warning("The export has no %s; its table is loaded empty", file_name)
+    judged, missing = run_together(spark, lambda: judge_export(lines), lambda: check_files(lines))
 
     folder = Versions.new_folder()
     writers = {

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrail.functions.expressions import quote
+from tallyrail.operators.joins import lookup
 from tallyrail.operators.sequences import Sequences
 from tallyrail.sources.files import Location
+from tallyrail.sources.scratch import materialize
 from tallyrail.sources.tables import Tables
 
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
@@ -19,20 +21,17 @@ def read_lines(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     if Location(spark, f"{folder}/file_lines.parquet").exists():
         return Tables(spark, folder).landed("file_lines").where(f"endswith(file_name, {quote(suffix)})")
 
-    text = spark.read.text(folder, pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
-    lines = text.selectExpr(
+    wanted = {"pathGlobFilter": f"*{suffix}", "recursiveFileLookup": "true"}
+    lines = spark.read.text(folder, **wanted).selectExpr(
         "_metadata.file_path AS path",
-        f"{_FILE_NAME} AS file_name",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS place_in_split",
         "value AS line_text",
-        "CAST(_metadata.file_modification_time AS timestamp_ntz) AS written_ts",
     )
+    lines = lookup(lines, _numbered_files(spark, folder, **wanted), "path", spread_by=["split_start"]).drop("path")
     # A large file is read in splits by many tasks; its line numbers are counted on from split to split.
-    numbered = Sequences(("path",), ("place_in_split",), "split_start").running(lines, "sum", line_no="1L")
-    return numbered.join(_numbered_paths(lines), "path").select(
-        "file_id", "file_name", "line_no", "line_text", "written_ts"
-    )
+    numbered = Sequences(("file_id",), ("place_in_split",), "split_start").running(lines, "sum", line_no="1L")
+    return numbered.selectExpr("file_id", "file_name", "line_no", "line_text", "written_ts")
 
 
 def read_notes(spark: SparkSession, notes_folder: str, glossary_file: str) -> DataFrame:
@@ -48,7 +47,7 @@ def read_notes(spark: SparkSession, notes_folder: str, glossary_file: str) -> Da
         f"posexplode(from_json(value, '{_GLOSSARY}', map('mode', 'FAILFAST'))) AS (place, entry)"
     )
     return (
-        notes.join(_numbered_paths(notes), "path")
+        notes.join(_numbered_files(spark, notes_folder, pathGlobFilter="*.txt"), "path")
         .selectExpr("file_id AS doc_id", "'table' AS doc_type", "title", "body")
         .unionByName(
             terms.selectExpr(
@@ -70,6 +69,11 @@ def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _numbered_paths(rows: DataFrame) -> DataFrame:
-    """``file_id`` from 1 in the order of the paths. This sorts the file listing, not the data."""
-    return rows.select("path").distinct().selectExpr("path", "bigint(row_number() OVER (ORDER BY path)) AS file_id")
+def _numbered_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """The files with a ``file_id`` from 1 in the order of their paths. Only the listing is read and sorted."""
+    listing = spark.read.load(folder, "binaryFile", **options).selectExpr(
+        "_metadata.file_path AS path",
+        f"{_FILE_NAME} AS file_name",
+        "CAST(modificationTime AS timestamp_ntz) AS written_ts",
+    )
+    return materialize(listing.selectExpr("*", "bigint(row_number() OVER (ORDER BY path)) AS file_id"))

@@ -11,7 +11,7 @@ from tallyrail.plans.guardrails.replies import ATTEMPT, DECISION, REPLIES, attem
 from tallyrail.plans.guardrails.screen import screen
 from tallyrail.plans.traces.events import LATENCY, TRACE_SUFFIX, parse_lines
 from tallyrail.plans.traces.latency import EVENT_COUNTS
-from tallyrail.sources.scratch import scratch_path
+from tallyrail.sources.scratch import materialize, scratch_path
 from tallyrail.sources.stored import StoredTable
 from tallyrail.sources.tables import Tables
 from tallyrail.streaming.runtime import BatchTable, add_totals, only_new, start
@@ -28,12 +28,14 @@ def follow_sessions(tables: Tables, output: str, interval: str | None = None) ->
         sessions, resets = StoredTable(spark, f"{output}/sessions"), StoredTable(spark, f"{output}/resets")
         touched = events.select("session_id").distinct()
         turns, cleared = events.where("NOT is_reset").drop("is_reset"), last_resets(events)
-        if resets.exists():
-            earlier = resets.read().join(touched, "session_id", "left_semi")
-            cleared = cleared.unionByName(earlier).groupBy("session_id").agg(*named(last_reset="max(last_reset)"))
         if sessions.exists():
+            # With a measured size the ids are broadcast as a rule, and the stored sessions are not shuffled.
+            touched = materialize(touched)
             stored = sessions.read().join(touched, "session_id", "left_semi")
             turns = turns.unionByName(stored.selectExpr("session_id", "conversation_id", "inline(turns)"))
+        if resets.exists():
+            earlier = resets.read().join(touched, "session_id", "left_semi")
+            cleared = cleared.unionByName(earlier).groupBy("session_id").agg(*named(last_reset="max(last_reset)"))
         changed = touched.join(gather_sessions(turns, cleared), "session_id", "left")
         sessions.upsert(changed, ["session_id"], remove_if="turns IS NULL")
         resets.upsert(cleared, ["session_id"])

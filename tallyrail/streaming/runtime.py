@@ -12,6 +12,7 @@ from tallyrail.operators.id_sets import pack_ids, without_ids
 from tallyrail.operators.joins import lookup
 from tallyrail.session import run_together
 from tallyrail.sources.files import Location
+from tallyrail.sources.scratch import materialize
 from tallyrail.sources.stored import StoredTable
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -73,8 +74,10 @@ def only_new(
 def having_keys(history: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a long history that match one of a batch's distinct numeric ``keys``.
 
-    The range of the keys is pushed into the scan, so that row groups of much older ids are not even read.
+    The range of the keys is pushed into the scan, so that row groups of much older ids are not even read. Storing the
+    keys measures their size, so that as a rule they are broadcast and the history is not shuffled.
     """
+    keys = materialize(keys)
     bounds = keys.agg(*named(**{name: f"array(min({name}), max({name}))" for name in keys.columns})).first()
     for name, (lowest, highest) in bounds.asDict().items():
         history = history.where(history[name].between(lowest, highest))

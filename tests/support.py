@@ -28,7 +28,9 @@ def add_rows(folder: Path, table: str, rows: Iterable[dict] | pa.Table) -> str:
         rows = pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[table])))
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, target / f"part-{len(list(target.iterdir()))}.parquet")
+    # A running stream must not see a file that is half written.
+    pq.write_table(rows, target / "_arriving")
+    (target / "_arriving").rename(target / f"part-{len(list(target.iterdir()))}.parquet")
     return str(folder)
 
 

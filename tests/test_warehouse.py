@@ -127,6 +127,14 @@ def test_bootstrap_from_csv_files_resumes_after_a_stop(no_broadcast, export, tmp
     assert all(sum(x * x for x in row.embedding) == pytest.approx(1) for row in index)
 
 
+def test_missing_files_and_other_headers_are_reported(spark, tmp_path, caplog):
+    headers = {"states.csv": '"state_code",state_name,region', "banks.csv": "bank_name,bank_id,bank_code,bank_type"}
+    rows = [{"file_name": name, "line_no": 1, "line_text": text} for name, text in headers.items()]
+    assert len(load.check_files(Tables(spark, add_rows(tmp_path, "file_lines", rows)).landed("file_lines"))) == 6
+    assert "A header of banks.csv" in caplog.text and "has no cards.csv" in caplog.text
+    assert "states.csv" not in caplog.text
+
+
 def test_a_stage_without_its_input_says_so(spark, export, tmp_path):
     with pytest.raises(FileNotFoundError, match="warehouse"):
         bootstrap.describe_stage(spark, str(tmp_path), "run")
