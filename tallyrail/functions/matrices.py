@@ -12,7 +12,8 @@ import pyarrow.compute as pc
 
 # Cosines are ranked after rounding to nine decimals, so noise in the last bits never decides a tie.
 SIMILARITY_STEPS = 1e9
-_SCORES_IN_MEMORY = 1 << 21
+# The scores of this many rows of each side stay within a core's cache.
+_QUERY_ROWS, _CORPUS_ROWS = 512, 128
 
 
 def unit_length(matrix: np.ndarray) -> np.ndarray:
@@ -66,15 +67,16 @@ def best_matches(
     n = len(corpus)
     best = np.full((len(queries), k), -np.inf)
     for query_rows, corpus_rows in parts:
-        candidates = corpus[corpus_rows].T * SIMILARITY_STEPS
-        step = max(1, _SCORES_IN_MEMORY // max(1, len(corpus_rows)))
-        for start in range(0, len(query_rows), step):
-            rows = query_rows[start : start + step]
-            packed = queries[rows] @ candidates
-            np.rint(packed, out=packed)
-            packed *= n
-            packed += n - 1 - corpus_rows
-            best[rows] = _largest(np.hstack([best[rows], _largest(packed, k)]), k)
+        chunks = [(columns, corpus[columns] * SIMILARITY_STEPS) for columns in _pieces(corpus_rows, _CORPUS_ROWS)]
+        for rows in _pieces(query_rows, _QUERY_ROWS):
+            asked, found = queries[rows].T, best[rows]
+            for columns, candidates in chunks:
+                scores = candidates @ asked
+                # Soon most chunks hold nothing that beats a query's last hit, and one maximum is enough to tell.
+                hopeful = np.flatnonzero((np.rint(scores.max(axis=0)) + 1) * n > found.min(axis=1))
+                packed = np.rint(scores.T[hopeful]) * n + (n - 1 - columns)
+                found[hopeful] = np.partition(np.hstack([found[hopeful], packed]), -k, axis=1)[:, -k:]
+            best[rows] = found
     best = -np.sort(-best, axis=1)
     query_row, rank = np.nonzero(np.isfinite(best))
     steps, rows_after = np.divmod(best[query_row, rank].astype(np.int64), max(n, 1))
@@ -85,7 +87,5 @@ def _is_packed(vectors: pa.Array | pa.ChunkedArray) -> bool:
     return vectors.type in (pa.binary(), pa.large_binary())
 
 
-def _largest(values: np.ndarray, k: int) -> np.ndarray:
-    if values.shape[1] > k:
-        values.partition(-k, axis=1)
-    return values[:, -k:]
+def _pieces(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    return [rows[start : start + size] for start in range(0, len(rows), size)]

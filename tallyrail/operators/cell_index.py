@@ -53,9 +53,13 @@ class Layout:
     sizes: np.ndarray
     shard_rows: int
 
+    @property
+    def shards(self) -> int:
+        return max(1, math.ceil(self.sizes.sum() / self.shard_rows))
+
     @property
     def shards_per_shelf(self) -> int:
-        return max(1, math.ceil(self.sizes.sum() / self.shard_rows / MAX_SHELVES))
+        return math.ceil(self.shards / MAX_SHELVES)
 
     def share(self, spark: SparkSession) -> Callable[[], "Layout"]:
         """Broadcast the layout as plain arrays; tasks get it back by calling the result."""
@@ -165,7 +169,9 @@ class CellIndex:
         elif not others_only and (block := queries.as_block()) is not None:
             hits = _search_in_place(matcher, list(layout.route(block, probes)), corpus.rows, layout.shards_per_shelf)
         else:
-            hits = _search_by_shard(matcher, queries, corpus.rows, lambda batch: shared().route(batch, probes))
+            sent = _send_to_shards(queries, lambda batch: shared().route(batch, probes))
+            query_blocks = max(1, math.ceil(queries.rows.count() / queries.block_rows))
+            hits = matcher.in_tiles(sent, corpus.rows, layout.shards, query_blocks)
         return best_hits(hits.where("query_id != neighbor_id") if others_only else hits, k)
 
 
@@ -181,15 +187,12 @@ def _search_in_place(
     return matcher.with_broadcast(block.drop_columns("shards"), "queries", members)
 
 
-def _search_by_shard(
-    matcher: Matcher, queries: Vectors, members: DataFrame, route: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]
-) -> DataFrame:
+def _send_to_shards(queries: Vectors, route: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]) -> DataFrame:
     routed = queries.rows.mapInArrow(
         lambda batches: chain.from_iterable(map(route, batches)),
         f"{queries.rows.schema.toDDL()}, reach double, shards array<int>",
     )
-    sent = routed.selectExpr("* EXCEPT (shards)", "explode(shards) AS shard")
-    return matcher.in_tiles(sent, members, max(1, math.ceil(queries.rows.count() / queries.block_rows)))
+    return routed.selectExpr("* EXCEPT (shards)", "explode(shards) AS shard")
 
 
 def _stage_usable(vectors: Vectors) -> tuple[Vectors, int]:

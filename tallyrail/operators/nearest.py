@@ -12,14 +12,14 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, GroupedData
 
 from tallyrail.functions.matrices import best_matches, directions
 from tallyrail.operators.duplicates import top_per_group
 
 # The most vector data that is broadcast, or that one side of a tile holds.
 BLOCK_BYTES = 32 << 20
+MAX_TILE_TASKS = 100_000
 
 Pairing = Callable[[pa.Table, np.ndarray, pa.Table], Iterable[tuple[np.ndarray, np.ndarray]]]
 
@@ -100,11 +100,22 @@ class Matcher:
 
         return other_side.mapInArrow(scan, self.schema)
 
-    def in_tiles(self, queries: DataFrame, corpus: DataFrame, query_blocks: int) -> DataFrame:
-        """Match the rows of equal ``shard``. Queries are cut into blocks too, so that no tile outgrows its task."""
-        blocked = queries.selectExpr("*", f"pmod(hash(id), {query_blocks}) AS block")
-        repeated = corpus.selectExpr("*", f"explode(sequence(0, {query_blocks - 1})) AS block")
-        tiles = blocked.groupBy("shard", "block").cogroup(repeated.groupBy("shard", "block"))
+    def in_tiles(self, queries: DataFrame, corpus: DataFrame, shards: int, query_blocks: int) -> DataFrame:
+        """Match the rows of equal ``shard``. Queries are cut into blocks too, so that no tile outgrows its task.
+
+        A tile is little data but much work, so each gets a task of its own instead of being hashed and coalesced.
+        """
+        tasks = min(shards * query_blocks, MAX_TILE_TASKS)
+
+        def by_tile(rows: DataFrame, block: str) -> GroupedData:
+            blocked = rows.selectExpr("*", f"{block} AS block")
+            tiled = blocked.selectExpr("* EXCEPT (shard, block)", f"shard * {query_blocks}L + block AS tile")
+            dealt = tiled.selectExpr("*", f"int(tile % {tasks}) AS task").repartitionById(tasks, "task")
+            return dealt.groupBy("task", "tile")
+
+        tiles = by_tile(queries, f"pmod(hash(id), {query_blocks})").cogroup(
+            by_tile(corpus, f"explode(sequence(0, {query_blocks - 1}))")
+        )
         return tiles.applyInArrow(lambda left, right: self.match(left, right), self.schema)
 
 
@@ -138,12 +149,13 @@ def best_hits(hits: DataFrame, k: int) -> DataFrame:
 def _all_tiles(matcher: Matcher, queries: Vectors, corpus: Vectors) -> DataFrame:
     corpus_rows = corpus.rows.count()
     query_rows = corpus_rows if queries is corpus else queries.rows.count()
-    fewest = math.ceil(math.sqrt(corpus.rows.sparkSession.sparkContext.defaultParallelism))
-    shards = max(fewest, math.ceil(corpus_rows / corpus.block_rows))
+    cores = corpus.rows.sparkSession.sparkContext.defaultParallelism
+    shards = max(math.isqrt(cores), math.ceil(corpus_rows / corpus.block_rows))
     return matcher.in_tiles(
-        queries.rows.select("*", F.expr(f"explode(sequence(0, {shards - 1})) AS shard")),
+        queries.rows.selectExpr("*", f"explode(sequence(0, {shards - 1})) AS shard"),
         corpus.first_copies(matcher.k).rows.selectExpr(
             "id AS id", "vector AS vector", f"CAST(pmod(xxhash64(id), {shards}) AS int) AS shard"
         ),
-        max(fewest, math.ceil(query_rows / queries.block_rows)),
+        shards,
+        max(math.ceil(cores / shards), math.ceil(query_rows / queries.block_rows)),
     )

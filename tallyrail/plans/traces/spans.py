@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyrail.functions.expressions import first_case, named, ordered_list
 from tallyrail.operators.sequences import Sequences
 from tallyrail.plans.traces.events import trace_events
+from tallyrail.sources.scratch import materialize
 from tallyrail.sources.tables import Tables
 
 # One trace file can hold much of the data, so files are worked on in blocks of lines.
@@ -44,7 +45,7 @@ def trace_turn_paths(spark: SparkSession, folder: str, lines_per_block: int = LI
         otherwise="'incomplete'",
     )
     return (
-        files.running(trace_events(Tables(spark, folder)), "max", start_line=turn_start)
+        files.running(materialize(trace_events(Tables(spark, folder))), "max", start_line=turn_start)
         .where("start_line IS NOT NULL")
         .groupBy("file_id", "start_line")
         .agg(

@@ -9,21 +9,26 @@ from tallyrail.jobs import find_jobs
 from tests.support import assert_same_rows, run_sql, sample_folder
 
 
+def run(spark, name):
+    """A query's rows and the plan that produced them."""
+    result = find_jobs()[name](spark, sample_folder("sf0.01"))
+    return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.fixture(scope="module")
 def results(spark, request):
     """The selected queries, all started at once: one at a time they would leave most cores idle."""
     names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(4) as pool:
-        yield {
-            name: pool.submit(lambda job: job(spark, sample_folder("sf0.01")).toArrow(), find_jobs()[name])
-            for name in names
-        }
+        yield {name: pool.submit(run, spark, name) for name in names}
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", [name for name in names_with_sql() if name in find_jobs()])
 def test_query_equals_its_sql(results, name):
     expected = run_sql(sample_folder("sf0.01"), equivalent_sql(name))
+    rows, plan = results[name].result()
     assert len(expected) > 0
-    assert results[name].result().column_names == expected.column_names
-    assert_same_rows(results[name].result(), expected)
+    assert rows.column_names == expected.column_names
+    assert_same_rows(rows, expected)
+    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
