@@ -9,7 +9,7 @@ spans a third of the shards instead of landing in one file and one task. Neighbo
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
@@ -184,11 +184,11 @@ def _search_in_place(
     shards = block["shards"].combine_chunks().flatten().unique().to_numpy()
     for column, wanted in (("shelf", np.unique(shards // shards_per_shelf)), ("shard", shards)):
         members = members.where(f"{column} IN ({', '.join(map(str, wanted))})")
-    return matcher.with_broadcast(block.drop_columns("shards"), "queries", members)
+    return matcher.with_broadcast(block.drop_columns("shards"), "queries", Vectors(members, matcher.dimensions))
 
 
 def _send_to_shards(queries: Vectors, route: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]) -> DataFrame:
-    routed = queries.rows.mapInArrow(
+    routed = queries.map_batches(
         lambda batches: chain.from_iterable(map(route, batches)),
         f"{queries.rows.schema.toDDL()}, reach double, shards array<int>",
     )
@@ -205,8 +205,9 @@ def _stage_usable(vectors: Vectors) -> tuple[Vectors, int]:
             yield from pa.table({"id": rows["id"], "vector": to_packed(matrix)}).to_batches()
 
     counter = Observation()
-    packed = vectors.rows.mapInArrow(usable, f"id {vectors.id_type}, vector binary")
-    return replace(vectors, rows=materialize(packed.observe(counter, *named(n="count(*)")))), counter.get.get("n", 0)
+    packed = vectors.map_batches(usable, f"id {vectors.id_type}, vector binary")
+    stored = materialize(packed.observe(counter, *named(n="count(*)")))
+    return Vectors(stored, dimensions, vectors.block_bytes), counter.get.get("n", 0)
 
 
 def _members(vectors: Vectors, cells: Cells, layout: Layout, schema: str) -> DataFrame:
@@ -239,7 +240,7 @@ def _probes_needed(members: DataFrame, layout: Layout, target: RecallTarget, own
     # Only a neighbour's cell matters here, so the cell stands in for its id.
     schema = "query_id bigint, rank_no int, neighbor_id int, similarity double"
     matcher = Matcher(target.k + finds_itself, trials.shape[1], schema)
-    found = matcher.with_broadcast(block, "queries", members.selectExpr("cell_id AS id", "vector"))
+    found = matcher.with_broadcast(block, "queries", Vectors.of(members, "cell_id", "vector", matcher.dimensions))
     hits = best_hits(found, matcher.k).where(f"rank_no > {finds_itself}").toArrow()
     if not len(hits):
         return 0

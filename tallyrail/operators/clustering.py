@@ -53,7 +53,7 @@ def draw_directions(vectors: Vectors, n: int) -> np.ndarray:
             lots, rows = np.unique(np.rint(matrix * 1e6).astype(np.int64) @ mixers, return_index=True)
             yield pa.record_batch({"lot": lots[:n], "vector": to_packed(matrix[rows[:n]])})
 
-    drawn = vectors.rows.mapInArrow(candidates, "lot bigint, vector binary").dropDuplicates(["lot"])
+    drawn = vectors.map_batches(candidates, "lot bigint, vector binary").dropDuplicates(["lot"])
     return to_matrix(drawn.orderBy("lot").limit(n).toArrow()["vector"], dimensions)
 
 
@@ -92,7 +92,7 @@ def _assign_and_average(vectors: Vectors, anchors: np.ndarray, earlier: np.ndarr
         slots = np.flatnonzero(totals)
         yield pa.record_batch({"slot": slots, "total": totals.ravel()[slots]})
 
-    partials = vectors.rows.mapInArrow(partial_totals, "slot bigint, total double")
+    partials = vectors.map_batches(partial_totals, "slot bigint, total double")
     summed = partials.groupBy("slot").agg(*named(total="sum(total)")).toArrow()
     shared.unpersist()
     totals = np.zeros(shape)

@@ -7,20 +7,22 @@ nine decimals, and ties go to the smaller neighbour id.
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 
-from tallyrail.functions.matrices import best_matches, directions
+from tallyrail.functions.embedding import Embedder
+from tallyrail.functions.matrices import best_matches, directions, to_packed
 from tallyrail.operators.duplicates import top_per_group
 
 # The most vector data that is broadcast, or that one side of a tile holds.
 BLOCK_BYTES = 32 << 20
 MAX_TILE_TASKS = 100_000
 
+BatchWork = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 Pairing = Callable[[pa.Table, np.ndarray, pa.Table], Iterable[tuple[np.ndarray, np.ndarray]]]
 
 
@@ -33,8 +35,8 @@ class Vectors:
     block_bytes: int = BLOCK_BYTES
 
     @classmethod
-    def of(cls, frame: DataFrame, id_column: str, vector: Column | str, dimensions: int) -> "Vectors":
-        return cls(frame.select(id_column, vector).toDF("id", "vector"), dimensions)
+    def of(cls, frame: DataFrame, id_column: str, vector: str, dimensions: int) -> "Vectors":
+        return cls(frame.selectExpr(f"{id_column} AS id", f"{vector} AS vector"), dimensions)
 
     @property
     def block_rows(self) -> int:
@@ -49,10 +51,37 @@ class Vectors:
         block = self.rows.limit(self.block_rows + 1).toArrow()
         return block if len(block) <= self.block_rows else None
 
+    def map_batches(self, work: BatchWork, schema: str) -> DataFrame:
+        return self.rows.mapInArrow(work, schema)
+
     def first_copies(self, n: int) -> "Vectors":
         """Only the ``n`` smallest ids of each set of identical vectors; no other can be among anyone's top ``n``."""
         hashed = self.rows.selectExpr("*", "xxhash64(vector) AS _hash")
-        return replace(self, rows=top_per_group(hashed, ["_hash", "vector"], "id", n).drop("_hash", "rank_no"))
+        kept = top_per_group(hashed, ["_hash", "vector"], "id", n).drop("_hash", "rank_no")
+        return Vectors(kept, self.dimensions, self.block_bytes)
+
+
+@dataclass(frozen=True, kw_only=True)
+class TextVectors(Vectors):
+    """The vectors of texts. Batch work embeds them in its own Python worker, so that they never pass the JVM."""
+
+    texts: DataFrame
+    embedder: Embedder
+
+    @classmethod
+    def embedding(cls, frame: DataFrame, id_column: str, text: str, embedder: Embedder) -> "TextVectors":
+        texts = frame.selectExpr(f"{id_column} AS id", f"{text} AS text")
+        rows = texts.select("id", embedder.embed("text", packed=True).alias("vector"))
+        return cls(rows, embedder.dimensions, texts=texts, embedder=embedder)
+
+    def map_batches(self, work: BatchWork, schema: str) -> DataFrame:
+        embedder = self.embedder
+
+        def embed_and_work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            vectors_of = embedder.open()
+            return work(pa.record_batch({"id": b["id"], "vector": to_packed(vectors_of(b["text"]))}) for b in batches)
+
+        return self.texts.mapInArrow(embed_and_work, schema)
 
 
 def _everything(queries: pa.Table, _: np.ndarray, corpus: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -89,16 +118,16 @@ class Matcher:
             }
         )
 
-    def with_broadcast(self, block: pa.Table, side: Literal["queries", "corpus"], other_side: DataFrame) -> DataFrame:
+    def with_broadcast(self, block: pa.Table, side: Literal["queries", "corpus"], other_side: Vectors) -> DataFrame:
         """Match a broadcast block with each batch of the other side, where it lies."""
-        shared = other_side.sparkSession.sparkContext.broadcast(block)
+        shared = other_side.rows.sparkSession.sparkContext.broadcast(block)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 sides = (shared.value, batch) if side == "queries" else (batch, shared.value)
                 yield from self.match(*sides).to_batches()
 
-        return other_side.mapInArrow(scan, self.schema)
+        return other_side.map_batches(scan, self.schema)
 
     def in_tiles(self, queries: DataFrame, corpus: DataFrame, shards: int, query_blocks: int) -> DataFrame:
         """Match the rows of equal ``shard``. Queries are cut into blocks too, so that no tile outgrows its task.
@@ -130,7 +159,7 @@ def nearest(queries: Vectors, corpus: Vectors, k: int, *, smaller: Literal["quer
     block = small.as_block()
     if block is None:
         return best_hits(_all_tiles(matcher, queries, corpus), k)
-    hits = matcher.with_broadcast(block, smaller, large.rows)
+    hits = matcher.with_broadcast(block, smaller, large)
     return hits if smaller == "corpus" else best_hits(hits, k)
 
 

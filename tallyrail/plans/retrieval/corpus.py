@@ -6,7 +6,7 @@ from tallyrail.functions import embedding
 from tallyrail.functions.embedding import HASHING
 from tallyrail.functions.expressions import named
 from tallyrail.operators.cell_index import CellIndex, RecallTarget
-from tallyrail.operators.nearest import Vectors, nearest
+from tallyrail.operators.nearest import TextVectors, nearest
 from tallyrail.sources.scratch import scratch_path
 from tallyrail.sources.stored import StoredTable, Versions
 from tallyrail.sources.tables import Tables
@@ -61,9 +61,8 @@ def corpus_search_approx(spark: SparkSession, folder: str, output: str | None =
     return index.search(questions, k).toDF("item_id", "rank_no", "doc_id", "similarity")
 
 
-def _questions_and_documents(tables: Tables) -> tuple[Vectors, Vectors]:
-    vector = HASHING.embed("text", packed=True)
+def _questions_and_documents(tables: Tables) -> tuple[TextVectors, TextVectors]:
     return (
-        Vectors.of(tables.landed("benchmark"), "item_id", vector, HASHING.dimensions),
-        Vectors.of(tables.spread("documents"), "doc_id", vector, HASHING.dimensions),
+        TextVectors.embedding(tables.landed("benchmark"), "item_id", "text", HASHING),
+        TextVectors.embedding(tables.spread("documents"), "doc_id", "text", HASHING),
     )

@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 
 from tallyrail.equivalent_sql import equivalent_sql
+from tallyrail.functions.embedding import HASHING
 from tallyrail.functions.hosted import hosted_embedder
 from tallyrail.operators.cell_index import CellIndex, RecallTarget
 from tallyrail.operators.frames import literal_frame
-from tallyrail.operators.nearest import Vectors, nearest, nearest_others
+from tallyrail.operators.nearest import TextVectors, Vectors, nearest, nearest_others
 from tallyrail.plans.retrieval import corpus, vectors
 from tallyrail.plans.retrieval.context import ContextIndex, check_retrieval
 from tallyrail.sources.tables import Tables
@@ -56,6 +57,16 @@ def test_every_exact_strategy_equals_brute_force(spark, points, smaller, block_b
     assert_same_rows(nearest(both, both, 5, smaller=smaller), brute_force(points, 5))
 
 
+def test_texts_too_many_to_broadcast_are_searched_in_tiles(spark, tmp_path):
+    tables = Tables(spark, sample_folder("sf0.001"))
+    questions = TextVectors.embedding(tables.landed("benchmark"), "item_id", "text", HASHING)
+    questions = replace(questions, block_bytes=25 * 8 * HASHING.dimensions)
+    documents = TextVectors.embedding(tables.landed("documents"), "doc_id", "text", HASHING)
+    expected = tuples(run_sql(tables.folder, equivalent_sql("corpus_search_topk")))
+    assert tuples(nearest(questions, documents, 8, smaller="queries")) == expected
+    assert tuples(CellIndex.build(documents, str(tmp_path)).search(questions, 8, probes=99)) == expected
+
+
 def test_a_vector_is_not_its_own_neighbour_but_its_copy_is(spark, points):
     assert_same_rows(nearest_others(as_vectors(spark, points), 5), brute_force(points, 5, others_only=True))
 
