@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 
 from tallyrail.functions.expressions import named
 
-# Rows that cost much to process are worth a task of their own from this many stored bytes on.
-MIN_BYTES_PER_TASK = 64 << 10
+# Costly rows are worth a task from this estimated size on. It is low because long texts are estimated far too small.
+MIN_BYTES_PER_TASK = 16 << 10
 _ROW_GROUP_BYTES = 128 << 20
 
 
@@ -29,19 +29,15 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= broadcast_threshold(frame.sparkSession)
 
 
-def spread(frame: DataFrame, *by: str) -> DataFrame:
+def spread(frame: DataFrame) -> DataFrame:
     """Deal a small input out to the cores ahead of costly row-level work.
 
-    A Parquet row group is read by one task, so an input with fewer row groups than cores would leave cores idle.
-    Larger inputs are returned as they are, without a shuffle. Dealing ``by`` the row key also serves a later grouping
-    by that key, and is done where even a key that held every row would fit into a task.
+    A Parquet row group is read by one task and small shuffles are coalesced, which would leave most cores idle.
+    Inputs with a row group or more per core are returned as they are, without a shuffle.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(frame)
-    tasks = min(cores, size // MIN_BYTES_PER_TASK)
-    if tasks <= max(1, size // _ROW_GROUP_BYTES) or tasks <= len(frame.inputFiles()):
-        return frame
-    return frame.repartition(tasks, *by) if size <= _ROW_GROUP_BYTES else frame.repartition(tasks)
+    tasks = min(frame.sparkSession.sparkContext.defaultParallelism, size // MIN_BYTES_PER_TASK)
+    return frame.repartition(tasks) if tasks > max(1, size // _ROW_GROUP_BYTES) else frame
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

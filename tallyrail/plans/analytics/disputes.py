@@ -13,7 +13,7 @@ from tallyrail.sources.tables import Tables
 
 
 def with_payment(disputes: DataFrame, payments: DataFrame) -> DataFrame:
-    """Those of ``disputes`` whose payment exists, with its columns. ``payments`` may hold repeats.
+    """Those of ``disputes`` whose payment exists, with its columns. Only ``payments`` may hold repeats.
 
     Few payments are disputed, so they are picked out first and only they take part in the join.
     """
@@ -25,9 +25,9 @@ def with_payment(disputes: DataFrame, payments: DataFrame) -> DataFrame:
 def open_disputes_with_amount(spark: SparkSession, folder: str) -> DataFrame:
     """Open disputes with their reason and their payment's amount, largest first."""
     tables = Tables(spark, folder)
-    still_open = tables.landed("disputes").where("status = 'OPEN'")
+    still_open = tables.once("disputes", "transaction_id", "reason", where="status = 'OPEN'")
     amounts = tables.landed("payments").selectExpr("transaction_id", "amount")
-    at_stake = with_payment(still_open, amounts).select("dispute_id", "reason", "amount").distinct()
+    at_stake = with_payment(still_open, amounts).select("dispute_id", "reason", "amount")
     return at_stake.orderBy(F.desc("amount"), "dispute_id")
 
 

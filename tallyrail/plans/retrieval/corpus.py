@@ -6,6 +6,7 @@ from tallyrail.functions import embedding
 from tallyrail.functions.embedding import HASHING
 from tallyrail.functions.expressions import named
 from tallyrail.operators.cell_index import CellIndex, RecallTarget
+from tallyrail.operators.frames import spread
 from tallyrail.operators.nearest import TextVectors, nearest
 from tallyrail.sources.scratch import scratch_path
 from tallyrail.sources.stored import StoredTable, Versions
@@ -17,7 +18,7 @@ TARGET_RECALL = 0.95
 
 def corpus_token_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Each token with the vector entry and sign that it hashes to, and how common it is. Shows the collisions."""
-    documents = Tables(spark, folder).spread("documents")
+    documents = spread(Tables(spark, folder).landed("documents"))
     # In a document's sorted tokens, the first of equal ones stands for the document. So no (token, document) pairs
     # have to be shuffled for a distinct count.
     return (
@@ -39,7 +40,7 @@ def corpus_token_buckets(spark: SparkSession, folder: str) -> DataFrame:
 
 def corpus_embeddings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Embed every document in full, and replace the vectors at ``output``."""
-    documents = Tables(spark, folder).spread("documents")
+    documents = spread(Tables(spark, folder).landed("documents"))
     vectors = documents.select("doc_id", embedding.hashed_text("text").alias("hashed")).select("doc_id", "hashed.*")
     return StoredTable(spark, output or scratch_path(spark, "corpus-embeddings")).replace(vectors)
 
@@ -64,5 +65,5 @@ def corpus_search_approx(spark: SparkSession, folder: str, output: str | None =
 def _questions_and_documents(tables: Tables) -> tuple[TextVectors, TextVectors]:
     return (
         TextVectors.embedding(tables.landed("benchmark"), "item_id", "text", HASHING),
-        TextVectors.embedding(tables.spread("documents"), "doc_id", "text", HASHING),
+        TextVectors.embedding(spread(tables.landed("documents")), "doc_id", "text", HASHING),
     )

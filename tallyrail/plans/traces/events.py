@@ -61,14 +61,14 @@ def parse_lines(lines: DataFrame, *fields: str) -> DataFrame:
 
 def trace_events(tables: Tables) -> DataFrame:
     """Each event once, with its position, ``event``, ``node`` and ``latency_ms``. The raw lines are not shuffled."""
-    events = parse_lines(_trace_lines(tables), "elapsed_ms").where("is_event")
+    events = parse_lines(spread(_trace_lines(tables)), "elapsed_ms").where("is_event")
     return events.selectExpr("file_id", "line_no", "event", "node", f"{LATENCY} AS latency_ms").distinct()
 
 
 def trace_events_parse(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the typed events under ``kind=event``, long previews cut, and all other lines under ``kind=quarantine``."""
     lines = _trace_lines(Tables(spark, folder)).distinct()
-    sorted_out = parse_lines(lines, *OPTIONAL_FIELDS).selectExpr(
+    sorted_out = parse_lines(spread(lines), *OPTIONAL_FIELDS).selectExpr(
         "file_id",
         "line_no",
         "event",
@@ -85,5 +85,4 @@ def trace_events_parse(spark: SparkSession, folder: str, output: str | None = No
 
 
 def _trace_lines(tables: Tables) -> DataFrame:
-    lines = spread(read_lines(tables.spark, tables.folder, TRACE_SUFFIX), "file_id", "line_no")
-    return lines.selectExpr("file_id", "line_no", "line_text")
+    return read_lines(tables.spark, tables.folder, TRACE_SUFFIX).selectExpr("file_id", "line_no", "line_text")

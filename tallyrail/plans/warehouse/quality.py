@@ -102,11 +102,11 @@ def foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
     def orphans(child: Table, field: Field) -> DataFrame:
         parent = BUSINESS_TABLES[field.parent]
         known = landed[parent.name].selectExpr(f"{parent.key} AS {field.name}")
-        children = landed[child.name].where(f"{field.name} IS NOT NULL")
+        children = landed[child.name].where(f"{field.name} IS NOT NULL").selectExpr(child.key, field.name)
         if parent.is_feed:
             # This parent is far larger than its child, so it is only met as a packed set.
             missing = without_ids(children.select(field.name).distinct(), field.name, pack_ids(known, field.name))
-            found = lookup(children, missing, field.name, "left_semi", spread_by=[child.key])
+            found = lookup(children, missing, field.name, "left_semi", spread_by=[child.key], drop_copies=True)
         else:
             found = flag_orphans(children, {field.name: known}, spread_by=[child.key]).where("is_orphan")
         return found.selectExpr(
@@ -126,7 +126,8 @@ def cross_row_rule_violations(spark: SparkSession, folder: str, data_end: date =
     tables = Tables(spark, folder)
     payments = tables.landed("payments")
     holders = tables.landed("cards").selectExpr("card_id", "user_id AS holder_id")
-    card_payments = lookup(payments.where("card_id IS NOT NULL"), holders, "card_id", spread_by=["transaction_id"])
+    with_card = payments.where("card_id IS NOT NULL").selectExpr("transaction_id", "card_id", "user_id")
+    card_payments = lookup(with_card, holders, "card_id", spread_by=["transaction_id"], drop_copies=True)
     disputes = tables.once("disputes", "transaction_id", "opened_date")
     outcomes = payments.select("transaction_id", *named(succeeded="status = 'SUCCESS'", paid_on="date(transaction_ts)"))
     disputed = with_payment(disputes, outcomes)

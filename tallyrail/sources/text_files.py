@@ -22,7 +22,10 @@ def read_lines(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
         return Tables(spark, folder).landed("file_lines").where(f"endswith(file_name, {quote(suffix)})")
 
     wanted = {"pathGlobFilter": f"*{suffix}", "recursiveFileLookup": "true"}
-    lines = spark.read.text(folder, **wanted).selectExpr(
+    text = spark.read.text(folder, **wanted)
+    if not text.inputFiles():
+        raise FileNotFoundError(f"{folder} holds neither file_lines.parquet nor any {suffix} file")
+    lines = text.selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS place_in_split",

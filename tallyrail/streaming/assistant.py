@@ -56,7 +56,7 @@ def follow_replies(tables: Tables, output: str, interval: str | None = None) ->
 
     def record(requests: DataFrame, batch_id: int) -> None:
         spark = requests.sparkSession
-        attempts = screen(attempts_of(requests), "cleaned_sql").selectExpr(
+        attempts = screen(attempts_of(spread(requests)), "cleaned_sql").selectExpr(
             *ATTEMPT, *key, "offenders", "message", "cleaned_sql", f"{DECISION} AS decision"
         )
         audit = BatchTable(spark, f"{output}/audit", attempts.schema)
@@ -67,8 +67,7 @@ def follow_replies(tables: Tables, output: str, interval: str | None = None) ->
         add_totals(StoredTable(spark, f"{output}/counts"), added, key, totals, batch_id)
 
     arriving = tables.stream("chat_requests").selectExpr("request_id", "date(request_ts) AS request_day", REPLIES)
-    handle = only_new(["request_id"], output, record, prepare=lambda batch: spread(batch, "request_id"))
-    return start(arriving, handle, output, interval)
+    return start(arriving, only_new(["request_id"], output, record), output, interval)
 
 
 def stream_sql_screen(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -84,7 +83,7 @@ def follow_traces(tables: Tables, output: str, interval: str | None = None) -> S
     totals = dict.fromkeys([*EVENT_COUNTS, "n_latencies", "total_ms"], "sum") | {"max_ms": "max"}
 
     def events_of(lines: DataFrame) -> DataFrame:
-        events = parse_lines(spread(lines, *position), "elapsed_ms").where("is_event")
+        events = parse_lines(spread(lines), "elapsed_ms").where("is_event")
         return events.select(*position, "node", "event", *named(hour_start=hour_start("written_ts"), ms=LATENCY))
 
     def merge(events: DataFrame, batch_id: int) -> None:

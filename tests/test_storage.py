@@ -67,6 +67,11 @@ def test_line_numbers_run_on_across_file_splits(spark, tmp_path):
     ]
 
 
+def test_a_folder_without_any_input_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="nor any .csv file"):
+        read_lines(spark, str(tmp_path), ".csv")
+
+
 def test_notes_and_glossary_files(spark, tmp_path):
     (tmp_path / "users.txt").write_text("Payers.\n\nZoë too.", encoding="utf-8")
     (tmp_path / "banks.txt").write_text("Banks.")
