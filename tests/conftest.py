@@ -5,11 +5,12 @@ from tallyrail.session import build_session
 
 
 @pytest.fixture(scope="session", autouse=True)
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[8]",
         {
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             # The tests are many short jobs, for which the optimizing compiler costs more than it saves.
