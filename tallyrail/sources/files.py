@@ -21,6 +21,10 @@ class Location:
         child.path, child._path = f"{self.path}/{name}", self._path.suffix(f"/{name}")
         return child
 
+    def uri(self) -> str:
+        """The absolute path with its file system."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
