@@ -12,8 +12,12 @@ from collections.abc import Iterable
 from tallyrail.functions.expressions import quote, quote_all, struct
 from tallyrail.functions.text import SPACE_PATTERN, squeeze, strip
 
-# Comments nested deeper than this count as unclosed, so the statement is refused rather than misread.
-MAX_COMMENT_DEPTH = 16
+# The words that name a kind of statement. The first four can also hide in a WITH definition.
+WRITING_KINDS = ("insert", "update", "delete", "merge")
+STATEMENT_KINDS = (
+    *WRITING_KINDS,
+    *"select truncate create alter drop grant revoke copy set begin commit rollback explain".split(),
+)
 
 
 def _none_of(chars: Iterable[str]) -> str:
@@ -36,6 +40,18 @@ _NOT_AFTER_QUALIFIER = rf"(?:(?<!\. ?)|(?<!(?:[^0-9]|{_LETTER}[0-9]{{1,62}})\. ?
 _NOT_AS_NAME = rf"{_NOT_AFTER_QUALIFIER}(?<!(?<! as|\.) as )"
 _BEFORE_TABLE = f"(?:[ (]|(?:lateral|only){_WORD_END})*+"
 _APOSTROPHE = quote("'")
+# A comment without others inside, a literal, a quoted name, or a stretch of code. It must be a pattern's first group.
+_CHUNK = "|".join(
+    [
+        r"--[^\r\n]*+",
+        r"/\*(?:[^/*]++|/(?!\*)|\*(?!/))*+\*/",
+        r"[eE]'(?:[^'\\]++|\\.|'')*+'",
+        r"'(?:[^']++|'')*+'",
+        rf"({_DOLLAR_TAG}).*?\2",
+        r'"(?:[^"]++|"")*+"',
+        rf"""(?:(?![eE]'){_WORD}|[^eE'"$/-]|-(?!-)|/(?!\*)|(?!{_DOLLAR_TAG})\$)++""",
+    ]
+)
 
 
 def keyword(words: str) -> str:
@@ -53,22 +69,8 @@ def clean_reply(reply: str) -> str:
 
 def mask(sql: str) -> str:
     """Masked text without the semicolons at its ends; null if a quote or a comment is never closed."""
-    block_comment = "(?!)"
-    for _ in range(MAX_COMMENT_DEPTH):
-        block_comment = rf"/\*(?:[^/*]++|/(?!\*)|\*(?!/)|{block_comment})*+\*/"
-    closed = "|".join(
-        [
-            r"--[^\r\n]*+",
-            block_comment,
-            r"[eE]'(?:[^'\\]++|\\.|'')*+'",
-            r"'(?:[^']++|'')*+'",
-            rf"({_DOLLAR_TAG}).*?\2",
-            r'"(?:[^"]++|"")*+"',
-            rf"""(?:(?![eE]'){_WORD}|[^eE'"$/-]|-(?!-)|/(?!\*)|(?!{_DOLLAR_TAG})\$)++""",
-        ]
-    )
     # What no alternative closes is swallowed to the end of the text and comes out as an empty chunk.
-    chunks = f"regexp_extract_all({sql}, {quote(f'(?s)({closed})|.++')}, 1)"
+    chunks = f"regexp_extract_all({_without_nested_comments(sql)}, {quote(f'(?s)({_CHUNK})|.++')}, 1)"
     string_start = quote(rf"\A(?:[eE]?'|{_DOLLAR_TAG})")
     masked_chunks = f"""transform({chunks}, chunk -> CASE
         WHEN chunk = '' THEN NULL
@@ -82,6 +84,29 @@ def mask(sql: str) -> str:
     return f"btrim({squeeze(joined)}, ' ;')"
 
 
+def _without_nested_comments(sql: str) -> str:
+    """The text with a space for each comment that holds others, at any depth; null if one is never closed.
+
+    Each step of the outer fold skips to the next such comment, and the inner fold counts its depth to find its end.
+    """
+    depth = "comment.depth + if(endswith(piece, '*/'), -1, 1)"
+    longer = struct(depth=depth, length="comment.length + length(piece)")
+    length = f"""aggregate(
+        regexp_extract_all(tail, {quote(r"(?s)\G.*?(?:/\*|\*/)")}, 0), {struct(depth="0", length="0")},
+        (comment, piece) -> if(comment.depth = 0 AND comment.length > 0, comment, {longer}),
+        comment -> if(comment.depth = 0, comment.length, NULL))"""
+    passed = "seen.done || left(seen.rest, length(seen.rest) - length(tail)) || ' '"
+    onwards = struct(done=passed, rest=f"substr(tail, {length} + 1)")
+    finished = struct(done="seen.done || seen.rest", rest="''")
+    tail = f"regexp_replace(seen.rest, {quote(rf'(?s)\A({_CHUNK})*+')}, '')"
+    step = f"transform(array({tail}), tail -> if(startswith(tail, '/*'), {onwards}, {finished}))[0]"
+    return f"""aggregate(
+        array_repeat(0, int((octet_length({sql}) - octet_length(replace({sql}, '/*'))) / 4)),
+        {struct(done="''", rest=sql)},
+        (seen, turn) -> if(seen.rest != '', {step}, seen),
+        seen -> seen.done || seen.rest)"""
+
+
 def unmask(masked: str) -> str:
     """Masked text with its literals and quoted names restored."""
     chunks = quote("""'[^']*'|"[^"]*"|[^'"]+""")
@@ -117,6 +142,28 @@ def defined_names(definitions: str) -> str:
     return bare_names(f"regexp_extract_all({definitions}, {quote(pattern)}, 1)")
 
 
+def after_definitions(code: str) -> str:
+    """A statement from its verb on, past any opening parentheses and WITH definitions."""
+    rest = f"trim(LEADING '( ' FROM substr(head, length({with_clause(outline('head'))}) + 1))"
+    levels = f"array_repeat(0, regexp_count({code}, 'with'))"
+    step = f"(head, level) -> if(startswith(head, 'with'), {rest}, head)"
+    return f"aggregate({levels}, trim(LEADING '( ' FROM {code}), {step})"
+
+
+def leading_kind(body: str) -> str:
+    """The kind of statement that code from :func:`after_definitions` begins with, in capitals, or ``OTHER``."""
+    verb = quote(rf"\A{keyword('|'.join(STATEMENT_KINDS))}")
+    return f"coalesce(nullif(upper(regexp_extract({body}, {verb}, 0)), ''), 'OTHER')"
+
+
+def hidden_writes(code: str) -> str:
+    """The sorted kinds of the WITH bodies, at any depth, that change data."""
+    definition = rf"(?:{keyword('with')}(?: recursive{_WORD_END})?|,) ?{_NAME} ?(?:\([^()]*+\) ?)?"
+    bodies = quote(rf"{definition}as(?: not)?(?: materialized)? ?\((?=(.*+))")
+    kinds = f"transform(regexp_extract_all({code}, {bodies}, 1), body -> {leading_kind(after_definitions('body'))})"
+    return f"sort_array(array_intersect({kinds}, array({quote_all(map(str.upper, WRITING_KINDS))})))"
+
+
 def starts_with_select(code: str) -> str:
     return f"{code} RLIKE " + quote(rf"\A[( ]*+{keyword('select')}")
 
@@ -194,14 +241,5 @@ def around_limit(paging: str, part: str) -> str:
     return f"regexp_extract({paging}, {quote(pattern)}, {('before', 'argument', 'after').index(part) + 1})"
 
 
-def lexemes(code: str) -> str:
-    """The words, literals, numbers, operators and punctuation of the code, in order."""
-    number = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?"
-    # As in PostgreSQL, a longer operator ends in a sign only if it also has one of the rarer operator characters.
-    operator = r"[-+*/<>=]*+[~!@#%^&|?][-+*/<>=~!@#%^&|?]*+|[-+*/<>=]*[*/<>=]"
-    pattern = rf"""[bx]?'[^']*'|{_NAME}|{number}|\$[0-9]++|::|!=|{operator}|[^ ]"""
-    return f"regexp_extract_all({code}, {quote(pattern)}, 0)"
-
-
 def _decoded(masked_chunk: str) -> str:
     return f"CAST(unhex(substr({masked_chunk}, 2, length({masked_chunk}) - 2)) AS string)"
