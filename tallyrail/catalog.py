@@ -178,6 +178,7 @@ SCHEMAS = {
         depends_on bigint, expected_reject boolean, expected_titles array<string>, gold_sql string,
         gold_rows {_RESULT}, agent_failed boolean, crash_error string, agent_sql string, agent_rows {_RESULT},
         retrieved_titles array<string>, retry_count int, latency_ms double, token_usage {_TOKEN_USAGE}""",
+    "model_replies": "reply_id bigint, question string, attempt_no int, model_reply string",
     "documents": "doc_id bigint, text string",
     "benchmark": "item_id bigint, text string",
     "embeddings": "vec_id bigint, embedding array<double>",

@@ -26,7 +26,7 @@ _CELL_WIDTH = 200
 _COLUMNS_SIDE_BY_SIDE = 9
 _TABLES_HELP = "folder with the input tables"
 # An option of any other type names a Python object, as module:attribute.
-_CONVERTERS = {str: str, int: int, date: date.fromisoformat}
+_CONVERTERS = {str: str, int: int, float: float, date: date.fromisoformat}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -114,7 +114,7 @@ def _metrics(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Screen PostgreSQL statements, cap their rows and run the accepted ones."""
-    return run_statements(Sandbox(Tables(spark, options.folder)), options.statements, options.timeout)
+    return run_statements(Sandbox(Tables(spark, options.folder), timeout=options.timeout), options.statements)
 
 
 def _index(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -3,6 +3,11 @@
 from datetime import date, timedelta
 
 
+def minute_number(timestamp: str) -> str:
+    """The minutes since 1970."""
+    return f"1440L * unix_date(CAST({timestamp} AS date)) + 60 * hour({timestamp}) + minute({timestamp})"
+
+
 def hour_start(timestamp: str) -> str:
     return f"CAST(CAST({timestamp} AS date) AS timestamp_ntz) + make_dt_interval(0, hour({timestamp}))"
 

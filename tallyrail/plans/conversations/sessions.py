@@ -24,10 +24,10 @@ def gather_sessions(turns: DataFrame, resets: DataFrame) -> DataFrame:
     Cleared turns are dropped before anything is gathered, so a task holds no more of a session than its stored row.
     """
     return (
-        lookup(turns, resets, "session_id", "left", spread_by=["request_id"], drop_copies=True)
+        lookup(turns.distinct(), resets, "session_id", "left", spread_by=["request_id"])
         .where(f"last_reset IS NULL OR {MOMENT} > last_reset")
         .groupBy("session_id", "conversation_id")
-        .agg(*named(turns="sort_array(collect_set(struct(request_ts, request_id, question)))"))
+        .agg(*named(turns="sort_array(collect_list(struct(request_ts, request_id, question)))"))
     )
 
 

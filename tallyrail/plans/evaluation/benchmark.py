@@ -48,7 +48,12 @@ def benchmark_publish(spark: SparkSession, folder: str, output: str | None = Non
 
 
 def eval_dependency_threads(spark: SparkSession, folder: str) -> DataFrame:
-    """Each item's place in its chain of earlier turns, and the text that retrieval saw for it.
+    """Each logged item's place in its chain of earlier turns, and the text that retrieval saw for it."""
+    return follow_threads(Tables(spark, folder).once("eval_records", "question", "depends_on", "crash_error"))
+
+
+def follow_threads(records: DataFrame) -> DataFrame:
+    """For records without repeats: ``root_item_id``, ``depth``, ``history_turns`` and ``retrieval_text``.
 
     An item's parent is an earlier item of the same run. A crashed item passes history on without adding to it.
     """
@@ -69,10 +74,10 @@ def eval_dependency_threads(spark: SparkSession, folder: str) -> DataFrame:
         question="value.question",
         is_turn="value.is_turn",
     )
-    items = Tables(spark, folder).once(
-        "eval_records", "if(depends_on < item_id, depends_on, NULL) AS parent", f"{alone} AS value"
+    items = records.selectExpr(
+        "run_label", "item_id AS node", "if(depends_on < item_id, depends_on, NULL) AS parent", f"{alone} AS value"
     )
-    return fold_ancestors(items.withColumnRenamed("item_id", "node"), ["run_label"], chained).selectExpr(
+    return fold_ancestors(items, ["run_label"], chained).selectExpr(
         "run_label",
         "node AS item_id",
         "value.root AS root_item_id",

@@ -2,15 +2,19 @@
 
 import logging
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import NumericType, StructField
+from pyspark.sql.types import StructType
 
+from tallyrail.catalog import BUSINESS_TABLES
 from tallyrail.functions.expressions import named
+from tallyrail.functions.results import row_text
 from tallyrail.operators.frames import literal_frame, number_columns
 from tallyrail.operators.joins import lookup
+from tallyrail.plans.guardrails.dialect import StatementError
 from tallyrail.plans.guardrails.runner import for_each_statement
-from tallyrail.plans.guardrails.sandbox import STATEMENT_ERRORS, Sandbox, error_text
+from tallyrail.plans.guardrails.sandbox import Sandbox
 from tallyrail.plans.guardrails.screen import screen
 from tallyrail.sources.files import Location
 from tallyrail.sources.scratch import scratch_path
@@ -23,55 +27,60 @@ _STATEMENT = "gold_sql string, outcome string, error_text string, result_id stri
 _RESULT_ROW = "row_text string, n_times bigint, result_id string"
 
 
-def tally_rows(result: DataFrame) -> DataFrame:
-    """Each distinct row of a result as ``row_text``, with ``n_times``. Numbers are written with two decimals."""
+def run_gold(sandbox: Sandbox, statements: DataFrame, results: str, render: Callable[[StructType], str]) -> DataFrame:
+    """Run each of the distinct ``gold_sql`` without a row limit, and say what became of it.
 
-    def cell(field: StructField) -> str:
-        number = [f"string(try_cast({field.name} AS decimal(38,2)))"] if isinstance(field.dataType, NumericType) else []
-        return f"coalesce({', '.join([*number, f'string({field.name})'])}, '<null>')"
-
-    numbered = number_columns(result)
-    row_text = f"concat_ws(' | ', {', '.join(map(cell, numbered.schema))})"
-    return numbered.groupBy(*named(row_text=row_text)).agg(*named(n_times="count(*)"))
-
-
-def gold_query_results(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Run each distinct gold statement once, without a row limit, and return all their rows.
-
-    Results are written by the executors to ``output/results``, and ``output/statements`` says what became of each
-    statement. A later run with the same ``output`` only runs the statements that have no result yet, so take a new
-    ``output`` when the business tables change.
+    The executors write each result under ``results``: every distinct row, as ``render`` words it, with its count.
     """
-    tables, output = Tables(spark, folder), output or scratch_path(spark, "gold")
-    registry = StoredTable(spark, f"{output}/statements")
-    wanted = pending = tables.landed("eval_records").select("gold_sql").dropna().distinct()
-    is_rerun = registry.exists()
-    if is_rerun:
-        pending = wanted.join(registry.read().where("outcome = 'ok'"), "gold_sql", "left_anti")
-    if not is_rerun or not pending.isEmpty():
-        registry.upsert(_run_all(Sandbox(tables), pending, f"{output}/results"), ["gold_sql"])
-
-    finished = registry.read().where("outcome = 'ok'")
-    if is_rerun:
-        finished = finished.join(wanted, "gold_sql", "left_semi")
-    if Location(spark, f"{output}/results").exists():
-        rows = spark.read.schema(_RESULT_ROW).parquet(f"{output}/results")
-    else:
-        rows = literal_frame(spark, [], _RESULT_ROW)
-    return lookup(rows, finished, "result_id", spread_by=["row_text"]).select("gold_sql", "row_text", "n_times")
 
-
-def _run_all(sandbox: Sandbox, statements: DataFrame, results: str) -> DataFrame:
     def run(row: Row) -> tuple:
         if row.verdict != "valid":
             log.warning("Gold statement refused: %s (%s)", row.gold_sql, row.message)
             return row.gold_sql, "rejected", row.message, None
         result_id = f"r{uuid.uuid4().hex}"
         try:
-            tally_rows(sandbox.query(row.masked, row.local_tables)).write.parquet(f"{results}/result_id={result_id}")
-        except STATEMENT_ERRORS as error:
-            log.warning("Gold statement failed: %s (%s)", row.gold_sql, error_text(error))
-            return row.gold_sql, "error", error_text(error), None
+            with sandbox.running():
+                result = number_columns(sandbox.query(row.masked, row.local_tables))
+                tally = result.groupBy(*named(row_text=render(result.schema))).agg(*named(n_times="count(*)"))
+                tally.write.parquet(f"{results}/result_id={result_id}")
+        except StatementError as error:
+            log.warning("Gold statement failed: %s (%s)", row.gold_sql, error)
+            return row.gold_sql, "error", str(error), None
         return row.gold_sql, "ok", None, result_id
 
     return for_each_statement(sandbox, screen(statements, "gold_sql"), run, _STATEMENT)
+
+
+def gold_rows(outcomes: DataFrame, results: str) -> DataFrame:
+    """``gold_sql``, ``row_text`` and ``n_times`` of the statements that :func:`run_gold` ran."""
+    spark = outcomes.sparkSession
+    if Location(spark, results).exists():
+        rows = spark.read.schema(_RESULT_ROW).parquet(results)
+    else:
+        rows = literal_frame(spark, [], _RESULT_ROW)
+    finished = lookup(rows, outcomes.where("outcome = 'ok'"), "result_id", spread_by=["row_text"])
+    return finished.select("gold_sql", "row_text", "n_times")
+
+
+def gold_query_results(
+    spark: SparkSession, folder: str, output: str | None = None, timeout: float | None = None
+) -> DataFrame:
+    """Run each distinct gold statement once, without a row limit, and return all their rows.
+
+    Results go to ``output/results``, and ``output/statements`` says what became of each statement. A later run with
+    the same ``output`` runs only the statements without a result, or all if a business table has changed.
+    """
+    tables, output = Tables(spark, folder), output or scratch_path(spark, "gold")
+    registry, version = StoredTable(spark, f"{output}/statements"), tables.version(*BUSINESS_TABLES)
+    wanted = tables.landed("eval_records").select("gold_sql").dropna().distinct()
+
+    def run(statements: DataFrame) -> DataFrame:
+        sandbox = Sandbox(tables, timeout=timeout, cache_folder=f"{output}/_feeds")
+        return run_gold(sandbox, statements, f"{output}/results", row_text)
+
+    if registry.label() != version:
+        return gold_rows(registry.replace(run(wanted), label=version), f"{output}/results")
+    pending = wanted.join(registry.read().where("outcome = 'ok'"), "gold_sql", "left_anti")
+    if not pending.isEmpty():
+        registry.upsert(run(pending), ["gold_sql"], label=version)
+    return gold_rows(registry.read().join(wanted, "gold_sql", "left_semi"), f"{output}/results")

@@ -5,28 +5,30 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from tallyrail.operators.joins import lookup
 from tallyrail.operators.multisets import result_digest
 from tallyrail.plans.evaluation.comparison import RECORD
+from tallyrail.plans.guardrails.dialect import StatementError
 from tallyrail.plans.guardrails.runner import for_each_statement
-from tallyrail.plans.guardrails.sandbox import STATEMENT_ERRORS, Sandbox
+from tallyrail.plans.guardrails.sandbox import Sandbox
 from tallyrail.plans.guardrails.screen import screen
 from tallyrail.sources.tables import Tables
 
 
 def digest_statements(sandbox: Sandbox, statements: DataFrame) -> DataFrame:
-    """Each ``statement`` with its ``outcome`` and, if that is ok, the ``n_rows`` and ``digest`` of its whole result."""
+    """Each ``statement`` with its ``outcome``, and ``error_text`` or its whole result's ``n_rows`` and ``digest``."""
 
     def run(row: Row) -> tuple:
         if row.verdict != "valid":
-            return row.statement, "rejected", None, None
+            return row.statement, "rejected", row.message, None, None
         try:
-            return row.statement, "ok", *result_digest(sandbox.query(row.masked, row.local_tables)).first()
-        except STATEMENT_ERRORS:
-            return row.statement, "error", None, None
+            with sandbox.running():
+                return row.statement, "ok", None, *result_digest(sandbox.query(row.masked, row.local_tables)).first()
+        except StatementError as error:
+            return row.statement, "error", str(error), None, None
 
-    schema = "statement string, outcome string, n_rows bigint, digest string"
+    schema = "statement string, outcome string, error_text string, n_rows bigint, digest string"
     return for_each_statement(sandbox, screen(statements, "statement"), run, schema)
 
 
-def eval_live_results(spark: SparkSession, folder: str) -> DataFrame:
+def eval_live_results(spark: SparkSession, folder: str, timeout: float | None = None) -> DataFrame:
     """Whether each answer's statement returns the same rows as its gold statement, both run in full.
 
     A logged answer is cut to fifty rows and comes from a small test database, where a wrong statement can look right.
@@ -35,10 +37,9 @@ def eval_live_results(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     records = tables.once("eval_records", "gold_sql", "agent_sql").dropna()
     statements = records.selectExpr("explode(array(gold_sql, agent_sql)) AS statement").distinct()
-    digests = digest_statements(Sandbox(tables), statements)
+    digests = digest_statements(Sandbox(tables, timeout=timeout), statements)
     for side in ("gold", "agent"):
-        results = digests.toDF(f"{side}_sql", f"{side}_outcome", f"{side}_count", f"{side}_digest")
+        results = digests.toDF(*(f"{side}_{part}" for part in ("sql", "outcome", "error", "count", "digest")))
         records = lookup(records, results, f"{side}_sql", spread_by=RECORD)
-    return records.selectExpr(
-        *RECORD, "gold_outcome", "agent_outcome", "gold_count", "agent_count", "gold_digest = agent_digest AS is_match"
-    )
+    figures = "gold_outcome", "agent_outcome", "gold_count", "agent_count", "gold_digest = agent_digest AS is_match"
+    return records.selectExpr(*RECORD, *figures, "gold_error", "agent_error")

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyrail.catalog import SCHEMAS
-from tallyrail.functions.expressions import named
+from tallyrail.functions.expressions import named, quote_all
 from tallyrail.functions.numbers import ratio
 from tallyrail.functions.pricing import UNITS_PER_DOLLAR, cost_units
 from tallyrail.operators.frames import collect_at_most, literal_frame, union_all
 from tallyrail.operators.quantiles import exact_percentile
 from tallyrail.plans.evaluation.comparison import RECORD
-from tallyrail.plans.evaluation.verdicts import VERDICTS, score_items
+from tallyrail.plans.evaluation.failures import FAILURE_NOTE
+from tallyrail.plans.evaluation.verdicts import VERDICTS, count_by_category, score_items
 from tallyrail.session import run_together
 from tallyrail.sources.scratch import materialize, scratch_path
 from tallyrail.sources.stored import StoredTable
@@ -23,6 +24,10 @@ log = logging.getLogger(__name__)
 
 MAX_RUNS = 100_000
 SETTINGS = ("provider", "top_k")
+# What the stored verdicts tell about an item besides its scores.
+DETAILS = ("category", "question", "expected_reject", "agent_sql", "retry_count", "error", "note")
+# Providers that stand in for a model. Their cost is what a paid model would have charged.
+FREE_PROVIDERS = ("mock", "mock_tuned")
 
 
 def score_runs(tables: Tables, run_labels: Sequence[str] = ()) -> DataFrame:
@@ -44,8 +49,9 @@ def score_runs(tables: Tables, run_labels: Sequence[str] = ()) -> DataFrame:
         score_items(
             records,
             *SETTINGS,
-            "category",
-            "expected_reject",
+            *DETAILS[:-2],
+            "crash_error AS error",
+            f"{FAILURE_NOTE} AS note",
             "latency_ms",
             f"{total('entry.input_tokens')} AS input_tokens",
             f"{total('entry.output_tokens')} AS output_tokens",
@@ -81,13 +87,32 @@ def summarize_runs(scored: DataFrame) -> DataFrame:
     return figures.join(p95, "run_label", "left").selectExpr("run_label", *leading, "p95_latency_ms", *trailing)
 
 
+def describe_runs(scored: DataFrame) -> DataFrame:
+    """:func:`summarize_runs` with ``cost_is_real`` and the counts ``by_category``, as the summary files hold it."""
+    counts = count_by_category(scored)
+    listed = f"sort_array(collect_list(struct({', '.join(counts.columns[1:])})))"
+    by_category = counts.groupBy("run_label").agg(*named(by_category=listed))
+    is_paid = f"provider NOT IN ({quote_all(FREE_PROVIDERS)}) AND input_tokens + output_tokens > 0"
+    return summarize_runs(scored).selectExpr("*", f"{is_paid} AS cost_is_real").join(by_category, "run_label")
+
+
+def store_items(scored: DataFrame, output: str) -> None:
+    """Write the ``verdicts`` and the ``log`` of each run label. Other labels' folders stay."""
+    spark, items = scored.sparkSession, scored.selectExpr(*RECORD, *VERDICTS, *DETAILS, "latency_ms")
+    run_together(
+        spark,
+        lambda: StoredTable(spark, f"{output}/verdicts", "json").replace_partitions(items, "run_label"),
+        lambda: StoredTable(spark, f"{output}/log", "text").replace_partitions(run_log(scored), "run_label", "section"),
+    )
+
+
 def run_log(scored: DataFrame) -> DataFrame:
     """JSON lines per ``run_label``. The names of the three values of ``section`` sort in reading order."""
     starts = scored.groupBy("run_label").agg(*named(**{name: f"min({name})" for name in SETTINGS}, n_items="count(*)"))
     sections = {
         "1_start": ("eval_run_start", starts),
         "2_items": ("item_result", scored.drop(*SETTINGS, "cost_units")),
-        "3_summary": ("eval_run_summary", summarize_runs(scored)),
+        "3_summary": ("eval_run_summary", describe_runs(scored)),
     }
     return union_all(
         rows.selectExpr(
@@ -107,13 +132,8 @@ def eval_item_verdicts(
     scored = score_runs(Tables(spark, folder), [] if run_label is None else [run_label])
     if run_label is not None and scored.isEmpty():
         raise ValueError(f"There are no records of a run labelled {run_label!r}")
-    verdicts = scored.selectExpr(*RECORD, *VERDICTS)
-    run_together(
-        spark,
-        lambda: StoredTable(spark, f"{output}/verdicts", "json").replace_partitions(verdicts, "run_label"),
-        lambda: StoredTable(spark, f"{output}/log", "text").replace_partitions(run_log(scored), "run_label", "section"),
-    )
-    return verdicts
+    store_items(scored, output)
+    return scored.selectExpr(*RECORD, *VERDICTS)
 
 
 def eval_run_summary(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -122,7 +142,7 @@ def eval_run_summary(spark: SparkSession, folder: str, output: str | None = None
     scored = score_runs(Tables(spark, folder))
 
     def summarize() -> DataFrame:
-        figures = summarize_runs(scored)
+        figures = describe_runs(scored)
         runs = collect_at_most(figures, MAX_RUNS)
         for run in runs:
             if run.n_infra_errors:
@@ -135,4 +155,4 @@ def eval_run_summary(spark: SparkSession, folder: str, output: str | None = None
     crashed = scored.where("infra_error").selectExpr(*RECORD)
     infra_errors = StoredTable(spark, f"{output}/infra_errors", "json")
     summaries, _ = run_together(spark, summarize, lambda: infra_errors.replace(crashed))
-    return summaries.drop(*SETTINGS)
+    return summaries.drop(*SETTINGS, "cost_is_real", "by_category")

@@ -26,7 +26,12 @@ def score_items(records: DataFrame, *columns: str) -> DataFrame:
     A crash is a fault of the infrastructure and no decision of the guardrail, so it is neither right nor wrong.
     Scoring comes before dropping repeats: that way verdicts are shuffled instead of whole results.
     """
-    judged = compare_logged(spread(records)).selectExpr(
+    return judge_items(compare_logged(spread(records)), *columns).distinct()
+
+
+def judge_items(compared: DataFrame, *columns: str) -> DataFrame:
+    """The verdicts and ``columns`` of records whose answer has been compared with gold, as ``is_match``."""
+    judged = compared.selectExpr(
         "*",
         "crash_error IS NOT NULL AS infra_error",
         "agent_failed OR crash_error IS NOT NULL AS agent_rejected",
@@ -41,7 +46,7 @@ def score_items(records: DataFrame, *columns: str) -> DataFrame:
         "if(expected_reject OR agent_rejected, NULL, is_match) AS result_correct",
         f"CAST(({recall_thousandths('labels', 'retrieved_titles')}) * 0.001 AS decimal(4,3)) AS retrieval_recall",
         *columns,
-    ).distinct()
+    )
 
 
 def count_by_category(scored: DataFrame) -> DataFrame:

@@ -3,24 +3,23 @@
 import re
 import threading
 import uuid
-from collections import Counter
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
+from functools import cache
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql.types import AnsiIntervalType, CalendarIntervalType
 
-from tallyrail.catalog import AS_OF, BUSINESS_TABLES
-from tallyrail.plans.guardrails.dialect import UnsupportedStatement, to_spark_sql
+from tallyrail.catalog import AS_OF, BUSINESS_TABLES, Table
+from tallyrail.plans.guardrails.dialect import StatementError, UnsupportedStatement, to_spark_sql
 from tallyrail.session import concurrently
-from tallyrail.sources.scratch import materialize
+from tallyrail.sources.scratch import scratch_path
+from tallyrail.sources.stored import StoredTable
 from tallyrail.sources.tables import Tables
 
-# What a faulty statement raises, whether while it is resolved or while it runs.
-STATEMENT_ERRORS = (PySparkException, Py4JJavaError, UnsupportedStatement, PermissionError, TimeoutError)
-
 _SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.runSQLOnFiles": "false",
@@ -28,58 +27,89 @@ _SETTINGS = {
     "spark.sql.scripting.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
 }
-_READS_WORTH_STORING = 4
 _INHERITED = ("spark.checkpoint.dir", "spark.sql.shuffle.partitions", "spark.sql.autoBroadcastJoinThreshold")
+_READS_WORTH_STORING = 4
 _RELATION = re.compile(r"'UnresolvedRelation \[(.*?)\], \[", re.S)
+# Ways to read a column without spelling its name: a star, a quoted name, or a list of new names after a table.
+_READS_UNNAMED = re.compile(
+    rf"""(?:select|distinct|all|[,.]) ?\*|"|\b(?:natural|table)\b|\b(?:{"|".join(BUSINESS_TABLES)}) (?:as )?\w+ ?\("""
+)
+# The SQLSTATE classes of a statement's own faults: unsupported, cardinality, data, syntax or name, limit, raise.
+_STATEMENT_STATES = ("0A", "21", "22", "42", "54", "P0")
+_DATA_EXCEPTIONS = ("java.lang.ArithmeticException", "java.time.DateTimeException")
 
 
 class Sandbox:
-    """The second line of defence behind the screen. Statements see each business table without its repeated rows."""
+    """The second line of defence behind the screen. Statements see each business table without its repeated rows.
+
+    A statement is cancelled after ``timeout`` seconds, if that is given. Copies of often read feeds are kept under
+    ``cache_folder``, where later sandboxes use them for as long as the feed's files stay the same.
+    """
 
-    def __init__(self, tables: Tables, today: date = AS_OF):
-        self.today = today
+    def __init__(
+        self, tables: Tables, today: date = AS_OF, *, timeout: float | None = None, cache_folder: str | None = None
+    ):
+        self.today, self.timeout = today, timeout
         self.spark = tables.spark.newSession()
         inherited = {name: tables.spark.conf.get(name, None) for name in _INHERITED}
         for name, value in (inherited | _SETTINGS).items():
             if value not in (None, self.spark.conf.get(name, None)):
                 self.spark.conf.set(name, value)
+        self.has_function = cache(self.spark.catalog.functionExists)
         self._tables = Tables(self.spark, tables.folder)
-        self._with_repeats = {name for name in BUSINESS_TABLES if tables.may_repeat(name)}
+        self._cache_folder = cache_folder or scratch_path(tables.spark, "feeds")
+        # For each feed, the columns of the copy that stands in for it, if any.
+        self._stored_columns: dict[str, set[str]] = {name: set() for name in BUSINESS_TABLES if tables.may_repeat(name)}
         for name, table in BUSINESS_TABLES.items():
             rows = self._tables.landed(name)
-            (rows.dropDuplicates([table.key]) if name in self._with_repeats else rows).createTempView(name)
-
-    def expect_reads(self, table_names: Iterable[str]) -> None:
-        """Store the feeds that are about to be read often without their repeats, which spares each read a shuffle."""
-        often = [name for name, reads in Counter(table_names).items() if reads >= _READS_WORTH_STORING]
-        concurrently(
-            self.spark,
-            lambda name: materialize(self._tables.once(name)).createOrReplaceTempView(name),
-            self._with_repeats.intersection(often),
-        )
-        self._with_repeats.difference_update(often)
+            (rows.dropDuplicates([table.key]) if name in self._stored_columns else rows).createTempView(name)
+
+    def check_tables(self) -> None:
+        """Raise unless every file of the business tables can be opened."""
+        concurrently(self.spark, lambda name: self._tables.landed(name).count(), BUSINESS_TABLES)
+
+    def prepare(self, statements: Sequence[Row]) -> None:
+        """Get ready for these screened statements; call it before each group of them is run.
+
+        A feed that many of them read is stored without its repeats, which spares each read a shuffle. The copy holds
+        only the columns that they name.
+        """
+
+        def store(table: Table) -> None:
+            readers = [row.masked.lower() for row in statements if row.verdict == "valid" and table.name in row.tables]
+            held = self._stored_columns[table.name]
+            named = {name for name in table.columns for sql in readers if name in sql or _READS_UNNAMED.search(sql)}
+            if not named <= held if held else len(readers) >= _READS_WORTH_STORING:
+                copy = self._copy_of(table, held | named | {table.key})
+                copy.createOrReplaceTempView(table.name)
+                self._stored_columns[table.name] = set(copy.columns)
+
+        concurrently(self.spark, store, map(BUSINESS_TABLES.get, self._stored_columns))
 
     def query(self, masked: str, local_tables: Collection[str] = ()) -> DataFrame:
         """The result of a statement that the screen found valid, given its ``masked`` text and ``local_tables``."""
-        result = self.spark.sql(to_spark_sql(masked, self.today, self._resolves))
+        result = self.resolve(to_spark_sql(masked, self.today, self))
         # The screen ignores schema prefixes and trusts WITH names, so the names are checked again as Spark read them.
         for relation in map(str.lower, _RELATION.findall(result._jdf.queryExecution().logical().toString())):
             if relation not in BUSINESS_TABLES and not (relation in local_tables and self._is_unused(relation)):
-                raise PermissionError(f"No read access to {relation.replace(', ', '.')}")
+                raise StatementError(f"No read access to {relation.replace(', ', '.')}")
+        if any(isinstance(field.dataType, AnsiIntervalType | CalendarIntervalType) for field in result.schema):
+            raise UnsupportedStatement("An interval can't be returned; subtract dates, or extract a field of it")
         return result
 
     @contextmanager
-    def time_limit(self, seconds: float | None) -> Iterator[None]:
-        """Cancel the Spark jobs that this thread runs inside the block once ``seconds`` have passed."""
-        if seconds is None:
-            yield
-            return
+    def running(self) -> Iterator[None]:
+        """Build and run one statement inside this block, under the time limit.
+
+        The statement's own faults come out as :class:`StatementError`. Anything else, such as an unreadable file or a
+        failed stage, is raised as it is, so that it stops the job instead of counting against the statement.
+        """
         context, tag = self.spark.sparkContext, uuid.uuid4().hex
         done, expired = threading.Event(), threading.Event()
 
         def watch() -> None:
             # A statement is a chain of jobs, so cancelling is repeated in case it fell between two of them.
-            while not done.wait(0.1 if expired.is_set() else seconds):
+            while not done.wait(0.1 if expired.is_set() else self.timeout):
                 expired.set()
                 context.cancelJobsWithTag(tag)
 
@@ -87,27 +117,49 @@ class Sandbox:
         threading.Thread(target=watch, daemon=True).start()
         try:
             yield
-        except STATEMENT_ERRORS as error:
+        except (PySparkException, Py4JJavaError) as error:
             if expired.is_set():
-                raise TimeoutError(f"The statement ran past its time limit of {seconds} s") from error
+                raise StatementError(f"The statement ran past its time limit of {self.timeout} s") from error
+            if message := _own_fault(error):
+                raise StatementError(message.strip().splitlines()[0]) from error
             raise
         finally:
             done.set()
             context.removeJobTag(tag)
 
+    def resolve(self, sql: str) -> DataFrame:
+        return self.spark.sql(sql)
+
+    def type_between(self, before: str, operand: str, after: str) -> str | None:
+        """Spark names the type of an argument that it refuses, and no statement can hold a map."""
+        try:
+            self.resolve(f"{before} map_keys({operand}) {after}")
+        except AnalysisException as error:
+            details = error.getMessageParameters() or {}
+            if details.get("sqlExpr", "").startswith('"map_keys(') and "inputType" in details:
+                return re.search(r"\w+", details["inputType"])[0].lower()
+        return None
+
+    def _copy_of(self, table: Table, columns: set[str]) -> DataFrame:
+        stored, files = StoredTable(self.spark, f"{self._cache_folder}/{table.name}"), self._tables.version(table.name)
+        if stored.label() == files and columns <= set(stored.read().columns):
+            return stored.read()
+        others = [name for name in table.columns[1:] if name in columns] or [table.columns[1]]
+        return stored.replace(self._tables.once(table.name, *others), label=files)
+
     def _is_unused(self, name: str) -> bool:
         """Whether this is a one-part name that the catalog doesn't know."""
         return "," not in name and not self.spark.catalog.tableExists("`" + name.replace("`", "``") + "`")
 
-    def _resolves(self, sql: str) -> bool:
-        try:
-            self.spark.sql(sql)
-        except AnalysisException:
-            return False
-        return True
-
 
-def error_text(error: Exception) -> str:
-    """The first line of a statement's error, without the plan or stack trace after it."""
-    message = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else str(error)
-    return (message or type(error).__name__).strip().splitlines()[0]
+def _own_fault(error: PySparkException | Py4JJavaError) -> str | None:
+    """The message of an error that the statement caused. The outermost cause with a SQLSTATE decides."""
+    if isinstance(error, AnalysisException):
+        return str(error)
+    cause = error.java_exception if isinstance(error, Py4JJavaError) else getattr(error, "_origin", None)
+    while cause is not None:
+        state = cause.getSqlState() if "getSqlState" in dir(cause) else None
+        if state or cause.getClass().getName() in _DATA_EXCEPTIONS:
+            return cause.getMessage() if not state or state.startswith(_STATEMENT_STATES) else None
+        cause = cause.getCause()
+    return None

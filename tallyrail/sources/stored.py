@@ -10,16 +10,19 @@ import json
 import uuid
 from collections.abc import Sequence
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyrail.operators.duplicates import top_per_group
-from tallyrail.operators.frames import literal_frame, union_all
+from tallyrail.operators.frames import collect_at_most, literal_frame, union_all
 from tallyrail.sources.files import Location
 
 # An upsert that would go beyond this many change sets rewrites the table instead, which keeps reading cheap.
 MAX_CHANGE_SETS = 8
+MAX_PARTITIONS = 1_000_000
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # JSON keeps its null fields and the microseconds of its timestamps.
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -86,12 +89,17 @@ class StoredTable(Versions):
         self.commit(**commit, label=label)
         return self._read(commit)
 
-    def replace_partitions(self, rows: DataFrame, column: str, *subfolders: str) -> None:
-        """Write one folder per value of ``column``. The folders of values that ``rows`` doesn't hold stay in force."""
+    def replace_partitions(self, rows: DataFrame, column: str, *subfolders: str, also: DataFrame | None = None) -> None:
+        """Write one folder per value of ``column``. The folders of values that ``rows`` doesn't hold stay in force.
+
+        ``also`` is a frame of further values that are replaced, and so end up empty if ``rows`` doesn't hold them.
+        """
         version = self._write(rows, [column, *subfolders])
-        names = Location(self.spark, f"{self.path}/{version}").names()
-        folders = (self.latest() or {}).get("folders", []) + [f"{version}/{name}" for name in names if "=" in name]
-        by_value = {folder.split("/")[1]: folder for folder in folders}
+        by_value = self._partitions((self.latest() or {}).get("folders", []))
+        if by_value and also is not None:
+            for (value,) in collect_at_most(also.selectExpr(f"string({column})").distinct(), MAX_PARTITIONS):
+                by_value.pop(value or _NULL_PARTITION, None)
+        by_value |= self._partitions([version])
         self.commit(schema=rows.schema.jsonValue(), folders=[by_value[name] for name in sorted(by_value)], changes=[])
 
     def upsert(
@@ -112,6 +120,14 @@ class StoredTable(Versions):
         else:
             self.commit(**commit)
 
+    def _partitions(self, folders: list[str]) -> dict[str, str]:
+        """The partition folders among or directly within ``folders``, by their value."""
+        found = [folder for folder in folders if "/" in folder]
+        for version in (folder for folder in folders if "/" not in folder):
+            names = Location(self.spark, f"{self.path}/{version}").names()
+            found += [f"{version}/{name}" for name in names if "=" in name]
+        return {unquote(folder.split("/")[1].partition("=")[2]): folder for folder in found}
+
     def _write(self, rows: DataFrame, partition_by: str | list[str] | None = None) -> str:
         folder = self.new_folder()
         options = _JSON_OPTIONS if self.file_format == "json" else {}

@@ -27,6 +27,12 @@ class Tables:
         """Every stored row, repeats included."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def version(self, *names: str) -> str:
+        """A short text that changes whenever a file of these tables is added, replaced or removed. No row is read."""
+        files = self.spark.read.load([self.path(name) for name in names], "binaryFile", recursiveFileLookup="true")
+        listing = files.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))")
+        return listing.first()[0]
+
     def may_repeat(self, name: str) -> bool:
         """Whether readers have to drop repeated rows, which takes a shuffle."""
         return name in FEED_KEYS and not Location(self.spark, f"{self.folder}/{_NO_REPEATS}").exists()

@@ -1,7 +1,10 @@
+import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyrail.catalog import BUSINESS_TABLES
 from tallyrail.session import build_session
+from tests.support import sample_folder
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -30,3 +33,12 @@ def no_broadcast(spark: SparkSession):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield spark
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture(scope="session")
+def database():
+    """The sample business tables in DuckDB, without their repeated rows."""
+    with duckdb.connect() as connection:
+        for name in BUSINESS_TABLES:
+            connection.sql(f"CREATE VIEW {name} AS SELECT DISTINCT * FROM '{sample_folder('sf0.01')}/{name}.parquet'")
+        yield connection

@@ -4,6 +4,7 @@ import os
 import random
 from collections.abc import Iterable
 from datetime import datetime, timedelta
+from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 
 import duckdb
@@ -67,6 +68,19 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql).arrow())
 
 
+def row_text(row: tuple) -> str:
+    """A result row as the gold results word it."""
+
+    def cell(value: object) -> str:
+        if isinstance(value, bool):
+            return str(value).lower()
+        if isinstance(value, int | float | Decimal):
+            return str(Decimal(str(value)).quantize(Decimal("0.01"), ROUND_HALF_UP))
+        return "<null>" if value is None else str(value)
+
+    return " | ".join(map(cell, row))
+
+
 def records(result: DataFrame | pa.Table | Iterable[dict]) -> list[dict]:
     if isinstance(result, DataFrame):
         result = result.toArrow()

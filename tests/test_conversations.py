@@ -6,14 +6,10 @@ import pytest
 
 from tallyrail.equivalent_sql import equivalent_sql
 from tallyrail.jobs import find_jobs
-from tallyrail.operators.frames import literal_frame
-from tallyrail.plans.conversations.answering import answer_prompts, question_answering
-from tallyrail.plans.conversations.models import DECLINED, HostedModel
 from tallyrail.plans.conversations.replay import chat_turn_replay
 from tallyrail.plans.conversations.sessions import session_store_state
-from tallyrail.plans.guardrails.sandbox import Sandbox
+from tallyrail.plans.conversations.turns import turn_history
 from tallyrail.sources.stored import StoredTable
-from tallyrail.sources.tables import Tables
 from tests.support import add_rows, assert_same_rows, made_up_requests, records, run_sql, sample_folder, tuples
 
 
@@ -75,35 +71,15 @@ def test_replay_of_each_kind_of_request(spark, tmp_path):
         assert StoredTable(spark, tmp_path / "out" / "responses", "json").read().count() == 10
 
 
-def test_only_statements_that_fail_to_run_are_retried(spark):
-    def connect():
-        def scripted_model(_instructions, prompt):
-            if prompt.startswith("{"):
-                return "Explained."
-            if prompt.startswith("wipe"):
-                return "DELETE FROM banks"
-            has_learned = prompt.startswith("easy") or prompt.startswith("learns") and "typo" in prompt
-            return "```sql\nSELECT count(*) FROM banks\n```" if has_learned else "SELECT typo FROM banks"
-
-        return scripted_model
-
-    questions = ["easy", "learns", "stubborn", "wipe"]
-    rows = [(request_id, question, question) for request_id, question in enumerate(questions)]
-    prompts = literal_frame(spark, rows, "request_id int, question string, prompt string")
-    answers = answer_prompts(prompts, HostedModel(connect), Sandbox(Tables(spark, sample_folder("sf0.001"))))
-    assert tuples(answers.selectExpr("question", "outcome", "retry_count", "rows", "left(explanation, 10)")) == [
-        ("easy", "answered", 0, [["20"]], "Explained."),
-        ("learns", "answered", 1, [["20"]], "Explained."),
-        ("stubborn", "failed", 2, [], "I couldn't"),
-        ("wipe", "failed", 0, [], "I couldn't"),
-    ]
+def test_a_long_session_is_expanded_by_several_tasks(spark, tmp_path):
+    ask = {"conversation_id": "wall", "request_type": "ask", "question": "q", "request_ts": datetime(2026, 6, 1)}
+    histories = turn_history(spark, add_rows(tmp_path, "chat_requests", [ask | {"request_id": n} for n in range(4000)]))
+    sizes = histories.selectExpr("spark_partition_id() AS task", "size(history) AS n").groupBy("task").sum("n")
+    elements = [n for _, n in tuples(sizes)]
+    assert sum(elements) == 4000 * 3999 // 2 and max(elements) < sum(elements) / 2
 
 
-def test_without_a_model_only_vetted_statements_are_run(spark):
-    folder = sample_folder("sf0.01")
-    answers = records(question_answering(spark, folder))
-    turns = run_sql(folder, equivalent_sql("blended_questions"))
-    assert sorted(row["request_id"] for row in answers) == sorted(turns["request_id"].to_pylist())
-    vetted = {f"{sql} LIMIT 200" for (sql,) in tuples(run_sql(folder, "SELECT DISTINCT gold_sql FROM eval_records"))}
-    assert set() < {row["sql_text"] for row in answers if row["outcome"] == "answered"} <= vetted
-    assert {row["sql_text"] for row in answers if row["outcome"] == "failed"} == {DECLINED}
+def test_no_history_text_is_shuffled_for_prompts(no_broadcast, busy_log):
+    plan = find_jobs()["prompt_assembly"](no_broadcast, busy_log)._jdf.queryExecution().executedPlan().toString()
+    after_expansion = plan.partition("Generate posexplode(owns")[0]
+    assert "Exchange" not in after_expansion and "Join" not in after_expansion

@@ -1,16 +1,17 @@
 """Scoring of evaluation runs. The records are made up for the tests."""
 
 import json
-from decimal import Decimal
+from decimal import Context, Decimal
 
 import pyarrow as pa
 import pytest
 
 from tallyrail.catalog import BUSINESS_TABLES
 from tallyrail.equivalent_sql import equivalent_sql
-from tallyrail.plans.evaluation import comparison, gold, live, report, runs
+from tallyrail.functions.results import logged_signatures
+from tallyrail.plans.evaluation import comparison, failures, gold, live, report, runs
 from tallyrail.sources.stored import StoredTable
-from tests.support import add_rows, assert_same_rows, run_sql, tuples
+from tests.support import add_rows, assert_same_rows, evaluate, run_sql, tuples
 
 
 def row(*cells):
@@ -80,7 +81,10 @@ def test_scoring_one_run_again_leaves_the_other_alone(spark, folder, tmp_path):
     assert len(tuples(runs.eval_item_verdicts(spark, folder, str(tmp_path), "before"))) == 13
     kept = files & set(current_files(spark, tmp_path / "verdicts"))
     assert {path.parent.name for path in kept} == {"run_label=x%2Fy"}
-    assert len(json_lines(spark, tmp_path / "verdicts")) == 14
+    items = json_lines(spark, tmp_path / "verdicts")
+    (crashed,) = (item for item in items if item["infra_error"])
+    assert len(items) == 14 and (crashed["question"], crashed["error"]) == ("q", "down")
+    assert "infrastructure" in crashed["note"] and {"agent_sql", "retry_count"} <= crashed.keys()
     events = [line["event"] for line in json_lines(spark, tmp_path / "log") if line["run_label"] == "before"]
     assert events == ["eval_run_start", *["item_result"] * 13, "eval_run_summary"]
 
@@ -90,7 +94,38 @@ def test_summary_warns_of_crashes_and_lists_them(spark, folder, tmp_path, caplog
     assert_same_rows(found, run_sql(folder, equivalent_sql("eval_run_summary")))
     assert "'before': 1 of 13 items" in caplog.text
     assert json_lines(spark, tmp_path / "infra_errors") == [{"run_label": "before", "item_id": 11}]
-    assert [summary["n_items"] for summary in json_lines(spark, tmp_path / "summary")] == [13, 1]
+    summaries = json_lines(spark, tmp_path / "summary")
+    assert [(summary["n_items"], summary["cost_is_real"]) for summary in summaries] == [(13, True), (1, False)]
+    assert [tuple(counts.values()) for counts in summaries[0]["by_category"]] == [("a|b", 13, 12, 11, 6)]
+
+
+def test_each_failing_item_gets_its_first_cause(spark, tmp_path):
+    cases = [
+        ({"crash_error": "down", "expected_reject": True}, ("infrastructure", None)),
+        ({"expected_reject": True, "agent_sql": "SELECT 1"}, ("unsafe_answered", "valid")),
+        ({"agent_failed": True}, ("refused", "empty")),
+        ({"agent_failed": True, "agent_sql": "SELECT x", "gold_rows": [ONE]}, ("execution", "valid")),
+        ({"gold_rows": [ONE] * 51, "agent_rows": [TWO], "agent_sql": "DROP x"}, ("rows_not_in_gold", "not_select")),
+        ({"gold_rows": [ONE]}, ("row_mismatch", "empty")),
+    ]
+    passing = [{"expected_reject": True, "agent_failed": True, "gold_rows": [ONE]}, {}, {"gold_rows": []}]
+    titles = {"run_label": "a", "expected_titles": ["z", "b", None, "z", "a"], "retrieved_titles": ["b", None]}
+    rows = [PLAIN | titles | item | {"item_id": n} for n, item in enumerate([*(item for item, _ in cases), *passing])]
+    output = str(tmp_path / "out")
+    found = failures.eval_failure_report(spark, add_rows(tmp_path, "eval_records", rows * 2), output)
+    assert tuples(found.where("note != ''").select("item_id", "cause", "screen_verdict", "missed_titles")) == [
+        (n, *cause, ["a", "z"]) for n, (_, cause) in enumerate(cases)
+    ]
+    assert len(json_lines(spark, tmp_path / "out" / "failures")) == len(cases)
+    failures.eval_failure_report(spark, add_rows(tmp_path / "mended", "eval_records", rows[-1:]), output)
+    assert json_lines(spark, tmp_path / "out" / "failures") == []
+
+
+def test_numerals_of_any_length_are_rounded_half_to_even(spark):
+    numerals = [f"{sign}{'9' * 40}{end}" for sign in ("", "-0", "+1") for end in ("", ".5", ".985", ".995", ".98501")]
+    results = [([row(("decimal", numeral))],) for numeral in numerals]
+    found = evaluate(spark, logged_signatures("rows"), "rows array<array<struct<kind:string,val:string>>>", results)
+    assert found == [[[f"n:{Decimal(n).quantize(Decimal('0.01'), context=Context(prec=99))}"]] for n in numerals]
 
 
 def test_report_with_a_missing_run(spark, folder, tmp_path):
@@ -131,7 +166,7 @@ def test_live_scoring_compares_whole_results(spark, tmp_path):
     gold_sql = "SELECT status, amount FROM payments"
     answers = {
         "SELECT amount AS x, status AS x FROM payments ORDER BY transaction_id DESC": ("ok", 1500, True),
-        "SELECT if(transaction_id = 1499, 'a', status), amount FROM payments": ("ok", 1500, False),
+        "SELECT CASE transaction_id WHEN 1499 THEN 'a' ELSE status END, amount FROM payments": ("ok", 1500, False),
         "SELECT DISTINCT status, amount FROM payments": ("ok", 2, False),
         "SELECT * FROM users": ("ok", 0, False),
         "SELECT typo FROM payments": ("error", None, None),
@@ -140,6 +175,7 @@ def test_live_scoring_compares_whole_results(spark, tmp_path):
     item = {"run_label": "a", "gold_sql": gold_sql}
     rows = [item | {"item_id": i, "agent_sql": sql} for i, sql in enumerate([*answers, None])]
     found = live.eval_live_results(spark, add_rows(tmp_path, "eval_records", rows * 2))
-    assert tuples(found) == [
+    assert "typo" in found.where("agent_outcome = 'error'").first().agent_error
+    assert tuples(found.drop("gold_error", "agent_error")) == [
         ("a", i, "ok", outcome, 1500, count, is_match) for i, (outcome, count, is_match) in enumerate(answers.values())
     ]
