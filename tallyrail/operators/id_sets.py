@@ -8,12 +8,13 @@ per group.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyrail.functions.expressions import named
 
 
 def pack_ids(rows: DataFrame, id_column: str, by: Sequence[str] = ()) -> DataFrame:
-    return rows.groupBy(*by, *named(id_run=_run(id_column))).agg(*named(id_mask=f"bit_or({_bit(id_column)})"))
+    return rows.groupBy(*by, *named(id_run=run_of(id_column))).agg(*named(id_mask=f"bit_or({bit_of(id_column)})"))
 
 
 def count_ids(rows: DataFrame, id_column: str, by: Sequence[str], name: str) -> DataFrame:
@@ -32,9 +33,9 @@ def repeated_ids(rows: DataFrame, id_column: str) -> DataFrame:
     An id that occurs twice cancels out of the XOR of its run. Where such ids don't account for all surplus rows of a
     run, one occurs more often, and the whole run is taken.
     """
-    bit = _bit(id_column)
+    bit = bit_of(id_column)
     return (
-        rows.groupBy(*named(id_run=_run(id_column)))
+        rows.groupBy(*named(id_run=run_of(id_column)))
         .agg(*named(n="count(*)", present=f"bit_or({bit})", twice=f"bit_or({bit}) ^ bit_xor({bit})"))
         .where("n > bit_count(present)")
         .selectExpr("id_run", "if(n = bit_count(present) + bit_count(twice), twice, present) AS id_mask")
@@ -43,17 +44,23 @@ def repeated_ids(rows: DataFrame, id_column: str) -> DataFrame:
 
 def flag_ids(rows: DataFrame, id_column: str, packed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``is_in_set``. With one row per id, no key of the join has more than 64 rows."""
-    joined = rows.selectExpr("*", f"{_run(id_column)} AS id_run").join(packed, [*by, "id_run"], "left")
-    return joined.selectExpr(*rows.columns, f"coalesce(id_mask, 0) & {_bit(id_column)} != 0 AS is_in_set")
+    joined = rows.selectExpr("*", f"{run_of(id_column)} AS id_run").join(packed, [*by, "id_run"], "left")
+    return joined.selectExpr(*rows.columns, f"coalesce(id_mask, 0) & {bit_of(id_column)} != 0 AS is_in_set")
+
+
+def with_ids(rows: DataFrame, id_column: str, packed: DataFrame) -> DataFrame:
+    """The rows whose id is in the set."""
+    is_member = F.expr(f"{run_of(id_column)} = id_run AND id_mask & {bit_of(id_column)} != 0")
+    return rows.join(packed, is_member, "left_semi")
 
 
 def without_ids(rows: DataFrame, id_column: str, packed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return flag_ids(rows, id_column, packed, by).where("NOT is_in_set").drop("is_in_set")
 
 
-def _run(id_column: str) -> str:
+def run_of(id_column: str) -> str:
     return f"shiftright({id_column}, 6)"
 
 
-def _bit(id_column: str) -> str:
+def bit_of(id_column: str) -> str:
     return f"shiftleft(1L, int({id_column} & 63))"

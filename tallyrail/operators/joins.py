@@ -23,7 +23,6 @@ def lookup(
     *,
     spread_by: Sequence[str],
     key_source: DataFrame | None = None,
-    drop_copies: bool = False,
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Join ``facts`` to a ``dimension`` with one row per key; ``how`` is inner, left, left_semi or left_anti.
@@ -35,15 +34,12 @@ def lookup(
     Hot keys are counted on ``key_source`` if it is given. Pass the plain input when lookups are chained, so that
     counting doesn't repeat the earlier joins. It affects only balance, never the result.
 
-    Copies of one row would all fall into one slice. A caller that has no use for them sets ``drop_copies``, which
-    allows the join to remove them before it shuffles.
+    Copies of one row all fall into one slice, so a caller that has no use for them should drop them first.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
 
-    if drop_copies:
-        facts = facts.distinct()
     max_slices = _SLICES_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     hot_keys = F.broadcast(

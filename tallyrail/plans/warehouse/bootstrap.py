@@ -65,10 +65,11 @@ def warehouse_bootstrap(
 ) -> DataFrame:
     """Set up the warehouse, its documents and the retrieval index, and return the index.
 
-    Pass the ``run_id`` of a stopped run to resume it. Without one, every stage runs.
+    Without a ``run_id``, a run that stopped at ``output`` is resumed, and after a finished one every stage runs anew.
     """
     output = output or scratch_path(spark, "bootstrap")
-    run_id = run_id or uuid.uuid4().hex
+    started, finished = (Versions(spark, f"{output}/{name}").label() for name in ("warehouse", "index"))
+    run_id = run_id or (started if started and started != finished else uuid.uuid4().hex)
     stages = {
         "warehouse": lambda: load_stage(spark, folder, output, run_id),
         "documents": lambda: describe_stage(spark, output, run_id),

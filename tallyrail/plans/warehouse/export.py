@@ -10,11 +10,22 @@ from tallyrail.sources.text_files import read_lines
 POSITION = ("file_id", "line_no")
 
 
-def record_lines(lines: DataFrame, *tables: Table) -> DataFrame:
-    """The non-empty lines below the header of these tables' files, each once."""
+def landed_records(lines: DataFrame, *tables: Table) -> DataFrame:
+    """The non-empty lines below the header of these tables' files, repeats included."""
     names = quote_all(f"{table.name}.csv" for table in tables)
     wanted = lines.where(f"file_name IN ({names}) AND line_no > 1 AND line_text != ''")
-    return wanted.selectExpr(*POSITION, "file_name", "line_text").distinct()
+    return wanted.selectExpr(*POSITION, "file_name", "line_text")
+
+
+def record_lines(lines: DataFrame, *tables: Table) -> DataFrame:
+    """Like :func:`landed_records`, each line once."""
+    return landed_records(lines, *tables).distinct()
+
+
+def typed_rows(valid_records: DataFrame, table: Table) -> DataFrame:
+    """The table's columns, from lines that :func:`parse_records` has found nothing wrong with."""
+    values = (f.or_default(f"CAST(nullif(fields[{n}], '') AS {f.data_type})") for n, f in enumerate(table.fields))
+    return valid_records.selectExpr(f"{split_fields('line_text')} AS fields").selectExpr(*values).toDF(*table.columns)
 
 
 def parse_records(records: DataFrame, table: Table) -> DataFrame:

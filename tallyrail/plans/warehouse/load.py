@@ -1,7 +1,14 @@
-"""Loading the CSV export into typed tables that keep every declared constraint."""
+"""Loading the CSV export into typed tables that keep every declared constraint.
+
+The export is staged once, by table. Its records are judged by their keys and positions alone, and the few exceptions
+are joined back to the staged lines while the final tables are written. So only these few lines are shuffled as text,
+as long as the list of exceptions fits into a broadcast.
+"""
 
 import logging
+from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +18,8 @@ from tallyrail.functions.expressions import any_of, first_case, named, quote, qu
 from tallyrail.operators.duplicates import reject_repeats
 from tallyrail.operators.frames import fits_broadcast, literal_frame, union_all
 from tallyrail.operators.joins import flag_orphans
-from tallyrail.plans.warehouse.export import POSITION, parse_records, record_lines
-from tallyrail.session import concurrently, run_together
+from tallyrail.plans.warehouse.export import POSITION, landed_records, parse_records, typed_rows
+from tallyrail.session import run_together
 from tallyrail.sources.scratch import materialize, scratch_path
 from tallyrail.sources.stored import StoredTable, Versions
 from tallyrail.sources.tables import Tables
@@ -67,7 +74,7 @@ class Warehouse:
 
 
 def check_alone(records: DataFrame, table: Table) -> DataFrame:
-    """One table's typed records with ``rejection``: the first failed check that needs no other record, or null."""
+    """Each record's position and keys, with ``rejection``: the first failed check that needs no other record."""
     rejection = first_case(
         [
             ("malformed", "'malformed'"),
@@ -76,62 +83,85 @@ def check_alone(records: DataFrame, table: Table) -> DataFrame:
             (any_of(f"{f.name} IS NULL" for f in table.fields if not f.nullable), "'missing_value'"),
         ]
     )
-    return parse_records(records, table).selectExpr("* EXCEPT (malformed, bad_columns)", f"{rejection} AS rejection")
+    keys = [table.key, *table.unique_columns, *(field.name for field in table.foreign_keys)]
+    return parse_records(records, table).selectExpr(*POSITION, *keys, f"{rejection} AS rejection")
 
 
-def check_together(typed: DataFrame, table: Table, accepted_keys: dict[str, DataFrame]) -> DataFrame:
-    """Go on to reject orphans, then repeated keys, then repeated unique values.
+def check_together(keys: DataFrame, table: Table, accepted_keys: dict[str, DataFrame]) -> DataFrame:
+    """Go on to reject orphans, then repeated keys, then repeated unique values. Each line comes once, with ``copies``.
 
     ``accepted_keys`` has the primary keys of the accepted records of each parent table.
     """
+    # What fits into a broadcast also fits into one task, which needs no shuffle at all.
+    is_small = fits_broadcast(keys)
     parents = {field.name: accepted_keys[field.parent] for field in table.foreign_keys}
-    judged = flag_orphans(typed, parents, spread_by=POSITION).selectExpr(
-        "* EXCEPT (rejection, is_orphan)", "coalesce(rejection, if(is_orphan, 'orphan', NULL)) AS rejection"
+    judged = (
+        flag_orphans(keys.coalesce(1) if is_small else keys, parents, spread_by=POSITION)
+        .selectExpr("* EXCEPT (rejection)", "coalesce(rejection, if(is_orphan, 'orphan', NULL)) AS rejection")
+        .groupBy(*POSITION, table.key, *table.unique_columns, "rejection")
+        .agg(*named(copies="count(*)"))
     )
     reasons = {table.key: "duplicate_key"} | dict.fromkeys(table.unique_columns, "duplicate_unique")
     for column, reason in reasons.items():
-        judged = reject_repeats(judged, column, POSITION, reason, in_heats=not fits_broadcast(typed))
-    return judged.selectExpr("* EXCEPT (line_text)", "if(rejection IS NULL, NULL, line_text) AS line_text")
+        judged = reject_repeats(judged, column, POSITION, reason, in_heats=not is_small)
+    return judged.drop(*table.unique_columns)
+
+
+@dataclass(frozen=True)
+class Judgement:
+    """The staged ``records`` of an export, and each table's verdicts as soon as they are in."""
+
+    records: DataFrame
+    verdicts: dict[str, Future[DataFrame]]
+
+    def accepted(self, table: Table) -> DataFrame:
+        lines = self.records.where(f"file_name = '{table.name}.csv'")
+        exceptions = self.verdicts[table.name].result().where("is_exception = 1")
+        plain = lines.join(exceptions, list(POSITION), "left_anti")
+        repeated = lines.join(exceptions.where("rejection IS NULL"), list(POSITION), "left_semi")
+        return typed_rows(plain.unionByName(repeated.distinct()), table)
+
+    def refused(self) -> DataFrame:
+        reasons = union_all(
+            verdicts.result()
+            .where("is_exception = 1 AND rejection IS NOT NULL")
+            .selectExpr(*POSITION, f"'{name}' AS table_name", "rejection AS reason")
+            for name, verdicts in self.verdicts.items()
+        )
+        return self.records.join(reasons, list(POSITION)).select(*reasons.columns, "line_text").distinct()
 
 
-def judge_export(lines: DataFrame) -> dict[str, DataFrame]:
-    """The judged records of all tables. They are parsed side by side, and each goes on when its parents are done."""
-    records = materialize(record_lines(lines, *BUSINESS_TABLES.values()), partition_by="file_name")
-    judged: dict[str, Future[DataFrame]] = {}
+def judge_export(lines: DataFrame, *uses: Callable[[Judgement], object]) -> list:
+    """Judge all tables side by side, each going on when its parents are done, and run ``uses`` meanwhile."""
+    records = materialize(landed_records(lines, *BUSINESS_TABLES.values()), partition_by="file_name")
+    judgement, in_thread = Judgement(records, {}), inheritable_thread_target(lines.sparkSession)
 
     def judge(table: Table) -> DataFrame:
-        typed = materialize(check_alone(records.where(f"file_name = '{table.name}.csv'"), table))
+        keys = materialize(check_alone(records.where(f"file_name = '{table.name}.csv'"), table))
         accepted_keys = {
-            parent: judged[parent].result().where("rejection IS NULL").selectExpr(BUSINESS_TABLES[parent].key)
+            parent: judgement.verdicts[parent].result().where("rejection IS NULL").select(BUSINESS_TABLES[parent].key)
             for parent in {field.parent for field in table.foreign_keys}
         }
-        return materialize(check_together(typed, table, accepted_keys))
+        judged = check_together(keys, table, accepted_keys)
+        # In a folder of their own, the exceptions have a measured size.
+        flagged = judged.selectExpr("*", "int(rejection IS NOT NULL OR copies > 1) AS is_exception")
+        return materialize(flagged, partition_by="is_exception")
 
-    with ThreadPoolExecutor(len(BUSINESS_TABLES)) as pool:
+    with ThreadPoolExecutor(len(BUSINESS_TABLES) + len(uses)) as pool:
         for table in BUSINESS_TABLES.values():
-            judged[table.name] = pool.submit(inheritable_thread_target(lines.sparkSession)(judge), table)
-    return {name: future.result() for name, future in judged.items()}
-
-
-def refused_lines(judged: dict[str, DataFrame]) -> DataFrame:
-    return union_all(
-        records.where("rejection IS NOT NULL").selectExpr(
-            *POSITION, f"'{name}' AS table_name", "rejection AS reason", "line_text"
-        )
-        for name, records in judged.items()
-    )
+            judgement.verdicts[table.name] = pool.submit(in_thread(judge), table)
+        return [used.result() for used in [pool.submit(in_thread(use), judgement) for use in uses]]
 
 
 def check_files(lines: DataFrame) -> list[str]:
     """Warn of export files that are missing or whose header differs from the table, and return the missing ones."""
     headers = {f"{name}.csv": ",".join(table.columns) for name, table in BUSINESS_TABLES.items()}
     declared = first_case((f"file_name = '{name}'", quote(header)) for name, header in headers.items())
-    found = (
-        lines.where(f"file_name IN ({quote_all(headers)})")
-        .groupBy("file_name")
-        .agg(*named(differs=f"bool_or(line_no = 1 AND replace(line_text, '\"') != {declared})"))
-        .collect()
-    )
+    export = lines.where(f"file_name IN ({quote_all(headers)})")
+    # Apart, these two read the text of the first lines only, and of all others only the file's name.
+    firsts = export.where("line_no = 1").selectExpr("file_name", f"replace(line_text, '\"') != {declared} AS differs")
+    both = firsts.union(export.selectExpr("file_name", "false"))
+    found = both.groupBy("file_name").agg(*named(differs="bool_or(differs)")).collect()
     for name in sorted(row.file_name for row in found if row.differs):
         log.warning("A header of %s is not %s; its fields are read in that order all the same", name, headers[name])
     missing = sorted(headers.keys() - {row.file_name for row in found})
@@ -142,17 +172,18 @@ def check_files(lines: DataFrame) -> list[str]:
 
 def load_export(lines: DataFrame, output: str, label: str | None = None) -> Warehouse:
     """Load the export's lines. The eight tables and the quarantine replace those at ``output`` in one step."""
-    spark = lines.sparkSession
-    judged, missing = run_together(spark, lambda: judge_export(lines), lambda: check_files(lines))
-
-    folder = Versions.new_folder()
-    writers = {
-        f"{name}.parquet": records.where("rejection IS NULL").selectExpr(*BUSINESS_TABLES[name].columns).write
-        for name, records in judged.items()
-    }
-    writers["quarantine"] = refused_lines(judged).write.partitionBy("table_name")
-    concurrently(spark, lambda name: writers[name].parquet(f"{output}/{folder}/{name}"), reversed(writers))
-    Tables(spark, f"{output}/{folder}").declare_no_repeats()
+    spark, folder = lines.sparkSession, Versions.new_folder()
+    tables = Tables(spark, f"{output}/{folder}")
+
+    def write(table: Table) -> Callable[[Judgement], None]:
+        return lambda judgement: judgement.accepted(table).write.parquet(tables.path(table.name))
+
+    def quarantine(judgement: Judgement) -> None:
+        judgement.refused().write.partitionBy("table_name").parquet(f"{tables.folder}/quarantine")
+
+    writes = [*map(write, BUSINESS_TABLES.values()), quarantine]
+    _, missing = run_together(spark, lambda: judge_export(lines, *writes), lambda: check_files(lines))
+    tables.declare_no_repeats()
     Versions(spark, output).commit(folder=folder, missing_files=missing, label=label)
     return Warehouse(spark, output)
 
@@ -167,5 +198,5 @@ def seed_rejected_lines(spark: SparkSession, folder: str, output: str | None = N
 
     Refusal cascades, so the cards and payments of a refused user are refused as orphans.
     """
-    refused = refused_lines(judge_export(read_lines(spark, folder, ".csv")))
+    (refused,) = judge_export(read_lines(spark, folder, ".csv"), Judgement.refused)
     return StoredTable(spark, output or scratch_path(spark, "quarantine")).replace(refused, partition_by="table_name")

@@ -1,6 +1,6 @@
 """Keeping the payments table: merging newer exports into it, and laying it out by month."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from tallyrail.catalog import PAYMENTS
 from tallyrail.functions.expressions import any_of, first_case, named
 from tallyrail.functions.periods import month_start
 from tallyrail.operators.duplicates import top_per_group
+from tallyrail.operators.frames import literal_frame
 from tallyrail.plans.warehouse.export import POSITION, parse_records, record_lines
 from tallyrail.session import run_together
 from tallyrail.sources.scratch import materialize, scratch_path
@@ -61,18 +62,21 @@ def payments_upsert(spark: SparkSession, folder: str, output: str | None = None)
     return merge_export(target, read_lines(spark, folder, ".csv"), StoredTable(spark, f"{output}/quarantine"))
 
 
-def store_by_month(payments: DataFrame, output: str, months: Iterable[date | None] | None = None) -> None:
-    """Write one folder per calendar month, or rewrite only ``months`` (first days; None for payments without time).
+def store_by_month(payments: DataFrame, output: str, months: Collection[date | None] | None = None) -> None:
+    """Replace the table by one folder per calendar month, or only ``months`` (first days; None for no time).
 
-    A filter on ``month_start`` of the stored table then reads only those months' folders.
+    A replaced month that has no payments left is gone. A filter on ``month_start`` reads only those months' folders.
     """
+    table = StoredTable(payments.sparkSession, output)
     monthly = payments.selectExpr("*", f"{month_start('transaction_ts')} AS month_start")
-    if months is not None:
-        days = (f"DATE '{month}'" if month else "NULL" for month in months)
-        monthly = monthly.where(any_of(f"month_start <=> {day}" for day in days))
     # Rebalancing gives a small month one file and splits a large one, which plain partitioning would give one task.
-    balanced = monthly.hint("rebalance", "month_start")
-    StoredTable(payments.sparkSession, output).replace_partitions(balanced, "month_start")
+    if months is None:
+        table.replace(monthly.hint("rebalance", "month_start"), partition_by="month_start")
+        return
+    days = (f"DATE '{month}'" if month else "NULL" for month in months)
+    chosen = monthly.where(any_of(f"month_start <=> {day}" for day in days)).hint("rebalance", "month_start")
+    named_months = literal_frame(payments.sparkSession, [(month,) for month in months], "month_start date")
+    table.replace_partitions(chosen, "month_start", also=named_months)
 
 
 def payments_monthly_store(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

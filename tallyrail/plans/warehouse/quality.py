@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyrail.catalog import AS_OF, BUSINESS_TABLES, PAYMENTS, Field, Table
 from tallyrail.functions.expressions import any_of, every_case, named, quote, quote_all, struct
 from tallyrail.operators.frames import union_all
-from tallyrail.operators.id_sets import count_ids, pack_ids, without_ids
-from tallyrail.operators.joins import flag_orphans, lookup
+from tallyrail.operators.id_sets import bit_of, count_ids, run_of
+from tallyrail.operators.joins import lookup
 from tallyrail.plans.analytics.disputes import with_payment
 from tallyrail.sources.scratch import materialize
 from tallyrail.sources.tables import Tables
 
+_TEXT_KEYED = [name for name, table in BUSINESS_TABLES.items() if table.fields[0].data_type == "string"]
+
 
 def key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Primary key and unique values held by several rows. One version means that the rows are mere repeats.
@@ -95,74 +97,81 @@ def allowed_value_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
-    """Values of each foreign key that its parent table lacks, and how many rows hold each. Nulls pass."""
-    tables = Tables(spark, folder)
-    landed = {name: tables.landed(name) for name in BUSINESS_TABLES}
-
-    def orphans(child: Table, field: Field) -> DataFrame:
-        parent = BUSINESS_TABLES[field.parent]
-        known = landed[parent.name].selectExpr(f"{parent.key} AS {field.name}")
-        children = landed[child.name].where(f"{field.name} IS NOT NULL").selectExpr(child.key, field.name)
-        if parent.is_feed:
-            # This parent is far larger than its child, so it is only met as a packed set.
-            missing = without_ids(children.select(field.name).distinct(), field.name, pack_ids(known, field.name))
-            found = lookup(children, missing, field.name, "left_semi", spread_by=[child.key], drop_copies=True)
-        else:
-            found = flag_orphans(children, {field.name: known}, spread_by=[child.key]).where("is_orphan")
-        return found.selectExpr(
-            f"'{child.name}' AS child_table",
-            f"'{field.name}' AS child_column",
-            f"CAST({field.name} AS string) AS missing_value",
-            f"'{parent.name}' AS parent_table",
-            f"{child.key} AS child_key",
+    """Values of each foreign key that its parent table lacks, and how many rows hold each. Nulls pass.
+
+    Each table is read twice, whatever its number of keys. The first pass packs the values that are referred to and
+    those that exist into bit masks, so one aggregation without any hot key finds the missing ones. These are few as a
+    rule, and the second pass counts their rows where they lie.
+    """
+    tables, slot = Tables(spark, folder), ["parent_table", "run", "code"]
+
+    def key_values(table: Table, targets: dict[Field, str]) -> DataFrame:
+        """One row per non-null value of these columns, as its bit in a slot. A text key has a slot to itself."""
+        cases = [
+            f"'{field.name}', '{parent}', "
+            + (f"{field.name}, ''" if field.data_type == "bigint" else f"0L, {field.name}")
+            for field, parent in targets.items()
+        ]
+        stacked = f"stack({len(cases)}, {', '.join(cases)}) AS (child_column, parent_table, number, code)"
+        return (
+            tables.landed(table.name)
+            .selectExpr(f"'{table.name}' AS child_table", f"try_cast({table.key} AS bigint) AS child_key", stacked)
+            .where("number IS NOT NULL AND code IS NOT NULL")
+            .selectExpr("*", f"{run_of('number')} AS run", f"{bit_of('number')} AS bit")
         )
 
-    found = union_all(orphans(table, field) for table in BUSINESS_TABLES.values() for field in table.foreign_keys)
+    references = {table: {field: field.parent for field in table.foreign_keys} for table in BUSINESS_TABLES.values()}
+    both_ends = union_all(key_values(table, keys | {table.fields[0]: table.name}) for table, keys in references.items())
+    absent = "bit_or(if(child_table = parent_table, 0, bit)) & ~bit_or(if(child_table = parent_table, bit, 0))"
+    missing = both_ends.groupBy(*slot).agg(*named(absent=absent)).where("absent != 0")
+    # A plain join, so Spark splits overfull partitions itself if the missing values are too many to broadcast.
+    found = (
+        union_all(key_values(table, keys) for table, keys in references.items() if keys)
+        .join(materialize(missing), slot)
+        .where("absent & bit != 0")
+        .selectExpr("*", f"if(parent_table IN ({quote_all(_TEXT_KEYED)}), code, string(number)) AS missing_value")
+    )
     return count_ids(found, "child_key", ["child_table", "child_column", "missing_value", "parent_table"], "n_rows")
 
 
 def cross_row_rule_violations(spark: SparkSession, folder: str, data_end: date = AS_OF) -> DataFrame:
-    """Payments and disputes that break a rule between columns, rows or tables. An unknown value breaks none."""
+    """Payments and disputes that break a rule between columns, rows or tables. An unknown value breaks none.
+
+    The payments are read twice: once for their own and their cards' rules, and once for those of their disputes.
+    """
     tables = Tables(spark, folder)
     payments = tables.landed("payments")
+    own_rules = {
+        "card_missing": "transaction_type = 'CARD' AND card_id IS NULL",
+        "card_unexpected": "transaction_type != 'CARD' AND card_id IS NOT NULL",
+        "after_data_end": f"transaction_ts > TIMESTAMP_NTZ '{data_end}'",
+    }
+    suspects = payments.where(any_of([*own_rules.values(), "card_id IS NOT NULL"]))
     holders = tables.landed("cards").selectExpr("card_id", "user_id AS holder_id")
-    with_card = payments.where("card_id IS NOT NULL").selectExpr("transaction_id", "card_id", "user_id")
-    card_payments = lookup(with_card, holders, "card_id", spread_by=["transaction_id"], drop_copies=True)
-    disputes = tables.once("disputes", "transaction_id", "opened_date")
+    # A plain join needs no pass to count hot cards; Spark splits their partitions as it finds them.
+    paid = suspects.select("transaction_id", "card_id", "user_id", *named(**own_rules)).join(holders, "card_id", "left")
     outcomes = payments.select("transaction_id", *named(succeeded="status = 'SUCCESS'", paid_on="date(transaction_ts)"))
-    disputed = with_payment(disputes, outcomes)
-    disputes_per_payment = disputed.groupBy("transaction_id").agg(*named(n_disputes="count(*)"))
-
-    def breaking(rows: DataFrame, record_id: str, **rules: str) -> DataFrame:
-        broken = every_case((test, quote(name)) for name, test in rules.items())
-        offenders = rows.where(any_of(rules.values()))
-        return offenders.selectExpr(f"explode({broken}) AS rule_name", f"{record_id} AS record_id")
-
-    return union_all(
-        [
-            breaking(
-                payments,
-                "transaction_id",
-                card_missing="transaction_type = 'CARD' AND card_id IS NULL",
-                card_unexpected="transaction_type != 'CARD' AND card_id IS NOT NULL",
-                after_data_end=f"transaction_ts > TIMESTAMP_NTZ '{data_end}'",
-            ),
-            breaking(card_payments, "transaction_id", card_of_other_user="holder_id != user_id"),
-            breaking(disputes_per_payment, "transaction_id", several_disputes="n_disputes > 1"),
-            breaking(
-                disputed,
-                "dispute_id",
-                dispute_not_on_success="NOT succeeded",
-                opened_before_payment="opened_date < paid_on",
-            ),
-            breaking(
-                tables.landed("disputes"),
-                "dispute_id",
-                resolved_not_after_opened="resolved_date <= opened_date",
-                open_but_resolved="status = 'OPEN' AND resolved_date IS NOT NULL",
-            ),
-        ]
-    ).distinct()
+    disputed = with_payment(tables.once("disputes", "transaction_id", "opened_date"), outcomes)
+
+    def rules(record_id: str, **tests: str) -> list[tuple[str, str]]:
+        return [(test, struct(rule_name=quote(name), record_id=record_id)) for name, test in tests.items()]
+
+    checks = {
+        paid: rules("transaction_id", **{name: name for name in own_rules}, card_of_other_user="holder_id != user_id"),
+        disputed: rules("transaction_id", several_disputes="true")
+        + rules("dispute_id", dispute_not_on_success="NOT succeeded", opened_before_payment="opened_date < paid_on"),
+        tables.landed("disputes"): rules(
+            "dispute_id",
+            resolved_not_after_opened="resolved_date <= opened_date",
+            open_but_resolved="status = 'OPEN' AND resolved_date IS NOT NULL",
+        ),
+    }
+    findings = union_all(
+        rows.where(any_of(test for test, _ in cases)).selectExpr(f"inline({every_case(cases)})")
+        for rows, cases in checks.items()
+    )
+    counted = findings.groupBy("rule_name", "record_id").agg(*named(n="count(*)"))
+    return counted.where("rule_name != 'several_disputes' OR n > 1").drop("n")
 
 
 def _findings(tables: Tables, table: Table, cases: list[tuple[str, str]]) -> DataFrame:

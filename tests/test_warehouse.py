@@ -9,8 +9,10 @@ from decimal import Decimal
 import pytest
 
 from tallyrail.catalog import BUSINESS_TABLES
+from tallyrail.plans.analytics import disputes
 from tallyrail.plans.analytics.payments import gmv_by_region
 from tallyrail.plans.warehouse import bootstrap, describe, load, payments_store, quality
+from tallyrail.sources.scratch import materialize
 from tallyrail.sources.stored import StoredTable, Versions
 from tallyrail.sources.tables import Tables
 from tests.support import add_rows, records, run_sql, sample_folder, tuples
@@ -104,9 +106,13 @@ def test_bootstrap_from_csv_files_resumes_after_a_stop(no_broadcast, export, tmp
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(bootstrap, "describe_stage", stop)
-        bootstrap.warehouse_bootstrap(no_broadcast, export, str(tmp_path), "first")
+        bootstrap.warehouse_bootstrap(no_broadcast, export, str(tmp_path))
     monkeypatch.setattr(bootstrap, "load_stage", stop)
-    index = bootstrap.warehouse_bootstrap(no_broadcast, export, str(tmp_path), "first").orderBy("index_id").collect()
+    index = bootstrap.warehouse_bootstrap(no_broadcast, export, str(tmp_path)).orderBy("index_id").collect()
+    finished = Versions(no_broadcast, tmp_path / "index").label()
+    bootstrap.warehouse_bootstrap(no_broadcast, export, str(tmp_path), finished)
+    with pytest.raises(InterruptedError):
+        bootstrap.warehouse_bootstrap(no_broadcast, export, str(tmp_path))
 
     warehouse = load.Warehouse(no_broadcast, tmp_path / "warehouse")
     assert warehouse.missing_files == ["disputes.csv"]
@@ -201,6 +207,34 @@ def test_rewriting_a_month_leaves_the_others_untouched(spark, tmp_path):
     assert tuples(stored) == [(0, date(2026, 1, 1), None), (1, date(2026, 2, 1), "NEW"), (2, None, None)]
 
 
+def test_a_month_that_loses_its_payments_is_gone(spark, tmp_path):
+    def store(name, paid_in, months=None):
+        rows = [{"transaction_id": i, "transaction_ts": m and datetime(2026, m, 9)} for i, m in enumerate(paid_in)]
+        payments = Tables(spark, add_rows(tmp_path / name, "payments", rows)).landed("payments")
+        payments_store.store_by_month(payments, str(tmp_path / "out"), months)
+        return tuples(StoredTable(spark, tmp_path / "out").read().selectExpr("transaction_id", "month(month_start)"))
+
+    store("first", [1, 3, None])
+    assert store("corrected", [2, 3, None]) == [(0, 2), (1, 3), (2, None)]
+    assert store("emptied", [], [date(2026, 3, 1), None]) == [(0, 2)]
+
+
+@pytest.mark.parametrize("job", [quality.foreign_key_orphans, quality.cross_row_rule_violations])
+def test_payments_are_read_twice_even_without_broadcasts(no_broadcast, monkeypatch, job):
+    frames = []
+    for module in (quality, disputes):
+        monkeypatch.setattr(module, "materialize", lambda frame: frames.append(frame) or materialize(frame))
+    frames.append(job(no_broadcast, sample_folder("sf0.001")))
+    plans = "".join(frame._jdf.queryExecution().executedPlan().toString() for frame in frames)
+    assert plans.count("/payments.parquet") == 2
+
+
+def test_disputed_payments_are_picked_before_repeats_are_dropped(no_broadcast):
+    result = disputes.open_disputes_with_amount(no_broadcast, sample_folder("sf0.001"))
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.index("LeftSemi") : plan.index("/payments.parquet")]
+
+
 def test_each_business_rule_finds_its_planted_record(no_broadcast, tmp_path):
     day = date(2026, 1, 5)
     fine = {"user_id": 1, "transaction_type": "UPI", "status": "SUCCESS", "transaction_ts": datetime(2026, 1, 5, 23)}
@@ -212,7 +246,7 @@ def test_each_business_rule_finds_its_planted_record(no_broadcast, tmp_path):
         {"transaction_ts": datetime(2026, 8, 10), "status": "success"},
         {"transaction_type": None, "status": None, "card_id": 99},
     ]
-    disputes = [
+    raised = [
         {"transaction_id": 0, "opened_date": day, "status": "RESOLVED"},
         {"transaction_id": 0, "opened_date": day, "status": "OPEN", "resolved_date": day},
         {"transaction_id": 4, "opened_date": day},
@@ -220,7 +254,7 @@ def test_each_business_rule_finds_its_planted_record(no_broadcast, tmp_path):
     ]
     add_rows(tmp_path, "cards", [{"card_id": 1, "user_id": 1}])
     add_rows(tmp_path, "payments", [fine | row | {"transaction_id": i} for i, row in enumerate(payments)] * 2)
-    add_rows(tmp_path, "disputes", [row | {"dispute_id": i} for i, row in enumerate(disputes, 10)] * 2)
+    add_rows(tmp_path, "disputes", [row | {"dispute_id": i} for i, row in enumerate(raised, 10)] * 2)
     assert tuples(quality.cross_row_rule_violations(no_broadcast, str(tmp_path))) == [
         ("after_data_end", 3),
         ("card_missing", 1),
