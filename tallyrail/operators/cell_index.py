@@ -1,6 +1,6 @@
 """A stored inverted-file index for approximate nearest neighbours.
 
-The n vectors are grouped into about sqrt(n) cells of similar direction, and a query is compared only with the cells
+The n vectors are grouped into cells of similar direction, sqrt(n) by default, and a query is compared only with those
 whose centres are most similar to it. How many cells that takes depends on the data, so the build measures it.
 
 Cells are laid out one after another and cut into equally large shards. A cell that holds a third of all vectors thus
@@ -25,8 +25,6 @@ from tallyrail.session import run_together
 from tallyrail.sources.scratch import materialize
 from tallyrail.sources.stored import Versions
 
-TRIAL_VECTORS = 256
-TRIAL_QUERIES = 32
 MAX_SHELVES = 4096
 _QUERIES_AT_ONCE = 256
 _CENTRES = "cell_id int, size bigint, centre array<double>"
@@ -36,13 +34,15 @@ _CENTRES = "cell_id int, size bigint, centre array<double>"
 class RecallTarget:
     """The share of the true ``k`` nearest neighbours that a search should find.
 
-    It is measured on a fixed number of trials. They are drawn from ``queries`` if those are of another kind than the
-    indexed vectors, as short questions are next to long documents, and otherwise from the vectors themselves.
+    It is measured on so many ``trials``. They are drawn from ``queries`` if searches will be of another kind than the
+    indexed vectors, as short questions are next to long documents, and otherwise from the vectors themselves. The
+    standard error of the measured recall is at most 0.5 / sqrt(trials), however large the index is.
     """
 
     recall: float
     k: int
     queries: Vectors | None = None
+    trials: int = 256
 
 
 @dataclass(frozen=True)
@@ -108,17 +108,27 @@ class CellIndex:
 
     @classmethod
     def build(
-        cls, vectors: Vectors, path: str, *, max_misplaced: float = 1.0, target: RecallTarget | None = None
+        cls,
+        vectors: Vectors,
+        path: str,
+        *,
+        cells_for: Callable[[int], float] = math.sqrt,
+        max_misplaced: float = 1.0,
+        target: RecallTarget | None = None,
+        label: str | None = None,
     ) -> "CellIndex":
         """Cluster and store ``vectors``, replacing an earlier index at once.
 
+        n vectors get ``cells_for(n)`` cells; if their centres are too many to broadcast, the build raises.
         One pass gives cells that are good enough to search; ``max_misplaced`` below 1 asks for more. With a
         ``target``, searches probe by default as many cells as it was measured to take.
         """
         spark = vectors.rows.sparkSession
         vectors, n = _stage_usable(vectors)
-        n_cells = min(math.ceil(math.sqrt(n)), max_cells(vectors.dimensions))
-        drawn = draw_directions(vectors, n_cells + TRIAL_VECTORS)
+        n_cells, n_trials = math.ceil(cells_for(n)), target.trials if target else 0
+        if n_cells > max_cells(vectors.dimensions):
+            raise ValueError(f"The centres of {n_cells} cells are too many to broadcast; ask for fewer")
+        drawn = draw_directions(vectors, n_cells + n_trials)
         cells = fit_cells(vectors, drawn[:n_cells], max_misplaced)
         shard_rows = max(1, min(vectors.block_rows, math.ceil(n / spark.sparkContext.defaultParallelism)))
         layout = Layout(cells.centres, cells.sizes, shard_rows)
@@ -134,17 +144,21 @@ class CellIndex:
         folder = Versions.new_folder()
         needed, *_ = run_together(
             spark,
-            lambda: _probes_needed(members, layout, target, drawn[-TRIAL_VECTORS:]) if target and n else 0,
+            lambda: _probes_needed(members, layout, target, drawn[-n_trials:]) if target and n else 0,
             lambda: by_cell.write.partitionBy("shelf").parquet(f"{path}/{folder}/vectors"),
             lambda: spark.createDataFrame(centres, _CENTRES).write.parquet(f"{path}/{folder}/centres"),
         )
         # A measurement on few trials can be lucky, so it never takes the probes below a floor.
         probes = max(needed, math.ceil(2 * math.sqrt(n_cells)))
-        Versions(spark, path).commit(
-            folder=folder, schema=schema, dimensions=vectors.dimensions, shard_rows=shard_rows, probes=probes
-        )
+        details = {"dimensions": vectors.dimensions, "shard_rows": shard_rows, "cells": len(cells.sizes)}
+        Versions(spark, path).commit(folder=folder, schema=schema, probes=probes, label=label, **details)
         return cls(spark, path)
 
+    @property
+    def probed_share(self) -> float:
+        """The share of the cells that a search looks into by default."""
+        return min(1.0, self._details["probes"] / max(1, self._details["cells"]))
+
     def members(self) -> DataFrame:
         """The stored unit vectors, packed, with ``cell_id``, ``centre_similarity``, ``shard`` and ``shelf``."""
         return self.spark.read.schema(f"{self._details['schema']}, shelf int").parquet(f"{self._folder}/vectors")
@@ -235,7 +249,7 @@ def _members(vectors: Vectors, cells: Cells, layout: Layout, schema: str) -> Dat
 def _probes_needed(members: DataFrame, layout: Layout, target: RecallTarget, own_trials: np.ndarray) -> int:
     """How far down their ranking of cells the trials must go to meet the wanted share of their true neighbours."""
     finds_itself = int(target.queries is None)
-    trials = own_trials if finds_itself else draw_directions(target.queries, TRIAL_QUERIES)
+    trials = own_trials if finds_itself else draw_directions(target.queries, target.trials)
     block = pa.table({"id": np.arange(len(trials)), "vector": to_packed(trials)})
     # Only a neighbour's cell matters here, so the cell stands in for its id.
     schema = "query_id bigint, rank_no int, neighbor_id int, similarity double"

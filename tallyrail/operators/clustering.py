@@ -4,7 +4,6 @@ MLlib's k-means stops when centres stop moving, which says nothing about how man
 it fails on a cell whose members cancel out. This one stops on the measured share of misplaced vectors.
 """
 
-import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,11 +14,8 @@ from tallyrail.functions.expressions import named
 from tallyrail.functions.matrices import directions, to_matrix, to_packed, unit_length
 from tallyrail.operators.nearest import Vectors
 
-log = logging.getLogger(__name__)
-
 # Centres are broadcast, so there can be no more than fit into this.
 MAX_CENTRE_BYTES = 256 << 20
-MAX_PASSES = 100
 _SCORES_IN_MEMORY = 1 << 22
 
 
@@ -66,13 +62,12 @@ def fit_cells(vectors: Vectors, seeds: np.ndarray, max_misplaced: float) -> Cell
     cells, _ = _assign_and_average(vectors, seeds, None)
     if max_misplaced >= 1:
         return cells
-    for _ in range(MAX_PASSES):
+    # Every pass that moves a vector raises the total similarity, so this ends.
+    while True:
         following, misplaced = _assign_and_average(vectors, cells.centres, cells.anchors)
         if misplaced <= max_misplaced * cells.sizes.sum():
             return cells
         cells = following
-    log.warning("The cells have not settled after %d passes", MAX_PASSES)
-    return cells
 
 
 def _assign_and_average(vectors: Vectors, anchors: np.ndarray, earlier: np.ndarray | None) -> tuple[Cells, int]:

@@ -14,6 +14,7 @@ from tallyrail.sources.tables import Tables
 
 HITS = 8
 TARGET_RECALL = 0.95
+EXCERPT_CHARS = 200
 
 
 def corpus_token_buckets(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,15 +52,27 @@ def corpus_search_topk(spark: SparkSession, folder: str, k: int = HITS) -> DataF
     return nearest(questions, documents, k, smaller="queries").toDF("item_id", "rank_no", "doc_id", "similarity")
 
 
-def corpus_search_approx(spark: SparkSession, folder: str, output: str | None = None, k: int = HITS) -> DataFrame:
-    """Answer each question from the most promising cells of the index at ``output``, which is built if absent."""
-    questions, documents = _questions_and_documents(Tables(spark, folder))
-    output = output or scratch_path(spark, "corpus-index")
-    if Versions(spark, output).exists():
-        index = CellIndex(spark, output)
-    else:
-        index = CellIndex.build(documents.first_copies(k), output, target=RecallTarget(TARGET_RECALL, k, questions))
-    return index.search(questions, k).toDF("item_id", "rank_no", "doc_id", "similarity")
+def corpus_search_approx(
+    spark: SparkSession, folder: str, output: str | None = None, k: int = HITS, trials: int = 256
+) -> DataFrame:
+    """Answer each question from the most promising cells of the index at ``output``.
+
+    The index is built if it is absent or the corpus has changed. It is tuned on question-sized excerpts of ``trials``
+    documents, so it knows nothing of the questions that it will answer.
+    """
+    tables, output = Tables(spark, folder), output or scratch_path(spark, "corpus-index")
+    questions, documents = _questions_and_documents(tables)
+    label = f"top {k} of {tables.version('documents')}"
+    if Versions(spark, output).label() != label:
+        target = RecallTarget(TARGET_RECALL, k, _excerpts(tables.landed("documents"), trials), trials)
+        CellIndex.build(documents.first_copies(k), output, target=target, label=label)
+    return CellIndex(spark, output).search(questions, k).toDF("item_id", "rank_no", "doc_id", "similarity")
+
+
+def _excerpts(documents: DataFrame, n: int) -> TextVectors:
+    excerpt = f"substr(text, greatest(1, (length(text) - {EXCERPT_CHARS}) DIV 2), {EXCERPT_CHARS}) AS excerpt"
+    drawn = documents.selectExpr("xxhash64(doc_id) AS lot", excerpt).orderBy("lot").limit(n)
+    return TextVectors.embedding(drawn, "lot", "excerpt", HASHING)
 
 
 def _questions_and_documents(tables: Tables) -> tuple[TextVectors, TextVectors]:

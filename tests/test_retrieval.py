@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyrail.equivalent_sql import equivalent_sql
@@ -108,6 +109,32 @@ def test_approximate_corpus_search_finds_most_true_hits_and_reuses_its_index(spa
     assert len(list(tmp_path.glob("version=*"))) == 1
 
 
+def test_a_changed_corpus_is_indexed_anew(spark, tmp_path):
+    folder, output = add_rows(tmp_path, "benchmark", [{"item_id": 1, "text": "tea"}]), str(tmp_path / "index")
+    for doc_id in (1, 2):
+        add_rows(tmp_path, "documents", [{"doc_id": doc_id, "text": f"tea {doc_id}"}])
+        assert corpus.corpus_search_approx(spark, folder, output).count() == doc_id
+
+
+def test_a_larger_index_probes_a_smaller_share_and_keeps_its_recall(spark, tmp_path):
+    shares = []
+    for n in (2000, 20_000):
+        unit = np.random.default_rng(n).normal(size=(n, 64))
+        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        folder = add_rows(tmp_path / str(n), "embeddings", pa.table({"vec_id": range(n), "embedding": list(unit)}))
+        found = vectors.vector_neighbors_approx(spark, folder, f"{folder}/index").where("vec_id < 1000").toArrow()
+        eighth = np.partition(unit[:1000] @ unit.T, -9, axis=1)[:, -9]
+        assert np.sum(found["similarity"].to_numpy() >= eighth[found["vec_id"].to_numpy()] - 1e-9) >= 0.7 * 8000
+        shares.append(CellIndex(spark, f"{folder}/index").probed_share)
+    assert shares[1] < 0.75 * shares[0] < 0.25
+
+
+def test_too_many_cells_are_an_error(spark, points, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyrail.operators.clustering.MAX_CENTRE_BYTES", 64)
+    with pytest.raises(ValueError, match="too many to broadcast"):
+        CellIndex.build(as_vectors(spark, points), str(tmp_path))
+
+
 def test_cells_have_settled(spark):
     folder = sample_folder("sf0.1")
     members = vectors.vector_index_cells(spark, folder).toArrow().sort_by("vec_id")
