@@ -7,7 +7,7 @@ moved to those of the element that holds it.
 """
 
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,11 @@ from tallyrail.llm.page_lines import FURNITURE_TAGS, HEADINGS, PROSE, TABLE_PART
 SMOOTHING_LINES = 1.0
 _MAX_LINKED_SHARE = 0.6
 _MAX_LINES_BELOW_HEADLINE = 3
+# How much more a vote counts for an element that is marked as the article, or that begins at a headline.
+_MARKED_WEIGHT = 4
+# A kind of block that holds this share of a region's dense text is what the page writes its paragraphs in.
+_MIN_PARAGRAPH_SHARE = 0.25
+_CONTENT_TAGS = ("article", "main")
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", sigma: float = SMOOTHING_LINES) -> DataFrame:
@@ -73,44 +78,51 @@ def _text_to_tags(line: Line) -> float:
 
 
 def _settle_furniture(lines: list[Line], blocks: list[Element]) -> None:
-    """Pass furniture marks down to the blocks within, but for marks on what wraps the article or its headline."""
+    """Pass furniture marks down to the blocks within, but for marks on what wraps the article or its headline.
+
+    If the page names its content, by ``main`` or by an ``article`` around the headline, all the rest is furniture.
+    """
     text_before = [0, *accumulate(len(line.text) for line in lines)]
-    headline = next((block for block in blocks if block.tag == "h1"), None)
-    main = next((block for block in blocks if block.tag == "main"), None)
-    for anchor in (main, headline):
-        within_article = False
-        for block in _outwards(anchor):
+    for tag in ("main", "h1"):
+        within_content = False
+        for block in _outwards(next((block for block in blocks if block.tag == tag), None)):
             holds_most = 2 * (text_before[block.end] - text_before[block.first]) > text_before[-1]
-            if within_article or holds_most and block.tag not in FURNITURE_TAGS and block.end - block.first > 2:
+            if within_content or holds_most and block.tag not in FURNITURE_TAGS and block.end - block.first > 2:
                 block.is_furniture = False
-            within_article |= block.tag in ("article", "main")
+            within_content |= block.tag in _CONTENT_TAGS
 
-    in_article, article_headers = set(), set()
+    content_around, content_headers, named = {}, set(), []
     for block in blocks[1:]:
-        if block.tag in ("article", "main") or block.parent in in_article:
-            in_article.add(block)
-            if not block.parent.is_furniture and (block.tag == "header" or "header" in block.classes):
-                article_headers.add(block)
-        if not (block.tag in HEADINGS and block.parent in article_headers):
+        content = content_around[block] = block if block.tag in _CONTENT_TAGS else content_around.get(block.parent)
+        if content and not block.parent.is_furniture and (block.tag == "header" or "header" in block.classes):
+            content_headers.add(block)
+        if not (block.tag in HEADINGS and block.parent in content_headers):
             block.is_furniture |= block.parent.is_furniture
+        if content and block.tag in ("main", "h1") and not block.is_furniture and block.end > block.first:
+            named.append(content)
+    for block in blocks if named else ():
+        block.is_furniture |= block.first < named[0].first or block.end > named[0].end
 
 
 def _article(lines: list[Line], is_dense: list[bool]) -> list[Line]:
-    """The dense lines of the main region, and the short paragraphs and headings among and around them."""
+    """The paragraphs and headings of the main region, short ones included, under the headline above it."""
     first, end = _main_region(lines, is_dense)
-    dense_kinds = {_kind(line.block) for line, dense in zip(lines[first:end], is_dense[first:end]) if dense}
+    dense_text: Counter[tuple] = Counter()
+    for line in compress(lines[first:end], is_dense[first:end]):
+        dense_text[_kind(line.block)] += len(line.text)
+    enough = _MIN_PARAGRAPH_SHARE * dense_text.total()
 
     def belongs(place: int) -> bool:
         line, block = lines[place], lines[place].block
-        if line.linked > _MAX_LINKED_SHARE * len(line.text):
+        if _is_link(line):
             return block.tag == "h1" or block.tag in HEADINGS and any(is_dense[place + 1 : min(place + 2, end)])
-        return is_dense[place] or block.tag in PROSE or block.tag in TABLE_PARTS or _kind(block) in dense_kinds
+        is_loose_text = block.end - block.first > 1
+        return block.tag in PROSE or block.tag in TABLE_PARTS or is_loose_text or dense_text[_kind(block)] >= enough
 
     article = [lines[place] for place in range(first, end) if not lines[place].block.is_furniture and belongs(place)]
-    if article and not any(line.block.tag == "h1" for line in article):
-        above = [line for line in lines[:first] if not line.block.is_furniture][-_MAX_LINES_BELOW_HEADLINE:]
-        return [line for line in above if line.block.tag == "h1"][-1:] + article
-    return article
+    above = [line for line in lines[:first] if not line.block.is_furniture][-_MAX_LINES_BELOW_HEADLINE:]
+    headlines = [line for line in above if line.block.tag == "h1" or line.block.tag in HEADINGS and line is above[-1]]
+    return article if not article or any(line.block.tag == "h1" for line in article) else headlines[-1:] + article
 
 
 def _main_region(lines: list[Line], is_dense: list[bool]) -> tuple[int, int]:
@@ -121,25 +133,41 @@ def _main_region(lines: list[Line], is_dense: list[bool]) -> tuple[int, int]:
     """
     votes: Counter[Element] = Counter()
     holders: dict[Element, Element] = {}
-    for line, dense in zip(lines, is_dense):
-        if dense:
-            holder = _holder(line.block, holders)
-            votes[holder] += len(line.text) - line.linked
-            if holder.parent:
-                votes[holder.parent] += (len(line.text) - line.linked) / 2
-    best = max(votes, key=lambda block: votes[block] * (3 if block.tag in ("article", "main") else 1))
-    article = next((block for block in _outwards(best) if block.tag == "article"), None)
-    if article:
+    for line in compress(lines, is_dense):
+        holder = _holder(line.block, holders)
+        votes[holder] += len(line.text) - line.linked
+        if holder.parent:
+            votes[holder.parent] += (len(line.text) - line.linked) / 2
+
+    def weighed(block: Element) -> float:
+        opening = lines[max(block.first - _MAX_LINES_BELOW_HEADLINE + 1, 0) : block.first + 1]
+        is_marked = any(line.block.tag == "h1" and not line.block.is_furniture for line in opening)
+        return votes[block] * (_MARKED_WEIGHT if is_marked or block.tag in _CONTENT_TAGS else 1)
+
+    best = max(votes, key=weighed)
+    if article := next((block for block in _outwards(best) if block.tag == "article"), None):
         return article.first, article.end
     is_named = bool(best.classes) or best.tag == "section"
-    parts = [block for block in votes if block is best or is_named and _kind(block) == _kind(best)]
-    return min(part.first for part in parts), max(part.end for part in parts)
+    parts = [best, *(part for part in votes if is_named and part.parent is best.parent and _kind(part) == _kind(best))]
+    return _up_to_links(lines, is_dense, min(part.first for part in parts), max(part.end for part in parts))
+
+
+def _up_to_links(lines: list[Line], is_dense: list[bool], first: int, end: int) -> tuple[int, int]:
+    """Narrow a span to its dense lines and what adjoins them: sparse text beyond a row of links is not the article."""
+    dense = [place for place in range(first, end) if is_dense[place]]
+    links = [place for place in range(first, end) if _is_link(lines[place]) and lines[place].block.tag not in HEADINGS]
+    start = max((place + 1 for place in links if place < dense[0]), default=first)
+    return start, min((place for place in links if place > dense[-1]), default=end)
+
+
+def _is_link(line: Line) -> bool:
+    return line.linked > _MAX_LINKED_SHARE * len(line.text)
 
 
 def _holder(block: Element, known: dict[Element, Element]) -> Element:
     """The nearest element that groups paragraphs, rather than being one. ``known`` spares climbing any path twice."""
     path = []
-    while block not in known and block.parent and block.tag not in ("article", "main"):
+    while block not in known and block.parent and block.tag not in _CONTENT_TAGS:
         if block.tag not in PROSE and block.end - block.first > 1:
             break
         path.append(block)
@@ -149,8 +177,8 @@ def _holder(block: Element, known: dict[Element, Element]) -> Element:
     return holder
 
 
-def _kind(block: Element) -> tuple:
-    return block.tag, block.classes, block.parent
+def _kind(block: Element) -> tuple[str, str]:
+    return block.tag, block.classes
 
 
 def _outwards(block: Element | None) -> list[Element]:

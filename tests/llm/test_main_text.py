@@ -32,6 +32,10 @@ LAYOUTS = {
     "no hints": f"""<div><div>{BLURB} <a href="/ok">Fine</a></div><div>{LINKS}</div>
         <div><h1>{TITLE}</h1>{"".join(f"<div>{block}</div>" for block in BLOCKS)}<div>{LINKS}</div></div>
         <div>{f"<div><div><b>Someone</b> wrote</div><div>{REMARK}</div></div>" * 3}</div><div>{BLURB}</div></div>""",
+    "long thread": f"""{LINKS}<div><h1>{TITLE}</h1><div><p>{BLOCKS[0]}<div class="x1">{BLURB}</div><p>{BLOCKS[1]}
+        <p>{BLOCKS[2]}</div></div><div>{f"<div><p>Someone wrote<p>{REMARK}</div>" * 12}</div>""",
+    "flat": f"<p>Hello{LINKS}<h2>{TITLE}</h2>{PARAGRAPHS}{LINKS}<p>All rights kept",
+    "long notice": f"<div>{BLURB * 90}</div><article><h1>{TITLE}</h1>{PARAGRAPHS}</article>{BLURB}",
     "table": f"""<table><tr><td>{LINKS}<td><h1>{TITLE}</h1>{"<br><br>".join(BLOCKS)}<td>{BLURB}
         <tr><td colspan=3>All rights kept</table>""",
     "inside a form": f"<form><nav>{LINKS}</nav><div><h1>{TITLE}</h1>{PARAGRAPHS}</div><footer>{BLURB}</footer></form>",
