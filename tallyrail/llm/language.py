@@ -24,7 +24,8 @@ from tallyrail.operators.frames import collect_at_most, literal_frame
 
 UNDETERMINED = "und"
 MAX_TRAINING_ROWS = 4000
-MIN_CONFIDENCE = 0.6
+# Below this, a prediction is more likely wrong than right. A clean text that quotes another language stays above it.
+MIN_CONFIDENCE = 0.5
 MAX_LANGUAGES = 1000
 
 _BUCKET_BITS = 18
