@@ -46,6 +46,13 @@ class DigestIndex:
             {"path": Location(spark, self.path).uri()},
         )
 
+    def __enter__(self) -> "DigestIndex":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        """Take the index out of the session's catalog. It is an external table, so its files stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._table}")
+
     def entries(self) -> DataFrame:
         self.spark.catalog.refreshTable(self._table)
         return self.spark.table(self._table)

@@ -116,6 +116,6 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizer_dir: str |
 
 def exact_copy_groups(spark: SparkSession, folder: str, index: str | None = None) -> DataFrame:
     """For each document, the one with the same text that stays. Pass ``index`` to go on from earlier deliveries."""
-    docs = read_table(spark, folder, "documents")
-    verdicts = find_exact_copies(docs, DigestIndex(spark, index), increments=INDEX_INCREMENTS)
+    with DigestIndex(spark, index) as digests:
+        verdicts = find_exact_copies(read_table(spark, folder, "documents"), digests, increments=INDEX_INCREMENTS)
     return verdicts.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")

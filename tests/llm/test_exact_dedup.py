@@ -31,9 +31,10 @@ def test_verdicts_equal_a_plain_grouping(no_broadcast, increments):
 
 def test_an_index_outlives_its_catalog_entry_and_a_rerun_adds_nothing(spark, tmp_path):
     path = str(tmp_path / "it's an index")
-    find_exact_copies(delivery(spark, [(5, "old  text"), (6, "other")]), DigestIndex(spark, path, buckets=3))
-    for table in spark.catalog.listTables(pattern="digest_index_*"):
-        spark.sql(f"DROP TABLE {table.name}")
+    listed = spark.catalog.listTables()
+    with DigestIndex(spark, path, buckets=3) as index:
+        find_exact_copies(delivery(spark, [(5, "old  text"), (6, "other")]), index)
+    assert spark.catalog.listTables() == listed
 
     later = delivery(spark, [(1, "old\ttext"), (8, "new"), (7, "new")])
     for _ in range(2):
