@@ -1,6 +1,9 @@
 """Token ids of texts as little-endian unsigned 32-bit integers, the form that trainers map into memory."""
 
+import re
+import string
 from collections.abc import Callable
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -15,17 +18,23 @@ from tallyrail.llm.word_cache import WordCache, ends_by_list, per_worker, slices
 
 BYTES_PER_ID = 4
 
+# A plain word is a run of Latin-1 letters and then of punctuation that can't begin a contraction or special token.
+_PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_MARKS = "".join(mark for mark in string.punctuation if mark not in "'<[")
+_PLAIN_WORD = re.compile(f"([{_PLAIN_LETTERS}]+)([{re.escape(_PLAIN_MARKS)}]*)")
+_PROBE = f" One\n\ttwo's.  3 {_PLAIN_LETTERS}{_PLAIN_MARKS} " + " ".join(f"Été{mark}" for mark in _PLAIN_MARKS)
+
 
 def word_encoder(spark: SparkSession, tokenizer_file: str | Path, end_id: int) -> Callable[[Column], Column]:
     """A function from a text column to its ids, followed by ``end_id``. A null text has only that one.
 
-    The tokenizer must drop white space. A text's ids are then those of its words in turn, and each distinct word goes
-    through the ``tokenizers`` library once per worker.
+    The tokenizer must drop white space and split letters from punctuation. A text's ids are then those of its words in
+    turn, and each distinct word goes through the ``tokenizers`` library once per worker.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    spaced, *apart = _encode(Tokenizer.from_str(definition), [" one\n\ttwo.  3 ", "one", "two.", "3"])
-    if spaced != sum(apart, []):
-        raise ValueError(f"{tokenizer_file} keeps white space, so its texts can't be encoded word by word")
+    library = _Library(definition)
+    if library.text_ids(_PROBE) != [token for word in _PROBE.split() for token in library.word_ids(word)]:
+        raise ValueError(f"{tokenizer_file} doesn't split at white space and punctuation, so words can't stand alone")
     cache = per_worker(spark, _word_ids, definition)
 
     @F.arrow_udf("binary")
@@ -44,12 +53,31 @@ def word_encoder(spark: SparkSession, tokenizer_file: str | Path, end_id: int) -
     return lambda text: token_ids(or_empty(text))
 
 
-def _word_ids(definition: str) -> WordCache:
-    tokenizer = Tokenizer.from_str(definition)
-    return WordCache(lambda words: _encode(tokenizer, words), pa.list_(pa.uint32()))
+class _Library:
+    """The library's tokenizer, with a short cut for plain words.
+
+    Normalizing and splitting cost several times as much as the merges. For a plain word, the first comes down to a
+    table of letters and the second to one cut, so only the merges are left to do.
+    """
 
+    def __init__(self, definition: str):
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spelling = {ord(letter): split(normalize(letter))[0][0] for letter in _PLAIN_LETTERS}
+        self._merge, self._ending_ids = tokenizer.model.tokenize, lru_cache(1024)(self.text_ids)
 
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    def text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def word_ids(self, word: str) -> list[int]:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return self.text_ids(word)
+        return [token.id for token in self._merge(plain[1].translate(self._spelling))] + self._ending_ids(plain[2])
+
+
+def _word_ids(definition: str) -> WordCache:
+    library = _Library(definition)
+    return WordCache(lambda words: list(map(library.word_ids, words)), pa.list_(pa.uint32()))

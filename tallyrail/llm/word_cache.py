@@ -12,7 +12,7 @@ Tool = TypeVar("Tool")
 
 MAX_CACHE_BYTES = 64 << 20
 _WORDS_PER_CALL = 4096
-_BYTES_PER_SLICE = 8 << 20
+_BYTES_PER_SLICE = 4 << 20
 
 
 def per_worker(spark: SparkSession, build: Callable[[Any], Tool], definition: Any) -> Callable[[], Tool]:
@@ -50,6 +50,8 @@ class WordCache:
         self._words, self._values = pa.array([], pa.string()), pa.array([], value_type)
 
     def values_of(self, words: pa.Array) -> pa.Array:
+        # Arrow holds on to freed memory, and the growing arrays never fit into what their last versions left.
+        pa.default_memory_pool().release_unused()
         encoded = words.cast(pa.string()).dictionary_encode()
         distinct = encoded.dictionary
         # Probing the batch's small table with the known words spares a hash table of all that is known.
