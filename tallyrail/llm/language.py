@@ -9,7 +9,7 @@ import sys
 import unicodedata
 import zlib
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 from itertools import product
 from typing import NamedTuple
 
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrail.llm.columns import add_fields, column, or_empty
-from tallyrail.llm.word_cache import per_worker
+from tallyrail.llm.workers import per_worker, release_memory, use_small_batches
 from tallyrail.operators.frames import collect_at_most, literal_frame
 
 UNDETERMINED = "und"
@@ -41,12 +41,15 @@ _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 class Example(NamedTuple):
-    """A text as its distinct subword ``buckets`` with their ``counts``, and the number of its language."""
+    """A text's subwords as :func:`_count_subwords` packs them, and the number of its language."""
 
-    buckets: np.ndarray
-    counts: np.ndarray
+    packed: bytes
     label: int
 
+    def buckets_and_counts(self) -> tuple[np.ndarray, np.ndarray]:
+        gaps, counts = np.frombuffer(zlib.decompress(self.packed), np.uint32).reshape(2, -1)
+        return np.cumsum(gaps, dtype=np.intp), counts
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -87,13 +90,14 @@ def train_language_model(
     of the text, so the model doesn't depend on the order of the rows. Without any usable row it knows no language.
     """
     sample = _sample(docs.select(column(text_column).alias("text"), column(label_column).alias("lang")), max_rows, seed)
+    release_memory()
     languages = sorted(set(sample["lang"].to_pylist()))
     labels = [languages.index(language) for language in sample["lang"].to_pylist()]
     fitting, calibration, seen = [], [], [0] * len(languages)
     for label, views in zip(labels, sample["views"]):
         seen[label] += 1
         (fitting if seen[label] % _CALIBRATION_FOLDS else calibration).extend(
-            Example(*np.frombuffer(view, np.uint32).reshape(2, -1), label) for view in views.as_py() if view
+            Example(view, label) for view in views.as_py() if view
         )
     return _calibrate(_descend(languages, fitting, seed), calibration)
 
@@ -107,7 +111,8 @@ def identify_languages(
     with the score 0, and so is every text under a model that knows no language. A tie goes to the first language in
     code point order. Nothing is shuffled.
     """
-    tools = per_worker(docs.sparkSession, lambda fields: (LanguageModel(**fields), _letter_table()), asdict(model))
+    use_small_batches(docs.sparkSession)
+    tools = per_worker(docs.sparkSession, lambda fields: (LanguageModel(**fields), _letter_table()), vars(model))
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")
     def predict(texts: pa.Array) -> pa.Array:
@@ -181,12 +186,12 @@ def _views(text: str) -> list[str]:
 
 
 def _count_subwords(text: str, letters: np.ndarray) -> bytes:
-    """The distinct buckets and then their counts, as 32-bit integers."""
+    """The gaps between the distinct buckets and then their counts, compressed; nothing for a text without letters."""
     buckets, counts = np.empty(0, np.uint32), np.empty(0)
     for found in _subword_buckets(text, letters):
         buckets, places = np.unique(np.concatenate([buckets, found]), return_inverse=True)
         counts = np.bincount(places, np.concatenate([counts, np.ones(len(found))]))
-    return np.array([buckets, counts], np.uint32).tobytes()
+    return zlib.compress(np.array([np.diff(buckets, prepend=0), counts], np.uint32), 1) if len(buckets) else b""
 
 
 def _descend(languages: list[str], examples: list[Example], seed: int) -> LanguageModel:
@@ -199,11 +204,11 @@ def _descend(languages: list[str], examples: list[Example], seed: int) -> Langua
     weights = draw.normal(scale=0.5, size=(_DIMENSIONS, len(languages))).astype(np.float32)
     turns = np.concatenate([draw.permutation(len(examples)) for _ in range(_EPOCHS)])
     for step, turn in enumerate(turns):
-        buckets, counts, label = examples[turn]
+        buckets, counts = examples[turn].buckets_and_counts()
         shares, rows = (counts / counts.sum()).astype(np.float32), embeddings[buckets]
         mean = shares @ rows
         error = _softmax(mean @ weights)
-        error[label] -= 1
+        error[examples[turn].label] -= 1
         error *= _LEARNING_RATE * (1 - step / len(turns))
         # Scaled so that a long text's mean moves as far as a short one's.
         embeddings[buckets] = rows - np.outer(shares / (shares @ shares), weights @ error)
@@ -215,8 +220,9 @@ def _calibrate(model: LanguageModel, examples: list[Example]) -> LanguageModel:
     """Scale the logits to the least log loss. Targets are smoothed, or a sample without errors would give certainty."""
     if not examples:
         return model
-    subwords = np.array([example.counts.sum() for example in examples], float)
-    means = np.array([counts @ model.embeddings[buckets] for buckets, counts, _ in examples]) / subwords[:, None]
+    texts = map(Example.buckets_and_counts, examples)
+    totals, subwords = map(np.array, zip(*((n @ model.embeddings[buckets], float(n.sum())) for buckets, n in texts)))
+    means = totals / subwords[:, None]
     smoothing = 1 / (len(examples) + 2)
     is_true = np.eye(len(model.languages))[[example.label for example in examples]]
     targets = (1 - smoothing) * is_true + smoothing / len(model.languages)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyrail.llm.columns import add_fields, column, or_empty
 from tallyrail.llm.page_lines import FURNITURE_TAGS, HEADINGS, PROSE, TABLE_PARTS, Element, Line, read_page
+from tallyrail.llm.workers import use_small_batches
 
 SMOOTHING_LINES = 1.0
 _MAX_LINKED_SHARE = 0.6
@@ -33,6 +34,7 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", sigma: float
     The text is empty for a null or empty page and for one without an article. Broken markup is read as far as it
     goes. Each page is read whole and on its own, in time linear in its length, and nothing is shuffled.
     """
+    use_small_batches(pages.sparkSession)
 
     @F.arrow_udf("string")
     def extract(htmls: pa.Array) -> pa.Array:

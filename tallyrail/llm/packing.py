@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tallyrail.llm.columns import column, let, or_empty
 from tallyrail.llm.token_ids import BYTES_PER_ID
+from tallyrail.llm.workers import release_memory
 from tallyrail.operators.sequences import Sequences
 from tallyrail.sources.scratch import materialize
 
@@ -71,6 +72,7 @@ def pack_documents(
     schema = StructType([*pooled.select("doc_id", "occurrence", "doc_tokens").schema, *StructType.fromDDL(_PACKED)])
 
     def pack(pool: pa.Table) -> pa.Table:
+        release_memory()
         return _pack_pool(pool, tiers)
 
     return pooled.groupBy("pool").applyInArrow(pack, schema)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyrail.llm.columns import add_fields, ascii_lower, column, document_key, keep_documents, shingle_hashes
 from tallyrail.llm.components import connected_components
 from tallyrail.llm.pivots import link_fingerprints
+from tallyrail.llm.workers import release_memory, use_small_batches
 from tallyrail.operators.joins import lookup
 from tallyrail.sources.scratch import materialize
 
@@ -24,6 +25,7 @@ _HASHES_PER_PASS = (1 << 16) - 1
 
 def add_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, text_column: str = "text") -> DataFrame:
     """Add ``fingerprint``: the bits that are set in over half of the text's shingle hashes. A to Z count as a to z."""
+    use_small_batches(docs.sparkSession)
     hashes = shingle_hashes(ascii_lower(column(text_column)), shingle_words)
     hashed = add_fields(docs, F.struct(hashes.alias("fingerprint")))
     return hashed.withColumn("fingerprint", F.arrow_udf(_majority_bits, "bigint")("fingerprint"))
@@ -85,6 +87,7 @@ def _with_leaders(rows: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _majority_bits(hash_lists: pa.Array) -> pa.Array:
+    release_memory()
     hashes = hash_lists.flatten().to_numpy().view(np.uint8).reshape(-1, 8)
     counts = pc.list_value_length(hash_lists).to_numpy()
     votes = np.zeros((len(counts), 64), np.int64)

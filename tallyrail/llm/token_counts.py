@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
 from tallyrail.llm.columns import add_fields, column, or_empty
-from tallyrail.llm.word_cache import WordCache, ends_by_list, per_worker, slices
+from tallyrail.llm.word_cache import WordCache, ends_by_list, slices
+from tallyrail.llm.workers import per_worker, use_small_batches
 
 # A word with the white space before it. No token reaches from one of these into the next.
 _SPACED_WORD = r"(?U)\s*+\S+|\s+"
@@ -63,6 +64,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path, text_column: str =
     has 0 tokens. Rows are counted one by one, whatever their length and however often they repeat, without a shuffle.
     """
     merges, specials = _read_vocabulary(tokenizer_file)
+    use_small_batches(docs.sparkSession)
     cache = per_worker(docs.sparkSession, _word_counter, merges)
 
     @F.arrow_udf("bigint")

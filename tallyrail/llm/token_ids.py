@@ -3,7 +3,7 @@
 import re
 import string
 from collections.abc import Callable
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyrail.llm.columns import or_empty
-from tallyrail.llm.word_cache import WordCache, ends_by_list, per_worker, slices
+from tallyrail.llm.word_cache import WordCache, ends_by_list, slices
+from tallyrail.llm.workers import per_worker, use_small_batches
 
 BYTES_PER_ID = 4
 
@@ -35,6 +36,7 @@ def word_encoder(spark: SparkSession, tokenizer_file: str | Path, end_id: int) -
     library = _Library(definition)
     if library.text_ids(_PROBE) != [token for word in _PROBE.split() for token in library.word_ids(word)]:
         raise ValueError(f"{tokenizer_file} doesn't split at white space and punctuation, so words can't stand alone")
+    use_small_batches(spark)
     cache = per_worker(spark, _word_ids, definition)
 
     @F.arrow_udf("binary")
@@ -61,23 +63,25 @@ class _Library:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         split = tokenizer.pre_tokenizer.pre_tokenize_str
         self._spelling = {ord(letter): split(normalize(letter))[0][0] for letter in _PLAIN_LETTERS}
+        self.text_ids = partial(_text_ids, tokenizer)
         self._merge, self._ending_ids = tokenizer.model.tokenize, lru_cache(1024)(self.text_ids)
 
-    def text_ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
     def word_ids(self, word: str) -> list[int]:
         if not (plain := _PLAIN_WORD.fullmatch(word)):
             return self.text_ids(word)
         return [token.id for token in self._merge(plain[1].translate(self._spelling))] + self._ending_ids(plain[2])
 
 
+def _text_ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def _word_ids(definition: str) -> WordCache:
     library = _Library(definition)
     return WordCache(lambda words: list(map(library.word_ids, words)), pa.list_(pa.uint32()))

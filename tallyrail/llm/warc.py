@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyrail.llm.columns import add_each, column, let
 from tallyrail.llm.warc_responses import Response, by_name, content_length, read_response, split_head
+from tallyrail.llm.workers import use_small_batches
 
 RECORD_END = "\r\n\r\n"
 _BYTES_PER_BATCH = 16 << 20
@@ -61,6 +62,7 @@ def derive_records(records: DataFrame, record_column: str = "record") -> DataFra
     a check is derived all the same, and ``problem`` says so. A null or unreadable record gives one row with only its
     ``problem``. Records of other types give none. Repeated responses give equal records. Nothing is shuffled.
     """
+    use_small_batches(records.sparkSession)
 
     @F.arrow_udf(", ".join(f"{name} string" for name in Response._fields))
     def read(sources: pa.Array) -> pa.Array:

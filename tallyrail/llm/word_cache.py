@@ -1,36 +1,18 @@
 """Doing costly work once per distinct word in each Python worker."""
 
 from collections.abc import Callable, Iterator
-from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
 
-Tool = TypeVar("Tool")
+from tallyrail.llm.workers import release_memory
 
-MAX_CACHE_BYTES = 64 << 20
+MAX_CACHE_BYTES = 32 << 20
 _WORDS_PER_CALL = 4096
 _BYTES_PER_SLICE = 4 << 20
 
 
-def per_worker(spark: SparkSession, build: Callable[[Any], Tool], definition: Any) -> Callable[[], Tool]:
-    """A function for use inside tasks that returns ``build(definition)``, built once per Python worker.
-
-    ``definition`` is broadcast, so it must be of a fixed size, like a vocabulary. A worker holds on to a broadcast
-    value from task to task, and with it to what was built.
-    """
-    shared = spark.sparkContext.broadcast({"definition": definition})
-
-    def get() -> Tool:
-        if "built" not in shared.value:
-            shared.value["built"] = build(shared.value["definition"])
-        return shared.value["built"]
-
-    return get
-
-
 def slices(values: pa.Array, sizes: pa.Array, limit: int = _BYTES_PER_SLICE) -> Iterator[pa.Array]:
     """Consecutive parts of a batch whose ``sizes`` add up to about ``limit``. A larger value is a part by itself."""
     part_of = np.cumsum(sizes.to_numpy(), dtype=np.int64) // limit
@@ -50,8 +32,7 @@ class WordCache:
         self._words, self._values = pa.array([], pa.string()), pa.array([], value_type)
 
     def values_of(self, words: pa.Array) -> pa.Array:
-        # Arrow holds on to freed memory, and the growing arrays never fit into what their last versions left.
-        pa.default_memory_pool().release_unused()
+        release_memory()
         encoded = words.cast(pa.string()).dictionary_encode()
         distinct = encoded.dictionary
         # Probing the batch's small table with the known words spares a hash table of all that is known.
