@@ -51,6 +51,10 @@ class Location:
     def write_json(self, value: object) -> None:
         self.write_text(json.dumps(value, indent=2))
 
+    def remove_at_exit(self) -> None:
+        """Have the file system remove this folder when the application ends. Only for folders that this run made."""
+        self._fs.deleteOnExit(self._path)
+
     def publish_as(self, target: "Location") -> None:
         """Give this finished file or folder its final name, which must be free."""
         if target.exists() or not self._fs.rename(self._path, target._path):

@@ -6,6 +6,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyrail.sources.files import Location
+
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new path under ``spark.checkpoint.dir``. Only a local session may go without that setting."""
@@ -21,10 +23,11 @@ def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write a frame to the shared folder and read it back.
 
     This cuts the lineage like a reliable checkpoint. Unlike one, it computes the frame once, lets later readers prune
-    columns and partitions, and gives the optimizer a measured size.
+    columns and partitions, and gives the optimizer a measured size. The new folder goes when the application ends.
     """
     path = scratch_path(frame.sparkSession, "stage")
     frame.write.parquet(path, partitionBy=partition_by)
+    Location(frame.sparkSession, path).remove_at_exit()
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
