@@ -22,6 +22,7 @@ from tallyrail.sources.tables import Tables
 
 _SETTINGS = {
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.lateralColumnAlias.enableImplicitResolution": "false",
     "spark.sql.runSQLOnFiles": "false",
     "spark.sql.variable.substitute": "false",
     "spark.sql.scripting.enabled": "false",
@@ -79,7 +80,8 @@ class Sandbox:
             readers = [row.masked.lower() for row in statements if row.verdict == "valid" and table.name in row.tables]
             held = self._stored_columns[table.name]
             named = {name for name in table.columns for sql in readers if name in sql or _READS_UNNAMED.search(sql)}
-            if not named <= held if held else len(readers) >= _READS_WORTH_STORING:
+            is_worth_it = held or len(readers) >= _READS_WORTH_STORING
+            if is_worth_it and not named | {table.key} <= held:
                 copy = self._copy_of(table, held | named | {table.key})
                 copy.createOrReplaceTempView(table.name)
                 self._stored_columns[table.name] = set(copy.columns)
