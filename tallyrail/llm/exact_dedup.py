@@ -59,7 +59,8 @@ class DigestIndex:
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The entries that rows of ``digest`` and ``doc_id`` would add: each new digest with its smallest id."""
-        firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id"))
+        # Stored, or Spark may move the join below the grouping and send all copies of a text to one task.
+        firsts = materialize(digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id")))
         return firsts.repartition(self.buckets, "digest").join(self.entries().hint("merge"), "digest", "left_anti")
 
     def add(self, digests: DataFrame) -> None:
