@@ -26,8 +26,9 @@ POOL_BYTES = 4 << 20
 # What a row weighs in a pool besides its text. It bounds the number of tiny documents there.
 _ROW_BYTES = 64
 _SEQUENCE_BITS = 24
+# Costs are compared in this many classes per tier, which also bounds the table of classes that is broadcast.
 _COST_CLASSES = 256
-_SLICES_PER_CLASS = 256
+_SLICES_PER_CLASS = 128
 _PACKED = "start bigint, length bigint, sequence_id bigint, offset bigint, context int, token_ids binary"
 
 
@@ -88,11 +89,16 @@ def balance_steps(pieces: DataFrame, ranks: int = 8, tokens_per_rank: int = 4096
     pieces = materialize(pieces.drop("step", "rank"))
     cost = F.sum(F.col("length") * F.col("length")) / F.pow("context", 2)
     sequences = pieces.groupBy("sequence_id", "context").agg(F.floor(cost * _COST_CLASSES).alias("cost_class"))
-    # Very many sequences are one full piece and cost the same, so a class is cut into slices for the window.
-    block = f"cost_class * {_SLICES_PER_CLASS} + pmod(xxhash64(sequence_id), {_SLICES_PER_CLASS})"
-    line = Sequences(("context",), ("block", "sequence_id"), "block")
-    placed = line.running(sequences.selectExpr("*", f"{block} AS block"), "sum", ordinal="1L").selectExpr(
-        "sequence_id", "ordinal - 1 AS place", f"{ranks} * greatest({tokens_per_rank} div context, 1) AS per_step"
+    classes = sequences.groupBy("context", "cost_class").agg(F.count("*").alias("n"))
+    classes = classes.selectExpr("*", "sum(n) OVER (PARTITION BY context ORDER BY cost_class) - n AS cheaper")
+    # Very many sequences are one full piece and cost the same, so a class is counted off in slices.
+    sliced = sequences.withColumn("slice", F.pmod(F.xxhash64("sequence_id"), F.lit(_SLICES_PER_CLASS)))
+    in_class = Sequences(("context", "cost_class"), ("slice", "sequence_id"), "slice")
+    per_step = f"{ranks} * greatest({tokens_per_rank} div context, 1)"
+    placed = (
+        in_class.running(sliced, "sum", ordinal="1L")
+        .join(F.broadcast(classes), ["context", "cost_class"])
+        .selectExpr("sequence_id", "cheaper + ordinal - 1 AS place", f"{per_step} AS per_step")
     )
     turn = f"place % per_step % {2 * ranks}"
     steps = placed.selectExpr(
