@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
 from tallyrail.llm.columns import add_fields, column, or_empty
-from tallyrail.llm.word_cache import WordCache, ends_by_list, slices
+from tallyrail.llm.word_cache import WordCache, slices
 from tallyrail.llm.workers import per_worker, use_small_batches
 
 # A word with the white space before it. No token reaches from one of these into the next.
@@ -71,7 +71,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path, text_column: str =
     def tokens_in(texts: pa.Array) -> pa.Array:
         counts = []
         for part in slices(texts, pc.list_value_length(texts), _WORDS_PER_SLICE):
-            counts.append(np.diff(ends_by_list(part, cache().values_of(part.flatten()).to_numpy()), prepend=0))
+            running = np.append(0, np.cumsum(cache().values_of(part.flatten()).to_numpy(), dtype=np.int64))
+            counts.append(np.diff(running[np.cumsum(pc.list_value_length(part).to_numpy())], prepend=0))
         return pa.array(np.concatenate(counts))
 
     text = or_empty(column(text_column))
@@ -85,7 +86,7 @@ def _word_counter(merges: list[tuple[str, str]]) -> WordCache:
     # The library's own splitter knows the same Unicode version as its encoder. It writes each byte as one character.
     split = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
     length_of = lru_cache(_RECENT_PIECES)(partial(merged_length, {pair: rank for rank, pair in enumerate(merges)}))
-    return WordCache(lambda words: [sum([length_of(piece) for piece, _ in split(word)]) for word in words], pa.int32())
+    return WordCache(lambda word: sum([length_of(piece) for piece, _ in split(word)]), pa.int32())
 
 
 def _read_vocabulary(tokenizer_file: str | Path) -> tuple[list[tuple[str, str]], list[str]]:

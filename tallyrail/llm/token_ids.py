@@ -2,11 +2,11 @@
 
 import re
 import string
+import struct
 from collections.abc import Callable
 from functools import lru_cache, partial
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyrail.llm.columns import or_empty
-from tallyrail.llm.word_cache import WordCache, ends_by_list, slices
-from tallyrail.llm.workers import per_worker, use_small_batches
+from tallyrail.llm.word_cache import WordCache, slices
+from tallyrail.llm.workers import BATCH_BYTES, per_worker, use_small_batches
 
 BYTES_PER_ID = 4
 
@@ -34,22 +34,18 @@ def word_encoder(spark: SparkSession, tokenizer_file: str | Path, end_id: int) -
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     library = _Library(definition)
-    if library.text_ids(_PROBE) != [token for word in _PROBE.split() for token in library.word_ids(word)]:
+    if library.text_ids(_PROBE) != b"".join(map(library.word_ids, _PROBE.split())):
         raise ValueError(f"{tokenizer_file} doesn't split at white space and punctuation, so words can't stand alone")
     use_small_batches(spark)
     cache = per_worker(spark, _word_ids, definition)
 
     @F.arrow_udf("binary")
     def token_ids(texts: pa.Array) -> pa.Array:
-        encoded = []
-        for part in slices(texts, pc.binary_length(texts)):
+        encoded, nothing = [], pa.scalar(b"")
+        for part in slices(texts, pc.binary_length(texts), 2 * BATCH_BYTES):
             words = pc.ascii_split_whitespace(part)
-            word_ids = cache().values_of(words.flatten())
-            ends = ends_by_list(words, pc.list_value_length(word_ids).to_numpy())
-            ids = np.insert(word_ids.flatten().to_numpy(), ends, end_id).astype("<u4", copy=False)
-            offsets = pa.array(BYTES_PER_ID * np.append(0, ends + np.arange(1, len(part) + 1)), pa.int32())
-            buffers = [None, offsets.buffers()[1], pa.py_buffer(ids)]
-            encoded.append(pa.Array.from_buffers(pa.binary(), len(part), buffers))
+            ids = pc.binary_join(pa.ListArray.from_arrays(words.offsets, cache().values_of(words.values)), nothing)
+            encoded.append(pc.binary_join_element_wise(ids, _packed([end_id]), nothing))
         return pa.concat_arrays(encoded)
 
     return lambda text: token_ids(or_empty(text))
@@ -72,16 +68,20 @@ class _Library:
         self.text_ids = partial(_text_ids, tokenizer)
         self._merge, self._ending_ids = tokenizer.model.tokenize, lru_cache(1024)(self.text_ids)
 
-    def word_ids(self, word: str) -> list[int]:
+    def word_ids(self, word: str) -> bytes:
         if not (plain := _PLAIN_WORD.fullmatch(word)):
             return self.text_ids(word)
-        return [token.id for token in self._merge(plain[1].translate(self._spelling))] + self._ending_ids(plain[2])
+        tokens = self._merge(plain[1].translate(self._spelling))
+        return _packed([token.id for token in tokens]) + self._ending_ids(plain[2])
 
 
-def _text_ids(tokenizer: Tokenizer, text: str) -> list[int]:
-    return tokenizer.encode(text, add_special_tokens=False).ids
+def _text_ids(tokenizer: Tokenizer, text: str) -> bytes:
+    return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _word_ids(definition: str) -> WordCache:
-    library = _Library(definition)
-    return WordCache(lambda words: list(map(library.word_ids, words)), pa.list_(pa.uint32()))
+    return WordCache(_Library(definition).word_ids, pa.binary())

@@ -9,11 +9,10 @@ import pyarrow.compute as pc
 from tallyrail.llm.workers import release_memory
 
 MAX_CACHE_BYTES = 32 << 20
-_WORDS_PER_CALL = 4096
-_BYTES_PER_SLICE = 4 << 20
+_WORDS_AT_ONCE = 4096
 
 
-def slices(values: pa.Array, sizes: pa.Array, limit: int = _BYTES_PER_SLICE) -> Iterator[pa.Array]:
+def slices(values: pa.Array, sizes: pa.Array, limit: int) -> Iterator[pa.Array]:
     """Consecutive parts of a batch whose ``sizes`` add up to about ``limit``. A larger value is a part by itself."""
     part_of = np.cumsum(sizes.to_numpy(), dtype=np.int64) // limit
     starts = [0, *(np.flatnonzero(np.diff(part_of)) + 1).tolist()]
@@ -27,7 +26,7 @@ class WordCache:
     Beyond ``max_bytes``, the newer half is forgotten. Frequent words were met early, so they stay.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list], value_type: pa.DataType, max_bytes: int = MAX_CACHE_BYTES):
+    def __init__(self, compute: Callable[[str], object], value_type: pa.DataType, max_bytes: int = MAX_CACHE_BYTES):
         self._compute, self._max_bytes = compute, max_bytes
         self._words, self._values = pa.array([], pa.string()), pa.array([], value_type)
 
@@ -50,12 +49,6 @@ class WordCache:
         return values
 
     def _learn(self, words: pa.Array) -> None:
-        calls = (words[start : start + _WORDS_PER_CALL].to_pylist() for start in range(0, len(words), _WORDS_PER_CALL))
-        learned = [pa.array(self._compute(call), self._values.type) for call in calls]
+        groups = (words[start : start + _WORDS_AT_ONCE] for start in range(0, len(words), _WORDS_AT_ONCE))
+        learned = [pa.array(map(self._compute, group.to_numpy(False)), self._values.type) for group in groups]
         self._words, self._values = pa.concat_arrays([self._words, words]), pa.concat_arrays([self._values, *learned])
-
-
-def ends_by_list(lists: pa.ListArray, sizes: np.ndarray) -> np.ndarray:
-    """The running total of ``sizes``, one per element of ``lists``, at the end of each list."""
-    totals = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-    return totals[np.cumsum(pc.list_value_length(lists).to_numpy(), dtype=np.int64)]

@@ -67,6 +67,16 @@ def test_pieces_give_back_every_row_and_fill_their_sequences(spark, encode):
     assert {context for _, context in sequences} == {64, 128, 256}
 
 
+def test_words_encoded_one_by_one_equal_the_library(spark, encode):
+    draw = random.Random(17)
+    # Random jumbles of letters, marks and spaces, made up for this test.
+    bits = [*"aeJSTÉßÿİ7   \n.,!'<[\xa0\u030c", "'s", "<|endoftext|>"]
+    texts = ["".join(draw.choices(bits, k=draw.randint(1, 12))) for _ in range(5000)]
+    library = Tokenizer.from_file(str(tokenizer_file(PACKING_TOKENIZER)))
+    found = documents(spark, texts).select(encode(F.col("text"))).collect()
+    assert [np.frombuffer(ids, "<u4").tolist() for (ids,) in found] == [library.encode(t).ids + [1] for t in texts]
+
+
 def test_steps_are_full_and_their_ranks_cost_alike(spark):
     draw = random.Random(9)
     cuts = [(number, 64 << number % 2, draw.randint(1, 63)) for number in range(3001)]

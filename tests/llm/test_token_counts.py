@@ -49,7 +49,7 @@ def test_empty_table(spark):
 @pytest.mark.parametrize("max_bytes", [0, 300, 1 << 20])
 def test_a_full_cache_forgets_but_stays_right(max_bytes):
     computed, draw = [], random.Random(7)
-    cache = WordCache(lambda words: computed.extend(words) or list(map(int, words)), pa.int64(), max_bytes)
+    cache = WordCache(lambda word: computed.append(word) or int(word), pa.int64(), max_bytes)
     for size in (40, 0, 40, 1, 40, 40):
         numbers = draw.choices(range(90), k=size)
         assert cache.values_of(pa.array(map(str, numbers), pa.string())).to_pylist() == numbers
