@@ -15,6 +15,11 @@ MAX_HOT_KEYS = 10_000
 _SLICES_PER_PARTITION = 4
 
 
+def measured(frame: DataFrame) -> DataFrame:
+    """A frame that is plainly small as it is, and any other stored, so that Spark plans joins by its true size."""
+    return frame if fits_broadcast(frame) else materialize(frame)
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,

@@ -6,22 +6,19 @@ from pyspark.sql import functions as F
 from tallyrail.functions.expressions import named
 from tallyrail.functions.numbers import percent
 from tallyrail.functions.periods import quarter_start
-from tallyrail.operators.frames import fits_broadcast
 from tallyrail.operators.id_sets import count_ids, pack_ids, with_ids
-from tallyrail.operators.joins import lookup
+from tallyrail.operators.joins import lookup, measured
 from tallyrail.plans.analytics.breakdown import Breakdown
-from tallyrail.sources.scratch import materialize
 from tallyrail.sources.tables import Tables
 
 
 def with_payment(disputes: DataFrame, payments: DataFrame) -> DataFrame:
     """Those of ``disputes`` whose payment exists, with its columns. Only ``payments`` may hold repeats.
 
-    Few payments are disputed, so they are picked out before their repeats are dropped. The disputed ids are packed
-    and, unless they are plainly few, stored to measure them. If they fit into a broadcast, no other payment moves.
+    Few payments are disputed, so they are picked out before their repeats are dropped. If the packed ids fit into a
+    broadcast, no other payment is shuffled.
     """
-    wanted = pack_ids(disputes, "transaction_id")
-    wanted = wanted if fits_broadcast(wanted) else materialize(wanted)
+    wanted = measured(pack_ids(disputes, "transaction_id"))
     disputed = with_ids(payments, "transaction_id", wanted).distinct()
     return lookup(disputes, disputed, "transaction_id", spread_by=["dispute_id"])
 

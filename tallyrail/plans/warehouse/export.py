@@ -40,11 +40,12 @@ def parse_records(records: DataFrame, table: Table) -> DataFrame:
         for field, text in texts.items()
         if field.data_type != "string"
     ]
+    carried = records.drop("file_name").columns
     return (
-        records.selectExpr(*POSITION, "line_text", f"{split_fields('line_text')} AS fields")
-        .selectExpr(*POSITION, "line_text", f"if(size(fields) = {len(texts)}, fields, NULL) AS fields")
+        records.selectExpr(*carried, f"{split_fields('line_text')} AS fields")
+        .selectExpr(*carried, f"if(size(fields) = {len(texts)}, fields, NULL) AS fields")
         .select("*", computed_once(malformed="fields IS NULL", **{f.name: typed_value(t, f) for f, t in texts.items()}))
-        .selectExpr(*POSITION, "line_text", *table.columns, "malformed", f"{every_case(invalid)} AS bad_columns")
+        .selectExpr(*carried, *table.columns, "malformed", f"{every_case(invalid)} AS bad_columns")
     )
 
 

@@ -1,8 +1,8 @@
 """Loading the CSV export into typed tables that keep every declared constraint.
 
 The export is staged once, by table. Its records are judged by their keys and positions alone, and the few exceptions
-are joined back to the staged lines while the final tables are written. So only these few lines are shuffled as text,
-as long as the list of exceptions fits into a broadcast.
+are joined back to the staged lines while the final tables are written. So no text is shuffled, as long as the list of
+exceptions fits into a broadcast.
 """
 
 import logging
@@ -12,12 +12,13 @@ from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyrail.catalog import BUSINESS_TABLES, Table
 from tallyrail.functions.expressions import any_of, first_case, named, quote, quote_all
 from tallyrail.operators.duplicates import reject_repeats
 from tallyrail.operators.frames import fits_broadcast, literal_frame, union_all
-from tallyrail.operators.joins import flag_orphans
+from tallyrail.operators.joins import flag_orphans, measured
 from tallyrail.plans.warehouse.export import POSITION, landed_records, parse_records, typed_rows
 from tallyrail.session import run_together
 from tallyrail.sources.scratch import materialize, scratch_path
@@ -84,12 +85,13 @@ def check_alone(records: DataFrame, table: Table) -> DataFrame:
         ]
     )
     keys = [table.key, *table.unique_columns, *(field.name for field in table.foreign_keys)]
-    return parse_records(records, table).selectExpr(*POSITION, *keys, f"{rejection} AS rejection")
+    return parse_records(records, table).selectExpr(*POSITION, "row_no", *keys, f"{rejection} AS rejection")
 
 
 def check_together(keys: DataFrame, table: Table, accepted_keys: dict[str, DataFrame]) -> DataFrame:
-    """Go on to reject orphans, then repeated keys, then repeated unique values. Each line comes once, with ``copies``.
+    """Go on to reject orphans, then repeated keys, then repeated unique values.
 
+    Each line comes once, with the number of its staged ``copies`` and the ``first_row`` among them.
     ``accepted_keys`` has the primary keys of the accepted records of each parent table.
     """
     # What fits into a broadcast also fits into one task, which needs no shuffle at all.
@@ -99,7 +101,7 @@ def check_together(keys: DataFrame, table: Table, accepted_keys: dict[str, DataF
         flag_orphans(keys.coalesce(1) if is_small else keys, parents, spread_by=POSITION)
         .selectExpr("* EXCEPT (rejection)", "coalesce(rejection, if(is_orphan, 'orphan', NULL)) AS rejection")
         .groupBy(*POSITION, table.key, *table.unique_columns, "rejection")
-        .agg(*named(copies="count(*)"))
+        .agg(*named(copies="count(*)", first_row="min(row_no)"))
     )
     reasons = {table.key: "duplicate_key"} | dict.fromkeys(table.unique_columns, "duplicate_unique")
     for column, reason in reasons.items():
@@ -116,36 +118,31 @@ class Judgement:
 
     def accepted(self, table: Table) -> DataFrame:
         lines = self.records.where(f"file_name = '{table.name}.csv'")
-        exceptions = self.verdicts[table.name].result().where("is_exception = 1")
-        plain = lines.join(exceptions, list(POSITION), "left_anti")
-        repeated = lines.join(exceptions.where("rejection IS NULL"), list(POSITION), "left_semi")
-        return typed_rows(plain.unionByName(repeated.distinct()), table)
+        exceptions = self.verdicts[table.name].result().where("rejection IS NOT NULL OR copies > 1")
+        exceptions = measured(exceptions.selectExpr("file_id AS file", "line_no AS line", "rejection", "first_row"))
+        is_out = F.expr("file_id = file AND line_no = line AND (rejection IS NOT NULL OR row_no != first_row)")
+        return typed_rows(lines.join(exceptions, is_out, "left_anti"), table)
 
     def refused(self) -> DataFrame:
-        reasons = union_all(
-            verdicts.result()
-            .where("is_exception = 1 AND rejection IS NOT NULL")
-            .selectExpr(*POSITION, f"'{name}' AS table_name", "rejection AS reason")
-            for name, verdicts in self.verdicts.items()
+        verdicts = (table.result().selectExpr("first_row AS row_no", "rejection") for table in self.verdicts.values())
+        return self.records.join(measured(union_all(verdicts).dropna()), "row_no").selectExpr(
+            *POSITION, "replace(file_name, '.csv') AS table_name", "rejection AS reason", "line_text"
         )
-        return self.records.join(reasons, list(POSITION)).select(*reasons.columns, "line_text").distinct()
 
 
 def judge_export(lines: DataFrame, *uses: Callable[[Judgement], object]) -> list:
     """Judge all tables side by side, each going on when its parents are done, and run ``uses`` meanwhile."""
-    records = materialize(landed_records(lines, *BUSINESS_TABLES.values()), partition_by="file_name")
+    landed = landed_records(lines, *BUSINESS_TABLES.values())
+    records = materialize(landed.selectExpr("*", "monotonically_increasing_id() AS row_no"), partition_by="file_name")
     judgement, in_thread = Judgement(records, {}), inheritable_thread_target(lines.sparkSession)
 
     def judge(table: Table) -> DataFrame:
-        keys = materialize(check_alone(records.where(f"file_name = '{table.name}.csv'"), table))
+        keys = measured(check_alone(records.where(f"file_name = '{table.name}.csv'"), table))
         accepted_keys = {
             parent: judgement.verdicts[parent].result().where("rejection IS NULL").select(BUSINESS_TABLES[parent].key)
             for parent in {field.parent for field in table.foreign_keys}
         }
-        judged = check_together(keys, table, accepted_keys)
-        # In a folder of their own, the exceptions have a measured size.
-        flagged = judged.selectExpr("*", "int(rejection IS NOT NULL OR copies > 1) AS is_exception")
-        return materialize(flagged, partition_by="is_exception")
+        return materialize(check_together(keys, table, accepted_keys))
 
     with ThreadPoolExecutor(len(BUSINESS_TABLES) + len(uses)) as pool:
         for table in BUSINESS_TABLES.values():

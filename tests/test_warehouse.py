@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from tallyrail.catalog import BUSINESS_TABLES
+from tallyrail.operators import joins
 from tallyrail.plans.analytics import disputes
 from tallyrail.plans.analytics.payments import gmv_by_region
 from tallyrail.plans.warehouse import bootstrap, describe, load, payments_store, quality
@@ -222,7 +223,7 @@ def test_a_month_that_loses_its_payments_is_gone(spark, tmp_path):
 @pytest.mark.parametrize("job", [quality.foreign_key_orphans, quality.cross_row_rule_violations])
 def test_payments_are_read_twice_even_without_broadcasts(no_broadcast, monkeypatch, job):
     frames = []
-    for module in (quality, disputes):
+    for module in (quality, joins):
         monkeypatch.setattr(module, "materialize", lambda frame: frames.append(frame) or materialize(frame))
     frames.append(job(no_broadcast, sample_folder("sf0.001")))
     plans = "".join(frame._jdf.queryExecution().executedPlan().toString() for frame in frames)
