@@ -4,7 +4,7 @@ import re
 import string
 import struct
 from collections.abc import Callable
-from functools import lru_cache, partial
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -19,43 +19,39 @@ from tallyrail.llm.workers import BATCH_BYTES, per_worker, use_small_batches
 
 BYTES_PER_ID = 4
 
-# A plain word is a run of Latin-1 letters and then of punctuation that can't begin a contraction or special token.
-_PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_PLAIN_MARKS = "".join(mark for mark in string.punctuation if mark not in "'<[")
-_PLAIN_WORD = re.compile(f"([{_PLAIN_LETTERS}]+)([{re.escape(_PLAIN_MARKS)}]*)")
-_PROBE = f" One\n\ttwo's.  3 {_PLAIN_LETTERS}{_PLAIN_MARKS} " + " ".join(f"Été{mark}" for mark in _PLAIN_MARKS)
+# A plain word is a run of Latin-1 letters and then of punctuation that can't begin a clitic or a special token.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = "".join(mark for mark in string.punctuation if mark not in "'<[")
+_PLAIN_WORD = f"^[{_LETTERS}]+[{re.escape(_MARKS)}]*$"
+_PROBE = f" One\n\ttwo's.  3 {_LETTERS}{_MARKS} " + " ".join(f"Été{mark}" for mark in _MARKS)
 
 
 def word_encoder(spark: SparkSession, tokenizer_file: str | Path, end_id: int) -> Callable[[Column], Column]:
     """A function from a text column to its ids, followed by ``end_id``. A null text has only that one.
 
-    The tokenizer must drop white space and split letters from punctuation. A text's ids are then those of its words in
-    turn, and each distinct word goes through the ``tokenizers`` library once per worker.
+    The tokenizer must ignore case, drop white space and split letters from punctuation. A text's ids are then those of
+    its words in turn, and each distinct word goes through the ``tokenizers`` library once per worker.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    library = _Library(definition)
-    if library.text_ids(_PROBE) != b"".join(map(library.word_ids, _PROBE.split())):
-        raise ValueError(f"{tokenizer_file} doesn't split at white space and punctuation, so words can't stand alone")
+    trial = _Encoder(definition)
+    if trial.encode(pa.array([_PROBE])).to_pylist() != [trial.encode_whole(_PROBE)]:
+        raise ValueError(f"{tokenizer_file} minds case or white space, so its words can't be encoded one by one")
     use_small_batches(spark)
-    cache = per_worker(spark, _word_ids, definition)
+    encoder = per_worker(spark, _Encoder, definition)
 
     @F.arrow_udf("binary")
     def token_ids(texts: pa.Array) -> pa.Array:
-        encoded, nothing = [], pa.scalar(b"")
-        for part in slices(texts, pc.binary_length(texts), 2 * BATCH_BYTES):
-            words = pc.ascii_split_whitespace(part)
-            ids = pc.binary_join(pa.ListArray.from_arrays(words.offsets, cache().values_of(words.values)), nothing)
-            encoded.append(pc.binary_join_element_wise(ids, _packed([end_id]), nothing))
-        return pa.concat_arrays(encoded)
+        parts = slices(texts, pc.binary_length(texts), 2 * BATCH_BYTES)
+        return pc.binary_join_element_wise(pa.concat_arrays(list(map(encoder().encode, parts))), _packed([end_id]), b"")
 
     return lambda text: token_ids(or_empty(text))
 
 
-class _Library:
-    """The library's tokenizer, with a short cut for plain words.
+class _Encoder:
+    """The library's tokenizer, with a short cut for the letters of plain words.
 
-    Normalizing and splitting cost several times as much as the merges. For a plain word, the first comes down to a
-    table of letters and the second to one cut, so only the merges are left to do.
+    Normalizing and splitting cost more than the merges. For these letters the first comes down to a table and the
+    second is done, so they go straight to the merges, and only once for all the ways to capitalize and punctuate them.
     """
 
     def __init__(self, definition: str):
@@ -63,25 +59,29 @@ class _Library:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-        split = tokenizer.pre_tokenizer.pre_tokenize_str
-        self._spelling = {ord(letter): split(normalize(letter))[0][0] for letter in _PLAIN_LETTERS}
-        self.text_ids = partial(_text_ids, tokenizer)
-        self._merge, self._ending_ids = tokenizer.model.tokenize, lru_cache(1024)(self.text_ids)
+        split, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+        spelling = {ord(letter): split(normalize(letter))[0][0] for letter in _LETTERS}
+        encode = partial(tokenizer.encode, add_special_tokens=False)
 
-    def word_ids(self, word: str) -> bytes:
-        if not (plain := _PLAIN_WORD.fullmatch(word)):
-            return self.text_ids(word)
-        tokens = self._merge(plain[1].translate(self._spelling))
-        return _packed([token.id for token in tokens]) + self._ending_ids(plain[2])
+        def encode_whole(text: str) -> bytes:
+            return _packed(encode(text).ids)
 
+        def encode_stem(letters: str) -> bytes:
+            return _packed([token.id for token in merge(letters.translate(spelling))])
 
-def _text_ids(tokenizer: Tokenizer, text: str) -> bytes:
-    return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
+        self.encode_whole = encode_whole
+        self._stems, self._rests = WordCache(encode_stem, pa.binary()), WordCache(encode_whole, pa.binary())
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts)
+        numbered = words.values.dictionary_encode()
+        distinct = numbered.dictionary
+        is_plain = pc.match_substring_regex(distinct, _PLAIN_WORD)
+        stems = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(distinct, _MARKS)), "")
+        rests = pc.if_else(is_plain, pc.utf8_ltrim(distinct, _LETTERS), distinct)
+        ids = pc.binary_join_element_wise(self._stems.values_of(stems), self._rests.values_of(rests), b"")
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(numbered.indices)), pa.scalar(b""))
 
 
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
-
-
-def _word_ids(definition: str) -> WordCache:
-    return WordCache(_Library(definition).word_ids, pa.binary())
