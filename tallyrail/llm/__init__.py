@@ -3,6 +3,7 @@
 Nothing else in the library depends on this package. Its operators share these rules:
 
 * A null text counts as an empty one, and an empty table gives an empty result with the usual columns.
+* A very long text is processed whole. It and what is derived from it only have to fit into one Spark row.
 * Input columns may have any name. Where an operator adds columns, they replace input columns of the same name.
 * Intermediate tables go to ``spark.checkpoint.dir``, and every random choice is a hash of a seed and the data, so a
   task that runs again after the loss of its executor gives the same rows.

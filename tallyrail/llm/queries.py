@@ -40,7 +40,7 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
 
 
 def is_held_out() -> Column:
-    """A fifth of the documents, from which the language model never learns."""
+    """A fifth of the documents, from which language identification never learns."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
