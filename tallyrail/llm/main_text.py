@@ -7,7 +7,7 @@ moved to those of the element that holds it.
 """
 
 from collections import Counter
-from itertools import accumulate, compress
+from itertools import accumulate, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +45,8 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", sigma: float
 
 def main_text(html: str, sigma: float = SMOOTHING_LINES) -> str:
     lines, blocks = read_page(html)
-    _settle_furniture(lines, blocks)
+    _unmark_wrappers(lines, blocks)
+    _settle_furniture(blocks)
     ratios = np.array([_text_to_tags(line) for line in lines])
     if not ratios.any():
         return ""
@@ -79,20 +80,40 @@ def _text_to_tags(line: Line) -> float:
     return 0.0 if line.block.is_furniture else max(len(line.text) - line.linked, 0) / max(line.tags, 1)
 
 
-def _settle_furniture(lines: list[Line], blocks: list[Element]) -> None:
-    """Pass furniture marks down to the blocks within, but for marks on what wraps the article or its headline.
+def _unmark_wrappers(lines: list[Line], blocks: list[Element]) -> None:
+    """Take the furniture mark off what wraps the article or its headline.
 
-    If the page names its content, by ``main`` or by an ``article`` around the headline, all the rest is furniture.
+    If no article or headline is then in the open, a layout container with most of the text and with furniture of its
+    own is taken to wrap the page.
     """
     text_before = [0, *accumulate(len(line.text) for line in lines)]
+
+    def holds_most(block: Element) -> bool:
+        return block.end - block.first > 2 and 2 * (text_before[block.end] - text_before[block.first]) > text_before[-1]
+
     for tag in ("main", "h1"):
         within_content = False
         for block in _outwards(next((block for block in blocks if block.tag == tag), None)):
-            holds_most = 2 * (text_before[block.end] - text_before[block.first]) > text_before[-1]
-            if within_content or holds_most and block.tag not in FURNITURE_TAGS and block.end - block.first > 2:
+            if within_content or holds_most(block) and block.tag not in FURNITURE_TAGS:
                 block.is_furniture = False
             within_content |= block.tag in _CONTENT_TAGS
 
+    covered = set()
+    for block in blocks:
+        if block.is_furniture or block.parent in covered:
+            covered.add(block)
+        elif block.tag == "h1" or block.tag in _CONTENT_TAGS:
+            return
+    for block, following in pairwise([block for block in blocks if block.is_furniture and block.end > block.first]):
+        if following.end <= block.end and holds_most(block) and block.may_wrap_page():
+            block.is_furniture = False
+
+
+def _settle_furniture(blocks: list[Element]) -> None:
+    """Pass furniture marks down to the blocks within, but for the headings in an article's own header.
+
+    If the page names its content, by ``main`` or by an ``article`` around the headline, all the rest is furniture.
+    """
     content_around, content_headers, named = {}, set(), []
     for block in blocks[1:]:
         content = content_around[block] = block if block.tag in _CONTENT_TAGS else content_around.get(block.parent)

@@ -36,10 +36,12 @@ _FURNITURE_WORDS = frozenset(
 )
 # A class that begins with one of these describes the layout or the topic, as in "has-sidebar" or "tag-cookies".
 _QUALIFIERS = frozenset("category has no tag with without".split())
+# Within a longer name, as in "content-sidebar-wrap" or "nav-open", these may describe a container of the whole page.
+_REGION_WORDS = frozenset("footer header menu nav navbar navigation side sidebar".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# The parser refuses a character reference with thousands of digits. Like any beyond Unicode, it stands for U+FFFD.
-_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+# The parser refuses a character reference with thousands of digits. Eight significant ones are already beyond Unicode.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{100})0*([0-9]{1,8})[0-9]*")
 _CHARACTERS_PER_FEED = 1 << 20
 
 
@@ -54,6 +56,12 @@ class Element:
     end: int = 0
     is_furniture: bool = False
 
+    def may_wrap_page(self) -> bool:
+        """Whether its furniture marks are all of a kind that containers of a whole page bear too."""
+        marks = [words for words in map(_name_words, self.classes.split()) if _is_furniture_name(words)]
+        describe_layout = all(len(words) > 1 and _FURNITURE_WORDS & set(words) <= _REGION_WORDS for words in marks)
+        return describe_layout and (self.tag == "form" or bool(marks) and self.tag not in FURNITURE_TAGS)
+
 
 @dataclass(slots=True)
 class Line:
@@ -68,9 +76,10 @@ class Line:
 def read_page(html: str) -> tuple[list[Line], list[Element]]:
     """The visible lines, and the blocks in page order after one that stands for the whole page.
 
-    Any string can be read: stray end tags are ignored, and open elements end with their parent or with the page.
+    Any string can be read: open elements end with their parent or with the page, and a link at the next one. Stray end
+    tags are ignored, but that of a paragraph breaks the line, as in a browser.
     """
-    reader, html = _LineReader(), _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
+    reader, html = _LineReader(), _OVERLONG_REFERENCE.sub(r"&#\1", html)
     for start in range(0, len(html), _CHARACTERS_PER_FEED):
         reader.feed(html[start : start + _CHARACTERS_PER_FEED])
     reader.close()
@@ -102,6 +111,8 @@ class _LineReader(HTMLParser):
             self._breaks += 1
             if self._breaks > 1 and self._block.tag not in PROSE:
                 self._end_line()
+        elif tag == "a" and self._open and self._open[-1][0] == "a":
+            self._leave("a")
         self._tags += 1
         if tag not in _VOID and tag not in ("html", "head"):
             self._enter(tag, {name: value or "" for name, value in attrs})
@@ -110,6 +121,8 @@ class _LineReader(HTMLParser):
         self._tags += 1
         if self._open_tags[tag]:
             self._leave(tag)
+        elif tag == "p" and not self._is_hidden:
+            self._end_line()
 
     def handle_data(self, data: str) -> None:
         if not self._is_hidden:
@@ -170,8 +183,12 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 def _is_marked_furniture(tag: str, attributes: dict[str, str]) -> bool:
     # The id of a heading is made from its words.
     names = f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}"
-    for name in names.split():
-        words = [word.lower() for word in _NAME_WORD.findall(name)]
-        if not _FURNITURE_WORDS.isdisjoint(words) and _QUALIFIERS.isdisjoint(words[:-1]):
-            return True
-    return attributes.get("role") in _FURNITURE_ROLES
+    return any(map(_is_furniture_name, map(_name_words, names.split()))) or attributes.get("role") in _FURNITURE_ROLES
+
+
+def _name_words(name: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(name)]
+
+
+def _is_furniture_name(words: list[str]) -> bool:
+    return not _FURNITURE_WORDS.isdisjoint(words) and _QUALIFIERS.isdisjoint(words[:-1])

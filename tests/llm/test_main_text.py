@@ -39,6 +39,15 @@ LAYOUTS = {
     "table": f"""<table><tr><td>{LINKS}<td><h1>{TITLE}</h1>{"<br><br>".join(BLOCKS)}<td>{BLURB}
         <tr><td colspan=3>All rights kept</table>""",
     "inside a form": f"<form><nav>{LINKS}</nav><div><h1>{TITLE}</h1>{PARAGRAPHS}</div><footer>{BLURB}</footer></form>",
+    "form without a headline": f"<form><nav>{LINKS}</nav><div><h2>{TITLE}</h2>{PARAGRAPHS}</div></form>",
+    "layout class": f"""<div class="layout-sidebar-right"><div class="menu">{LINKS}</div>
+        <article><h2>{TITLE}</h2>{PARAGRAPHS}</article></div>""",
+    "headline as a logo": f"""<header><h1>Site</h1></header><div class="content-sidebar-wrap">
+        <div><h1>{TITLE}</h1>{PARAGRAPHS}</div><aside><p>{REMARK}</p></aside></div>""",
+    "long sidebar": f"""<div><h1>{TITLE}</h1>{PARAGRAPHS}</div>
+        <div class="sidebar-right"><nav>{LINKS}</nav>{f"<p>{REMARK}</p>" * 30}</div>""",
+    "unclosed link": f'<a href="/">Home<a href="/us">About</a><div><h1>{TITLE}</h1>{PARAGRAPHS}</div>',
+    "stray ends": f"{LINKS}<div><h1>{TITLE}</h1>{'</p>'.join(BLOCKS)}</div>",
     "unclosed": f"<nav>{LINKS}<article><h1>{TITLE}</h1>{''.join(f'<p><b>{block}</span>' for block in BLOCKS)}",
     "in parts": f"""{LINKS}<div><h1>{TITLE}</h1><div class="part"><p>{BLOCKS[0]}<p>{BLOCKS[1]}</div>
         <div class="sponsored">{BLURB}</div><div class="part"><p>{BLOCKS[2]}</div></div>""",
@@ -50,6 +59,15 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]).split("\n\n") == [TITLE, *BLOCKS]
 
 
+@pytest.mark.parametrize("wrapper", ["div class=comments-wrap", "div class=sidebar", "form class=signup", "footer"])
+def test_a_page_of_nothing_but_furniture_is_empty(wrapper):
+    assert main_text(f"<{wrapper}><nav>{LINKS}</nav>{PARAGRAPHS}") == ""
+
+
+def test_references_of_any_length():
+    assert main_text(f"<p>&#{'0' * 5000}65; &#{'7' * 5000}; &#{'0' * 5000};") == "A \ufffd \ufffd"
+
+
 def test_references_white_space_and_unread_content():
     page = """<p>A&nbsp;&amp;\n\t<i>b</i>c&#33;<br>d <script>x = "</p>";</script><!-- no --><span hidden>no</span>
         <a href="/">e</a></p><style>p {}</style><pre> f\n  g </pre><div style="display: none"><p>no</p></div>"""
