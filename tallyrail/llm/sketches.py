@@ -44,10 +44,14 @@ def merge(left: Column, right: Column, k: int = SKETCH_SIZE) -> Column:
 def merge_by(parts: DataFrame, by: Sequence[str], sketch_column: str = "sketch", k: int = SKETCH_SIZE) -> DataFrame:
     """One merged sketch per value of the columns ``by``, such as the book of a chapter or the source of a document.
 
-    A task sends at most ``k`` hashes per group, so a group may be of any size. Null sketches count as empty.
+    Each input partition is first merged on its own, and Spark drops all but its ``k`` smallest distinct hashes per
+    group before the shuffle. So a group may be of any size. Null sketches count as empty, and null is a group too.
     """
-    hashes = parts.select(F.struct(*map(column, by)).alias("whole"), F.explode_outer(column(sketch_column)).alias("h"))
-    smallest = top_per_group(hashes.distinct(), ["whole"], "h NULLS LAST", k)
+    whole, part = F.struct(*map(column, by)).alias("whole"), F.spark_partition_id().alias("part")
+    hashes = parts.select(whole, part, column(sketch_column).alias("h")).withColumn("h", F.explode_outer("h"))
+    ranked = hashes.selectExpr("*", "dense_rank() OVER (PARTITION BY whole, part ORDER BY h NULLS LAST) AS place")
+    candidates = ranked.where(f"place <= {k}").select("whole", "h").distinct()
+    smallest = top_per_group(candidates, ["whole"], "h NULLS LAST", k)
     merged = smallest.groupBy("whole").agg(F.sort_array(F.collect_list("h")).alias("merged"))
     return merged.select("whole.*", F.col("merged").alias(sketch_column))
 

@@ -52,3 +52,10 @@ def kept_clashing_columns(row: dict) -> bool:
 
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def most_rows_shuffled(collected: DataFrame) -> float:
+    """The rows in the largest shuffle of a frame that has been collected."""
+    jvm = collected.sparkSession._jvm
+    plan = jvm.PythonSQLUtils.explainString(collected._jdf.queryExecution(), "formatted")
+    return max(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", plan)))
