@@ -20,7 +20,7 @@ from tallyrail.operators.frames import collect_at_most, literal_frame, union_all
 from tallyrail.operators.joins import lookup
 from tallyrail.sources.scratch import materialize
 
-Source = str | None
+Source = str | int | None
 
 # Weights are settings, one per source. More sources than this are taken for a wrong column, and raise an error.
 MAX_SOURCES = 200_000
@@ -101,7 +101,8 @@ def _targets(sized: DataFrame, weights: Mapping[Source, float], budgets: list[fl
         for source, target in share_budget(sizes, weights, Fraction(budget) * sum(sizes.values()), max_epochs).items():
             epochs, wanted = divmod(target, sizes[source] or 1)
             rows.append(({"source": source}, budget, sizes[source], float(target), epochs, float(wanted)))
-    schema = "origin struct<source:string>, budget double, source_size bigint, target double, epochs int, wanted double"
+    origin = sized.schema["origin"].dataType.simpleString()
+    schema = f"origin {origin}, budget double, source_size bigint, target double, epochs int, wanted double"
     return literal_frame(sized.sparkSession, rows, schema)
 
 

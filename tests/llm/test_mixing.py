@@ -59,5 +59,11 @@ def test_the_mix_drops_and_repeats_whole_rows(spark):
         mixer.mix(0.5)
 
 
+def test_sources_may_be_numbers(spark):
+    docs = spark.range(100).selectExpr("id AS doc_id", "int(id % 2) AS cluster")
+    mixer = Mixer(docs, F.lit(1), rotating_weights(docs, (3, 1), "cluster"), [1.0], source_column="cluster")
+    assert Counter(row.cluster for row in mixer.mix(1.0).collect()) == {0: 75, 1: 25}
+
+
 def test_empty_table(spark):
     assert Mixer(documents(spark, []), word_count(F.col("text")), {}, [1.5]).copies(1.5).count() == 0
