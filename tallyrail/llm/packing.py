@@ -3,6 +3,8 @@
 Short documents don't need a long window, and attention costs the square of a piece's length. So each document goes to
 the shortest tier that holds it, gaps in long windows are filled from the shorter tiers, and sequences of one tier and
 of like cost form a training step (after Yao et al., "Hierarchical Balance Packing", 2025).
+
+Sequences and steps are planned from lengths alone. Token ids wait in a stored table, and move once to meet the plan.
 """
 
 from bisect import bisect_left, bisect_right, insort
@@ -10,26 +12,25 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyrail.llm.columns import column, let, or_empty
 from tallyrail.llm.token_ids import BYTES_PER_ID
-from tallyrail.llm.workers import release_memory
 from tallyrail.operators.sequences import Sequences
 from tallyrail.sources.scratch import materialize
 
 TIERS = (512, 1024, 2048)
-POOL_BYTES = 4 << 20
-# What a row weighs in a pool besides its text. It bounds the number of tiny documents there.
-_ROW_BYTES = 64
+POOL_SIZE = 8192
+RANKS = 8
+TOKENS_PER_RANK = 4096
 _SEQUENCE_BITS = 24
 # Costs are compared in this many classes per tier, which also bounds the table of classes that is broadcast.
 _COST_CLASSES = 256
 _SLICES_PER_CLASS = 128
-_PACKED = "start bigint, length bigint, sequence_id bigint, offset bigint, context int, token_ids binary"
+_PLANNED = ("chunk", "skipped", "length", "sequence_id", "offset", "context")
 
 
 class Piece(NamedTuple):
@@ -45,46 +46,67 @@ def pack_documents(
     encode: Callable[[Column], Column],
     tiers: Sequence[int] = TIERS,
     *,
-    pool_bytes: int = POOL_BYTES,
+    ranks: int = RANKS,
+    tokens_per_rank: int = TOKENS_PER_RANK,
+    pool_size: int = POOL_SIZE,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence. ``encode`` gives a text's ids, four bytes each.
 
-    A piece has ``doc_id``, ``occurrence``, ``doc_tokens``, ``start``, ``length`` and ``token_ids``, and lies at
-    ``offset`` in the sequence ``sequence_id``, whose tier is ``context``. Pieces are dealt by hash to pools of about
-    ``pool_bytes`` of text, after long documents have been cut, so no document or source can overload a task. Every
-    sequence but the last of a pool is exactly full.
+    A piece has ``doc_id``, ``occurrence``, ``doc_tokens``, ``start``, ``length`` and ``token_ids``. It lies at
+    ``offset`` in the sequence ``sequence_id``, which has the tier ``context`` and the ``step`` and ``rank`` that
+    :func:`balance_steps` gives it. Documents are first cut into chunks no longer than the longest tier. These are dealt
+    by hash to pools of about ``pool_size``, so no document or source can overload a task. Every sequence but the last
+    of a pool is exactly full.
 
     Each row is packed on its own, null ids and texts included; ``occurrence`` tells repeated rows apart. The same input
-    partitions give the same result.
+    partitions, in the same order, give the same result.
     """
     tiers = sorted(tiers)
-    if not tiers or tiers[0] < 1:
-        raise ValueError("Give at least one tier, each of a positive size")
+    if not tiers or min(tiers[0], ranks, tokens_per_rank) < 1:
+        raise ValueError("Give at least one tier, and positive numbers for tiers, ranks and tokens per rank")
+    if not 0 < pool_size < 1 << _SEQUENCE_BITS - 1:
+        raise ValueError(f"The pool size must be positive and below {1 << _SEQUENCE_BITS - 1}")
     rows = docs.select(column(id_column).alias("doc_id"), or_empty(column(text_column)).alias("text"))
-    pools = 1 + (rows.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 0) // pool_bytes
+    chunks = _store_chunks(rows, encode, tiers[-1])
+    plan = materialize(balance_steps(_plan_pieces(chunks, tiers, pool_size), ranks, tokens_per_rank))
+    return chunks.join(plan, "chunk").selectExpr(
+        *("doc_id", "occurrence", "doc_tokens", "start + skipped AS start", "length"),
+        *("sequence_id", "offset", "int(context) AS context", "step", "rank"),
+        f"substring(token_ids, int(skipped * {BYTES_PER_ID} + 1), int(length * {BYTES_PER_ID})) AS token_ids",
+    )
 
-    # Sorting first gives a task that runs again the same numbers, in whatever order its rows arrive.
-    numbered = rows.sortWithinPartitions("doc_id", "text").withColumn("occurrence", F.monotonically_increasing_id())
-    encoded = numbered.select("doc_id", "occurrence", encode(F.col("text")).alias("ids"))
-    cut = encoded.select("doc_id", "occurrence", F.inline(let(F.col("ids"), lambda ids: _cut(ids, tiers[-1]))))
-    pooled = cut.withColumn("pool", F.pmod(F.xxhash64("occurrence", "start"), F.lit(pools)))
-    schema = StructType([*pooled.select("doc_id", "occurrence", "doc_tokens").schema, *StructType.fromDDL(_PACKED)])
 
-    def pack(pool: pa.Table) -> pa.Table:
-        release_memory()
-        return _pack_pool(pool, tiers)
+def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
+    """What a trainer reads: one row per sequence of :func:`pack_documents`, with ``token_ids`` padded to its context.
 
-    return pooled.groupBy("pool").applyInArrow(pack, schema)
+    ``doc_ids`` and ``lengths`` list the pieces in order, which gives the attention mask. A step's sequences lie
+    together in one partition, by rank. No group holds more pieces than its context has tokens.
+    """
+    place = ("context", "step", "rank", "sequence_id")
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids")))
+    sequences = (
+        pieces.repartition("context", "step")
+        .groupBy(*place)
+        .agg(in_order.alias("pieces"), (F.col("context") - F.sum("length")).cast("int").alias("gap"))
+    )
+    ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda so_far, part: F.concat(so_far, part))
+    padding = F.unhex(F.repeat(F.lit(pad_id.to_bytes(BYTES_PER_ID, "little").hex()), "gap"))
+    return sequences.select(
+        *place,
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.length").alias("lengths"),
+        F.concat(ids, padding).alias("token_ids"),
+    ).sortWithinPartitions(*place)
 
 
-def balance_steps(pieces: DataFrame, ranks: int = 8, tokens_per_rank: int = 4096) -> DataFrame:
+def balance_steps(pieces: DataFrame, ranks: int = RANKS, tokens_per_rank: int = TOKENS_PER_RANK) -> DataFrame:
     """Add each piece's training ``step``, counted from 0 within its ``context``, and its data-parallel ``rank``.
 
     The sequences of a tier are lined up by attention cost, the sum of their pieces' squared lengths. Neighbours form a
     step and are dealt to the ranks back and forth, so that no rank waits for another. Only a tier's last step can be
-    short. The pieces are stored first, so drop ``token_ids`` beforehand if they aren't needed.
+    short.
     """
     pieces = materialize(pieces.drop("step", "rank"))
     cost = F.sum(F.col("length") * F.col("length")) / F.pow("context", 2)
@@ -156,31 +178,42 @@ class _Shelf:
         return self.lengths[max(fitting - 1, 0)]
 
 
+def _store_chunks(rows: DataFrame, encode: Callable[[Column], Column], longest: int) -> DataFrame:
+    """The only pass over the texts. Storing it fixes the row numbers, and no lost executor has them encoded again."""
+    row_no = F.monotonically_increasing_id()
+    encoded = rows.select("doc_id", row_no.alias("occurrence"), encode(F.col("text")).alias("ids"))
+    cut = encoded.select("doc_id", "occurrence", F.inline(let(F.col("ids"), lambda ids: _cut(ids, longest))))
+    return materialize(cut.withColumn("chunk", row_no))
+
+
 def _cut(ids: Column, longest: int) -> Column:
     doc_tokens = (F.octet_length(ids) / BYTES_PER_ID).cast("long")
 
-    def piece(start: Column) -> Column:
+    def chunk(start: Column) -> Column:
         part = F.substring(ids, (start * BYTES_PER_ID + 1).cast("int"), longest * BYTES_PER_ID)
         return F.struct(doc_tokens.alias("doc_tokens"), start.alias("start"), part.alias("token_ids"))
 
     starts = F.sequence(F.lit(0).cast("long"), doc_tokens - 1, F.lit(longest).cast("long"))
-    return F.when(doc_tokens > 0, F.transform(starts, piece))
+    return F.when(doc_tokens > 0, F.transform(starts, chunk))
+
+
+def _plan_pieces(chunks: DataFrame, tiers: Sequence[int], pool_size: int) -> DataFrame:
+    """Which tokens of each chunk lie where. No token id is read."""
+    pools = 1 + chunks.count() // pool_size
+    pooled = chunks.selectExpr(
+        "chunk", f"least(doc_tokens - start, {tiers[-1]}) AS length", f"pmod(xxhash64(chunk), {pools}) AS pool"
+    )
+    schema = ", ".join(f"{name} bigint" for name in _PLANNED)
+    return pooled.groupBy("pool").applyInArrow(lambda pool: _plan_pool(pool, tiers), schema)
 
 
-def _pack_pool(pool: pa.Table, tiers: Sequence[int]) -> pa.Table:
-    pool = pool.sort_by([("occurrence", "ascending"), ("start", "ascending")])
-    ids, starts = pool["token_ids"].to_pylist(), pool["start"].to_pylist()
-    planned = plan_sequences([len(part) // BYTES_PER_ID for part in ids], tiers)
-    rows, packed = [], []
-    for sequence_id, (context, pieces) in enumerate(planned, pool["pool"][0].as_py() << _SEQUENCE_BITS):
+def _plan_pool(pool: pa.Table, tiers: Sequence[int]) -> pa.Table:
+    pool = pool.sort_by("chunk")
+    chunks, sequences = pool["chunk"].to_pylist(), plan_sequences(pool["length"].to_pylist(), tiers)
+    planned = []
+    for sequence_id, (context, pieces) in enumerate(sequences, pool["pool"][0].as_py() << _SEQUENCE_BITS):
         offset = 0
         for row, skipped, length in pieces:
-            part = ids[row][skipped * BYTES_PER_ID : (skipped + length) * BYTES_PER_ID]
-            rows.append(row)
-            packed.append((starts[row] + skipped, length, sequence_id, offset, context, part))
+            planned.append((chunks[row], skipped, length, sequence_id, offset, context))
             offset += length
-    result = pool.select(["doc_id", "occurrence", "doc_tokens"]).take(rows)
-    names = ("start", "length", "sequence_id", "offset", "context", "token_ids")
-    for name, values in zip(names, zip(*packed)):
-        result = result.append_column(name, pa.array(values, pa.int32() if name == "context" else None))
-    return result
+    return pa.table(list(np.array(planned, np.int64).T), list(_PLANNED))

@@ -11,7 +11,7 @@ from tallyrail.llm.exact_dedup import DigestIndex, find_exact_copies
 from tallyrail.llm.language import LanguageModel, identify_languages, train_language_model
 from tallyrail.llm.main_text import extract_main_text
 from tallyrail.llm.mixing import Mixer, rotating_weights
-from tallyrail.llm.packing import balance_steps, pack_documents
+from tallyrail.llm.packing import pack_documents
 from tallyrail.llm.sharding import shuffle_into_shards
 from tallyrail.llm.simhash import find_near_copies
 from tallyrail.llm.token_counts import count_tokens
@@ -52,12 +52,13 @@ def plan_mix(docs: DataFrame, size: Column) -> Mixer:
     return Mixer(docs, size, rotating_weights(docs, SOURCE_WEIGHTS), [MIX_BUDGET])
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies, with a checksum in place of its ids, and its step and rank."""
+def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each piece of each document with its place, its step and rank, its token ids and their checksum."""
     encode = word_encoder(docs.sparkSession, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
-    pieces = pack_documents(docs, encode).withColumn("ids_crc32", F.crc32("token_ids"))
-    listed = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "occurrence", "context")
-    return balance_steps(pieces.select(*listed))
+    return pack_documents(docs, encode).select(
+        *("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"),
+        *("occurrence", "context", "step", "rank", "token_ids"),
+    )
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,8 +77,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """All documents packed into sequences of 512, 1024 or 2048 tokens."""
-    return packing_manifest(read_table(spark, folder, "documents"), tokenizer_dir)
+    """All documents packed into sequences of 512, 1024 or 2048 tokens, with a checksum in place of a piece's ids."""
+    return pack_for_training(read_table(spark, folder, "documents"), tokenizer_dir).drop("token_ids")
 
 
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyrail.llm.packing import Piece, balance_steps, pack_documents, plan_sequences
+from tallyrail.llm.packing import Piece, assemble_sequences, balance_steps, pack_documents, plan_sequences
 from tallyrail.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, tokenizer_file
 from tallyrail.llm.token_ids import word_encoder
 from tallyrail.operators.frames import literal_frame
-from tests.llm.corpus import documents, odd_texts, with_clashing_columns
+from tests.llm.corpus import documents, odd_texts, plan_of, prose, with_clashing_columns
 from tests.support import records
 
 
@@ -49,7 +49,7 @@ def test_most_documents_stay_whole():
 def test_pieces_give_back_every_row_and_fill_their_sequences(spark, encode):
     texts = odd_texts()
     docs = with_clashing_columns(documents(spark, texts)).withColumn("doc_id", F.nullif("doc_id", F.lit(0)))
-    pieces = records(pack_documents(docs.union(docs), encode, (64, 256, 128), pool_bytes=200_000))
+    pieces = records(pack_documents(docs.union(docs), encode, (64, 256, 128), pool_size=400))
 
     library = Tokenizer.from_file(str(tokenizer_file(PACKING_TOKENIZER)))
     rows = grouped(pieces, "doc_id", "occurrence")
@@ -67,6 +67,26 @@ def test_pieces_give_back_every_row_and_fill_their_sequences(spark, encode):
     assert {context for _, context in sequences} == {64, 128, 256}
 
 
+def test_assembled_sequences_hold_their_pieces_in_order_and_then_padding(spark, encode):
+    draw = random.Random(18)
+    texts = [None, "", *(prose(draw, draw.randint(1, 60)) for _ in range(200))]
+    packed = pack_documents(documents(spark, texts), encode, (32, 64), ranks=2, tokens_per_rank=64, pool_size=100)
+    pieces, sequences = grouped(records(packed), "sequence_id"), records(assemble_sequences(packed, pad_id=70_000))
+    assert sorted((sequence["sequence_id"],) for sequence in sequences) == sorted(pieces)
+    for sequence in sequences:
+        own = sorted(pieces[sequence["sequence_id"],], key=lambda piece: piece["offset"])
+        ids = np.frombuffer(b"".join(piece["token_ids"] for piece in own), "<u4").tolist()
+        assert np.frombuffer(sequence["token_ids"], "<u4").tolist() == ids + [70_000] * (sequence["context"] - len(ids))
+        assert list(zip(sequence["doc_ids"], sequence["lengths"])) == [(one["doc_id"], one["length"]) for one in own]
+    assert any(sum(sequence["lengths"]) < sequence["context"] for sequence in sequences)
+
+
+def test_token_ids_are_shuffled_once_and_never_meet_python_again(no_broadcast, encode):
+    plan = plan_of(pack_documents(documents(no_broadcast, ["kalo minu"] * 3), encode))
+    assert plan.count("Exchange") == plan.count("Exchange hashpartitioning(chunk") == 2
+    assert "Arrow" not in plan
+
+
 def test_words_encoded_one_by_one_equal_the_library(spark, encode):
     draw = random.Random(17)
     # Random jumbles of letters, marks and spaces, made up for this test.
@@ -97,4 +117,5 @@ def test_a_tokenizer_that_keeps_white_space_is_refused(spark):
 
 
 def test_empty_table(spark, encode):
-    assert balance_steps(pack_documents(documents(spark, []), encode)).count() == 0
+    pieces = pack_documents(documents(spark, []), encode)
+    assert balance_steps(pieces).count() == assemble_sequences(pieces).count() == 0
