@@ -19,14 +19,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/tallyrail/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: str | None = None, compression: str | None = None) -> DataFrame:
     """Write a frame to the shared folder and read it back.
 
     This cuts the lineage like a reliable checkpoint. Unlike one, it computes the frame once, lets later readers prune
     columns and partitions, and gives the optimizer a measured size. The new folder goes when the application ends.
     """
     path = scratch_path(frame.sparkSession, "stage")
-    frame.write.parquet(path, partitionBy=partition_by)
+    frame.write.parquet(path, partitionBy=partition_by, compression=compression)
     Location(frame.sparkSession, path).remove_at_exit()
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
