@@ -183,7 +183,8 @@ def _store_chunks(rows: DataFrame, encode: Callable[[Column], Column], longest:
     row_no = F.monotonically_increasing_id()
     encoded = rows.select("doc_id", row_no.alias("occurrence"), encode(F.col("text")).alias("ids"))
     cut = encoded.select("doc_id", "occurrence", F.inline(let(F.col("ids"), lambda ids: _cut(ids, longest))))
-    return materialize(cut.withColumn("chunk", row_no))
+    # The high bytes of the ids hardly vary, which only a codec with entropy coding makes use of.
+    return materialize(cut.withColumn("chunk", row_no), compression="zstd")
 
 
 def _cut(ids: Column, longest: int) -> Column:
