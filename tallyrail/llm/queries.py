@@ -1,4 +1,4 @@
-"""The corpus operators with their production settings, applied to the tables ``documents`` and ``pages``."""
+"""The corpus operators with their production settings, applied to ``documents``, ``pages`` and ``embeddings``."""
 
 import os
 from pathlib import Path
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyrail.llm.columns import or_empty, word_count
 from tallyrail.llm.exact_dedup import DigestIndex, find_exact_copies
 from tallyrail.llm.language import LanguageModel, identify_languages, train_language_model
+from tallyrail.llm.line_dedup import LineIndex
 from tallyrail.llm.main_text import extract_main_text
 from tallyrail.llm.mixing import Mixer, rotating_weights
 from tallyrail.llm.packing import pack_documents
@@ -16,7 +17,9 @@ from tallyrail.llm.sharding import shuffle_into_shards
 from tallyrail.llm.simhash import find_near_copies
 from tallyrail.llm.token_counts import count_tokens
 from tallyrail.llm.token_ids import word_encoder
+from tallyrail.llm.vector_codes import compress_vectors
 from tallyrail.operators.frames import spread
+from tallyrail.operators.joins import lookup, measured
 from tallyrail.sources.scratch import materialize
 
 SHARDS = 8
@@ -120,3 +123,20 @@ def exact_copy_groups(spark: SparkSession, folder: str, index: str | None = None
     with DigestIndex(spark, index) as digests:
         verdicts = find_exact_copies(read_table(spark, folder, "documents"), digests, increments=INDEX_INCREMENTS)
     return verdicts.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's eight-byte code and the error that it leaves, alone and summed over the embedding's label."""
+    embeddings = read_table(spark, folder, "embeddings").select("vec_id", "embedding", F.struct("label").alias("label"))
+    coded, codebooks = compress_vectors(embeddings)
+    coded = materialize(coded)
+    by_label = measured(coded.groupBy("label").agg(F.sum("error").alias("label_error")))
+    return lookup(coded, by_label, "label", spread_by=["vec_id"]).selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{codebooks.sha256()}' AS codebooks_sha256"
+    )
+
+
+def common_line_losses(spark: SparkSession, folder: str, index: str | None = None) -> DataFrame:
+    """How many lines each document loses to others, and a digest of the rest. ``index`` has the earlier deliveries."""
+    cleaned = LineIndex(spark, index).clean(read_table(spark, folder, "documents"), insert=True)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
