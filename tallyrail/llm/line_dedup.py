@@ -91,7 +91,8 @@ class LineIndex:
 
         key, numbers, split = (f"_{uuid.uuid4().hex}" for _ in range(3))
         text = or_empty(column(text_column))
-        marked = docs.withColumn(key, document_key(id_column, text_column)).join(dropped.toDF(key, numbers), key, "left")
+        keyed = docs.withColumn(key, document_key(id_column, text_column))
+        marked = keyed.join(dropped.toDF(key, numbers), key, "left")
         results = {
             text_column: F.when(F.isnull(numbers), text).otherwise(_join_others(F.col(split), F.col(numbers))),
             "n_lines": F.size(split).cast("long"),
