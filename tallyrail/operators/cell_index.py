@@ -14,15 +14,13 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyrail.functions.expressions import named
 from tallyrail.functions.matrices import directions, to_lists, to_matrix, to_packed
 from tallyrail.operators.clustering import Cells, draw_directions, fit_cells, max_cells, most_similar
 from tallyrail.operators.frames import literal_frame
-from tallyrail.operators.nearest import Matcher, Vectors, best_hits
+from tallyrail.operators.nearest import Matcher, Vectors, best_hits, stage_usable
 from tallyrail.session import run_together
-from tallyrail.sources.scratch import materialize
 from tallyrail.sources.stored import Versions
 
 MAX_SHELVES = 4096
@@ -124,7 +122,7 @@ class CellIndex:
         ``target``, searches probe by default as many cells as it was measured to take.
         """
         spark = vectors.rows.sparkSession
-        vectors, n = _stage_usable(vectors)
+        vectors, n = stage_usable(vectors)
         n_cells, n_trials = math.ceil(cells_for(n)), target.trials if target else 0
         if n_cells > max_cells(vectors.dimensions):
             raise ValueError(f"The centres of {n_cells} cells are too many to broadcast; ask for fewer")
@@ -209,21 +207,6 @@ def _send_to_shards(queries: Vectors, route: Callable[[pa.RecordBatch], Iterator
     return routed.selectExpr("* EXCEPT (shards)", "explode(shards) AS shard")
 
 
-def _stage_usable(vectors: Vectors) -> tuple[Vectors, int]:
-    """Store the usable vectors, since clustering reads them several times, and count them on the way."""
-    dimensions = vectors.dimensions
-
-    def usable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, matrix = directions(batch, dimensions)
-            yield from pa.table({"id": rows["id"], "vector": to_packed(matrix)}).to_batches()
-
-    counter = Observation()
-    packed = vectors.map_batches(usable, f"id {vectors.id_type}, vector binary")
-    stored = materialize(packed.observe(counter, *named(n="count(*)")))
-    return Vectors(stored, dimensions, vectors.block_bytes), counter.get.get("n", 0)
-
-
 def _members(vectors: Vectors, cells: Cells, layout: Layout, schema: str) -> DataFrame:
     spark, dimensions = vectors.rows.sparkSession, vectors.dimensions
     shared_anchors, shared_layout = spark.sparkContext.broadcast(cells.anchors), layout.share(spark)

@@ -12,11 +12,13 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Observation
 
 from tallyrail.functions.embedding import Embedder
+from tallyrail.functions.expressions import named
 from tallyrail.functions.matrices import best_matches, directions, to_packed
 from tallyrail.operators.duplicates import top_per_group
+from tallyrail.sources.scratch import materialize
 
 # The most vector data that is broadcast, or that one side of a tile holds.
 BLOCK_BYTES = 32 << 20
@@ -84,6 +86,21 @@ class TextVectors(Vectors):
         return self.texts.mapInArrow(embed_and_work, schema)
 
 
+def stage_usable(vectors: Vectors) -> tuple[Vectors, int]:
+    """The usable vectors at unit length, stored for work that reads them several times, and their number."""
+    dimensions = vectors.dimensions
+
+    def usable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, matrix = directions(batch, dimensions)
+            yield from pa.table({"id": rows["id"], "vector": to_packed(matrix)}).to_batches()
+
+    counter = Observation()
+    packed = vectors.map_batches(usable, f"id {vectors.id_type}, vector binary")
+    stored = materialize(packed.observe(counter, *named(n="count(*)")))
+    return Vectors(stored, dimensions, vectors.block_bytes), counter.get.get("n", 0)
+
+
 def _everything(queries: pa.Table, _: np.ndarray, corpus: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
     return [(np.arange(len(queries)), np.arange(len(corpus)))]
 

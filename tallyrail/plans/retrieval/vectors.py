@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyrail.operators.cell_index import CellIndex, RecallTarget
-from tallyrail.operators.clustering import max_cells
+from tallyrail.operators.cell_index import CellIndex
 from tallyrail.operators.nearest import Vectors, nearest_others
+from tallyrail.operators.neighbor_graph import TRIALS, neighbor_graph
 from tallyrail.sources.scratch import scratch_path
 from tallyrail.sources.tables import Tables
 
 DIMENSIONS = 64
 NEIGHBORS = 8
-TARGET_RECALL = 0.78
+TARGET_RECALL = 0.9
 MAX_MISPLACED = 0.09
 
 
@@ -20,18 +20,11 @@ def vector_neighbors_exact(spark: SparkSession, folder: str, k: int = NEIGHBORS)
 
 
 def vector_neighbors_approx(
-    spark: SparkSession, folder: str, output: str | None = None, k: int = NEIGHBORS, trials: int = 256
+    spark: SparkSession, folder: str, k: int = NEIGHBORS, recall: float = TARGET_RECALL, trials: int = TRIALS
 ) -> DataFrame:
-    """Close neighbours of each embedding, looked for only in the cells nearest to it."""
-    vectors, output = _embeddings(spark, folder), output or scratch_path(spark, "vector-index")
-    index = CellIndex.build(
-        vectors.first_copies(k + 1),
-        output,
-        cells_for=_search_cells,
-        max_misplaced=MAX_MISPLACED,
-        target=RecallTarget(TARGET_RECALL, k, trials=trials),
-    )
-    return index.search(vectors, k, others_only=True).withColumnRenamed("query_id", "vec_id")
+    """Close neighbours of each embedding, from a graph that is refined until it holds this share of the true ones."""
+    graph = neighbor_graph(_embeddings(spark, folder), k, recall, trials=trials)
+    return graph.neighbors.withColumnRenamed("query_id", "vec_id")
 
 
 def vector_index_cells(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -41,10 +34,5 @@ def vector_index_cells(spark: SparkSession, folder: str, output: str | None = No
     return index.members().selectExpr("id AS vec_id", "cell_id", "centre_similarity")
 
 
-def _search_cells(n: int) -> float:
-    """Small, settled cells reach the recall with fewer vectors probed. Their number affects only that cost."""
-    return min(n ** (2 / 3), max_cells(DIMENSIONS))
-
-
 def _embeddings(spark: SparkSession, folder: str) -> Vectors:
     return Vectors.of(Tables(spark, folder).landed("embeddings"), "vec_id", "embedding", DIMENSIONS)

@@ -97,7 +97,7 @@ def test_index_without_a_usable_query(spark, points, tmp_path):
 def test_approximate_neighbours_find_most_true_ones(spark):
     folder = sample_folder("sf0.1")
     exact = tuples(vectors.vector_neighbors_exact(spark, folder))
-    assert 0.7 <= recall(tuples(vectors.vector_neighbors_approx(spark, folder)), exact) < 1
+    assert 0.9 <= recall(tuples(vectors.vector_neighbors_approx(spark, folder)), exact) < 1
 
 
 def test_approximate_corpus_search_finds_most_true_hits_and_reuses_its_index(spark, tmp_path):
@@ -116,19 +116,6 @@ def test_a_changed_corpus_is_indexed_anew(spark, tmp_path):
         assert corpus.corpus_search_approx(spark, folder, output).count() == doc_id
 
 
-def test_a_larger_index_probes_a_smaller_share_and_keeps_its_recall(spark, tmp_path):
-    shares = []
-    for n in (2000, 20_000):
-        unit = np.random.default_rng(n).normal(size=(n, 64))
-        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-        folder = add_rows(tmp_path / str(n), "embeddings", pa.table({"vec_id": range(n), "embedding": list(unit)}))
-        found = vectors.vector_neighbors_approx(spark, folder, f"{folder}/index").where("vec_id < 1000").toArrow()
-        eighth = np.partition(unit[:1000] @ unit.T, -9, axis=1)[:, -9]
-        assert np.sum(found["similarity"].to_numpy() >= eighth[found["vec_id"].to_numpy()] - 1e-9) >= 0.7 * 8000
-        shares.append(CellIndex(spark, f"{folder}/index").probed_share)
-    assert shares[1] < 0.75 * shares[0] < 0.25
-
-
 def test_too_many_cells_are_an_error(spark, points, tmp_path, monkeypatch):
     monkeypatch.setattr("tallyrail.operators.clustering.MAX_CENTRE_BYTES", 64)
     with pytest.raises(ValueError, match="too many to broadcast"):
