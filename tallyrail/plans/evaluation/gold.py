@@ -40,7 +40,7 @@ def run_gold(sandbox: Sandbox, statements: DataFrame, results: str, render: Call
         result_id = f"r{uuid.uuid4().hex}"
         try:
             with sandbox.running():
-                result = number_columns(sandbox.query(row.masked, row.local_tables))
+                result = number_columns(sandbox.query(row.masked))
                 tally = result.groupBy(*named(row_text=render(result.schema))).agg(*named(n_times="count(*)"))
                 tally.write.parquet(f"{results}/result_id={result_id}")
         except StatementError as error:

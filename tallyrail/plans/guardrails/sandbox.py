@@ -3,7 +3,7 @@
 import re
 import threading
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 from functools import cache
@@ -11,10 +11,12 @@ from functools import cache
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, Row
-from pyspark.sql.types import AnsiIntervalType, CalendarIntervalType
 
 from tallyrail.catalog import AS_OF, BUSINESS_TABLES, Table
+from tallyrail.plans.guardrails.allow_list import check_plan
+from tallyrail.plans.guardrails.analyzed import FAMILIES, Step, family_of, read_plan
 from tallyrail.plans.guardrails.dialect import StatementError, UnsupportedStatement, to_spark_sql
+from tallyrail.plans.guardrails.type_rules import apply_type_rules
 from tallyrail.session import concurrently
 from tallyrail.sources.scratch import scratch_path
 from tallyrail.sources.stored import StoredTable
@@ -22,6 +24,10 @@ from tallyrail.sources.tables import Tables
 
 _SETTINGS = {
     "spark.sql.ansi.enabled": "true",
+    # Sums and products of numerics are exact or else fail, and 2.5e0 is a numeric, all as in PostgreSQL.
+    "spark.sql.decimalOperations.allowPrecisionLoss": "false",
+    "spark.sql.legacy.decimal.retainFractionDigitsOnTruncate": "true",
+    "spark.sql.legacy.exponentLiteralAsDecimal.enabled": "true",
     "spark.sql.lateralColumnAlias.enableImplicitResolution": "false",
     "spark.sql.runSQLOnFiles": "false",
     "spark.sql.variable.substitute": "false",
@@ -30,7 +36,8 @@ _SETTINGS = {
 }
 _INHERITED = ("spark.checkpoint.dir", "spark.sql.shuffle.partitions", "spark.sql.autoBroadcastJoinThreshold")
 _READS_WORTH_STORING = 4
-_RELATION = re.compile(r"'UnresolvedRelation \[(.*?)\], \[", re.S)
+_RESULT_FAMILIES = set(FAMILIES.values()) - {"interval"}
+_CAST = "org.apache.spark.sql.catalyst.expressions.Cast"
 # Ways to read a column without spelling its name: a star, a quoted name, or a list of new names after a table.
 _READS_UNNAMED = re.compile(
     rf"""(?:select|distinct|all|[,.]) ?\*|"|\b(?:natural|table)\b|\b(?:{"|".join(BUSINESS_TABLES)}) (?:as )?\w+ ?\("""
@@ -56,7 +63,8 @@ class Sandbox:
         for name, value in (inherited | _SETTINGS).items():
             if value not in (None, self.spark.conf.get(name, None)):
                 self.spark.conf.set(name, value)
-        self.has_function = cache(self.spark.catalog.functionExists)
+        self._has_function = cache(self.spark.catalog.functionExists)
+        self._written_cast = getattr(self.spark._jvm, _CAST).USER_SPECIFIED_CAST()
         self._tables = Tables(self.spark, tables.folder)
         self._cache_folder = cache_folder or scratch_path(tables.spark, "feeds")
         # For each feed, the columns of the copy that stands in for it, if any.
@@ -88,15 +96,22 @@ class Sandbox:
 
         concurrently(self.spark, store, map(BUSINESS_TABLES.get, self._stored_columns))
 
-    def query(self, masked: str, local_tables: Collection[str] = ()) -> DataFrame:
-        """The result of a statement that the screen found valid, given its ``masked`` text and ``local_tables``."""
-        result = self.resolve(to_spark_sql(masked, self.today, self))
-        # The screen ignores schema prefixes and trusts WITH names, so the names are checked again as Spark read them.
-        for relation in map(str.lower, _RELATION.findall(result._jdf.queryExecution().logical().toString())):
-            if relation not in BUSINESS_TABLES and not (relation in local_tables and self._is_unused(relation)):
-                raise StatementError(f"No read access to {relation.replace(', ', '.')}")
-        if any(isinstance(field.dataType, AnsiIntervalType | CalendarIntervalType) for field in result.schema):
-            raise UnsupportedStatement("An interval can't be returned; subtract dates, or extract a field of it")
+    def query(self, masked: str) -> DataFrame:
+        """The result of a statement that the screen found valid, given its ``masked`` text.
+
+        The screen ignores schema prefixes and trusts WITH names, so access is checked again on what Spark resolved.
+        """
+        sql, earlier = to_spark_sql(masked, self.today, self._has_function), None
+        while sql != earlier:
+            result, steps = self._analyze(sql)
+            sql, earlier = apply_type_rules(sql, steps), sql
+        if isinstance(result, AnalysisException):
+            raise result
+        check_plan(steps, BUSINESS_TABLES)
+        if not result.columns:
+            raise UnsupportedStatement("A result without columns is not supported")
+        if others := {family_of(data_type) for _, data_type in result.dtypes} - _RESULT_FAMILIES:
+            raise UnsupportedStatement(f"A result of the type {min(others)} is not supported")
         return result
 
     @contextmanager
@@ -119,6 +134,8 @@ class Sandbox:
         threading.Thread(target=watch, daemon=True).start()
         try:
             yield
+        except RecursionError as error:
+            raise StatementError("The statement is nested too deeply") from error
         except (PySparkException, Py4JJavaError) as error:
             if expired.is_set():
                 raise StatementError(f"The statement ran past its time limit of {self.timeout} s") from error
@@ -129,18 +146,14 @@ class Sandbox:
             done.set()
             context.removeJobTag(tag)
 
-    def resolve(self, sql: str) -> DataFrame:
-        return self.spark.sql(sql)
-
-    def type_between(self, before: str, operand: str, after: str) -> str | None:
-        """Spark names the type of an argument that it refuses, and no statement can hold a map."""
+    def _analyze(self, sql: str) -> tuple[DataFrame | AnalysisException, list[Step]]:
+        """The result or Spark's objection, which a rewrite may yet remove, and the plan as far as it is resolved."""
         try:
-            self.resolve(f"{before} map_keys({operand}) {after}")
+            result = self.spark.sql(sql)
         except AnalysisException as error:
-            details = error.getMessageParameters() or {}
-            if details.get("sqlExpr", "").startswith('"map_keys(') and "inputType" in details:
-                return re.search(r"\w+", details["inputType"])[0].lower()
-        return None
+            has_plan = "plan" in dir(error._origin) and error._origin.plan().isDefined()
+            return error, [*read_plan(error._origin.plan().get(), self._written_cast)] if has_plan else []
+        return result, [*read_plan(result._jdf.queryExecution().analyzed(), self._written_cast)]
 
     def _copy_of(self, table: Table, columns: set[str]) -> DataFrame:
         stored, files = StoredTable(self.spark, f"{self._cache_folder}/{table.name}"), self._tables.version(table.name)
@@ -149,10 +162,6 @@ class Sandbox:
         others = [name for name in table.columns[1:] if name in columns] or [table.columns[1]]
         return stored.replace(self._tables.once(table.name, *others), label=files)
 
-    def _is_unused(self, name: str) -> bool:
-        """Whether this is a one-part name that the catalog doesn't know."""
-        return "," not in name and not self.spark.catalog.tableExists("`" + name.replace("`", "``") + "`")
-
 
 def _own_fault(error: PySparkException | Py4JJavaError) -> str | None:
     """The message of an error that the statement caused. The outermost cause with a SQLSTATE decides."""
