@@ -2,12 +2,14 @@
 
 Articles have much text per tag, and menus and adverts have little. The ratio of each line is smoothed over its
 neighbours, the lines are clustered into dense and sparse ones, and runs of dense lines are the content regions (after
-Weninger et al., "CETR: Content Extraction via Tag Ratios", 2010). Smoothing blurs the edges of a region, so these are
-moved to those of the element that holds it.
+Weninger et al., "CETR: Content Extraction via Tag Ratios", 2010). Every block within a region is kept.
+
+Ratios can't tell an article from the long comments below it. So the article is the regions from its headline to the end
+of the element that holds most of them, and what the page itself plainly calls furniture counts as no text.
 """
 
 from collections import Counter
-from itertools import accumulate, compress, pairwise
+from itertools import accumulate, compress
 
 import numpy as np
 import pyarrow as pa
@@ -15,24 +17,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrail.llm.columns import add_fields, column, or_empty
-from tallyrail.llm.page_lines import FURNITURE_TAGS, HEADINGS, PROSE, TABLE_PARTS, Element, Line, read_page
+from tallyrail.llm.page_lines import HEADINGS, PROSE, TABLE_PARTS, Element, Line, Mark, read_page
+from tallyrail.llm.page_marks import CONTENT_TAGS, is_header, outwards, settle_marks
 from tallyrail.llm.workers import use_small_batches
 
 SMOOTHING_LINES = 1.0
-_MAX_LINKED_SHARE = 0.6
-_MAX_LINES_BELOW_HEADLINE = 3
-# How much more a vote counts for an element that is marked as the article, or that begins at a headline.
-_MARKED_WEIGHT = 4
-# A kind of block that holds this share of a region's dense text is what the page writes its paragraphs in.
-_MIN_PARAGRAPH_SHARE = 0.25
-_CONTENT_TAGS = ("article", "main")
+# Smoothing lifts the lines next to a region too, so it ends at lines whose own ratio is this share of the threshold.
+EDGE_SHARE = 0.5
+# What is left of the ratio of a line under each mark.
+_MARK_WEIGHTS = {Mark.NONE: 1.0, Mark.DOUBTFUL: 0.5, Mark.FURNITURE: 0.0}
+# How much more the dense text counts that comes first after the headline, or that is marked as an article.
+_HEADLINE_WEIGHT = 4
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", sigma: float = SMOOTHING_LINES) -> DataFrame:
     """Add ``text``: the article's blocks in page order, with a blank line between them and single spaces within.
 
     The text is empty for a null or empty page and for one without an article. Broken markup is read as far as it
-    goes. Each page is read whole and on its own, in time linear in its length, and nothing is shuffled.
+    goes. Of two equally likely articles, the first is taken. Each page is read whole and on its own, in time linear in
+    its length, and nothing is shuffled.
     """
     use_small_batches(pages.sparkSession)
 
@@ -44,15 +47,35 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", sigma: float
 
 
 def main_text(html: str, sigma: float = SMOOTHING_LINES) -> str:
-    lines, blocks = read_page(html)
-    _unmark_wrappers(lines, blocks)
-    _settle_furniture(blocks)
-    ratios = np.array([_text_to_tags(line) for line in lines])
+    lines, elements = read_page(html)
+    settle_marks(lines, elements)
+    marked = _innermost_marked(lines, elements)
+    ratios = np.array([text_to_tags(line) * _MARK_WEIGHTS[element.mark] for line, element in zip(lines, marked)])
     if not ratios.any():
         return ""
-    smoothed = smooth(ratios, sigma) * (ratios > 0)
-    is_dense = smoothed >= cluster_threshold(smoothed)
-    return "\n\n".join(line.text for line in _article(lines, is_dense.tolist()))
+    is_dense = content_regions(ratios, sigma).tolist()
+    is_text = _not_furniture(lines, marked, is_dense)
+    article = _article(*(list(compress(values, is_text)) for values in (lines, marked, is_dense)))
+    return "\n\n".join(line.text for line in article)
+
+
+def text_to_tags(line: Line) -> float:
+    """Link labels don't count as text."""
+    return max(len(line.text) - line.linked, 0) / max(line.tags, 1)
+
+
+def content_regions(ratios: np.ndarray, sigma: float) -> np.ndarray:
+    """Which lines lie in a run of smoothed ratios that reach the threshold. The densest line always does."""
+    smoothed = smooth(ratios, sigma)
+    threshold = cluster_threshold(smoothed)
+    in_run = (smoothed >= threshold) | (ratios == ratios.max())
+    may_end_run, places = in_run & (ratios >= EDGE_SHARE * threshold), np.arange(1, len(ratios) + 1)
+
+    def follows_an_end(direction: int) -> np.ndarray:
+        last_end, last_gap = (np.maximum.accumulate(places * kind[::direction]) for kind in (may_end_run, ~in_run))
+        return (last_end > last_gap)[::direction]
+
+    return follows_an_end(1) & follows_an_end(-1)
 
 
 def smooth(ratios: np.ndarray, sigma: float) -> np.ndarray:
@@ -63,7 +86,7 @@ def smooth(ratios: np.ndarray, sigma: float) -> np.ndarray:
 
 
 def cluster_threshold(smoothed: np.ndarray) -> float:
-    """The least value of the upper cluster, under the two-means split that leaves the least variance.
+    """The value midway between the two clusters, under the two-means split that leaves the least variance.
 
     Square roots keep one huge paragraph from being a cluster by itself. As many empty lines again anchor the lower
     cluster, so that a page of nothing but content isn't cut in two.
@@ -71,126 +94,116 @@ def cluster_threshold(smoothed: np.ndarray) -> float:
     rising = np.concatenate([np.zeros(len(smoothed)), np.sort(smoothed)])
     sums, lower = np.cumsum(np.sqrt(rising)), np.arange(1, len(rising))
     upper = len(rising) - lower
-    between = lower * upper * ((sums[-1] - sums[:-1]) / upper - sums[:-1] / lower) ** 2
-    return rising[between.argmax() + 1]
+    low, high = sums[:-1] / lower, (sums[-1] - sums[:-1]) / upper
+    best = (lower * upper * (high - low) ** 2).argmax()
+    return ((low[best] + high[best]) / 2) ** 2
 
 
-def _text_to_tags(line: Line) -> float:
-    """Link labels, and what the page itself marks as furniture, don't count as text."""
-    return 0.0 if line.block.is_furniture else max(len(line.text) - line.linked, 0) / max(line.tags, 1)
+def _innermost_marked(lines: list[Line], elements: list[Element]) -> list[Element]:
+    """For each line, the nearest element around it that has a mark, or else the page."""
+    nearest: dict[Element, Element] = {}
+    for element in elements:
+        is_own = element.mark or not element.parent or element.parent.mark is Mark.FURNITURE
+        nearest[element] = element if is_own else nearest[element.parent]
+    return [nearest[line.element] for line in lines]
 
 
-def _unmark_wrappers(lines: list[Line], blocks: list[Element]) -> None:
-    """Take the furniture mark off what wraps the article or its headline.
+def _not_furniture(lines: list[Line], marked: list[Element], is_dense: list[bool]) -> list[bool]:
+    """A doubtful mark holds only for an element without dense text, and with more than running text in it."""
+    dense_before = [0, *accumulate(dense and text_to_tags(line) > 0 for line, dense in zip(lines, is_dense))]
+    others_before = [0, *accumulate(not _is_running(line) for line in lines)]
 
-    If no article or headline is then in the open, a layout container with most of the text and with furniture of its
-    own is taken to wrap the page.
-    """
-    text_before = [0, *accumulate(len(line.text) for line in lines)]
+    def is_text(element: Element) -> bool:
+        first, end = element.first, element.end
+        return dense_before[end] > dense_before[first] or others_before[end] == others_before[first]
 
-    def holds_most(block: Element) -> bool:
-        return block.end - block.first > 2 and 2 * (text_before[block.end] - text_before[block.first]) > text_before[-1]
+    return [not element.mark or element.mark is Mark.DOUBTFUL and is_text(element) for element in marked]
 
-    for tag in ("main", "h1"):
-        within_content = False
-        for block in _outwards(next((block for block in blocks if block.tag == tag), None)):
-            if within_content or holds_most(block) and block.tag not in FURNITURE_TAGS:
-                block.is_furniture = False
-            within_content |= block.tag in _CONTENT_TAGS
 
-    covered = set()
-    for block in blocks:
-        if block.is_furniture or block.parent in covered:
-            covered.add(block)
-        elif block.tag == "h1" or block.tag in _CONTENT_TAGS:
-            return
-    for block, following in pairwise([block for block in blocks if block.is_furniture and block.end > block.first]):
-        if following.end <= block.end and holds_most(block) and block.may_wrap_page():
-            block.is_furniture = False
+def _article(lines: list[Line], marked: list[Element], is_dense: list[bool]) -> list[Line]:
+    """The headline, the article's regions, and the short paragraphs that adjoin them or lie between them."""
+    core = _core(lines, marked, is_dense)
+    first, end = _extent(core, lines)
+    headline = _headline(lines, core, is_dense.index(True, first, end))
+    first = first if headline is None else headline
+    dense = [place for place in range(first, end) if is_dense[place]]
+    start, stop = dense[0], dense[-1] + 1
+    while start > first and _is_running(lines[start - 1]):
+        start -= 1
+    while stop < end and _is_running(lines[stop]):
+        stop += 1
+    # Between two regions only a row of several sparse blocks is left out, such as a menu.
+    fits = [True, *(is_dense[place] or _is_running(lines[place]) for place in range(start, stop)), True]
+    kept = [line for at, line in enumerate(lines[start:stop]) if fits[at + 1] or fits[at] and fits[at + 2]]
+    return [lines[headline], *kept] if headline is not None and headline < start else kept
 
 
-def _settle_furniture(blocks: list[Element]) -> None:
-    """Pass furniture marks down to the blocks within, but for the headings in an article's own header.
+def _core(lines: list[Line], marked: list[Element], is_dense: list[bool]) -> Element:
+    """The element with the most dense text.
 
-    If the page names its content, by ``main`` or by an ``article`` around the headline, all the rest is furniture.
-    """
-    content_around, content_headers, named = {}, set(), []
-    for block in blocks[1:]:
-        content = content_around[block] = block if block.tag in _CONTENT_TAGS else content_around.get(block.parent)
-        if content and not block.parent.is_furniture and (block.tag == "header" or "header" in block.classes):
-            content_headers.add(block)
-        if not (block.tag in HEADINGS and block.parent in content_headers):
-            block.is_furniture |= block.parent.is_furniture
-        if content and block.tag in ("main", "h1") and not block.is_furniture and block.end > block.first:
-            named.append(content)
-    for block in blocks if named else ():
-        block.is_furniture |= block.first < named[0].first or block.end > named[0].end
-
-
-def _article(lines: list[Line], is_dense: list[bool]) -> list[Line]:
-    """The paragraphs and headings of the main region, short ones included, under the headline above it."""
-    first, end = _main_region(lines, is_dense)
-    dense_text: Counter[tuple] = Counter()
-    for line in compress(lines[first:end], is_dense[first:end]):
-        dense_text[_kind(line.block)] += len(line.text)
-    enough = _MIN_PARAGRAPH_SHARE * dense_text.total()
-
-    def belongs(place: int) -> bool:
-        line, block = lines[place], lines[place].block
-        if _is_link(line):
-            return block.tag == "h1" or block.tag in HEADINGS and any(is_dense[place + 1 : min(place + 2, end)])
-        is_loose_text = block.end - block.first > 1
-        return block.tag in PROSE or block.tag in TABLE_PARTS or is_loose_text or dense_text[_kind(block)] >= enough
-
-    article = [lines[place] for place in range(first, end) if not lines[place].block.is_furniture and belongs(place)]
-    above = [line for line in lines[:first] if not line.block.is_furniture][-_MAX_LINES_BELOW_HEADLINE:]
-    headlines = [line for line in above if line.block.tag == "h1" or line.block.tag in HEADINGS and line is above[-1]]
-    return article if not article or any(line.block.tag == "h1" for line in article) else headlines[-1:] + article
-
-
-def _main_region(lines: list[Line], is_dense: list[bool]) -> tuple[int, int]:
-    """The lines of the element with the most dense text, together with its like siblings or its whole article.
-
-    A line votes for the element that it is a paragraph of, and half as much for the one around that. So an article
+    A line counts for the element that it is a paragraph of, and half as much for the one around that. So an article
     wins over a longer thread of comments, each of which lies in an element of its own.
     """
-    votes: Counter[Element] = Counter()
+    headline = next((place for place, line in enumerate(lines) if line.block.tag == "h1"), len(lines))
+    dense = list(compress(range(len(lines)), is_dense))
+    undoubted = [place for place in dense if not marked[place].mark]
+    opening = next((place for place in undoubted if place > headline), None)
     holders: dict[Element, Element] = {}
-    for line in compress(lines, is_dense):
+    text: Counter[Element] = Counter()
+    for line in map(lines.__getitem__, dense if opening is None else undoubted):
         holder = _holder(line.block, holders)
-        votes[holder] += len(line.text) - line.linked
+        text[holder] += len(line.text) - line.linked
         if holder.parent:
-            votes[holder.parent] += (len(line.text) - line.linked) / 2
-
-    def weighed(block: Element) -> float:
-        opening = lines[max(block.first - _MAX_LINES_BELOW_HEADLINE + 1, 0) : block.first + 1]
-        is_marked = any(line.block.tag == "h1" and not line.block.is_furniture for line in opening)
-        return votes[block] * (_MARKED_WEIGHT if is_marked or block.tag in _CONTENT_TAGS else 1)
-
-    best = max(votes, key=weighed)
-    if article := next((block for block in _outwards(best) if block.tag == "article"), None):
-        return article.first, article.end
-    is_named = bool(best.classes) or best.tag == "section"
-    parts = [best, *(part for part in votes if is_named and part.parent is best.parent and _kind(part) == _kind(best))]
-    return _up_to_links(lines, is_dense, min(part.first for part in parts), max(part.end for part in parts))
-
-
-def _up_to_links(lines: list[Line], is_dense: list[bool], first: int, end: int) -> tuple[int, int]:
-    """Narrow a span to its dense lines and what adjoins them: sparse text beyond a row of links is not the article."""
-    dense = [place for place in range(first, end) if is_dense[place]]
-    links = [place for place in range(first, end) if _is_link(lines[place]) and lines[place].block.tag not in HEADINGS]
-    start = max((place + 1 for place in links if place < dense[0]), default=first)
-    return start, min((place for place in links if place > dense[-1]), default=end)
-
-
-def _is_link(line: Line) -> bool:
-    return line.linked > _MAX_LINKED_SHARE * len(line.text)
+            text[holder.parent] += (len(line.text) - line.linked) / 2
+    first = None if opening is None else _holder(lines[opening].block, holders)
+    return max(text, key=lambda own: text[own] * (_HEADLINE_WEIGHT if own is first or own.tag in CONTENT_TAGS else 1))
+
+
+def _extent(core: Element, lines: list[Line]) -> tuple[int, int]:
+    """The lines beyond which no region is the article's: those of its ``article``, or of the core and its like."""
+    article = next((element for element in outwards(core) if element.tag == "article"), None)
+    kind = (core.parent, core.tag, core.classes) if not article and (core.classes or core.tag == "section") else None
+    within: dict[Element | None, bool] = {None: False, article or core: True}
+    for line in lines:
+        path, element = [], line.block
+        while element not in within:
+            path.append(element)
+            element = element.parent
+        for element in reversed(path):
+            within[element] = within[element.parent] or (element.parent, element.tag, element.classes) == kind
+    places = [place for place, line in enumerate(lines) if within[line.block]]
+    return places[0], places[-1] + 1
+
+
+def _headline(lines: list[Line], core: Element, first_dense: int) -> int | None:
+    """The nearest heading up to the first dense line, or a higher one before it, however many lines lie between.
+
+    Beyond a row of links, only a heading counts that shares a part of the page with the core.
+    """
+    around = outwards(core)
+    parts = [element for element in around if element.end - element.first < around[-1].end]
+    headline, is_beyond_links = None, False
+    for place in reversed(range(first_dense + 1)):
+        block = lines[place].block
+        if block.tag in HEADINGS and (headline is None or block.tag < lines[headline].block.tag):
+            is_own = not is_beyond_links or parts and parts[-1].first <= block.first
+            headline = place if is_own or headline is None and block.tag == "h1" else headline
+        is_beyond_links |= not lines[place].has_own_words and block.tag not in HEADINGS
+    return headline
+
+
+def _is_running(line: Line) -> bool:
+    """Whether a line is written as running text, like a paragraph, and is neither a bare link nor a byline."""
+    block = line.block
+    is_prose = block.tag in PROSE or block.tag in TABLE_PARTS or block.end - block.first > 1
+    is_link, is_byline = line.linked and not line.has_own_words, block.parent and is_header(block.parent)
+    return block.tag in HEADINGS or is_prose and not is_link and not is_byline
 
 
 def _holder(block: Element, known: dict[Element, Element]) -> Element:
     """The nearest element that groups paragraphs, rather than being one. ``known`` spares climbing any path twice."""
     path = []
-    while block not in known and block.parent and block.tag not in _CONTENT_TAGS:
+    while block not in known and block.parent and block.tag not in CONTENT_TAGS:
         if block.tag not in PROSE and block.end - block.first > 1:
             break
         path.append(block)
@@ -198,16 +211,3 @@ def _holder(block: Element, known: dict[Element, Element]) -> Element:
     holder = known.get(block, block)
     known.update(dict.fromkeys(path, holder))
     return holder
-
-
-def _kind(block: Element) -> tuple[str, str]:
-    return block.tag, block.classes
-
-
-def _outwards(block: Element | None) -> list[Element]:
-    """A block and those around it, from the inside out."""
-    path = []
-    while block:
-        path.append(block)
-        block = block.parent
-    return path

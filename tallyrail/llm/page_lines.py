@@ -6,6 +6,7 @@ Lines follow the blocks and not the line breaks of the source, so a minified pag
 import re
 from collections import Counter
 from dataclasses import dataclass
+from enum import IntEnum
 from html.parser import HTMLParser
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -28,16 +29,18 @@ _ENDS |= {"tr": ("td", "th", "tr")}
 # How pages mark what surrounds an article: by tag, by role, and by a word in a class or id.
 FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies copyright disqus foot footer gdpr header masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo related replies reply share sharing side sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar widget".split()
+# Within a longer name these may mean something else, as in "side-effects", "related-work" or "nav-open".
+_AMBIGUOUS_WORDS = frozenset(
+    "banner copyright foot footer header menu modal nav navbar navigation notice related share sharing side sidebar "
+    "social widget".split()
+)
+_FURNITURE_WORDS = _AMBIGUOUS_WORDS | frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts breadcrumb breadcrumbs comment comments consent "
+    "cookie cookies disqus gdpr masthead newsletter pager pagination popup promo replies reply signup sponsor "
+    "sponsored subscribe toolbar topbar".split()
 )
 # A class that begins with one of these describes the layout or the topic, as in "has-sidebar" or "tag-cookies".
 _QUALIFIERS = frozenset("category has no tag with without".split())
-# Within a longer name, as in "content-sidebar-wrap" or "nav-open", these may describe a container of the whole page.
-_REGION_WORDS = frozenset("footer header menu nav navbar navigation side sidebar".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # The parser refuses a character reference with thousands of digits. Eight significant ones are already beyond Unicode.
@@ -45,56 +48,75 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{100})0*([0-9]{1,8})[0-9]*")
 _CHARACTERS_PER_FEED = 1 << 20
 
 
+class Mark(IntEnum):
+    """What a page says of an element: nothing, something that may mean furniture, or that it is furniture."""
+
+    NONE = 0
+    DOUBTFUL = 1
+    FURNITURE = 2
+
+
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element that spans the lines from ``first`` up to ``end``."""
+    """A block, or a marked element of any kind, that spans the lines from ``first`` up to ``end``."""
 
     tag: str
     classes: str
     parent: "Element | None"
     first: int
     end: int = 0
-    is_furniture: bool = False
-
-    def may_wrap_page(self) -> bool:
-        """Whether its furniture marks are all of a kind that containers of a whole page bear too."""
-        marks = [words for words in map(_name_words, self.classes.split()) if _is_furniture_name(words)]
-        describe_layout = all(len(words) > 1 and _FURNITURE_WORDS & set(words) <= _REGION_WORDS for words in marks)
-        return describe_layout and (self.tag == "form" or bool(marks) and self.tag not in FURNITURE_TAGS)
+    mark: Mark = Mark.NONE
+    anchor: str = ""
 
 
 @dataclass(slots=True)
 class Line:
-    """A block's ``text``, its characters within links, and the number of ``tags`` since the line before."""
+    """A block's ``text``, its characters within links, and the number of ``tags`` since the line before.
+
+    ``has_own_words`` is false if all its words are link labels. ``element`` is the innermost that holds all of it.
+    """
 
     text: str
     linked: int
+    has_own_words: bool
     tags: int
     block: Element
+    element: Element
+
+
+def shorten_references(markup: str) -> str:
+    """The same characters, but written so that no numeric reference has hundreds of digits."""
+    return _OVERLONG_REFERENCE.sub(r"&#\1", markup)
+
+
+def name_words(name: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(name)]
 
 
 def read_page(html: str) -> tuple[list[Line], list[Element]]:
-    """The visible lines, and the blocks in page order after one that stands for the whole page.
+    """The visible lines, and the elements in page order after one that stands for the whole page.
 
     Any string can be read: open elements end with their parent or with the page, and a link at the next one. Stray end
     tags are ignored, but that of a paragraph breaks the line, as in a browser.
     """
-    reader, html = _LineReader(), _OVERLONG_REFERENCE.sub(r"&#\1", html)
+    reader, html = _LineReader(), shorten_references(html)
     for start in range(0, len(html), _CHARACTERS_PER_FEED):
         reader.feed(html[start : start + _CHARACTERS_PER_FEED])
     reader.close()
-    return reader.lines, reader.blocks
+    return reader.lines, reader.elements
 
 
 class _LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.blocks = [Element("", "", None, 0)]
+        self.elements = [Element("", "", None, 0)]
         # Each open element that matters, with the state to go back to at its end.
-        self._open: list[tuple[str, Element, bool, bool]] = []
+        self._open: list[tuple[str, Element, Element, bool, bool]] = []
         self._open_tags: Counter[str] = Counter()
-        self._block, self._is_hidden, self._in_link = self.blocks[0], False, False
+        self._block = self._element = self.elements[0]
+        self._is_hidden = self._in_link = self._has_own_words = False
+        self._holder: Element | None = None
         self._parts: list[str] = []
         self._linked = self._tags = self._breaks = 0
 
@@ -130,6 +152,8 @@ class _LineReader(HTMLParser):
             if not data.isspace():
                 self._breaks = 0
                 self._linked += len(" ".join(data.split())) if self._in_link else 0
+                self._has_own_words = self._has_own_words or not self._in_link and any(map(str.isalnum, data))
+                self._holder = self._element if self._holder in (None, self._element) else self._block
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Browsers read ``<![`` as the start of a comment, whatever follows."""
@@ -145,34 +169,37 @@ class _LineReader(HTMLParser):
         self._block.end = len(self.lines)
 
     def _enter(self, tag: str, attributes: dict[str, str]) -> None:
-        self._open.append((tag, self._block, self._is_hidden, self._in_link))
+        self._open.append((tag, self._block, self._element, self._is_hidden, self._in_link))
         self._open_tags[tag] += 1
-        is_marked = bool(attributes) and tag not in ("body", "main") and _is_marked_furniture(tag, attributes)
         self._is_hidden |= tag in _UNREAD or bool(attributes) and tag != "body" and _is_hidden(attributes)
         self._in_link |= tag == "a" and "href" in attributes
+        # Highlighted code has classes like "comment" that say nothing about the page.
+        is_code = tag not in BLOCKS and (self._open_tags["pre"] or self._open_tags["code"])
+        mark = Mark.NONE if is_code or tag in ("body", "main") else _mark_of(tag, attributes)
+        if mark or tag in BLOCKS:
+            self._element = Element(tag, attributes.get("class", ""), self._element, len(self.lines))
+            self._element.mark, self._element.anchor = mark, attributes.get("id", "")
+            self.elements.append(self._element)
         if tag in BLOCKS:
-            self._block = Element(tag, attributes.get("class", ""), self._block, len(self.lines))
-            self._block.is_furniture = is_marked or tag in FURNITURE_TAGS or tag == "form"
-            self.blocks.append(self._block)
-        elif is_marked and not (self._open_tags["pre"] or self._open_tags["code"]):
-            self._is_hidden = True
+            self._block = self._element
 
     def _leave(self, tag: str) -> None:
         """End the innermost open element with this tag, and those within it."""
         left = None
         while left != tag:
-            left, outer, self._is_hidden, self._in_link = self._open.pop()
+            left, block, element, self._is_hidden, self._in_link = self._open.pop()
             self._open_tags[left] -= 1
-            if outer is not self._block:
-                if not self._is_hidden:
-                    self._end_line()
-                self._block.end, self._block = len(self.lines), outer
+            if block is not self._block and not self._is_hidden:
+                self._end_line()
+            if element is not self._element:
+                self._element.end = len(self.lines)
+            self._block, self._element = block, element
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.lines.append(Line(text, self._linked, self._tags, self._block))
+            self.lines.append(Line(text, self._linked, self._has_own_words, self._tags, self._block, self._holder))
             self._tags = 0
-        self._parts, self._linked = [], 0
+        self._parts, self._linked, self._has_own_words, self._holder = [], 0, False, None
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
@@ -180,15 +207,17 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     return by_style or "hidden" in attributes or attributes.get("aria-hidden") == "true"
 
 
-def _is_marked_furniture(tag: str, attributes: dict[str, str]) -> bool:
+def _mark_of(tag: str, attributes: dict[str, str]) -> Mark:
+    if tag in FURNITURE_TAGS or tag == "form" or attributes.get("role") in _FURNITURE_ROLES:
+        return Mark.FURNITURE
     # The id of a heading is made from its words.
-    names = f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}"
-    return any(map(_is_furniture_name, map(_name_words, names.split()))) or attributes.get("role") in _FURNITURE_ROLES
-
-
-def _name_words(name: str) -> list[str]:
-    return [word.lower() for word in _NAME_WORD.findall(name)]
+    names = f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}" if attributes else ""
+    return max(map(_mark_of_name, names.split()), default=Mark.NONE)
 
 
-def _is_furniture_name(words: list[str]) -> bool:
-    return not _FURNITURE_WORDS.isdisjoint(words) and _QUALIFIERS.isdisjoint(words[:-1])
+def _mark_of_name(name: str) -> Mark:
+    words = name_words(name)
+    telling = _FURNITURE_WORDS.intersection(words)
+    if not telling or not _QUALIFIERS.isdisjoint(words[:-1]):
+        return Mark.NONE
+    return Mark.DOUBTFUL if telling <= _AMBIGUOUS_WORDS and telling != set(words) else Mark.FURNITURE

@@ -1,14 +1,17 @@
 """All pages here are made up."""
 
 import html
+import math
+import random
 import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyrail.llm import main_text as extraction
 from tallyrail.llm import queries
-from tallyrail.llm.main_text import cluster_threshold, extract_main_text, main_text, smooth
+from tallyrail.llm.main_text import cluster_threshold, content_regions, extract_main_text, main_text, smooth
 from tallyrail.operators.frames import literal_frame
 from tests.llm.corpus import kept_clashing_columns, with_clashing_columns
 from tests.support import records, sample_folder
@@ -32,7 +35,7 @@ LAYOUTS = {
     "no hints": f"""<div><div>{BLURB} <a href="/ok">Fine</a></div><div>{LINKS}</div>
         <div><h1>{TITLE}</h1>{"".join(f"<div>{block}</div>" for block in BLOCKS)}<div>{LINKS}</div></div>
         <div>{f"<div><div><b>Someone</b> wrote</div><div>{REMARK}</div></div>" * 3}</div><div>{BLURB}</div></div>""",
-    "long thread": f"""{LINKS}<div><h1>{TITLE}</h1><div><p>{BLOCKS[0]}<div class="x1">{BLURB}</div><p>{BLOCKS[1]}
+    "long thread": f"""{LINKS}<div><h1>{TITLE}</h1><div><p>{BLOCKS[0]}<div class="ad1">{BLURB}</div><p>{BLOCKS[1]}
         <p>{BLOCKS[2]}</div></div><div>{f"<div><p>Someone wrote<p>{REMARK}</div>" * 12}</div>""",
     "flat": f"<p>Hello{LINKS}<h2>{TITLE}</h2>{PARAGRAPHS}{LINKS}<p>All rights kept",
     "long notice": f"<div>{BLURB * 90}</div><article><h1>{TITLE}</h1>{PARAGRAPHS}</article>{BLURB}",
@@ -59,6 +62,112 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]).split("\n\n") == [TITLE, *BLOCKS]
 
 
+LONG, OTHER = BLOCKS[0], BLOCKS[2]
+LABELS = "".join(f"<div>{label}</div>" for label in ("Print", "Font size", "12 May", "Saved", "Weather", "9 C"))
+# Pages with article text that is easily taken for furniture, and the blocks that must come out.
+WHOLE_ARTICLES = {
+    **{
+        name: (
+            f'<article><h1>{TITLE}</h1><p>{LONG}</p><section id="{name}"><h2>{heading}</h2><p>{text}</section>',
+            [TITLE, LONG, heading, text],
+        )
+        for name, heading, text in [
+            ("side-effects", "Harm", OTHER),
+            ("related-work", "Others", "Few."),
+            ("social-history", "Social history", OTHER),
+            ("cookie-recipes", "Cookie recipes", OTHER),
+        ]
+    },
+    "marked words": (
+        f'<h1>{TITLE}</h1><p>{LONG} <span class="side-effect">Mud</span> and <i class="comment">more</i>.',
+        [TITLE, f"{LONG} Mud and more."],
+    ),
+    "state of the article": (
+        f'{LINKS}<article class="post comments-open"><h2>{TITLE}</h2>{PARAGRAPHS}</article>',
+        [TITLE, *BLOCKS],
+    ),
+    "state of the page": (
+        f'<app-root class="nav-open"><nav>{LINKS}</nav><div><h2>{TITLE}</h2>{PARAGRAPHS}</div></app-root>',
+        [TITLE, *BLOCKS],
+    ),
+    "link and formula": (
+        f'<div><p>{LONG}<p>See <a href="/r">the full report</a>.<div class="formula">h = 2t</div><p>{OTHER}</div>',
+        [LONG, "See the full report.", "h = 2t", OTHER],
+    ),
+    "lead in the header": (
+        f"<article><header><h1>{TITLE}</h1><p>{BLURB}</p></header>{PARAGRAPHS}</article>",
+        [TITLE, BLURB, *BLOCKS],
+    ),
+    "intro and body": (
+        f'{LINKS}<h2>{TITLE}</h2><div class="intro">{REMARK}</div><div class="body">{PARAGRAPHS}</div>',
+        [TITLE, REMARK.strip(), *BLOCKS],
+    ),
+    "far headline": (f"<h1>{TITLE}</h1>{LABELS * 9}<div>{PARAGRAPHS}</div>", [TITLE, *BLOCKS]),
+    "sharing in the middle": (
+        f'<article><p>{LONG}</p><div class="share-box"><p>Pass it on</p>{LINKS}</div>{LINKS}<p>{OTHER}<p>So.</article>',
+        [LONG, OTHER, "So."],
+    ),
+}
+BARE_DIVS = LABELS + "".join(f"<div>{block}</div>" for block in (LONG, "So.", "Yes.", OTHER)) + LABELS
+
+
+@pytest.mark.parametrize("page", WHOLE_ARTICLES)
+def test_no_article_text_is_lost(page):
+    markup, blocks = WHOLE_ARTICLES[page]
+    assert main_text(markup).split("\n\n") == blocks
+
+
+@pytest.mark.parametrize("step, idle", [("smooth", lambda ratios, _: ratios), ("cluster_threshold", lambda _: 1e-9)])
+def test_bare_divs_need_both_the_smoothing_and_the_threshold(monkeypatch, step, idle):
+    assert main_text(BARE_DIVS).split("\n\n") == [LONG, "So.", "Yes.", OTHER]
+    monkeypatch.setattr(extraction, step, idle)
+    assert main_text(BARE_DIVS).split("\n\n") != [LONG, "So.", "Yes.", OTHER]
+
+
+def plain_regions(ratios):
+    def spread(values):
+        return sum((value - sum(values) / len(values)) ** 2 for value in values)
+
+    weights = {step: math.exp(-step * step / 2) for step in range(-3, 4)}
+    near = [[(weights.get(at - place, 0), ratio) for at, ratio in enumerate(ratios)] for place in range(len(ratios))]
+    smoothed = [sum(weight * ratio for weight, ratio in terms) / sum(weights.values()) for terms in near]
+    roots = sorted([0] * len(ratios) + [math.sqrt(value) for value in smoothed])
+    cut = min(range(1, len(roots)), key=lambda cut: spread(roots[:cut]) + spread(roots[cut:]))
+    threshold = ((np.mean(roots[:cut]) + np.mean(roots[cut:])) / 2) ** 2
+    kinds = (
+        "-" if value < threshold and own < max(ratios) else "E" if own >= threshold / 2 else "x"
+        for value, own in zip(smoothed, ratios)
+    )
+    return [kind == "#" for kind in re.sub("E([Ex]*E)?", lambda run: "#" * len(run[0]), "".join(kinds))]
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_pages_without_any_hint_follow_the_plain_method(seed):
+    draw = random.Random(seed)
+    spans = [(1, 12)] * draw.randint(0, 8) + [(150, 400), (1, 400), (150, 400)] * 3 + [(1, 12)] * draw.randint(0, 8)
+    texts = ["x" * draw.randint(*span) for span in spans]
+    regions = plain_regions([len(text) / 2 for text in texts])
+    page = "<body>" + "".join(f"<div>{text}</div>" for text in texts)
+    assert main_text(page).split() == [text for text, is_content in zip(texts, regions) if is_content]
+    ratios = [draw.choice([0, 1, 5, 30, 200]) * draw.random() for _ in range(30)]
+    assert content_regions(np.array(ratios), 1.0).tolist() == plain_regions(ratios)
+
+
+def test_of_two_equal_articles_the_first_is_taken():
+    first, second = (f"<div><p>{letter * 200}<p>{letter * 200}</div>" for letter in "ab")
+    assert set(main_text(f"<div>{first}</div>{LINKS}<div>{second}</div>")) == {"a", "\n"}
+
+
+def test_any_soup_of_tags_gives_blocks_of_the_page():
+    draw = random.Random(0)
+    tags = "div p h1 h2 article main header nav form li td section a span app-root br pre".split()
+    names = ["", "", " class=ad", " class=side-box", " href=x", " id=comments", " hidden", " class=part"]
+    for _ in range(3000):
+        choices = (f"<{draw.choice(tags)}{draw.choice(names)}>", f"</{draw.choice(tags)}>", "x" * draw.choice([1, 90]))
+        page = "".join(draw.choice([f"<{draw.choice(tags)}{draw.choice(names)}>", *choices]) for _ in range(30))
+        assert set(main_text(page)) <= set("x \n")
+
+
 @pytest.mark.parametrize("wrapper", ["div class=comments-wrap", "div class=sidebar", "form class=signup", "footer"])
 def test_a_page_of_nothing_but_furniture_is_empty(wrapper):
     assert main_text(f"<{wrapper}><nav>{LINKS}</nav>{PARAGRAPHS}") == ""
@@ -95,7 +204,9 @@ def test_odd_pages(spark):
 
 
 def test_sample_pages_give_their_article_elements(spark):
-    for page in records(extract_main_text(queries.read_table(spark, sample_folder("sf0.1"), "pages"))):
+    pages = queries.read_table(spark, sample_folder("sf0.1"), "pages").select("page_id", "html")
+    for page in records(queries.page_main_texts(spark, sample_folder("sf0.1")).join(pages, "page_id")):
+        assert page["n_chars"] == len(page["text"])
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
         blocks = (html.unescape(re.sub("<[^>]*>", "", part)).split() for part in re.split("</?(?:p|h1)>", article))
         assert page["text"] == "\n\n".join(" ".join(block) for block in blocks if block)
