@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrail.llm.columns import add_each, column, let
-from tallyrail.llm.warc_responses import Response, by_name, content_length, read_response, split_head
+from tallyrail.llm.warc_responses import (
+    MAX_UNPACKED_BYTES,
+    Response,
+    by_name,
+    content_length,
+    read_response,
+    split_head,
+)
 from tallyrail.llm.workers import use_small_batches
 
 RECORD_END = "\r\n\r\n"
@@ -50,7 +57,9 @@ def warc_record(headers: Mapping[str, Column], block: Column) -> Column:
     return F.concat(head.cast("binary"), block.cast("binary"))
 
 
-def derive_records(records: DataFrame, record_column: str = "record") -> DataFrame:
+def derive_records(
+    records: DataFrame, record_column: str = "record", max_unpacked_bytes: int | None = MAX_UNPACKED_BYTES
+) -> DataFrame:
     """For each response, a ``metadata`` record and, if its payload is text or HTML, a ``conversion`` record.
 
     Both name the response in ``WARC-Refers-To`` and keep its URI and date. The metadata is JSON with all WARC and HTTP
@@ -61,13 +70,16 @@ def derive_records(records: DataFrame, record_column: str = "record") -> DataFra
     ``record``. Declared digests are kept and checked, and absent ones are computed. A response that is cut off or fails
     a check is derived all the same, and ``problem`` says so. A null or unreadable record gives one row with only its
     ``problem``. Records of other types give none. Repeated responses give equal records. Nothing is shuffled.
+
+    A damaged body gives all the text that can be recovered, and a ``problem``. One that unpacks to more than
+    ``max_unpacked_bytes`` gives only its metadata and a ``problem``; with None, every body is unpacked.
     """
     use_small_batches(records.sparkSession)
 
     @F.arrow_udf(", ".join(f"{name} string" for name in Response._fields))
     def read(sources: pa.Array) -> pa.Array:
         fields = pa.struct([(name, pa.string()) for name in Response._fields])
-        return pa.array([read_response(source.as_py()) for source in sources], fields)
+        return pa.array([read_response(source.as_py(), max_unpacked_bytes) for source in sources], fields)
 
     def derivatives(response: Column) -> Column:
         kinds = F.array(

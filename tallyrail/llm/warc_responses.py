@@ -8,17 +8,21 @@ import re
 import zlib
 from typing import NamedTuple
 
-# A compressed body that unpacks to more than this is reported, not unpacked: a few kilobytes can hide gigabytes.
+from tallyrail.llm.page_lines import shorten_references
+
+# By default, a body that unpacks to more than this is reported, not unpacked: a megabyte can hide a gigabyte.
 MAX_UNPACKED_BYTES = 256 << 20
 
 Headers = list[tuple[str, str]]
 
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
-_CHUNK_HEAD = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]+)[^\n]*\n")
+_CHUNK_HEAD = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]+)[ \t]*(?:;[^\n]*)?\r?\n")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
-# Browsers look this far into a page for its character set.
-_CHARSET_SCAN_BYTES = 1024
+_META_CHARSET = re.compile(rb"<meta\s[^<>]*?" + _CHARSET.pattern, re.IGNORECASE)
+_UTF16_MARKS = (b"\xff\xfe", b"\xfe\xff")
+_PADDING = re.compile(rb"[\0\r\n]*+")
+_BYTES_PER_STEP = 1 << 16
 _HTML_TYPES = ("", "text/html", "application/xhtml+xml")
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 
@@ -30,7 +34,6 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
-_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _LINK_ATTRIBUTES = {"a": "href", "area": "href", "link": "href", "form": "action", "iframe": "src", "img": "src"}
 # Tags that begin or end a line of the plain text.
 _BREAKS = frozenset(
@@ -76,7 +79,7 @@ def content_length(fields: dict[str, str]) -> int | None:
     return int(length) if length.isascii() and length.isdigit() and len(length) < 19 else None
 
 
-def read_response(record: bytes | None) -> Response | None:
+def read_response(record: bytes | None, max_unpacked_bytes: int | None = MAX_UNPACKED_BYTES) -> Response | None:
     """None for a record of another type. One that can't be read has nothing but its ``problem``."""
     version, headers, rest = split_head(record or b"")
     fields = by_name(headers)
@@ -90,17 +93,20 @@ def read_response(record: bytes | None) -> Response | None:
     is_http = block.startswith(b"HTTP/")
     status, http_headers, payload = split_head(block) if is_http else ("", [], block)
     http_fields = by_name(http_headers)
-    entity = _join_chunks(payload) if "chunked" in http_fields.get("transfer-encoding", "").lower() else payload
-    body = _unpack(entity, http_fields.get("content-encoding", "").lower())
-    text, page = _read_body(body, http_fields.get("content-type", "")) if is_http and body is not None else (None, None)
+    is_chunked = "chunked" in http_fields.get("transfer-encoding", "").lower()
+    entity, has_all_chunks = _join_chunks(payload) if is_chunked else (payload, True)
+    body, is_whole = _unpack(entity, http_fields.get("content-encoding", "").lower(), max_unpacked_bytes)
+    text, page, is_decoded = _read_body(body if is_http else None, http_fields.get("content-type", ""))
 
     block_digest, payload_digest = fields.get("warc-block-digest"), fields.get("warc-payload-digest")
     problems = {
-        "cut off": len(block) < length,
+        "cut off": len(block) < length or "warc-truncated" in fields,
         "block digest differs": not _agrees(block_digest, block),
         # Crawlers disagree on whether the payload is digested before or after its chunks are joined.
         "payload digest differs": not (_agrees(payload_digest, entity) or _agrees(payload_digest, payload)),
         "body can't be unpacked": body is None,
+        "body is incomplete": not (has_all_chunks and is_whole),
+        "undecodable bytes": not is_decoded,
     }
     http = {
         "Response-Message": dict(zip(("Version", "Status", "Reason"), status.split(" ", 2))),
@@ -148,44 +154,58 @@ def _agrees(label: str | None, data: bytes) -> bool:
     return declared == digest.hex() or declared.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")
 
 
-def _join_chunks(payload: bytes) -> bytes:
-    """Some crawlers join the chunks but keep the header; such a payload is returned as it is."""
+def _join_chunks(payload: bytes) -> tuple[bytes, bool]:
+    """What has arrived of the chunks, and whether that is all. Some crawlers join them but keep the header."""
     chunks, place = [], 0
-    while (head := _CHUNK_HEAD.match(payload, place)) and (size := int(head[1], 16)) <= len(payload):
-        place = head.end() + size
+    while head := _CHUNK_HEAD.match(payload, place):
+        place = min(head.end() + int(head[1], 16), len(payload))
         chunks.append(payload[head.end() : place])
-        if not size:
-            break
-    return b"".join(chunks) if chunks else payload
+        if not head[1].strip(b"0"):
+            return b"".join(chunks), True
+    return (b"".join(chunks), False) if chunks else (payload, True)
 
 
-def _unpack(entity: bytes, encoding: str) -> bytes | None:
+def _unpack(entity: bytes, encoding: str, max_bytes: int | None) -> tuple[bytes | None, bool]:
+    """All that can be unpacked of the body, member after member, and whether that is all. None if nothing can."""
     if encoding in ("", "identity") or not entity:
-        return entity
+        return entity, True
     # The first window setting detects a gzip or zlib header, and the second reads a bare deflate stream.
     for window in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS) if encoding in ("gzip", "x-gzip", "deflate") else ():
-        unpacker = zlib.decompressobj(window)
-        try:
-            body = unpacker.decompress(entity, MAX_UNPACKED_BYTES)
-        except zlib.error:
-            continue
-        return None if unpacker.unconsumed_tail else body
-    return None
-
-
-def _read_body(body: bytes, content_type: str) -> tuple[str | None, dict | None]:
-    """The plain text, and for a web page also its title, meta tags and links."""
+        body, place, step, unpacker = bytearray(), 0, _BYTES_PER_STEP, zlib.decompressobj(window)
+        while place < len(entity) and not (unpacker.eof and _PADDING.fullmatch(entity, place)):
+            unpacker = zlib.decompressobj(window) if unpacker.eof else unpacker
+            before, piece = unpacker.copy(), entity[place : place + step]
+            try:
+                body += unpacker.decompress(piece)
+                place += len(piece) - len(unpacker.unused_data)
+            except zlib.error:
+                # A failed step gives nothing, so it is taken again in smaller ones up to the damage.
+                unpacker, step = before, step // 2
+                if not step:
+                    break
+            if max_bytes is not None and len(body) > max_bytes:
+                return None, False
+        if unpacker.eof or body and (window > 0 or encoding == "deflate"):
+            return bytes(body), unpacker.eof
+    return None, False
+
+
+def _read_body(body: bytes | None, content_type: str) -> tuple[str | None, dict | None, bool]:
+    """The plain text, for a web page also its title, meta tags and links, and whether all bytes could be decoded."""
     media_type = content_type.partition(";")[0].strip().lower()
-    if media_type not in _HTML_TYPES and not media_type.startswith("text/"):
-        return None, None
-    declared = _CHARSET.search(content_type.encode()) or _CHARSET.search(body, 0, _CHARSET_SCAN_BYTES)
+    is_page = media_type in _HTML_TYPES
+    if body is None or not is_page and not media_type.startswith("text/"):
+        return None, None, True
+    declared = _CHARSET.search(content_type.encode()) or is_page and _META_CHARSET.search(body)
+    charset = "utf-16" if body.startswith(_UTF16_MARKS) else declared[1].decode() if declared else "utf-8"
     try:
-        text = body.decode(declared[1].decode() if declared else "utf-8", "replace")
+        text = body.decode(charset, "replace")
         text.encode()
     except (LookupError, UnicodeError):
-        text = body.decode("utf-8", "replace")
+        charset, text = "utf-8", body.decode("utf-8", "replace")
+    is_decoded = "\N{REPLACEMENT CHARACTER}" not in text or len(body.decode(charset, "ignore")) == len(text)
     text = text.removeprefix("\N{BYTE ORDER MARK}")
-    return _read_html(text) if media_type in _HTML_TYPES else (text, None)
+    return *(_read_html(text) if is_page else (text, None)), is_decoded
 
 
 def _read_html(page: str) -> tuple[str, dict]:
@@ -212,4 +232,4 @@ def _attributes(markup: str) -> dict[str, str]:
 
 
 def _unescape(text: str) -> str:
-    return html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
+    return html.unescape(shorten_references(text)) if "&" in text else text

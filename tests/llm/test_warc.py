@@ -3,12 +3,18 @@
 import base64
 import gzip
 import hashlib
+import io
 import json
+import random
 import uuid
+import zlib
+from html.parser import HTMLParser
+from http.client import HTTPResponse
+from itertools import batched
+from types import SimpleNamespace
 
 import pytest
 
-from tallyrail.llm import warc_responses
 from tallyrail.llm.warc import derive_records, read_archives, write_derivatives
 from tallyrail.llm.warc_responses import read_response
 from tallyrail.operators.frames import literal_frame
@@ -93,10 +99,70 @@ def test_payloads_are_decoded(payload, http, text):
     assert (found.text, found.problem) == (text, None)
 
 
-def test_a_body_that_unpacks_beyond_the_limit_is_reported(monkeypatch):
-    monkeypatch.setattr(warc_responses, "MAX_UNPACKED_BYTES", 1000)
-    found = read_response(response(gzip.compress(b"a" * 10**6), "Content-Encoding: gzip"))
+def test_a_body_that_unpacks_beyond_the_limit_is_reported_unless_that_is_off():
+    record = response(gzip.compress(b"a" * 10**6), "Content-Encoding: gzip")
+    found = read_response(record, 1000)
     assert (found.text, found.problem) == (None, "body can't be unpacked")
+    assert read_response(record, None).text == "a" * 10**6
+
+
+def test_a_damaged_body_gives_what_can_be_recovered_and_says_so():
+    text = " ".join(map(str, range(30_000)))
+    packed, gzipped, chunked = gzip.compress(text.encode()), "Content-Encoding: gzip", "Transfer-Encoding: chunked"
+    half = zlib.decompressobj(31).decompress(packed[: len(packed) // 2]).decode().strip()
+    for payload, header, expected, problem in [
+        (packed + gzip.compress(b" end") + b"\0\0", gzipped, f"{text} end", None),
+        (packed[: len(packed) // 2], gzipped, half, "body is incomplete"),
+        (packed[:-8] + bytes(8), gzipped, text, "body is incomplete"),
+        (packed + b"garbage", gzipped, text, "body is incomplete"),
+        (b"3\r\none\r\nffff\r\n two", chunked, "one two", "body is incomplete"),
+        (b"ffff\r\none", chunked, "one", "body is incomplete"),
+        (b"a line\nthat was joined", chunked, "a line that was joined", None),
+        (b"a\xffb", "X: y", "a\ufffdb", "undecodable bytes"),
+        (f"\ufffd &#{'0' * 5000}65;".encode(), "X: y", "\ufffd A", None),
+        (b" " * 5000 + "<meta charset=koi8-r>Привет".encode("koi8-r"), "X: y", "Привет", None),
+    ]:
+        found = read_response(response(payload, header))
+        assert (found.text, found.problem) == (expected, problem)
+
+
+def standard_library_text(record):
+    class Lines(HTMLParser):
+        text, is_read = "", True
+
+        def handle_starttag(self, tag, _=None):
+            self.text += "\n" * (tag in ("p", "div", "li", "br", "h1"))
+            self.is_read ^= tag in ("script", "style")
+
+        handle_endtag = handle_starttag
+
+        def handle_data(self, data):
+            self.text += data.replace("\n", " ") * self.is_read
+
+    message = io.BytesIO(record.split(b"\r\n\r\n", 1)[1])
+    served, lines = HTTPResponse(SimpleNamespace(makefile=lambda _: message)), Lines()
+    served.begin()
+    body = gzip.decompress(served.read()) if served.getheader("Content-Encoding") else served.read()
+    lines.feed(body.decode(served.headers.get_content_charset()))
+    lines.close()
+    return "\n".join(" ".join(line.split()) for line in lines.text.split("\n") if line.strip())
+
+
+def test_random_responses_read_as_with_the_standard_library():
+    draw = random.Random(0)
+    pieces = "<p>|</p>|<div class='a>b'>|</div>|<li>|<br>|<h1>|<b>|</b>|<!-- <p> -->|<script>a<b</script>".split("|")
+    pieces += ["<style>p {}</style>", "word", " ", "\n", "é", "&amp;", "&#233;", "&lt;p&gt;", "<a href=/x>", "</a>"]
+    for _ in range(300):
+        charset = draw.choice(["utf-8", "latin-1", "utf-16"])
+        body, http = "".join(draw.choices(pieces, k=40)).encode(charset), f"Content-Type: text/html; charset={charset}"
+        if draw.random() < 0.5:
+            body, http = gzip.compress(body[:9]) + gzip.compress(body[9:]), f"{http}\r\nContent-Encoding: gzip"
+        if draw.random() < 0.5:
+            chunks = [*map(bytes, batched(body, draw.randint(1, 50))), b""]
+            body = b"".join(b"%x\r\n%b\r\n" % (len(chunk), chunk) for chunk in chunks)
+            http += "\r\nTransfer-Encoding: chunked"
+        found = read_response(response(body, http))
+        assert (found.text, found.problem) == (standard_library_text(response(body, http)), None)
 
 
 @pytest.mark.parametrize("start", [b"<a ", b"<!--", b"<script>", b"<a b='", b"<", b"&#" + b"9" * 5000])
