@@ -2,9 +2,12 @@
 
 The model is fitted by stochastic gradient descent on a bounded sample (after Joulin et al., "Bag of Tricks for
 Efficient Text Classification", 2016). Its probabilities are calibrated on sampled texts that the descent didn't see, so
-a document can be rejected by the chance that its prediction is wrong.
+a document can be rejected by the chance that its prediction is wrong. A softmax only chooses among the languages that
+it knows, though, so a document is also rejected if too many of its subwords were never seen in training.
 """
 
+import io
+import logging
 import sys
 import unicodedata
 import zlib
@@ -15,13 +18,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrail.llm.columns import add_fields, column, or_empty
 from tallyrail.llm.workers import per_worker, release_memory, use_small_batches
 from tallyrail.operators.frames import collect_at_most, literal_frame
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 MAX_TRAINING_ROWS = 4000
 # Below this, a prediction is more likely wrong than right. A clean text that quotes another language stays above it.
@@ -53,27 +58,38 @@ class Example(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """About 17 MB for any corpus. With n subwords, the logits are scaled by ``sharpness`` * n / (n + ``doubt``)."""
+    """About 17 MB for any corpus. With n subwords, the logits are scaled by ``sharpness`` * n / (n + ``doubt``).
+
+    ``seen`` marks the buckets of the subwords that were trained. At most ``max_unseen`` of a text's may be others.
+    """
 
     languages: list[str]
     embeddings: np.ndarray
     weights: np.ndarray
+    seen: np.ndarray
     sharpness: float = 1.0
     doubt: float = 0.0
+    max_unseen: float = 1.0
+
+    @property
+    def min_confidence(self) -> float:
+        """With few languages a guess is often right, so a score must also be a third of the way from chance to 1."""
+        return max(MIN_CONFIDENCE, (1 + 2 / max(len(self.languages), 1)) / 3)
 
     def probabilities(self, means: np.ndarray, subwords: np.ndarray) -> np.ndarray:
         """One row per averaged embedding, one column per language."""
         return _softmax(means @ self.weights * (self.sharpness * subwords / (subwords + self.doubt))[:, None])
 
-    def predict(self, text: str, letters: np.ndarray) -> tuple[str, float]:
+    def predict(self, text: str, letters: np.ndarray) -> tuple[str, float, bool]:
+        """The most likely language, its probability, and whether the text's subwords are familiar."""
         if not self.languages or not any(map(str.isalpha, text)):
-            return UNDETERMINED, 0.0
-        total, subwords = np.zeros(_DIMENSIONS), 0
+            return UNDETERMINED, 0.0, False
+        total, subwords, seen = np.zeros(_DIMENSIONS), 0, 0
         for buckets in _subword_buckets(text, letters):
             total += np.ones(len(buckets), np.float32) @ self.embeddings.take(buckets, axis=0)
-            subwords += len(buckets)
+            subwords, seen = subwords + len(buckets), seen + np.count_nonzero(self.seen.take(buckets))
         chances = self.probabilities(total[None] / subwords, np.array([subwords]))[0]
-        return self.languages[chances.argmax()], float(chances.max())
+        return self.languages[chances.argmax()], float(chances.max()), 1 - seen / subwords <= self.max_unseen
 
 
 def train_language_model(
@@ -102,32 +118,53 @@ def train_language_model(
     return _calibrate(_descend(languages, fitting, seed), calibration)
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Write the model to a new Parquet folder, for corpora that have no labels of their own."""
+    np.savez_compressed(packed := io.BytesIO(), **vars(model))
+    literal_frame(spark, [(packed.getvalue(),)], "model binary").write.parquet(path)
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    arrays = np.load(io.BytesIO(spark.read.parquet(path).first().model))
+    plain = ("languages", "sharpness", "doubt", "max_unseen")
+    return LanguageModel(**{name: array.tolist() if name in plain else array for name, array in arrays.items()})
+
+
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, *, min_confidence: float = MIN_CONFIDENCE, text_column: str = "text"
+    docs: DataFrame, model: LanguageModel, *, min_confidence: float | None = None, text_column: str = "text"
 ) -> DataFrame:
-    """Add ``lang_pred``, its calibrated probability ``score``, and ``rejected``: the score is below ``min_confidence``.
+    """Add ``lang_pred``, its calibrated probability ``score``, and whether the text is ``rejected``.
 
+    It is, if its subwords are unfamiliar or its score is below ``min_confidence``, by default the model's own.
     Only the text is looked at, all of it, in passes of bounded memory. A null text or one without a letter is ``und``
     with the score 0, and so is every text under a model that knows no language. A tie goes to the first language in
     code point order. Nothing is shuffled.
     """
     use_small_batches(docs.sparkSession)
     tools = per_worker(docs.sparkSession, lambda fields: (LanguageModel(**fields), _letter_table()), vars(model))
+    least = model.min_confidence if min_confidence is None else min_confidence
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")
     def predict(texts: pa.Array) -> pa.Array:
         fitted, letters = tools()
         found = [fitted.predict(text.as_py(), letters) for text in texts]
         fields = [("lang_pred", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())]
-        return pa.array([(language, score, score < min_confidence) for language, score in found], pa.struct(fields))
+        verdicts = [(language, score, score < least or not is_familiar) for language, score, is_familiar in found]
+        return pa.array(verdicts, pa.struct(fields))
 
     return add_fields(docs, predict(or_empty(column(text_column))))
 
 
 def drop_unidentified(
-    docs: DataFrame, model: LanguageModel, *, min_confidence: float = MIN_CONFIDENCE, text_column: str = "text"
+    docs: DataFrame, model: LanguageModel, *, min_confidence: float | None = None, text_column: str = "text"
 ) -> DataFrame:
-    """The rows that :func:`identify_languages` doesn't reject, unchanged."""
+    """The rows that :func:`identify_languages` doesn't reject, unchanged.
+
+    A model that knows no language can't judge any text. It is then reported, and only texts without a letter go.
+    """
+    if not model.languages:
+        log.warning("The language model was fitted to no labelled text, so no text is rejected for its language")
+        return docs.where(column(text_column).rlike(r"\p{L}"))
     rows = docs.select(F.struct("*").alias("row"), column(text_column).alias("text"))
     return identify_languages(rows, model, min_confidence=min_confidence).where("NOT rejected").select("row.*")
 
@@ -202,6 +239,7 @@ def _descend(languages: list[str], examples: list[Example], seed: int) -> Langua
     draw = np.random.default_rng(seed)
     embeddings = np.zeros((1 << _BUCKET_BITS, _DIMENSIONS), np.float32)
     weights = draw.normal(scale=0.5, size=(_DIMENSIONS, len(languages))).astype(np.float32)
+    seen = np.zeros(len(embeddings), bool)
     turns = np.concatenate([draw.permutation(len(examples)) for _ in range(_EPOCHS)])
     for step, turn in enumerate(turns):
         buckets, counts = examples[turn].buckets_and_counts()
@@ -213,11 +251,19 @@ def _descend(languages: list[str], examples: list[Example], seed: int) -> Langua
         # Scaled so that a long text's mean moves as far as a short one's.
         embeddings[buckets] = rows - np.outer(shares / (shares @ shares), weights @ error)
         weights -= np.outer(mean, error)
-    return LanguageModel(languages, embeddings, weights)
+        seen[buckets] = True
+    return LanguageModel(languages, embeddings, weights, seen)
 
 
 def _calibrate(model: LanguageModel, examples: list[Example]) -> LanguageModel:
-    """Scale the logits to the least log loss. Targets are smoothed, or a sample without errors would give certainty."""
+    """Scale the logits to the least log loss. Targets are smoothed, or a sample without errors would give certainty.
+
+    The limit on unseen subwords goes midway between their share in these texts and that in a wholly foreign one, whose
+    subwords fall into the buckets at random.
+    """
+    held_back = map(Example.buckets_and_counts, examples)
+    usual = sum(n @ ~model.seen[buckets] / n.sum() for buckets, n in held_back) / max(len(examples), 1)
+    model = replace(model, max_unseen=float(max(2 * usual, (usual + 1 - model.seen.mean()) / 2)))
     if not examples:
         return model
     texts = map(Example.buckets_and_counts, examples)

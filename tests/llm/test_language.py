@@ -1,4 +1,6 @@
 import random
+import re
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -8,7 +10,7 @@ from tallyrail.llm import queries
 from tallyrail.llm.language import drop_unidentified, identify_languages, train_language_model
 from tallyrail.operators.frames import literal_frame
 from tests.llm.corpus import SCHEMA, SYLLABLES, documents, kept_clashing_columns, prose, with_clashing_columns
-from tests.support import records, sample_folder
+from tests.support import add_rows, records, run_sql, sample_folder, tuples
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +49,44 @@ def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark, model
     assert all(map(kept_clashing_columns, found + kept))
 
 
+@pytest.mark.parametrize("known", [["aa"], ["aa", "bb"]])
+def test_a_model_of_few_languages_still_rejects_the_others(spark, labelled, known):
+    draw, few = random.Random(17), train_language_model(labelled.where(F.col("lang").isin(known)), max_rows=100)
+    texts = [prose(draw, 30, lang) for lang in (*known, "cc")] + ["中文没有空格的句子", "ουδέν κακόν αμιγές καλού"]
+    found = records(identify_languages(documents(spark, texts), few))
+    assert [row["rejected"] for row in found] == [False] * len(known) + [True] * 3
+
+
+def test_scores_equal_a_plain_average_and_softmax(spark, model):
+    def bucket(subword):
+        value = ord(subword[0]) * 0x9E3779B1 % 2**32
+        for character in subword[1:]:
+            value = ((value ^ value >> 15) + ord(character) + 1) * 0x9E3779B1 % 2**32
+        return value >> 14
+
+    texts = ["Ka", "kalo, 12 STRÜR жи!", prose(random.Random(18), 9000) + " und"]
+    for text, found in zip(texts, records(identify_languages(documents(spark, texts), model))):
+        words = [f"\0{word}\0" for word in re.findall(r"[^\W\d_]+", text.lower())]
+        runs = [word[at : at + n] for word in words for n in (1, 2, 3, 4) for at in range(len(word) - n + 1)]
+        rows = model.embeddings[[bucket(run) for run in runs if run != "\0"]].astype(float)
+        powers = np.exp(rows.mean(axis=0) @ model.weights * model.sharpness * len(rows) / (len(rows) + model.doubt))
+        assert found["lang_pred"] == model.languages[powers.argmax()]
+        assert found["score"] == pytest.approx(powers.max() / powers.sum(), abs=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    undecided = replace(model, weights=0 * model.weights)
+    assert identify_languages(documents(spark, ["жидо"]), undecided).first()[-3:] == ("aa", pytest.approx(1 / 3), True)
+
+
+def test_held_out_labels_change_no_prediction(spark, tmp_path):
+    folder = sample_folder("sf0.001")
+    found = tuples(queries.document_languages(spark, folder))
+    held_out = tuple(doc_id for doc_id, is_held_out, *_ in found if is_held_out)
+    relabelled = run_sql(folder, f"SELECT * REPLACE (if(doc_id IN {held_out}, 'zz', lang) AS lang) FROM documents")
+    assert tuples(queries.document_languages(spark, add_rows(tmp_path, "documents", relabelled))) == found
+
+
 def test_the_model_does_not_depend_on_the_order_of_rows(labelled, model):
     again = train_language_model(labelled.repartition(3, "text"), max_rows=150)
     assert np.array_equal(again.embeddings, model.embeddings) and again.sharpness == model.sharpness
