@@ -37,8 +37,8 @@ def sketch_documents(
 
 
 def merge(left: Column, right: Column, k: int = SKETCH_SIZE) -> Column:
-    """The sketch of the union of two sets of shingles."""
-    return _bottom(F.concat(left, right), k)
+    """The sketch of the union of two sets of shingles. Here and below, a null sketch counts as empty."""
+    return _bottom(F.concat(_or_no_hashes(left), _or_no_hashes(right)), k)
 
 
 def merge_by(parts: DataFrame, by: Sequence[str], sketch_column: str = "sketch", k: int = SKETCH_SIZE) -> DataFrame:
@@ -58,6 +58,7 @@ def merge_by(parts: DataFrame, by: Sequence[str], sketch_column: str = "sketch",
 
 def resemblance(left: Column, right: Column, k: int = SKETCH_SIZE) -> Column:
     """The estimated Jaccard similarity of the two sets of shingles; 1 if both are empty."""
+    left, right = _or_no_hashes(left), _or_no_hashes(right)
     shared = F.size(F.array_intersect(left, right))
     either = _count_in_common_range(F.concat(left, right), left, right, k) - shared
     return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
@@ -68,6 +69,7 @@ def containment(part: Column, whole: Column, k: int = SKETCH_SIZE) -> Column:
 
     It is null if ``whole`` is so much larger that its sketch covers none of ``part``'s hashes.
     """
+    part, whole = _or_no_hashes(part), _or_no_hashes(whole)
     share = F.try_divide(F.size(F.array_intersect(part, whole)), _count_in_common_range(part, part, whole, k))
     return F.when(F.size(part) == 0, 1.0).otherwise(share)
 
@@ -75,7 +77,7 @@ def containment(part: Column, whole: Column, k: int = SKETCH_SIZE) -> Column:
 def distinct_shingles(hashes: Column, k: int = SKETCH_SIZE) -> Column:
     """An unbiased estimate of the number of distinct shingles, with a relative error of about 1 / sqrt(k)."""
     covered = (F.get(hashes, k - 1).cast("decimal(20)") + _LARGEST_HASH + 2).cast("double") / 2.0**64
-    return F.coalesce((k - 1) / covered, F.size(hashes).cast("double"))
+    return F.coalesce((k - 1) / covered, F.size(_or_no_hashes(hashes)).cast("double"))
 
 
 def to_hex(hashes: Column) -> Column:
@@ -83,6 +85,10 @@ def to_hex(hashes: Column) -> Column:
     return F.lower(F.array_join(F.transform(hashes, lambda value: F.lpad(F.hex(value), 16, "0")), ""))
 
 
+def _or_no_hashes(hashes: Column) -> Column:
+    return F.coalesce(hashes, F.array())
+
+
 def _bottom(hashes: Column, k: int) -> Column:
     return F.slice(F.sort_array(F.array_distinct(hashes)), 1, k)
 
