@@ -51,6 +51,10 @@ class Location:
     def write_json(self, value: object) -> None:
         self.write_text(json.dumps(value, indent=2))
 
+    def remove(self) -> None:
+        """Only for folders that this run made."""
+        self._fs.delete(self._path, True)
+
     def remove_at_exit(self) -> None:
         """Have the file system remove this folder when the application ends. Only for folders that this run made."""
         self._fs.deleteOnExit(self._path)

@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrail.sources.files import Location
 
+_made_in_scope: ContextVar[list[Location]] = ContextVar("made_in_scope")
+
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new path under ``spark.checkpoint.dir``. Only a local session may go without that setting."""
@@ -23,12 +28,50 @@ def materialize(frame: DataFrame, partition_by: str | None = None, compression:
     """Write a frame to the shared folder and read it back.
 
     This cuts the lineage like a reliable checkpoint. Unlike one, it computes the frame once, lets later readers prune
-    columns and partitions, and gives the optimizer a measured size. The new folder goes when the application ends.
+    columns and partitions, and gives the optimizer a measured size. The new folder goes at the end of the
+    :func:`scratch_scope` that it was made in, or else when the application ends.
     """
-    path = scratch_path(frame.sparkSession, "stage")
-    frame.write.parquet(path, partitionBy=partition_by, compression=compression)
-    Location(frame.sparkSession, path).remove_at_exit()
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(_stage(frame, partition_by, compression))
+
+
+class StagedParts:
+    """An intermediate table to which frames with the same columns are added one by one. Reading it is one scan."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._paths, self._schema = spark, [], None
+
+    def add(self, frame: DataFrame) -> DataFrame:
+        """Like :func:`materialize`."""
+        self._paths.append(_stage(frame))
+        self._schema = frame.schema
+        return self._spark.read.schema(frame.schema).parquet(self._paths[-1])
+
+    def read(self) -> DataFrame:
+        """The parts are named one by one, since Spark takes two reads of a growing folder for the same rows."""
+        return self._spark.read.schema(self._schema).parquet(*self._paths)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the intermediate tables that this block makes when it ends. No frame over them may outlive it."""
+    made: list[Location] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
+def _stage(frame: DataFrame, partition_by: str | None = None, compression: str | None = None) -> str:
+    folder = Location(frame.sparkSession, scratch_path(frame.sparkSession, "stage"))
+    frame.write.parquet(folder.path, partitionBy=partition_by, compression=compression)
+    if (made := _made_in_scope.get(None)) is None:
+        folder.remove_at_exit()
+    else:
+        made.append(folder)
+    return folder.path
 
 
 @cache
