@@ -18,14 +18,19 @@ def last_resets(events: DataFrame) -> DataFrame:
     return events.where("is_reset").groupBy("session_id").agg(*named(last_reset=f"max({MOMENT})"))
 
 
+def remaining_turns(turns: DataFrame, resets: DataFrame) -> DataFrame:
+    """The turns after their session's last reset, each once."""
+    judged = lookup(turns.distinct(), resets, "session_id", "left", spread_by=["request_id"])
+    return judged.where(f"last_reset IS NULL OR {MOMENT} > last_reset").drop("last_reset")
+
+
 def gather_sessions(turns: DataFrame, resets: DataFrame) -> DataFrame:
     """One row per session with its ``turns`` after its last reset, oldest first and each once.
 
     Cleared turns are dropped before anything is gathered, so a task holds no more of a session than its stored row.
     """
     return (
-        lookup(turns.distinct(), resets, "session_id", "left", spread_by=["request_id"])
-        .where(f"last_reset IS NULL OR {MOMENT} > last_reset")
+        remaining_turns(turns, resets)
         .groupBy("session_id", "conversation_id")
         .agg(*named(turns="sort_array(collect_list(struct(request_ts, request_id, question)))"))
     )

@@ -5,71 +5,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyrail.functions.expressions import named, quote
 from tallyrail.functions.periods import hour_start
-from tallyrail.operators.frames import collect_at_most, spread
-from tallyrail.plans.conversations.sessions import gather_sessions, last_resets, session_events, session_overview
+from tallyrail.operators.frames import spread
+from tallyrail.plans.conversations.sessions import session_events, session_overview
 from tallyrail.plans.guardrails.replies import ATTEMPT, DECISION, REPLIES, attempts_of
 from tallyrail.plans.guardrails.screen import screen
 from tallyrail.plans.traces.events import LATENCY, TRACE_SUFFIX, parse_lines
 from tallyrail.plans.traces.latency import EVENT_COUNTS
-from tallyrail.sources.files import Location
-from tallyrail.sources.scratch import materialize, scratch_path
+from tallyrail.sources.scratch import scratch_path
 from tallyrail.sources.stored import StoredTable
 from tallyrail.sources.tables import Tables
 from tallyrail.streaming.runtime import BatchTable, add_totals, only_new, start
+from tallyrail.streaming.session_store import SessionStore
 
 
-def follow_sessions(
-    tables: Tables, output: str, interval: str | None = None, buckets: int | None = None
-) -> StreamingQuery:
-    """Keep the table ``sessions`` current. The table ``resets`` remembers each last reset, to judge late turns by.
-
-    Both are cut into ``buckets`` by a hash of the session id, and a batch reads and replaces only the buckets that it
-    touches. Their number is fixed at the first start, by default at that of the shuffle partitions. Only the sessions
-    that a batch touches are rebuilt, and merging the same requests again changes nothing.
-    """
-    layout = Location(tables.spark, f"{output}/_buckets")
-    if not layout.exists():
-        layout.write_text(str(buckets or tables.spark.conf.get("spark.sql.shuffle.partitions")))
-    buckets = int(layout.read_text())
-    bucket = f"int(pmod(xxhash64(session_id), {buckets})) AS bucket"
-
-    def merge(events: DataFrame, _: int) -> None:
-        spark = events.sparkSession
-        sessions, resets = StoredTable(spark, f"{output}/sessions"), StoredTable(spark, f"{output}/resets")
-        # With a measured size the ids are broadcast as a rule, and the stored sessions are not shuffled.
-        touched = materialize(events.selectExpr("session_id", bucket).distinct())
-        numbers = [row.bucket for row in collect_at_most(touched.select("bucket").distinct(), buckets)]
-
-        def stored(table: StoredTable, how: str) -> DataFrame:
-            rows = table.read()
-            return rows.where(rows.bucket.isin(numbers)).drop("bucket").join(touched, "session_id", how)
-
-        def replace(table: StoredTable, changed: DataFrame) -> None:
-            rows = changed.selectExpr("*", bucket).hint("rebalance", "bucket")
-            if table.exists():
-                rows = rows.unionByName(stored(table, "left_anti").selectExpr("*", bucket))
-            table.replace_partitions(rows, "bucket", also=touched)
-
-        turns, cleared = events.where("NOT is_reset").drop("is_reset"), last_resets(events)
-        if sessions.exists():
-            earlier = stored(sessions, "left_semi")
-            turns = turns.unionByName(earlier.selectExpr("session_id", "conversation_id", "inline(turns)"))
-        if resets.exists():
-            cleared = cleared.unionByName(stored(resets, "left_semi"))
-            cleared = cleared.groupBy("session_id").agg(*named(last_reset="max(last_reset)"))
-        replace(sessions, gather_sessions(turns, cleared))
-        replace(resets, cleared)
-
-    return start(session_events(tables.stream("chat_requests")), merge, output, interval)
-
-
-def stream_session_store(
-    spark: SparkSession, folder: str, output: str | None = None, buckets: int | None = None
-) -> DataFrame:
+def follow_sessions(tables: Tables, output: str, interval: str | None = None) -> StreamingQuery:
+    """Keep the :class:`SessionStore` at ``output`` current. A batch reads nothing stored, however large that grows."""
+    store = SessionStore(tables.spark, output)
+    return start(session_events(tables.stream("chat_requests")), store.add, output, interval)
+
+
+def stream_session_store(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every session that holds turns. A late turn or reset takes its place in time."""
     output = output or scratch_path(spark, "sessions-stream")
-    follow_sessions(Tables(spark, folder), output, buckets=buckets).awaitTermination()
-    return session_overview(StoredTable(spark, f"{output}/sessions").read())
+    follow_sessions(Tables(spark, folder), output).awaitTermination()
+    return session_overview(SessionStore(spark, output).histories())
 
 
 def follow_replies(tables: Tables, output: str, interval: str | None = None) -> StreamingQuery:

@@ -12,7 +12,7 @@ from tallyrail.operators.id_sets import pack_ids, without_ids
 from tallyrail.operators.joins import lookup
 from tallyrail.session import run_together
 from tallyrail.sources.files import Location
-from tallyrail.sources.scratch import materialize
+from tallyrail.sources.scratch import materialize, scratch_scope
 from tallyrail.sources.stored import StoredTable
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -43,10 +43,17 @@ class BatchTable:
 def start(rows: DataFrame, handle: BatchHandler, output: str, interval: str | None) -> StreamingQuery:
     """Hand each batch to ``handle``, resuming from the checkpoint under ``output``.
 
-    After a stop the last batch may come again, with the same rows and the same id.
+    After a stop the last batch may come again, with the same rows and the same id. A batch's intermediate tables end
+    with it.
     """
+
+    def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return rows.writeStream.foreachBatch(handle).trigger(**trigger).start(checkpointLocation=f"{output}/checkpoint")
+    writer = rows.writeStream.foreachBatch(handle_in_scope).trigger(**trigger)
+    return writer.start(checkpointLocation=f"{output}/checkpoint")
 
 
 def only_new(
