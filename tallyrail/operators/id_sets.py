@@ -23,7 +23,11 @@ def count_ids(rows: DataFrame, id_column: str, by: Sequence[str], name: str) ->
 
 
 def distinct_ids(rows: DataFrame, id_column: str) -> DataFrame:
-    places = pack_ids(rows, id_column).selectExpr("*", "explode(sequence(0, 63)) AS place")
+    return unpack_ids(pack_ids(rows, id_column), id_column)
+
+
+def unpack_ids(packed: DataFrame, id_column: str) -> DataFrame:
+    places = packed.selectExpr("*", "explode(sequence(0, 63)) AS place")
     return places.where("getbit(id_mask, place) = 1").selectExpr(f"shiftleft(id_run, 6) + place AS {id_column}")
 
 

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tallyrail.functions.expressions import named
 from tallyrail.functions.numbers import percent
 from tallyrail.functions.periods import quarter_start
-from tallyrail.operators.id_sets import count_ids, pack_ids, with_ids
+from tallyrail.operators.bloom import likely_among
+from tallyrail.operators.frames import fits_broadcast
+from tallyrail.operators.id_sets import count_ids, pack_ids, unpack_ids, with_ids
 from tallyrail.operators.joins import lookup, measured
 from tallyrail.plans.analytics.breakdown import Breakdown
 from tallyrail.sources.tables import Tables
@@ -16,9 +18,12 @@ def with_payment(disputes: DataFrame, payments: DataFrame) -> DataFrame:
     """Those of ``disputes`` whose payment exists, with its columns. Only ``payments`` may hold repeats.
 
     Few payments are disputed, so they are picked out before their repeats are dropped. If the packed ids fit into a
-    broadcast, no other payment is shuffled.
+    broadcast, no other payment is shuffled. Otherwise a Bloom filter of bounded size keeps nearly all others back.
     """
     wanted = measured(pack_ids(disputes, "transaction_id"))
+    if not fits_broadcast(wanted):
+        n_ids = wanted.agg(*named(n="coalesce(sum(bit_count(id_mask)), 0)")).first().n
+        payments = likely_among(payments, "transaction_id", unpack_ids(wanted, "transaction_id"), n_ids)
     disputed = with_ids(payments, "transaction_id", wanted).distinct()
     return lookup(disputes, disputed, "transaction_id", spread_by=["dispute_id"])
 
