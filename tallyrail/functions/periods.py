@@ -1,6 +1,38 @@
 """Calendar periods of timestamps without a zone. None of them depends on the session's time zone."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
+from typing import NamedTuple
+
+# The half-open range of days that each name stands for on a given day. That day itself is never part of it.
+NAMED_PERIODS = {
+    "last_quarter": lambda day: last_quarter(day),
+    "last_month": lambda day: ((day.replace(day=1) - timedelta(days=1)).replace(day=1), day.replace(day=1)),
+    "last_30_days": lambda day: (day - timedelta(days=30), day),
+    "month_to_date": lambda day: (day.replace(day=1), day),
+    "quarter_to_date": lambda day: (_first_day_of_quarter(day), day),
+    "year_to_date": lambda day: (date(day.year, 1, 1), day),
+}
+
+
+class Period(NamedTuple):
+    """From the midnight at which ``start`` begins, up to the one at which ``end`` begins."""
+
+    name: str
+    start: date
+    end: date
+
+
+def chosen_periods(
+    names: Sequence[str], as_of: date, start: date | None = None, end: date | None = None
+) -> tuple[Period, ...]:
+    """The named periods on the day ``as_of``, and as ``custom`` the one from ``start`` to ``end`` if they are given."""
+    if unknown := [name for name in names if name not in NAMED_PERIODS]:
+        raise ValueError(f"Unknown period {unknown[0]!r}; choose from {', '.join(NAMED_PERIODS)}")
+    if (start or end) and not (start and end and start <= end):
+        raise ValueError("A period needs a start, and an end that is not before it")
+    named = tuple(Period(name, *NAMED_PERIODS[name](as_of)) for name in names)
+    return (*named, Period("custom", start, end)) if start else named
 
 
 def minute_number(timestamp: str) -> str:
@@ -36,5 +68,11 @@ def within(timestamp: str, start: date, end: date) -> str:
     return f"{timestamp} >= TIMESTAMP_NTZ '{start}' AND {timestamp} < TIMESTAMP_NTZ '{end}'"
 
 
+def overlaps(first_of_month: str, start: date, end: date) -> str:
+    """Whether the month that begins on this day shares a day with the half-open range."""
+    shares_days = f"{first_of_month} >= DATE '{start.replace(day=1)}' AND {first_of_month} < DATE '{end}'"
+    return shares_days if start < end else "false"
+
+
 def _first_day_of_quarter(day: date) -> date:
     return date(day.year, day.month - (day.month - 1) % 3, 1)

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyrail.catalog import BUSINESS_TABLES
 from tallyrail.functions.expressions import every_case, named, quote, struct
-from tallyrail.functions.periods import within
+from tallyrail.functions.periods import Period, within
 from tallyrail.operators.frames import fits_broadcast, union_all
 from tallyrail.operators.id_sets import count_ids
 from tallyrail.operators.joins import lookup
-from tallyrail.plans.analytics.glossary import DISPUTES, MANY_VALUED_KEYS, SUBJECTS, Dimension, Total
+from tallyrail.plans.analytics.glossary import DISPUTES, MANY_VALUED_KEYS, PAYERS, SUBJECTS, Dimension, Total
 from tallyrail.sources.tables import Tables
 
 
@@ -22,7 +22,9 @@ class Breakdown:
     """A question about one table, such as ``Breakdown(("gmv",), by=("region",)).narrow("rail", "UPI")``.
 
     A record whose link to a dimension is null or unknown falls into that dimension's null group, or is left out with
-    ``known_only``. ``period`` is a half-open range of days that payments must lie in.
+    ``known_only``. ``period`` is a half-open range of days that payments must lie in. Instead, ``periods`` may name
+    several, which can overlap; they are the values of the dimension ``period``. Where payments are stored by month,
+    only the months of these periods are read.
     """
 
     metrics: tuple[str, ...]
@@ -31,6 +33,7 @@ class Breakdown:
     filters: tuple[tuple[str, tuple[object, ...]], ...] = ()
     period: tuple[date, date] | None = None
     known_only: bool = False
+    periods: tuple[Period, ...] = ()
 
     def __post_init__(self) -> None:
         _require_known("subject", [self.subject], SUBJECTS)
@@ -38,8 +41,10 @@ class Breakdown:
         _require_known("dimension", [*self.by, *(name for name, _ in self.filters)], self._dimensions)
         if not self.metrics:
             raise ValueError("A breakdown needs at least one metric")
-        if self.period and self.subject != "payments":
+        if (self.period or self.periods) and self.subject != "payments":
             raise ValueError("Only payments can be limited to a period")
+        if self.period and self.periods or len({period.name for period in self.periods}) < len(self.periods):
+            raise ValueError("Give either one period, or periods with different names")
 
     def narrow(self, dimension: str, *values: object) -> "Breakdown":
         """The follow-up question: the same grouping and metrics, for records with one of these values."""
@@ -48,19 +53,25 @@ class Breakdown:
     def run(self, tables: Tables) -> DataFrame:
         """One row per combination of the dimensions in ``by``."""
         rows = self._shares(tables)
+        if "period" in self.by:
+            rows = rows.withColumn("period", F.explode("period"))
         own = {name: self._dimensions[name] for name in self.by if not self._dimensions[name].path}
         linked = [name for name in self.by if name not in own]
         how = "inner" if self.known_only else "left"
+        counts_payers = PAYERS in self._totals
         for name in linked:
             key, labels = self._dimensions[name].key, self._labels(tables, name)
-            if name == linked[-1]:
+            if name == linked[-1] and not counts_payers:
                 # Summing per key first leaves a hot merchant or payer a few rows to join instead of all of its own.
                 rows = self._summed(rows, [*(dimension.key for dimension in own.values()), *linked[:-1], key])
-            if len(linked) == 1:
+            if len(linked) == 1 and not counts_payers:
                 rows = rows.join(labels, key, how)
             else:
-                rows = lookup(rows, labels, key, how, spread_by=rows.columns, key_source=tables.landed(self.subject))
-        summed = self._summed(rows, [*(dimension.key for dimension in own.values()), *linked])
+                rows = lookup(rows, labels, key, how, spread_by=rows.columns, key_source=self._records(tables))
+        keys = [*(dimension.key for dimension in own.values()), *linked]
+        if counts_payers:
+            rows = self._summed(rows, [*keys, "user_id"]).withColumn(PAYERS.name, F.expr("int(user_id IS NOT NULL)"))
+        summed = self._summed(rows, keys)
         groups = (f"{own[name].own_label} AS {name}" if name in own else name for name in self.by)
         return summed.selectExpr(*groups, *self._formulas)
 
@@ -68,6 +79,8 @@ class Breakdown:
         """One row per ``dimension`` in ``by`` and its ``group_value``, all from one pass over the records."""
         if not self.by:
             raise ValueError("Name at least one dimension")
+        if PAYERS in self._totals or "period" in self.by:
+            raise ValueError("Distinct payers and overlapping periods don't add up, so they need a run per dimension")
         dimensions = {name: self._dimensions[name] for name in self.by}
         keys = list(dict.fromkeys(dimension.key for dimension in dimensions.values()))
         # Each grouping set repeats every record, so the keys with few values share one.
@@ -112,7 +125,10 @@ class Breakdown:
 
     @property
     def _dimensions(self) -> dict[str, Dimension]:
-        return SUBJECTS[self.subject].dimensions
+        # Until repeats are dropped, a payment is one row with the list of its periods.
+        holding = every_case((within("transaction_ts", start, end), quote(name)) for name, start, end in self.periods)
+        own = {"period": Dimension("period", key_sql=holding)} if self.periods else {}
+        return SUBJECTS[self.subject].dimensions | own
 
     @property
     def _totals(self) -> list[Total]:
@@ -134,6 +150,8 @@ class Breakdown:
         """The dimension keys and shares in each total of the records that pass the filters, without repeats."""
         table, totals = BUSINESS_TABLES[self.subject], self._totals
         keys = {self._dimensions[name].key: self._dimensions[name].key_column for name in self.by}
+        if PAYERS in totals:
+            keys["user_id"] = "user_id"
         shares = [f"{total.sql} AS {total.name}" for total in totals if total.sql]
         rows = self._filtered(tables).selectExpr(table.key, *keys.values(), *shares)
         if DISPUTES in totals:
@@ -145,10 +163,12 @@ class Breakdown:
             return alike.selectExpr(*keys, *(f"n_alike * {total.name} AS {total.name}" for total in totals))
         return tables.without_repeats(table.name, rows)
 
+    def _records(self, tables: Tables) -> DataFrame:
+        spans = [self.period] if self.period else [(period.start, period.end) for period in self.periods]
+        return tables.payments_during(spans) if spans else tables.landed(self.subject)
+
     def _filtered(self, tables: Tables) -> DataFrame:
-        rows = landed = tables.landed(self.subject)
-        if self.period:
-            rows = rows.where(within("transaction_ts", *self.period))
+        rows = landed = self._records(tables)
         for name, values in self.filters:
             dimension = self._dimensions[name]
             if dimension.path:

@@ -63,6 +63,8 @@ ACTIVE = Total("n_active", "int(is_active <=> true)", is_count=True)
 AMOUNT = Total("amount_sum", "amount")
 SETTLED = Total("settled_sum", "if(status = 'SUCCESS', amount, NULL)")
 DISPUTES = Total("n_disputes", None)
+# No single record has a share in this one. Records are first summed per payer, and each payer then counts once.
+PAYERS = Total("n_payers", "0")
 
 # The dimension keys whose number of values grows with the business.
 MANY_VALUED_KEYS = ("merchant_id", "card_id", "user_id")
@@ -76,6 +78,7 @@ SUBJECTS = {
             "volume": Metric("coalesce(n_records, 0)", (RECORDS,)),
             "success_count": Metric("coalesce(n_successes, 0)", (SUCCESSES,)),
             "dispute_count": Metric("coalesce(n_disputes, 0)", (DISPUTES,)),
+            "transacting_users": Metric("coalesce(n_payers, 0)", (PAYERS,)),
             # Gross merchandise value counts successful payments only.
             "gmv": Metric("CAST(settled_sum AS decimal(22,2))", (SETTLED,)),
             "avg_amount": Metric(ratio("amount_sum", "n_amounts", 12, 2), (AMOUNT, PRICED)),

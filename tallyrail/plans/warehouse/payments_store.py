@@ -58,7 +58,7 @@ def payments_upsert(spark: SparkSession, folder: str, output: str | None = None)
     output = output or scratch_path(spark, "payments")
     target = StoredTable(spark, f"{output}/payments")
     if not target.exists():
-        target.replace(_each_payment(Tables(spark, folder)))
+        target.replace(each_payment(Tables(spark, folder)))
     return merge_export(target, read_lines(spark, folder, ".csv"), StoredTable(spark, f"{output}/quarantine"))
 
 
@@ -82,7 +82,7 @@ def store_by_month(payments: DataFrame, output: str, months: Collection[date | N
 def payments_monthly_store(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store every payment under its calendar month, and sum up each month as it reads back."""
     output = output or scratch_path(spark, "monthly")
-    store_by_month(_each_payment(Tables(spark, folder)), output)
+    store_by_month(each_payment(Tables(spark, folder)), output)
     return (
         StoredTable(spark, output)
         .read()
@@ -98,5 +98,6 @@ def payments_monthly_store(spark: SparkSession, folder: str, output: str | None
     )
 
 
-def _each_payment(tables: Tables) -> DataFrame:
+def each_payment(tables: Tables) -> DataFrame:
+    """Every payment once, with its defaults filled in."""
     return tables.once("payments").selectExpr(*PAYMENTS.columns_with_defaults)

@@ -1,15 +1,22 @@
 """The input tables, read under their declared schemas."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrail.catalog import BUSINESS_TABLES, FEED_KEYS, SCHEMAS
+from tallyrail.functions.expressions import any_of
+from tallyrail.functions.periods import overlaps, within
 from tallyrail.operators.duplicates import drop_repeats
 from tallyrail.operators.id_sets import distinct_ids
 from tallyrail.sources.files import Location
+from tallyrail.sources.stored import StoredTable
 
 MAX_BYTES_PER_BATCH = 64 << 30
+# Payments may lie in one folder per value of this column, the first day of their calendar month.
+MONTH = "month_start"
 _NO_REPEATS = "_NO_REPEATS"
 
 
@@ -25,7 +32,15 @@ class Tables:
 
     def landed(self, name: str) -> DataFrame:
         """Every stored row, repeats included."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        rows = self._stored(name)
+        return rows.drop(MONTH) if name == "payments" else rows
+
+    def payments_during(self, spans: Sequence[tuple[date, date]]) -> DataFrame:
+        """The landed payments in any of these half-open ranges of days. Other months' folders are not read."""
+        rows = self._stored("payments")
+        if MONTH in rows.columns:
+            rows = rows.where(any_of(overlaps(MONTH, *span) for span in spans)).drop(MONTH)
+        return rows.where(any_of(within("transaction_ts", *span) for span in spans))
 
     def version(self, *names: str) -> str:
         """A short text that changes whenever a file of these tables is added, replaced or removed. No row is read."""
@@ -73,3 +88,22 @@ class Tables:
         reader = reader.option("maxFileAge", "36500d")
         # A file source refuses the plain path of a single file, but accepts a pattern that matches it.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+
+    def _stored(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+
+
+@dataclass(frozen=True)
+class MonthlyTables(Tables):
+    """The tables of a folder, but with the payments of the monthly ``store``, which holds each of them once."""
+
+    store: str
+
+    def path(self, name: str) -> str:
+        return self.store if name == "payments" else super().path(name)
+
+    def may_repeat(self, name: str) -> bool:
+        return name != "payments" and super().may_repeat(name)
+
+    def _stored(self, name: str) -> DataFrame:
+        return StoredTable(self.spark, self.store).read() if name == "payments" else super()._stored(name)

@@ -112,3 +112,22 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def evaluate(spark: SparkSession, expression: str, schema: str, rows: list[tuple]) -> list:
     """A SQL expression's value for each row."""
     return [row[0] for row in literal_frame(spark, rows, schema).selectExpr(expression).collect()]
+
+
+def plan_metrics(collected: DataFrame, step: str) -> list[tuple[str, dict[str, int]]]:
+    """The description and the counters of each step of this kind, in the plan of a frame that has been collected."""
+    found, waiting = [], [collected._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        kind, children = node.getClass().getSimpleName(), node.children()
+        waiting += [children.apply(place) for place in range(children.size())]
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            waiting.append(node.plan() if "Stage" in kind else node.executedPlan())
+        elif kind == step:
+            names = node.metrics().keys().mkString(",").split(",")
+            found.append((node.toString(), {name: node.metrics().apply(name).value() for name in names}))
+    return found
+
+
+def jobs_started(spark: SparkSession) -> int:
+    return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
