@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrail.functions.expressions import named, quote
+from tallyrail.functions.pricing import cost_units, dollars
 from tallyrail.functions.results import signature_text
-from tallyrail.operators.frames import union_all
 from tallyrail.operators.joins import lookup
 from tallyrail.plans.conversations.answering import Assistant
 from tallyrail.plans.conversations.models import Model, RecordedModel
-from tallyrail.plans.conversations.prompts import gather_context, prompt_text
-from tallyrail.plans.evaluation.benchmark import benchmark_items, follow_threads
+from tallyrail.plans.conversations.threads import answer_threads, with_context
+from tallyrail.plans.evaluation.benchmark import benchmark_items
 from tallyrail.plans.evaluation.failures import FAILURE_NOTE
 from tallyrail.plans.evaluation.gold import gold_rows, run_gold
-from tallyrail.plans.evaluation.runs import DETAILS, describe_runs, store_items
+from tallyrail.plans.evaluation.runs import DETAILS, describe_runs, store_items, usage_totals
 from tallyrail.plans.evaluation.verdicts import judge_items
 from tallyrail.plans.guardrails.runner import SHOWN_ROWS
 from tallyrail.plans.guardrails.sandbox import Sandbox
@@ -23,33 +23,23 @@ from tallyrail.sources.stored import StoredTable
 from tallyrail.sources.tables import Tables
 
 _ITEM = ("category", "question", "depends_on", "expected_reject", "expected_titles", "gold_sql")
-_NO_HISTORY = "CAST(array() AS array<struct<question:string,sql_text:string>>)"
 
 
 def answer_items(items: DataFrame, index: ContextIndex, assistant: Assistant, top_k: int) -> DataFrame:
-    """Each item with its ``context_titles`` and the assistant's response.
+    """Each stored item with its ``context_titles`` and the assistant's response.
 
-    A follow-up's history holds the statements just written for its ancestors. So the items are answered in waves, one
-    per turn of the longest chain.
+    A follow-up's history holds the statements just written for its ancestors. Only an earlier item can be a parent.
     """
-    records = items.selectExpr("*", "'' AS run_label", "CAST(NULL AS string) AS crash_error")
-    threads = follow_threads(records)
-    contexts = gather_context(index.search(threads, "item_id", "retrieval_text", top_k), "item_id")
-    placed = items.join(threads.select("item_id", "depth"), "item_id").join(contexts, "item_id", "left")
-    placed = materialize(placed.withColumnRenamed("item_id", "request_id"), partition_by="depth")
-
-    waves = []
-    for depth in range(1 + (placed.agg(*named(deepest="max(depth)")).first().deepest or 0)):
-        asked = placed.where(f"depth = {depth}")
-        if waves:
-            turn = "array(struct(question, sql_text))"
-            parents = waves[-1].selectExpr("request_id AS depends_on", f"history || {turn} AS history")
-            asked = lookup(asked, parents, "depends_on", spread_by=["request_id"])
-        else:
-            asked = asked.selectExpr("*", f"{_NO_HISTORY} AS history")
-        prompts = asked.selectExpr("* EXCEPT (context)", f"{prompt_text('context', 'history', 'question')} AS prompt")
-        waves.append(assistant.answer(prompts))
-    return union_all(waves).drop("history").withColumnRenamed("request_id", "item_id")
+    parent = "if(depends_on < item_id, depends_on, NULL) AS parent_id"
+    turns = items.selectExpr("*", "item_id AS request_id", parent, "string(NULL) AS known_sql")
+    return answer_threads(with_context(turns, index, top_k), assistant)
+
+
+def call_ledger(scored: DataFrame) -> DataFrame:
+    """One row per item and model call, with what the model reported, what that costs, and how long it took."""
+    calls = scored.selectExpr("run_label", "item_id", "posexplode(calls) AS (place, call)")
+    cost = f"{dollars(cost_units('call.usage'))} AS cost_usd"
+    return calls.selectExpr("run_label", "item_id", "place + 1 AS call_no", "call.call_name", "call.usage.*", cost)
 
 
 def compare_with_gold(answers: DataFrame, sandbox: Sandbox, results: str) -> DataFrame:
@@ -77,24 +67,18 @@ def compare_with_gold(answers: DataFrame, sandbox: Sandbox, results: str) -> Dat
     return lookup(answers, materialize(matches), pair, "left", spread_by=["item_id"])
 
 
-def benchmark_run(
-    spark: SparkSession,
-    folder: str,
-    output: str | None = None,
-    run_label: str = "fresh",
-    model: Model | None = None,
-    top_k: int = CONTEXT_HITS,
-    timeout: float | None = None,
+def run_benchmark(
+    tables: Tables, output: str | None, run_label: str, model: Model | None, top_k: int, timeout: float | None
 ) -> DataFrame:
-    """Answer every benchmark item afresh, score it, and write the run's ``verdicts``, ``summary`` and ``log``.
+    """Answer, meter and score every item, and write the run's ``verdicts``, ``calls``, ``summary`` and ``log``.
 
-    Without a ``model``, the recorded replies stand in for one. Models report neither tokens nor latency here, so the
-    summary's cost is not real. An unreadable table stops the job, and is never scored. Other labels' outputs stay.
+    Without a ``model``, the recorded replies stand in for one, and the summary marks their cost as not real. An
+    unreadable table stops the job, and is never scored. Other labels' outputs stay.
     """
-    tables, output = Tables(spark, folder), output or scratch_path(spark, "evaluation")
+    spark, output = tables.spark, output or scratch_path(tables.spark, "evaluation")
     sandbox = Sandbox(tables, timeout=timeout, cache_folder=f"{output}/_feeds")
     sandbox.check_tables()
-    assistant = Assistant(model or RecordedModel.of(tables.landed("model_replies")), sandbox)
+    assistant = Assistant(model or RecordedModel.of(tables.landed("model_replies"), reads_prompts=True), sandbox)
     items = materialize(benchmark_items(tables.landed("eval_records"), *_ITEM))
     answers = answer_items(items, ContextIndex.of(tables.landed("context_docs")), assistant, top_k)
     records = compare_with_gold(answers, sandbox, scratch_path(spark, "gold")).selectExpr(
@@ -106,16 +90,44 @@ def benchmark_run(
         "sql_text AS agent_sql",
         "error_text AS error",
     )
-    unmeasured = ("double(NULL) AS latency_ms", "0L AS input_tokens", "0L AS output_tokens", "0L AS cost_units")
-    settings = (f"{quote(type(model).__name__ if model else 'recorded')} AS provider", f"{top_k} AS top_k")
+    provider = f"coalesce(calls[0].usage.provider, {quote(type(assistant.model).__name__)}) AS provider"
+    measures = (provider, f"{top_k} AS top_k", "latency_ms", "calls", *usage_totals("calls.usage"))
     noted = records.selectExpr("*", f"{FAILURE_NOTE} AS note")
-    answer = ("outcome", "row_count", "retrieved_titles")
-    scored = materialize(judge_items(noted, *DETAILS, *answer, *settings, *unmeasured))
-    summary = StoredTable(spark, f"{output}/summary", "json")
+    scored = materialize(judge_items(noted, *DETAILS, "outcome", "row_count", "retrieved_titles", *measures))
+    summary, calls = StoredTable(spark, f"{output}/summary", "json"), StoredTable(spark, f"{output}/calls")
     run_together(
         spark,
-        lambda: store_items(scored, output),
+        lambda: store_items(scored.drop("calls"), output),
         lambda: summary.replace_partitions(describe_runs(scored), "run_label"),
+        lambda: calls.replace_partitions(call_ledger(scored), "run_label"),
     )
+    return scored
+
+
+def benchmark_run(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    run_label: str = "fresh",
+    model: Model | None = None,
+    top_k: int = CONTEXT_HITS,
+    timeout: float | None = None,
+) -> DataFrame:
+    """Answer every benchmark item afresh, write the run's reports, and return each item's scores."""
+    scored = run_benchmark(Tables(spark, folder), output, run_label, model, top_k, timeout)
     scores = ("retrieved_titles", "retrieval_recall", "guardrail_correct", "result_correct")
     return scored.selectExpr("item_id", "outcome", "retry_count", "agent_sql AS sql_text", "row_count", *scores)
+
+
+def benchmark_call_ledger(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    run_label: str = "fresh",
+    model: Model | None = None,
+    top_k: int = CONTEXT_HITS,
+    timeout: float | None = None,
+) -> DataFrame:
+    """Answer every benchmark item afresh, write the run's reports, and return each call's tokens, cost and time."""
+    calls = call_ledger(run_benchmark(Tables(spark, folder), output, run_label, model, top_k, timeout))
+    return calls.select("item_id", "call_no", "call_name", "input_tokens", "output_tokens", "cost_usd", "elapsed_ms")

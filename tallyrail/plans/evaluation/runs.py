@@ -12,6 +12,7 @@ from tallyrail.functions.numbers import ratio
 from tallyrail.functions.pricing import UNITS_PER_DOLLAR, cost_units
 from tallyrail.operators.frames import collect_at_most, literal_frame, union_all
 from tallyrail.operators.quantiles import exact_percentile
+from tallyrail.plans.conversations.models import RECORDED
 from tallyrail.plans.evaluation.comparison import RECORD
 from tallyrail.plans.evaluation.failures import FAILURE_NOTE
 from tallyrail.plans.evaluation.verdicts import VERDICTS, count_by_category, score_items
@@ -27,7 +28,16 @@ SETTINGS = ("provider", "top_k")
 # What the stored verdicts tell about an item besides its scores.
 DETAILS = ("category", "question", "expected_reject", "agent_sql", "retry_count", "error", "note")
 # Providers that stand in for a model. Their cost is what a paid model would have charged.
-FREE_PROVIDERS = ("mock", "mock_tuned")
+FREE_PROVIDERS = ("mock", "mock_tuned", RECORDED)
+
+
+def usage_totals(usages: str) -> list[str]:
+    """The columns ``input_tokens``, ``output_tokens`` and ``cost_units``, summed over a list of model calls."""
+    values = {name: f"entry.{name}" for name in ("input_tokens", "output_tokens")} | {"cost_units": cost_units("entry")}
+    return [
+        f"coalesce(aggregate({usages}, 0L, (so_far, entry) -> so_far + coalesce({value}, 0)), 0) AS {name}"
+        for name, value in values.items()
+    ]
 
 
 def score_runs(tables: Tables, run_labels: Sequence[str] = ()) -> DataFrame:
@@ -41,10 +51,6 @@ def score_runs(tables: Tables, run_labels: Sequence[str] = ()) -> DataFrame:
     records = tables.landed("eval_records")
     if run_labels:
         records = records.where(records.run_label.isin(*run_labels))
-
-    def total(value: str) -> str:
-        return f"coalesce(aggregate(token_usage, 0L, (so_far, entry) -> so_far + coalesce({value}, 0)), 0)"
-
     return materialize(
         score_items(
             records,
@@ -53,9 +59,7 @@ def score_runs(tables: Tables, run_labels: Sequence[str] = ()) -> DataFrame:
             "crash_error AS error",
             f"{FAILURE_NOTE} AS note",
             "latency_ms",
-            f"{total('entry.input_tokens')} AS input_tokens",
-            f"{total('entry.output_tokens')} AS output_tokens",
-            f"{total(cost_units('entry'))} AS cost_units",
+            *usage_totals("token_usage"),
         )
     )
 
