@@ -10,17 +10,21 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyrail.catalog import AS_OF
 from tallyrail.functions.embedding import HASHING
+from tallyrail.functions.periods import NAMED_PERIODS, chosen_periods
 from tallyrail.jobs import find_jobs
+from tallyrail.operators.frames import literal_frame
 from tallyrail.operators.multisets import compare_results
 from tallyrail.plans.analytics.breakdown import Breakdown
 from tallyrail.plans.analytics.glossary import SUBJECTS
 from tallyrail.plans.guardrails.runner import run_statements
 from tallyrail.plans.guardrails.sandbox import Sandbox
 from tallyrail.plans.retrieval.context import CHECK_HITS, ContextIndex, check_retrieval
+from tallyrail.plans.retrieval.corpus_index import CorpusIndex
 from tallyrail.session import build_session
-from tallyrail.sources.tables import Tables
-from tallyrail.sources.text_files import read_notes
+from tallyrail.sources.tables import MonthlyTables, Tables
+from tallyrail.sources.text_files import read_corpus, read_notes
 
 _CELL_WIDTH = 200
 _COLUMNS_SIDE_BY_SIDE = 9
@@ -63,6 +67,11 @@ def build_parser() -> argparse.ArgumentParser:
     metrics.add_argument("--by", nargs="+", default=[], metavar="DIMENSION")
     metrics.add_argument("--where", nargs="+", action="append", default=[], metavar=("DIMENSION", "VALUE"))
     metrics.add_argument("--each", action="store_true", help="break down by each dimension apart")
+    metrics.add_argument("--period", nargs="+", default=[], choices=NAMED_PERIODS, help="also the dimension 'period'")
+    metrics.add_argument("--as-of", type=date.fromisoformat, default=AS_OF, help="the day that periods end by")
+    metrics.add_argument("--start", type=date.fromisoformat, help="first day of a period of your own")
+    metrics.add_argument("--end", type=date.fromisoformat, help="the day after its last")
+    metrics.add_argument("--store", metavar="PATH", help="read the payments from this monthly store")
 
     sql = add("sql", _sql)
     sql.add_argument("folder", help=_TABLES_HELP)
@@ -78,7 +87,11 @@ def build_parser() -> argparse.ArgumentParser:
     search.add_argument("index", help="location of the index")
     search.add_argument("questions", nargs="+")
     search.add_argument("--hits", type=int, default=CHECK_HITS)
-    for embedding in (index, search):
+
+    refresh = add("refresh", _refresh)
+    refresh.add_argument("corpus", help="Parquet table of doc_id and text, or folder of <doc_id>.txt files")
+    refresh.add_argument("index", help="location of the corpus index")
+    for embedding in (index, search, refresh):
         embedding.add_argument("--embedder", type=pkgutil.resolve_name, default=HASHING, metavar="MODULE:NAME")
 
     compare = add("compare", _compare)
@@ -106,10 +119,12 @@ def _job_command(job: Callable[..., DataFrame], names: list[str]) -> Callable[..
 
 def _metrics(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Compute glossary metrics by dimensions, under filters."""
-    breakdown = Breakdown(tuple(options.metrics), tuple(options.by), options.of)
+    periods = chosen_periods(options.period, options.as_of, options.start, options.end)
+    breakdown = Breakdown(tuple(options.metrics), tuple(options.by), options.of, periods=periods)
     for dimension, *values in options.where:
         breakdown = breakdown.narrow(dimension, *values)
-    return (breakdown.run_each if options.each else breakdown.run)(Tables(spark, options.folder))
+    tables = MonthlyTables(spark, options.folder, options.store) if options.store else Tables(spark, options.folder)
+    return (breakdown.run_each if options.each else breakdown.run)(tables)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -128,6 +143,13 @@ def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return check_retrieval(ContextIndex.open(spark, options.index, options.embedder), options.questions, options.hits)
 
 
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Build the search index of a corpus, or bring it up to date by embedding only what has changed."""
+    refresh = CorpusIndex(spark, options.index, options.embedder).refresh(read_corpus(spark, options.corpus))
+    counts = [*sorted(refresh.counts.items()), ("stored", refresh.n_stored)]
+    return literal_frame(spark, counts, "documents string, n bigint")
+
+
 def _compare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """List the rows in which two results differ, whatever their column names and order."""
     return compare_results(spark.read.parquet(options.gold), spark.read.parquet(options.candidate))

@@ -1,6 +1,6 @@
 """Independent statements of the queries in DuckDB's SQL, kept in ``sql`` folders beside the code that they check.
 
-``{{name}}`` stands for the shared common table expressions in ``_name.sql``.
+``{{name}}`` stands for the shared common table expressions, or the shared statement, in ``_name.sql``.
 """
 
 import re

@@ -5,11 +5,12 @@ whose centres are most similar to it. How many cells that takes depends on the d
 
 Cells are laid out one after another and cut into equally large shards. A cell that holds a third of all vectors thus
 spans a third of the shards instead of landing in one file and one task. Neighbouring shards share a folder, a shelf.
+Later vectors join the cells that are there, and removed ones are only listed, so an update writes its own size.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from itertools import chain
 
 import numpy as np
@@ -17,10 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrail.functions.matrices import directions, to_lists, to_matrix, to_packed
-from tallyrail.operators.clustering import Cells, draw_directions, fit_cells, max_cells, most_similar
+from tallyrail.operators.clustering import draw_directions, fit_cells, max_cells, most_similar
 from tallyrail.operators.frames import literal_frame
 from tallyrail.operators.nearest import Matcher, Vectors, best_hits, stage_usable
 from tallyrail.session import run_together
+from tallyrail.sources.revisions import Revisions
+from tallyrail.sources.scratch import materialize
 from tallyrail.sources.stored import Versions
 
 MAX_SHELVES = 4096
@@ -102,7 +105,8 @@ class CellIndex:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._details = Versions(spark, path).required()
-        self._folder = f"{path}/{self._details['folder']}"
+        self._path, self._folder = path, f"{path}/{self._details['folder']}"
+        self._members = _member_table(spark, path, self._details["schema"], self._details["steps"])
 
     @classmethod
     def build(
@@ -113,13 +117,13 @@ class CellIndex:
         cells_for: Callable[[int], float] = math.sqrt,
         max_misplaced: float = 1.0,
         target: RecallTarget | None = None,
-        label: str | None = None,
+        **notes: object,
     ) -> "CellIndex":
         """Cluster and store ``vectors``, replacing an earlier index at once.
 
         n vectors get ``cells_for(n)`` cells; if their centres are too many to broadcast, the build raises.
         One pass gives cells that are good enough to search; ``max_misplaced`` below 1 asks for more. With a
-        ``target``, searches probe by default as many cells as it was measured to take.
+        ``target``, searches probe by default as many cells as it was measured to take. ``notes`` are committed too.
         """
         spark = vectors.rows.sparkSession
         vectors, n = stage_usable(vectors)
@@ -132,34 +136,47 @@ class CellIndex:
         layout = Layout(cells.centres, cells.sizes, shard_rows)
 
         schema = f"id {vectors.id_type}, vector binary, cell_id int, centre_similarity double, shard int"
-        members = _members(vectors, cells, layout, schema)
-        shelved = members.selectExpr("*", f"int(shard DIV {layout.shards_per_shelf}) AS shelf")
-        by_cell = shelved.repartition("shard").sortWithinPartitions("shelf", "shard", "cell_id")
+        members = _members(vectors, cells.anchors, np.arange(len(cells.sizes)), layout, schema)
         centres = pa.table(
             [np.arange(len(cells.sizes), dtype=np.int32), cells.sizes, to_lists(cells.centres)],
             names=["cell_id", "size", "centre"],
         )
         folder = Versions.new_folder()
-        needed, *_ = run_together(
+        needed, stored, _ = run_together(
             spark,
             lambda: _probes_needed(members, layout, target, drawn[-n_trials:]) if target and n else 0,
-            lambda: by_cell.write.partitionBy("shelf").parquet(f"{path}/{folder}/vectors"),
+            lambda: _member_table(spark, path, schema).change(_shelved(members, layout)),
             lambda: spark.createDataFrame(centres, _CENTRES).write.parquet(f"{path}/{folder}/centres"),
         )
         # A measurement on few trials can be lucky, so it never takes the probes below a floor.
         probes = max(needed, math.ceil(2 * math.sqrt(n_cells)))
-        details = {"dimensions": vectors.dimensions, "shard_rows": shard_rows, "cells": len(cells.sizes)}
-        Versions(spark, path).commit(folder=folder, schema=schema, probes=probes, label=label, **details)
+        details = {"dimensions": vectors.dimensions, "shard_rows": shard_rows}
+        details |= {"folder": folder, "schema": schema, "probes": probes, "steps": stored.steps}
+        Versions(spark, path).commit(**details, **notes, changed_rows=0, shard_growth=0)
         return cls(spark, path)
 
-    @property
-    def probed_share(self) -> float:
-        """The share of the cells that a search looks into by default."""
-        return min(1.0, self._details["probes"] / max(1, self._details["cells"]))
+    def update(self, added: Vectors, removed: DataFrame, target: RecallTarget | None, **notes: object) -> "CellIndex":
+        """Take out the vectors whose ``id`` is in ``removed``, then put ``added`` into their most similar cells.
+
+        Cells drift and swell as they change. So once more vectors have come and gone than they were fitted to and than
+        a block holds, or a shard may have grown by a block, they are fitted anew to the stored vectors, for ``target``.
+        """
+        (added, n_added), layout, details = stage_usable(added), self._layout(), dict(self._details)
+        details["changed_rows"] += n_added + removed.count()
+        used = np.flatnonzero(layout.sizes)
+        if len(used) and details["changed_rows"] <= max(layout.sizes.sum(), added.block_rows):
+            members = materialize(_members(added, layout.centres[used], used, layout, details["schema"]))
+            details["shard_growth"] += members.groupBy("shard").count().selectExpr("max(`count`)").first()[0] or 0
+            if details["shard_growth"] <= added.block_rows:
+                details["steps"] = self._members.change(_shelved(members, layout), removed).steps
+                Versions(self.spark, self._path).commit(**(details | notes))
+                return CellIndex(self.spark, self._path)
+        staying = self.members().join(removed, "id", "left_anti").select("id", "vector")
+        return self.build(replace(added, rows=staying.union(added.rows)), self._path, target=target, **notes)
 
     def members(self) -> DataFrame:
         """The stored unit vectors, packed, with ``cell_id``, ``centre_similarity``, ``shard`` and ``shelf``."""
-        return self.spark.read.schema(f"{self._details['schema']}, shelf int").parquet(f"{self._folder}/vectors")
+        return self._members.read()
 
     def centres(self) -> DataFrame:
         return self.spark.read.schema(_CENTRES).parquet(f"{self._folder}/centres")
@@ -170,13 +187,11 @@ class CellIndex:
         Queries that fit into one block are broadcast, and only the shards that they probe are read. More queries are
         sent to their shards instead. With ``others_only`` the queries are the indexed vectors, and skip themselves.
         """
-        stored = self.centres().toArrow().sort_by("cell_id")
-        dimensions, probes = self._details["dimensions"], probes or self._details["probes"]
-        layout = Layout(to_matrix(stored["centre"], dimensions), stored["size"].to_numpy(), self._details["shard_rows"])
+        dimensions, probes, layout = self._details["dimensions"], probes or self._details["probes"], self._layout()
         shared = layout.share(self.spark)
         corpus = Vectors(self.members().drop("centre_similarity"), dimensions)
         matcher = Matcher.between(queries, corpus, k + others_only, lambda *blocks: shared().probed(*blocks))
-        if not len(stored):
+        if not len(layout.sizes):
             hits = literal_frame(self.spark, [], matcher.schema)
         elif not others_only and (block := queries.as_block()) is not None:
             hits = _search_in_place(matcher, list(layout.route(block, probes)), corpus.rows, layout.shards_per_shelf)
@@ -186,6 +201,20 @@ class CellIndex:
             hits = matcher.in_tiles(sent, corpus.rows, layout.shards, query_blocks)
         return best_hits(hits.where("query_id != neighbor_id") if others_only else hits, k)
 
+    def _layout(self) -> Layout:
+        stored = self.centres().toArrow().sort_by("cell_id")
+        centres = to_matrix(stored["centre"], self._details["dimensions"])
+        return Layout(centres, stored["size"].to_numpy(), self._details["shard_rows"])
+
+
+def _member_table(spark: SparkSession, path: str, schema: str, steps: Sequence[dict[str, str]] = ()) -> Revisions:
+    return Revisions(spark, f"{path}/vectors", f"{schema}, shelf int", "id", steps, "shelf")
+
+
+def _shelved(members: DataFrame, layout: Layout) -> DataFrame:
+    shelved = members.selectExpr("*", f"int(shard DIV {layout.shards_per_shelf}) AS shelf")
+    return shelved.repartition("shard").sortWithinPartitions("shelf", "shard", "cell_id")
+
 
 def _search_in_place(
     matcher: Matcher, routed: list[pa.RecordBatch], members: DataFrame, shards_per_shelf: int
@@ -207,15 +236,16 @@ def _send_to_shards(queries: Vectors, route: Callable[[pa.RecordBatch], Iterator
     return routed.selectExpr("* EXCEPT (shards)", "explode(shards) AS shard")
 
 
-def _members(vectors: Vectors, cells: Cells, layout: Layout, schema: str) -> DataFrame:
+def _members(vectors: Vectors, anchors: np.ndarray, cell_ids: np.ndarray, layout: Layout, schema: str) -> DataFrame:
+    """Each vector in the cell of its most similar anchor."""
     spark, dimensions = vectors.rows.sparkSession, vectors.dimensions
-    shared_anchors, shared_layout = spark.sparkContext.broadcast(cells.anchors), layout.share(spark)
+    shared_anchors, shared_layout = spark.sparkContext.broadcast((anchors, cell_ids)), layout.share(spark)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchors, places = shared_anchors.value, shared_layout()
+        (choices, their_cells), places = shared_anchors.value, shared_layout()
         for batch in batches:
             rows, matrix = directions(batch, dimensions)
-            cell = most_similar(matrix, anchors)
+            cell = their_cells[most_similar(matrix, choices)].astype(np.int32)
             yield from pa.table(
                 {
                     "id": rows["id"],

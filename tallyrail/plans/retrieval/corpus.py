@@ -5,17 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyrail.functions import embedding
 from tallyrail.functions.embedding import HASHING
 from tallyrail.functions.expressions import named
-from tallyrail.operators.cell_index import CellIndex, RecallTarget
 from tallyrail.operators.frames import spread
 from tallyrail.operators.nearest import TextVectors, nearest
+from tallyrail.operators.postings import PostingLists
+from tallyrail.plans.retrieval.corpus_index import HITS, TRIALS, CorpusIndex
 from tallyrail.sources.scratch import scratch_path
 from tallyrail.sources.stored import StoredTable, Versions
 from tallyrail.sources.tables import Tables
 
-HITS = 8
-TARGET_RECALL = 0.95
-EXCERPT_CHARS = 200
-
 
 def corpus_token_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Each token with the vector entry and sign that it hashes to, and how common it is. Shows the collisions."""
@@ -52,27 +49,31 @@ def corpus_search_topk(spark: SparkSession, folder: str, k: int = HITS) -> DataF
     return nearest(questions, documents, k, smaller="queries").toDF("item_id", "rank_no", "doc_id", "similarity")
 
 
+def corpus_search_postings(spark: SparkSession, folder: str, output: str | None = None, k: int = HITS) -> DataFrame:
+    """Each question's most similar documents, exactly, from only the posting lists of its words at ``output``.
+
+    The lists are built if they are absent or the corpus has changed. After that, a search reads no text.
+    """
+    tables, output = Tables(spark, folder), output or scratch_path(spark, "corpus-postings")
+    (questions, documents), label = _questions_and_documents(tables), tables.version("documents")
+    if Versions(spark, output).label() == label:
+        lists = PostingLists(spark, output, documents.dimensions)
+    else:
+        lists = PostingLists.build(documents, output, label=label)
+    return lists.search(questions, k).toDF("item_id", "rank_no", "doc_id", "similarity")
+
+
 def corpus_search_approx(
-    spark: SparkSession, folder: str, output: str | None = None, k: int = HITS, trials: int = 256
+    spark: SparkSession, folder: str, output: str | None = None, k: int = HITS, trials: int = TRIALS
 ) -> DataFrame:
     """Answer each question from the most promising cells of the index at ``output``.
 
-    The index is built if it is absent or the corpus has changed. It is tuned on question-sized excerpts of ``trials``
-    documents, so it knows nothing of the questions that it will answer.
+    The index is built if it is absent, and refreshed if the files of the corpus have changed.
     """
-    tables, output = Tables(spark, folder), output or scratch_path(spark, "corpus-index")
-    questions, documents = _questions_and_documents(tables)
-    label = f"top {k} of {tables.version('documents')}"
-    if Versions(spark, output).label() != label:
-        target = RecallTarget(TARGET_RECALL, k, _excerpts(tables.landed("documents"), trials), trials)
-        CellIndex.build(documents.first_copies(k), output, target=target, label=label)
-    return CellIndex(spark, output).search(questions, k).toDF("item_id", "rank_no", "doc_id", "similarity")
-
-
-def _excerpts(documents: DataFrame, n: int) -> TextVectors:
-    excerpt = f"substr(text, greatest(1, (length(text) - {EXCERPT_CHARS}) DIV 2), {EXCERPT_CHARS}) AS excerpt"
-    drawn = documents.selectExpr("xxhash64(doc_id) AS lot", excerpt).orderBy("lot").limit(n)
-    return TextVectors.embedding(drawn, "lot", "excerpt", HASHING)
+    tables, index = Tables(spark, folder), CorpusIndex(spark, output or scratch_path(spark, "corpus-index"))
+    if Versions(spark, index.path).label() != (label := tables.version("documents")):
+        index.refresh(tables.landed("documents"), k, trials, label)
+    return index.search(tables.landed("benchmark"), k).toDF("item_id", "rank_no", "doc_id", "similarity")
 
 
 def _questions_and_documents(tables: Tables) -> tuple[TextVectors, TextVectors]:

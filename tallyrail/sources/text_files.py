@@ -65,6 +65,16 @@ def read_notes(spark: SparkSession, notes_folder: str, glossary_file: str) -> Da
     )
 
 
+def read_corpus(spark: SparkSession, path: str) -> DataFrame:
+    """``doc_id`` and ``text`` from a Parquet table, or from the non-empty ``<doc_id>.txt`` files of a folder."""
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(f"{path} does not exist")
+    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.txt")
+    if not files.inputFiles():
+        return spark.read.parquet(path).select("doc_id", "text")
+    return read_whole_files(spark, path).selectExpr("title AS doc_id", "body AS text")
+
+
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row of ``path``, ``title`` and ``body`` per ``<title>.txt`` file."""
     return spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt").selectExpr(

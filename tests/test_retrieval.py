@@ -4,7 +4,6 @@ from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from tallyrail.equivalent_sql import equivalent_sql
@@ -109,7 +108,7 @@ def test_approximate_corpus_search_finds_most_true_hits_and_reuses_its_index(spa
     assert len(list(tmp_path.glob("version=*"))) == 1
 
 
-def test_a_changed_corpus_is_indexed_anew(spark, tmp_path):
+def test_a_changed_corpus_is_brought_into_the_index(spark, tmp_path):
     folder, output = add_rows(tmp_path, "benchmark", [{"item_id": 1, "text": "tea"}]), str(tmp_path / "index")
     for doc_id in (1, 2):
         add_rows(tmp_path, "documents", [{"doc_id": doc_id, "text": f"tea {doc_id}"}])
