@@ -22,12 +22,6 @@ def record_lines(lines: DataFrame, *tables: Table) -> DataFrame:
     return landed_records(lines, *tables).distinct()
 
 
-def typed_rows(valid_records: DataFrame, table: Table) -> DataFrame:
-    """The table's columns, from lines that :func:`parse_records` has found nothing wrong with."""
-    values = (f.or_default(f"CAST(nullif(fields[{n}], '') AS {f.data_type})") for n, f in enumerate(table.fields))
-    return valid_records.selectExpr(f"{split_fields('line_text')} AS fields").selectExpr(*values).toDF(*table.columns)
-
-
 def parse_records(records: DataFrame, table: Table) -> DataFrame:
     """Type one table's record lines without ever failing on one.
 

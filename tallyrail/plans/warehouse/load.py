@@ -1,34 +1,38 @@
 """Loading the CSV export into typed tables that keep every declared constraint.
 
-The export is staged once, by table. Its records are judged by their keys and positions alone, and the few exceptions
-are joined back to the staged lines while the final tables are written. So no text is shuffled, as long as the list of
-exceptions fits into a broadcast.
+The export is staged once, by table, and each line is parsed once, all tables at the same time. The typed records are
+judged by their keys and positions alone, and the few exceptions are joined back while the final tables are written. So
+no record is shuffled, as long as the list of exceptions fits into a broadcast.
 """
 
 import logging
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrail.catalog import BUSINESS_TABLES, Table
+from tallyrail.catalog import BUSINESS_TABLES, PAYMENTS, Table
 from tallyrail.functions.expressions import any_of, first_case, named, quote, quote_all
+from tallyrail.functions.periods import month_start
 from tallyrail.operators.duplicates import reject_repeats
 from tallyrail.operators.frames import fits_broadcast, literal_frame, union_all
 from tallyrail.operators.joins import flag_orphans, measured
-from tallyrail.plans.warehouse.export import POSITION, landed_records, parse_records, typed_rows
+from tallyrail.plans.warehouse.export import POSITION, landed_records, parse_records
 from tallyrail.session import run_together
 from tallyrail.sources.scratch import materialize, scratch_path
 from tallyrail.sources.stored import StoredTable, Versions
-from tallyrail.sources.tables import Tables
+from tallyrail.sources.tables import MONTH, Tables
 from tallyrail.sources.text_files import read_lines
 
 log = logging.getLogger(__name__)
 
 _QUARANTINE = "file_id bigint, line_no bigint, reason string, line_text string, table_name string"
+_AUDIT = "table_name string, n_records bigint, n_loaded bigint, n_rejected bigint, max_key bigint"
 
 
 class Warehouse:
@@ -38,44 +42,19 @@ class Warehouse:
         commit = Versions(spark, path).required()
         self.tables = Tables(spark, f"{path}/{commit['folder']}")
         self.missing_files: list[str] = commit["missing_files"]
+        self._audit = commit["audit"]
 
     def quarantine(self) -> DataFrame:
         """The refused lines with their reason."""
         return self.tables.spark.read.schema(_QUARANTINE).parquet(f"{self.tables.folder}/quarantine")
 
     def audit(self) -> DataFrame:
-        """Per table, the records read, loaded and refused, and the largest key, all counted on what was written."""
-        no_key = "CAST(NULL AS bigint)"
-        has_numbers = {name: table.fields[0].data_type == "bigint" for name, table in BUSINESS_TABLES.items()}
-        loaded = [
-            self.tables.landed(name).selectExpr(
-                f"'{name}' AS table_name", "true AS is_loaded", f"{table.key if has_numbers[name] else no_key} AS key"
-            )
-            for name, table in BUSINESS_TABLES.items()
-        ]
-        refused = self.quarantine().selectExpr("table_name", "false AS is_loaded", f"{no_key} AS key")
-        placeholders = literal_frame(
-            self.tables.spark,
-            [(name, None, None) for name in BUSINESS_TABLES],
-            "table_name string, is_loaded boolean, key bigint",
-        )
-        numbered = quote_all(name for name in BUSINESS_TABLES if has_numbers[name])
-        return (
-            union_all([*loaded, refused, placeholders])
-            .groupBy("table_name")
-            .agg(
-                *named(
-                    n_records="count(is_loaded)",
-                    n_loaded="count_if(is_loaded)",
-                    n_rejected="count_if(NOT is_loaded)",
-                    max_key=f"if(table_name IN ({numbered}), coalesce(max(key), 1), NULL)",
-                )
-            )
-        )
+        """Per table, the records read, loaded and refused, and the largest key, all counted as they were written."""
+        return literal_frame(self.tables.spark, self._audit, _AUDIT)
 
 
 def check_alone(records: DataFrame, table: Table) -> DataFrame:
-    """Each record's position and keys, with ``rejection``: the first failed check that needs no other record."""
+    """Each record's position and values, with ``rejection``: the first failed check that needs no other record."""
     rejection = first_case(
         [
             ("malformed", "'malformed'"),
@@ -84,29 +63,36 @@ def check_alone(records: DataFrame, table: Table) -> DataFrame:
             (any_of(f"{f.name} IS NULL" for f in table.fields if not f.nullable), "'missing_value'"),
         ]
     )
-    keys = [table.key, *table.unique_columns, *(field.name for field in table.foreign_keys)]
-    return parse_records(records, table).selectExpr(*POSITION, "row_no", *keys, f"{rejection} AS rejection")
+    return parse_records(records, table).selectExpr(*POSITION, "row_no", *table.columns, f"{rejection} AS rejection")
 
 
-def check_together(keys: DataFrame, table: Table, accepted_keys: dict[str, DataFrame]) -> DataFrame:
+def check_together(records: DataFrame, table: Table, accepted_keys: dict[str, DataFrame]) -> DataFrame:
     """Go on to reject orphans, then repeated keys, then repeated unique values.
 
     Each line comes once, with the number of its staged ``copies`` and the ``first_row`` among them.
     ``accepted_keys`` has the primary keys of the accepted records of each parent table.
     """
-    # What fits into a broadcast also fits into one task, which needs no shuffle at all.
-    is_small = fits_broadcast(keys)
+    # What fits into a broadcast also fits into one task, which needs no shuffle and so can keep all the values.
+    is_small = fits_broadcast(records)
+    kept = table.columns if is_small else [table.key, *table.unique_columns]
     parents = {field.name: accepted_keys[field.parent] for field in table.foreign_keys}
     judged = (
-        flag_orphans(keys.coalesce(1) if is_small else keys, parents, spread_by=POSITION)
+        flag_orphans(records.coalesce(1) if is_small else records, parents, spread_by=POSITION)
         .selectExpr("* EXCEPT (rejection)", "coalesce(rejection, if(is_orphan, 'orphan', NULL)) AS rejection")
-        .groupBy(*POSITION, table.key, *table.unique_columns, "rejection")
+        .groupBy(*POSITION, *kept, "rejection")
         .agg(*named(copies="count(*)", first_row="min(row_no)"))
     )
     reasons = {table.key: "duplicate_key"} | dict.fromkeys(table.unique_columns, "duplicate_unique")
     for column, reason in reasons.items():
         judged = reject_repeats(judged, column, POSITION, reason, in_heats=not is_small)
-    return judged.drop(*table.unique_columns)
+    return judged if is_small else judged.drop(*table.unique_columns)
+
+
+class Judged(NamedTuple):
+    """A table's ``typed`` records, repeats included, and the ``verdicts`` on its lines."""
+
+    typed: DataFrame
+    verdicts: DataFrame
 
 
 @dataclass(frozen=True)
@@ -114,17 +100,20 @@ class Judgement:
     """The staged ``records`` of an export, and each table's verdicts as soon as they are in."""
 
     records: DataFrame
-    verdicts: dict[str, Future[DataFrame]]
+    tables: dict[str, Future[Judged]]
 
     def accepted(self, table: Table) -> DataFrame:
-        lines = self.records.where(f"file_name = '{table.name}.csv'")
-        exceptions = self.verdicts[table.name].result().where("rejection IS NOT NULL OR copies > 1")
-        exceptions = measured(exceptions.selectExpr("file_id AS file", "line_no AS line", "rejection", "first_row"))
-        is_out = F.expr("file_id = file AND line_no = line AND (rejection IS NOT NULL OR row_no != first_row)")
-        return typed_rows(lines.join(exceptions, is_out, "left_anti"), table)
+        typed, verdicts = self.tables[table.name].result()
+        if set(table.columns) <= set(verdicts.columns):
+            return verdicts.where("rejection IS NULL").selectExpr(*table.columns)
+        exceptions = verdicts.where("rejection IS NOT NULL OR copies > 1")
+        exceptions = measured(exceptions.select(*POSITION, "rejection", "first_row").toDF("file", "line", "why", "row"))
+        is_out = F.expr("file_id = file AND line_no = line AND (why IS NOT NULL OR row_no != row)")
+        return typed.join(exceptions, is_out, "left_anti").selectExpr(*table.columns)
 
     def refused(self) -> DataFrame:
-        verdicts = (table.result().selectExpr("first_row AS row_no", "rejection") for table in self.verdicts.values())
+        judged = (table.result().verdicts for table in self.tables.values())
+        verdicts = (rows.selectExpr("first_row AS row_no", "rejection") for rows in judged)
         return self.records.join(measured(union_all(verdicts).dropna()), "row_no").selectExpr(
             *POSITION, "replace(file_name, '.csv') AS table_name", "rejection AS reason", "line_text"
         )
@@ -136,17 +125,19 @@ def judge_export(lines: DataFrame, *uses: Callable[[Judgement], object]) -> list
     records = materialize(landed.selectExpr("*", "monotonically_increasing_id() AS row_no"), partition_by="file_name")
     judgement, in_thread = Judgement(records, {}), inheritable_thread_target(lines.sparkSession)
 
-    def judge(table: Table) -> DataFrame:
-        keys = measured(check_alone(records.where(f"file_name = '{table.name}.csv'"), table))
+    def judge(table: Table) -> Judged:
+        typed = check_alone(records.where(f"file_name = '{table.name}.csv'"), table)
+        # A table that has to wait for its parents is parsed meanwhile, however small it is.
+        typed = materialize(typed) if table.foreign_keys else measured(typed)
         accepted_keys = {
-            parent: judgement.verdicts[parent].result().where("rejection IS NULL").select(BUSINESS_TABLES[parent].key)
-            for parent in {field.parent for field in table.foreign_keys}
+            name: judgement.tables[name].result().verdicts.where("rejection IS NULL").select(BUSINESS_TABLES[name].key)
+            for name in {field.parent for field in table.foreign_keys}
         }
-        return materialize(check_together(keys, table, accepted_keys))
+        return Judged(typed, materialize(check_together(typed, table, accepted_keys)))
 
     with ThreadPoolExecutor(len(BUSINESS_TABLES) + len(uses)) as pool:
         for table in BUSINESS_TABLES.values():
-            judgement.verdicts[table.name] = pool.submit(in_thread(judge), table)
+            judgement.tables[table.name] = pool.submit(in_thread(judge), table)
         return [used.result() for used in [pool.submit(in_thread(use), judgement) for use in uses]]
 
 
@@ -168,23 +159,44 @@ def check_files(lines: DataFrame) -> list[str]:
 
 
 def load_export(lines: DataFrame, output: str, label: str | None = None) -> Warehouse:
-    """Load the export's lines. The eight tables and the quarantine replace those at ``output`` in one step."""
+    """Load the export's lines. The eight tables and the quarantine replace those at ``output`` in one step.
+
+    Payments get one folder per month, so that a report on a period reads only that period.
+    """
     spark, folder = lines.sparkSession, Versions.new_folder()
     tables = Tables(spark, f"{output}/{folder}")
 
-    def write(table: Table) -> Callable[[Judgement], None]:
-        return lambda judgement: judgement.accepted(table).write.parquet(tables.path(table.name))
-
-    def quarantine(judgement: Judgement) -> None:
-        judgement.refused().write.partitionBy("table_name").parquet(f"{tables.folder}/quarantine")
-
-    writes = [*map(write, BUSINESS_TABLES.values()), quarantine]
-    _, missing = run_together(spark, lambda: judge_export(lines, *writes), lambda: check_files(lines))
+    def write(table: Table, judgement: Judgement) -> dict[str, int]:
+        rows, by_month = judgement.accepted(table), table is PAYMENTS
+        if by_month:
+            rows = rows.selectExpr("*", f"{month_start('transaction_ts')} AS {MONTH}")
+        figures = {"n_loaded": "count(*)", "max_key": f"max({table.key})"}
+        return _write_counting(rows, tables.path(table.name), MONTH if by_month else None, **figures)
+
+    def quarantine(judgement: Judgement) -> dict[str, int]:
+        counts = {name: f"count(if(table_name = '{name}', 1, NULL))" for name in BUSINESS_TABLES}
+        return _write_counting(judgement.refused(), f"{tables.folder}/quarantine", "table_name", **counts)
+
+    def audit_row(table: Table, figures: dict[str, int], n_rejected: int) -> tuple:
+        n_loaded, has_numbers = figures.get("n_loaded", 0), table.fields[0].data_type == "bigint"
+        max_key = figures["max_key"] if n_loaded else 1
+        return table.name, n_loaded + n_rejected, n_loaded, n_rejected, max_key if has_numbers else None
+
+    writes = [quarantine, *(partial(write, table) for table in BUSINESS_TABLES.values())]
+    (refused, *loaded), missing = run_together(spark, lambda: judge_export(lines, *writes), lambda: check_files(lines))
+    audit = [audit_row(t, figures, refused.get(t.name, 0)) for t, figures in zip(BUSINESS_TABLES.values(), loaded)]
     tables.declare_no_repeats()
-    Versions(spark, output).commit(folder=folder, missing_files=missing, label=label)
+    Versions(spark, output).commit(folder=folder, missing_files=missing, audit=audit, label=label)
     return Warehouse(spark, output)
 
 
+def _write_counting(rows: DataFrame, path: str, partition_by: str | None, **figures: str) -> dict[str, int]:
+    """Write the rows and return aggregates of them; none if Spark saw beforehand that there are no rows."""
+    written = Observation()
+    rows.observe(written, *named(**figures)).write.parquet(path, partitionBy=partition_by)
+    return written.get
+
+
 def seed_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the CSV export in ``folder`` into the warehouse at ``output``, and audit the load."""
     return load_export(read_lines(spark, folder, ".csv"), output or scratch_path(spark, "warehouse")).audit()
