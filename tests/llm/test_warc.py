@@ -96,7 +96,7 @@ def chunked(data):
 )
 def test_payloads_are_decoded(payload, http, text):
     found = read_response(response(payload, http))
-    assert (found.text, found.problem) == (text, None)
+    assert (found.text, found.problem) == (text, "undecodable bytes" if "\ufffd" in (text or "") else None)
 
 
 def test_a_body_that_unpacks_beyond_the_limit_is_reported_unless_that_is_off():
