@@ -25,6 +25,7 @@ from tallyrail.plans.retrieval.corpus_index import CorpusIndex
 from tallyrail.session import build_session
 from tallyrail.sources.tables import MonthlyTables, Tables
 from tallyrail.sources.text_files import read_corpus, read_notes
+from tallyrail.streaming.session_store import SessionStore
 
 _CELL_WIDTH = 200
 _COLUMNS_SIDE_BY_SIDE = 9
@@ -94,6 +95,8 @@ def build_parser() -> argparse.ArgumentParser:
     for embedding in (index, search, refresh):
         embedding.add_argument("--embedder", type=pkgutil.resolve_name, default=HASHING, metavar="MODULE:NAME")
 
+    add("compact", _compact).add_argument("store", help="output of the session stream")
+
     compare = add("compare", _compare)
     compare.add_argument("gold", help="Parquet file or folder")
     compare.add_argument("candidate", help="Parquet file or folder")
@@ -150,6 +153,13 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return literal_frame(spark, counts, "documents string, n bigint")
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Fold the batches of the session stream into one, and list the sessions. The stream may go on meanwhile."""
+    store = SessionStore(spark, options.store)
+    store.compact()
+    return store.sessions()
+
+
 def _compare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """List the rows in which two results differ, whatever their column names and order."""
     return compare_results(spark.read.parquet(options.gold), spark.read.parquet(options.candidate))

@@ -28,6 +28,8 @@ _SETTINGS = {
     "spark.sql.decimalOperations.allowPrecisionLoss": "false",
     "spark.sql.legacy.decimal.retainFractionDigitsOnTruncate": "true",
     "spark.sql.legacy.exponentLiteralAsDecimal.enabled": "true",
+    # An argument that is bound once may be a subquery. It stands beside the lambda, never within it.
+    "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true",
     "spark.sql.lateralColumnAlias.enableImplicitResolution": "false",
     "spark.sql.runSQLOnFiles": "false",
     "spark.sql.variable.substitute": "false",

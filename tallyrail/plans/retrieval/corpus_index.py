@@ -27,6 +27,8 @@ TRIALS = 256
 TARGET_RECALL = 0.95
 EXCERPT_CHARS = 200
 
+# After so many refreshes the manifest is rewritten without its outdated rows.
+_MAX_MANIFEST_STEPS = 32
 _CHANGE_KIND = first_case(
     [("embedded_in IS NULL", "'added'"), ("is_current IS NULL", "'removed'"), ("digest <=> new_digest", "'unchanged'")],
     "'changed'",
@@ -65,7 +67,10 @@ class CorpusIndex:
             fresh = changes.where("change_kind IN ('added', 'changed')")
             fresh = measured(fresh.selectExpr("id", "digest", f"{run_no} AS embedded_in"))
             outdated = changes.where("change_kind IN ('removed', 'changed')") if earlier else None
-            notes = {"manifest": manifest.change(fresh, outdated).steps, "run_no": run_no, "label": label}
+            manifest = manifest.change(fresh, outdated)
+            if len(manifest.steps) > _MAX_MANIFEST_STEPS:
+                manifest = manifest.restart(manifest.read())
+            notes = {"manifest": manifest.steps, "run_no": run_no, "label": label}
             target = RecallTarget(TARGET_RECALL, k, self._vectors(_excerpts(corpus, trials)), trials)
             if earlier:
                 texts = corpus if fits_broadcast(fresh) else likely_among(corpus, "id", fresh, fresh.count())

@@ -7,6 +7,7 @@ import pytest
 from tallyrail.equivalent_sql import equivalent_sql
 from tallyrail.functions.embedding import HASHING, Embedder
 from tallyrail.functions.matrices import to_lists, unit_length
+from tallyrail.operators.cell_index import CellIndex
 from tallyrail.operators.frames import literal_frame
 from tallyrail.operators.nearest import Vectors, nearest
 from tallyrail.operators.postings import PostingLists
@@ -65,6 +66,20 @@ def test_a_folder_of_files_and_a_refresh_that_stops(spark, tmp_path, monkeypatch
     assert entries == {"a": (False, 2), "b": (True, 2), "c": (True, 1), "e": (False, 1), "f": (False, 2)}
 
 
+def test_cells_are_fitted_anew_only_once_they_are_outgrown(spark, tmp_path):
+    def vectors(ids):
+        rows = pa.table({"id": np.array(ids), "vector": to_lists(matrix[ids])})
+        return Vectors(spark.createDataFrame(rows).coalesce(1), 4, block_bytes=30 * 32)
+
+    matrix = np.random.default_rng(1).normal(size=(100, 4))
+    index = CellIndex.build(vectors(range(40)), str(tmp_path)).update(vectors(range(40, 50)), spark.range(5), None)
+    assert len(list(tmp_path.glob("version=*"))) == 1
+    index = index.update(vectors(range(50, 100)), spark.range(5, 10), None)
+    assert len(list(tmp_path.glob("version=*"))) == 2
+    exact = nearest(vectors(range(20)), vectors(range(10, 100)), 3, smaller="queries")
+    assert tuples(index.search(vectors(range(20)), 3, probes=99)) == tuples(exact)
+
+
 def test_posting_lists_give_the_dense_hits_from_few_lists_and_blocks(spark, tmp_path):
     def vectors_of(matrix, **options):
         rows = spark.createDataFrame(pa.table({"id": np.arange(len(matrix)), "vector": to_lists(matrix)}))

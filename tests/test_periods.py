@@ -9,7 +9,9 @@ from tallyrail.functions.periods import chosen_periods, last_quarter
 from tallyrail.operators.bloom import likely_among
 from tallyrail.plans.analytics.breakdown import Breakdown
 from tallyrail.plans.analytics.disputes import with_payment
+from tallyrail.plans.analytics.payments import last_quarter_volume_by_state
 from tallyrail.plans.analytics.periods import period_report
+from tallyrail.plans.warehouse.load import Warehouse, seed_load
 from tallyrail.sources.tables import MonthlyTables, Tables
 from tests.support import add_rows, assert_same_rows, plan_metrics, run_sql, sample_folder, tuples
 
@@ -35,6 +37,11 @@ def test_a_period_reads_only_its_months_and_rewrites_nothing(spark, tmp_path):
     assert set(tmp_path.rglob("*")) == files
 
 
+def test_a_loaded_warehouse_reads_three_months_for_the_last_quarter(spark, tmp_path):
+    seed_load(spark, sample_folder("sf0.01"), str(tmp_path))
+    assert months_read(last_quarter_volume_by_state(spark, Warehouse(spark, tmp_path).tables.folder)) == [3]
+
+
 def test_bounds_overlaps_nulls_and_repeats(spark, tmp_path):
     fields = ("transaction_id", "transaction_ts", "user_id", "state_code", "status", "amount")
     paid = [
