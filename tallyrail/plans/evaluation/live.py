@@ -20,7 +20,7 @@ def digest_statements(sandbox: Sandbox, statements: DataFrame) -> DataFrame:
             return row.statement, "rejected", row.message, None, None
         try:
             with sandbox.running():
-                return row.statement, "ok", None, *result_digest(sandbox.query(row.masked, row.local_tables)).first()
+                return row.statement, "ok", None, *result_digest(sandbox.query(row.masked)).first()
         except StatementError as error:
             return row.statement, "error", str(error), None, None
 
