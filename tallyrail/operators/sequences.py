@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallyrail.functions.expressions import named
+from tallyrail.operators.frames import fits_broadcast
 
 
 @dataclass(frozen=True)
@@ -34,6 +35,10 @@ class Sequences:
         def at(offset: int) -> str:
             return f"{'lag' if offset < 0 else 'lead'}(_value, {abs(offset)})"
 
+        if fits_broadcast(rows):
+            # All rows together fit into one task, so a single window does.
+            whole = (f"{at(offset)} {across_blocks} AS {name}" for name, offset in offsets.items())
+            return rows.selectExpr("*", f"{value} AS _value").selectExpr(*rows.columns, *whole)
         local = rows.selectExpr("*", f"{self.block} AS _block", f"{value} AS _value").selectExpr(
             "*",
             *(f"{at(offset)} {in_block} AS {name}" for name, offset in offsets.items()),

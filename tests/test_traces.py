@@ -48,7 +48,7 @@ def test_only_complete_events_are_read_and_wrong_types_are_null(spark, tmp_path)
 
 
 @pytest.mark.parametrize("query", [spans.trace_span_pairing, spans.trace_turn_paths])
-def test_spans_and_turns_cross_block_boundaries(spark, query):
+def test_spans_and_turns_cross_block_boundaries(spark, no_broadcast, query):
     folder = sample_folder("sf0.01")
     assert_same_rows(query(spark, folder, lines_per_block=3), run_sql(folder, equivalent_sql(query.__name__)))
 
