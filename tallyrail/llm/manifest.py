@@ -6,6 +6,7 @@ read once and never shuffled. The trees are kept as :mod:`postorder_log` writes
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyrail.llm.columns import column
 from tallyrail.llm.postorder_log import PostorderLog, fold, number_leaves
 from tallyrail.llm.workers import use_small_batches
-from tallyrail.operators.joins import lookup
+from tallyrail.operators.joins import lookup, measured
 from tallyrail.sources.scratch import materialize, scratch_path
 from tallyrail.sources.stored import Versions
 
@@ -32,22 +33,30 @@ def proof_digest(proof: Column) -> Column:
     return F.sha2(F.array_join(proof["sibling"], ""), 256)
 
 
-class Manifest:
-    """The latest finished manifest at a location. Its ``root`` is None if the dataset was empty."""
+class _Layout(NamedTuple):
+    fields: list[str]
+    id_column: str
+    group_column: str
 
-    def __init__(self, spark: SparkSession, path: str):
-        details = Versions(spark, path).required()
+    def digests(self, docs: DataFrame, *others: Column) -> DataFrame:
+        return docs.select(*others, column(self.id_column).alias("doc_id"), leaf_digest(self.fields).alias("digest"))
 
-        def read(name: str) -> DataFrame:
-            return spark.read.schema(details["schemas"][name]).parquet(f"{path}/{details['folder']}/{name}")
+    def numbered_leaves(self, docs: DataFrame) -> DataFrame:
+        # In a struct, a null group is a join key like any other.
+        tree = F.struct(column(self.group_column).alias("name")).alias("tree")
+        return number_leaves(self.digests(docs, tree), F.asc_nulls_last("doc_id"), "digest")
 
-        def log(prefix: str) -> PostorderLog:
-            return PostorderLog([read(name) for name in details["schemas"] if name.startswith(prefix)])
 
+class Manifest:
+    """The latest finished manifest at a location. Its ``root`` is None if the dataset was empty."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._versions = Versions(spark, path)
+        details = self._versions.required()
         self.root: str | None = details["root"]
-        self.group_log, self.root_log = log("group_log"), log("root_log")
-        self._leaves, self._groups = read("leaves"), read("groups")
-        self._fields, self._id_column = details["fields"], details["id_column"]
+        self._layout, self._tables = _Layout(*details["layout"]), details["tables"]
+        self.group_log, self.root_log = self._log("group_log"), self._log("root_log")
+        self._leaves, self._groups = (self._read(name).drop("delivery") for name in ("leaves", "groups"))
 
     @classmethod
     def build(
@@ -60,25 +69,25 @@ class Manifest:
         group_column: str = "lang",
     ) -> "Manifest":
         """Hash the columns ``fields`` of every row, and replace the manifest at ``path`` at once."""
-        spark, folder, schemas = docs.sparkSession, Versions.new_folder(), {}
-        path = path or scratch_path(spark, "manifest")
-        use_small_batches(spark)
+        versions = Versions(docs.sparkSession, path or scratch_path(docs.sparkSession, "manifest"))
+        layout = _Layout(list(fields), id_column, group_column)
+        return _deliver(versions, layout, layout.numbered_leaves(docs), PostorderLog(), {})
 
-        def store(rows: DataFrame, name: str) -> DataFrame:
-            rows.write.parquet(f"{path}/{folder}/{name}")
-            schemas[name] = rows.schema.toDDL()
-            return spark.read.schema(rows.schema).parquet(f"{path}/{folder}/{name}")
+    def append(self, docs: DataFrame) -> "Manifest":
+        """The manifest with one more delivery, whose rows follow those that their groups already have.
 
-        # In a struct, a null group is a join key like any other.
-        tree = F.struct(column(group_column).alias("name")).alias("tree")
-        hashed = docs.select(tree, column(id_column).alias("doc_id"), leaf_digest(fields).alias("digest"))
-        leaves = store(number_leaves(hashed, F.asc_nulls_last("doc_id"), "digest"), "leaves")
-        subroots = PostorderLog.build(leaves, lambda tier, number: store(tier, f"group_log/{number}")).roots()
-        groups = store(number_leaves(subroots.selectExpr("0 AS tree", "tree AS grp", "digest"), "grp"), "groups")
-        top = PostorderLog.build(groups, lambda tier, number: store(tier, f"root_log/{number}")).roots().first()
-        details = {"fields": list(fields), "id_column": id_column, "folder": folder, "schemas": schemas}
-        Versions(spark, path).commit(root=top and top.digest, **details)
-        return cls(spark, path)
+        Where ids rise from delivery to delivery, that is the manifest which all rows at once would give. No earlier
+        text is read, and of a group's log only the last segment of each tier is written again. This object goes on
+        vouching for the earlier root, but only the latest manifest of a location can be appended to.
+        """
+        if self._versions.required()["tables"] != self._tables:
+            raise ValueError(f"The manifest at {self._versions.path} has changed since it was opened")
+        ends = measured(self.group_log.sizes().selectExpr("tree", "n_places AS n_before"))
+        leaves = lookup(self._layout.numbered_leaves(docs), ends, "tree", "left", spread_by=["place"])
+        shifted = (f"{name} + coalesce(n_before, 0) AS {name}" for name in ("place", "n_places"))
+        leaves = leaves.selectExpr("tree", "doc_id", "digest", *shifted).to(self._leaves.schema)
+        kept = {name: table for name, table in self._tables.items() if name.startswith(("leaves", "group_log"))}
+        return _deliver(self._versions, self._layout, leaves, self.group_log, kept)
 
     def verify(self, docs: DataFrame) -> DataFrame:
         """Check each of ``docs``, which may be any part of the dataset, by folding its digest along its proof.
@@ -87,7 +96,7 @@ class Manifest:
         whether that is the root: ``verified``. A row is held against the first leaf that equals it, or else the first
         with its id. If there is neither, it has no proof and is not verified.
         """
-        presented = materialize(self._digests(docs).withColumn("row_no", F.monotonically_increasing_id()))
+        presented = materialize(self._layout.digests(docs).withColumn("row_no", F.monotonically_increasing_id()))
         leaves = self._leaves.selectExpr("*", "struct(doc_id) AS id", "struct(tree, place, digest AS leaf) AS entry")
         matched = keyed = presented.selectExpr("*", "struct(doc_id) AS id")
         for key in ("digest", "id"):
@@ -107,13 +116,46 @@ class Manifest:
     def missing_from(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``leaf`` of the rows that ``docs`` no longer holds as they were, repeated ones once."""
         held = self._leaves.select("doc_id", "digest").distinct()
-        lost = held.join(self._digests(docs).select("digest").distinct(), "digest", "left_anti")
+        lost = held.join(self._layout.digests(docs).select("digest").distinct(), "digest", "left_anti")
         return lost.selectExpr("doc_id", "digest AS leaf")
 
-    def _digests(self, docs: DataFrame) -> DataFrame:
-        return docs.select(column(self._id_column).alias("doc_id"), leaf_digest(self._fields).alias("digest"))
+    def _read(self, name: str) -> DataFrame:
+        paths = [f"{self._versions.path}/{folder}/{name}" for folder in self._tables[name]["folders"]]
+        return self._versions.spark.read.schema(self._tables[name]["schema"]).parquet(*paths)
+
+    def _log(self, prefix: str) -> PostorderLog:
+        """Of a segment that several deliveries wrote, the last one's counts."""
+
+        def tier(name: str) -> DataFrame:
+            segments = self._read(name)
+            if len(self._tables[name]["folders"]) > 1:
+                latest = segments.where("delivery > 0").groupBy("tree", "segment").agg(F.max("delivery"))
+                is_outdated = F.expr("tree = _tree AND segment = _segment AND delivery < _latest")
+                segments = segments.join(latest.toDF("_tree", "_segment", "_latest"), is_outdated, "left_anti")
+            return segments.drop("delivery")
+
+        return PostorderLog([tier(name) for name in self._tables if name.startswith(prefix)])
 
     def _with_proofs(self, rows: DataFrame, spread_by: str) -> DataFrame:
         onward = self.root_log.with_proofs(self._groups, ["place"]).selectExpr("grp AS tree", "proof")
         proven = self.group_log.with_proofs(rows, [spread_by], onward).withColumnRenamed("tree_root", "subroot")
         return proven.withColumn("root", F.lit(self.root).cast("string"))
+
+
+def _deliver(versions: Versions, layout: _Layout, leaves: DataFrame, log: PostorderLog, kept: dict) -> Manifest:
+    """Add the leaves to the ``kept`` tables, make the tree over the subroots anew, and commit all of it at once."""
+    spark, folder, tables = versions.spark, Versions.new_folder(), dict(kept)
+    delivery = len(kept["leaves"]["folders"]) if kept else 0
+    use_small_batches(spark)
+
+    def store(rows: DataFrame, name: str) -> DataFrame:
+        marked, path = rows.withColumn("delivery", F.lit(delivery)), f"{versions.path}/{folder}/{name}"
+        marked.write.parquet(path)
+        tables[name] = {"schema": marked.schema.toDDL(), "folders": [*kept.get(name, {}).get("folders", ()), folder]}
+        return spark.read.schema(rows.schema).parquet(path)
+
+    subroots = log.extend(store(leaves, "leaves"), lambda tier, number: store(tier, f"group_log/{number}")).roots()
+    groups = store(number_leaves(subroots.selectExpr("0 AS tree", "tree AS grp", "digest"), "grp"), "groups")
+    top = PostorderLog().extend(groups, lambda tier, number: store(tier, f"root_log/{number}")).roots().first()
+    versions.commit(root=top and top.digest, layout=layout, tables=tables)
+    return Manifest(spark, versions.path)

@@ -6,7 +6,7 @@ which a node's position follows from the sizes of the subtrees before it. So a l
 for a proof are read from computed positions.
 
 The runs' roots are the leaves of the builders one tier up. No builder sees more than ``2 ** SEGMENT_LEVELS`` leaves,
-however large its tree is.
+however large its tree is. When a tree gets more leaves, only the last builder of each tier has to write again.
 """
 
 import hashlib
@@ -25,6 +25,7 @@ from tallyrail.sources.scratch import materialize
 
 SEGMENT_LEVELS = 8
 
+_LEAF_COLUMNS = ("tree", "place", "n_places", "digest")
 _NO_STEPS = "CAST(array() AS array<struct<sibling:string,is_left:boolean>>)"
 
 
@@ -91,11 +92,13 @@ class PostorderLog:
     above them. In the last tier every tree has one segment, which ends in its root.
     """
 
-    tiers: Sequence[DataFrame]
+    tiers: Sequence[DataFrame] = ()
 
-    @classmethod
-    def build(cls, leaves: DataFrame, store: Callable[[DataFrame, int], DataFrame]) -> "PostorderLog":
-        """From numbered rows with a ``digest``. ``store`` writes a tier under its number, and reads it back."""
+    def extend(self, leaves: DataFrame, store: Callable[[DataFrame, int], DataFrame]) -> "PostorderLog":
+        """Append rows with a ``digest``, numbered on from the ends of their trees.
+
+        ``store`` writes the new segments of a tier under its number, and reads them back.
+        """
         most_leaves = leaves.agg(F.max("n_places")).first()[0] or 1
 
         @F.arrow_udf("array<string>")
@@ -104,18 +107,27 @@ class PostorderLog:
             return pa.array(logs, pa.list_(pa.string()))
 
         tiers, digests = [], named(digests=ordered_list("digest", "place"))
-        for number in range(max(1, math.ceil((most_leaves - 1).bit_length() / SEGMENT_LEVELS))):
+        for number in range(max(1, len(self.tiers), math.ceil((most_leaves - 1).bit_length() / SEGMENT_LEVELS))):
+            if number < len(self.tiers):
+                leaves = leaves.select(*_LEAF_COLUMNS).union(_reopened(self.tiers[number], leaves))
             runs = leaves.groupBy("tree", "n_places", *named(segment=_segment_of("place"))).agg(*digests)
             levels = f"if(n_places = 1, 0, least(length(bin(n_places - 1)), {SEGMENT_LEVELS})) AS levels"
             runs = runs.selectExpr("*", "size(digests) AS width", levels)
-            tiers.append(store(runs.withColumn("nodes", build_segments("digests", "levels")).drop("digests"), number))
-            leaves = tiers[-1].selectExpr(
+            tier = new = store(runs.withColumn("nodes", build_segments("digests", "levels")).drop("digests"), number)
+            if number < len(self.tiers):
+                tier = new.unionByName(self.tiers[number].join(new, ["tree", "segment"], "left_anti"))
+            tiers.append(tier)
+            # A tier that the log didn't have yet also takes the trees that haven't grown.
+            leaves = (new if number + 1 < len(self.tiers) else tier).selectExpr(
                 "tree",
                 "segment AS place",
                 f"{_segment_of('n_places - 1')} + 1 AS n_places",
                 "element_at(nodes, -1) AS digest",
             )
-        return cls(tiers)
+        return PostorderLog(tiers)
+
+    def sizes(self) -> DataFrame:
+        return _last_segments(self.tiers[0]).select("tree", "n_places")
 
     def roots(self) -> DataFrame:
         return self.tiers[-1].selectExpr("tree", "element_at(nodes, -1) AS digest")
@@ -133,9 +145,8 @@ class PostorderLog:
                 "digest",
             )
 
-        sizes = self.tiers[0].where("segment = 0").select("tree", "n_places")
         nodes = union_all(own_nodes(number, tier) for number, tier in enumerate(self.tiers))
-        sized = lookup(nodes, measured(sizes), "tree", spread_by=["index"])
+        sized = lookup(nodes, measured(self.sizes()), "tree", spread_by=["index"])
         return sized.selectExpr("tree", f"{position('level', 'index', 'n_places')} AS position", "level", "digest")
 
     def with_proofs(self, rows: DataFrame, spread_by: Sequence[str], onward: DataFrame | None = None) -> DataFrame:
@@ -156,6 +167,21 @@ def _segment_of(place: str) -> str:
     return f"shiftright({place}, {SEGMENT_LEVELS})"
 
 
+def _last_segments(tier: DataFrame) -> DataFrame:
+    """Each tree's last one is written again whenever the tree grows, so its ``n_places`` is up to date."""
+    return tier.where(f"segment = {_segment_of('n_places - 1')}")
+
+
+def _reopened(tier: DataFrame, leaves: DataFrame) -> DataFrame:
+    """The leaves that come before these in the last segment of their tree, read back from its log."""
+    grown = leaves.groupBy("tree").agg(*named(first_place="min(place)", n_places="max(n_places)"))
+    digests = f"transform(sequence(0, width - 1), i -> nodes[{position('0', 'i', 'width')}])"
+    held = _last_segments(tier).drop("n_places").join(grown, "tree")
+    held = held.selectExpr("*", f"posexplode({digests}) AS (i, digest)")
+    held = held.selectExpr("*", f"shiftleft(segment, {SEGMENT_LEVELS}) + i AS place")
+    return held.where("place < first_place").select(*_LEAF_COLUMNS)
+
+
 def _climb(rows: DataFrame, place: str, segments: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     """Give each row the steps through the segment that holds its ``place``, and then that segment's own proof."""
 

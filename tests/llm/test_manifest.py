@@ -1,5 +1,6 @@
 """Manifests of made-up documents, some of which are altered on purpose."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyrail.llm import postorder_log
@@ -64,6 +65,31 @@ def test_a_manifest_in_many_tiers_equals_one_made_in_memory(no_broadcast, tmp_pa
     assert sorted(tuples(manifest.group_log.nodes().where("tree.name = 'en'").drop("tree"))) == log
 
 
+def test_deliveries_give_the_manifest_of_all_rows_and_rewrite_only_its_edge(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(postorder_log, "SEGMENT_LEVELS", 2)
+    # A full tree outgrows its tiers while another stands still; then one row is added to each, and a new group.
+    deliveries = [["en"] * 16 + [None] * 3, ["en"] * 21, ["en", None, "de"], []]
+    rows, manifests = [], []
+    for langs in deliveries:
+        new = [odd_rows()[1] | {"doc_id": doc_id, "lang": lang} for doc_id, lang in enumerate(langs, len(rows))]
+        rows, docs = rows + new, frame_of(spark, new)
+        manifests.append(manifests[-1].append(docs) if manifests else Manifest.build(docs, str(tmp_path)))
+        assert manifests[-1].root == plain_manifest(rows)[0]["root"]
+
+    manifest, plain = Manifest(spark, str(tmp_path)), plain_manifest(rows)
+    verdicts = manifest.verify(frame_of(spark, rows)).select("doc_id", proof_digest(F.col("proof")), "verified")
+    assert set(tuples(verdicts)) == {(e["row"]["doc_id"], digest(*map("".join, e["path"])), True) for e in plain}
+    levels = levels_of([entry["leaf"] for entry in plain if entry["row"]["lang"] == "en"])
+    log = [(at, level, levels[level][index]) for at, (level, index) in enumerate(postorder(levels, len(levels) - 1, 0))]
+    assert sorted(tuples(manifest.group_log.nodes().where("tree.name = 'en'").drop("tree"))) == log
+
+    written = spark.read.parquet(f"{tmp_path}/*/group_log/0").groupBy("delivery").count()
+    assert tuples(written) == [(0, 5), (1, 7), (2, 3)]
+    assert manifests[0].proofs().count() == len(deliveries[0])
+    with pytest.raises(ValueError, match="has changed"):
+        manifests[0].append(docs)
+
+
 def test_only_untouched_rows_verify(spark):
     rows = odd_rows()
     manifest = Manifest.build(frame_of(spark, rows))
