@@ -73,7 +73,7 @@ class CuckooFilter:
         return members <= MAX_LOAD * BUCKETS * SLOTS * self.n_shards
 
     def changed(self, changes: DataFrame) -> DataFrame:
-        """The shards after each ``digest`` has been inserted, if it ``is_member`` now, or else deleted.
+        """The shards that change when each ``digest`` is inserted, if it ``is_member`` now, or else deleted.
 
         Only members may be deleted, and only others inserted. A filter can't tell these apart, so an exact table must.
         """
@@ -95,7 +95,7 @@ class CuckooFilter:
         by_shard = self._addressed(changes).groupBy("shard").agg(*listed)
         touched = by_shard.join(self.shards, "shard", "left")
         touched = touched.select("shard", apply(F.struct("buckets", "stash", "changes")).alias("new"))
-        return touched.select("shard", "new.*").unionByName(self.shards.join(by_shard, "shard", "left_anti"))
+        return touched.select("shard", "new.*")
 
     def likely_members(self, rows: DataFrame, spread_by: list[str]) -> DataFrame:
         """The rows whose ``digest`` is a member, and very few others. If the filter can be broadcast, none moves."""

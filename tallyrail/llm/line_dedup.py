@@ -7,12 +7,13 @@ The index has an exact table of which document holds which key, an exact count p
 common keys. A key enters the filter when its count reaches the threshold and leaves when it falls below. Lines ask the
 filter first, and only its hits are checked against the counts, so no line is dropped by mistake. The documents are
 never altered in place: once some are deleted from the index, cleaning the others gives back the lines that they lost
-to them.
+to them. The index can name the documents that a change affects, so only those need cleaning again.
 
 A null text is one empty line. Rows with the same id are one document, so repeated rows count once and are cleaned
 alike. Null is an id too, and the smallest. Keys are compared by the first 128 bits of their SHA-256.
 """
 
+import copy
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,7 +40,7 @@ _TABLES = {
 class LineIndex:
     """The index at ``path``, which is made if it is absent. It expects one writer at a time.
 
-    A change writes only the references and counts that it touches, and the filter. All three take effect in one commit,
+    A change writes only the references, counts and filter shards that it touches. All three take effect in one commit,
     so a change that stops early leaves the index as it was, and one that is repeated changes nothing.
     """
 
@@ -100,6 +101,27 @@ class LineIndex:
         }
         return marked.withColumn(split, F.split(text, "\n")).withColumns(results).drop(key, numbers, split)
 
+    def snapshot(self) -> "LineIndex":
+        """The index as it is now, for reading. Later changes and compactions leave it as it is."""
+        return copy.copy(self)
+
+    def affected_since(self, earlier: "LineIndex") -> DataFrame:
+        """The documents of this index that it cleans otherwise than an ``earlier`` snapshot did. No text is read.
+
+        Each ``doc_id`` comes with the number of keys whose lines it gets back, ``n_regained``, and of those whose lines
+        it now loses, ``n_lost``.
+        """
+        before = earlier.common_keys().selectExpr("digest", "struct(keeper) AS before")
+        after = self.common_keys().selectExpr("digest", "struct(keeper) AS after")
+        moved = materialize(before.join(after, "digest", "full").where("NOT before <=> after"))
+        held = lookup(self._table("references").read(), moved, "digest", spread_by=["doc_id"]).selectExpr(
+            "doc_id",
+            "before IS NOT NULL AND NOT doc_id <=> before.keeper AS was_dropped",
+            "after IS NOT NULL AND NOT doc_id <=> after.keeper AS is_dropped",
+        )
+        by_document = held.where("was_dropped != is_dropped").groupBy("doc_id")
+        return by_document.agg(*named(n_regained="count_if(was_dropped)", n_lost="count_if(is_dropped)"))
+
     def common_keys(self) -> DataFrame:
         """``digest``, ``n_docs`` and ``keeper`` of each common key."""
         ever_common = self._table("counts").history().where(f"n_docs >= {self.min_docs} OR n_before >= {self.min_docs}")
@@ -110,9 +132,9 @@ class LineIndex:
 
     def compact(self) -> None:
         """Rewrite the tables without what has been deleted or outdated, which makes later changes read less."""
-        references, counts = self._table("references"), self._table("counts")
-        current = _latest(counts.history()).where("n_docs > 0").selectExpr("*", "0L AS n_before")
-        self._publish(references=references.restart(references.read()).steps, counts=counts.restart(current).steps)
+        counts = _latest(self._table("counts").history()).where("n_docs > 0").selectExpr("*", "0L AS n_before")
+        current = {"references": self._table("references").read(), "counts": counts, "filter": self.filter().shards}
+        self._publish(**{name: self._table(name).restart(rows).steps for name, rows in current.items()})
 
     def _lines(self, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
         """The document's ``key``, the ``line_no`` and the ``digest`` of every line that is long enough, stored."""
@@ -153,14 +175,16 @@ class LineIndex:
             staying = self.common_keys().join(crossing, "digest", "left_anti").selectExpr("digest", "true")
             crossing = crossing.where("is_member").union(staying)
             cuckoo = CuckooFilter(cuckoo.shards.limit(0), shards_for(n_common))
-        if entering or leaving:
             shards = shards.restart(cuckoo.changed(crossing))
+        elif entering or leaving:
+            touched = materialize(cuckoo.changed(crossing))
+            shards = shards.change(touched, removed=touched if shards.steps else None)
         steps = {"references": references.steps, "counts": counts.steps, "filter": shards.steps}
         self._publish(**steps, n_common=n_common, n_shards=cuckoo.n_shards)
 
     def _publish(self, **changes: object) -> None:
         self._versions.commit(**(self._state | changes))
-        self._state |= changes
+        self._state = self._state | changes
 
     def _table(self, name: str) -> Revisions:
         return Revisions(self._versions.spark, f"{self._versions.path}/{name}", *_TABLES[name], self._state[name])

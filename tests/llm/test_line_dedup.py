@@ -121,6 +121,42 @@ def test_insertions_and_deletions_leave_what_a_fresh_run_would(spark, tmp_path):
         LineIndex(spark, tmp_path, min_docs=2)
 
 
+def test_exactly_the_documents_whose_text_changes_are_named(no_broadcast):
+    draw, index = random.Random(2), LineIndex(no_broadcast)
+    rows = [
+        (doc_id, "\n".join([FOOTER, *(f"the shared line number {n}" for n in draw.sample(range(40), 2))]))
+        for doc_id in [None, *range(60)]
+    ]
+
+    def check(earlier, old_rows, new_rows):
+        old, new = ({row[0]: row[1:] for row in plainly_cleaned(part)} for part in (old_rows, new_rows))
+        expected = {key: new[key][2] - old[key][2] for key in old.keys() & new.keys() if old[key] != new[key]}
+        found = tuples(index.affected_since(earlier))
+        assert {key: lost - regained for key, regained, lost in found if key in old} == expected
+        assert 0 < len(expected) < len(new)
+
+    index.insert(docs_of(no_broadcast, rows[:45]))
+    first = index.snapshot()
+    index.insert(docs_of(no_broadcast, rows[45:]))
+    check(first, rows[:45], rows)
+    second = index.snapshot()
+    index.delete(no_broadcast.range(52, 60))
+    index.compact()
+    check(second, rows, rows[:53])
+    assert index.affected_since(index.snapshot()).isEmpty()
+
+
+def test_a_small_change_rewrites_one_shard_of_the_filter(spark, tmp_path):
+    shared = "\n".join(f"the shared line number {n}" for n in range(9000))
+    rows, index = [(doc_id, shared if doc_id < 3 else FOOTER) for doc_id in range(6)], LineIndex(spark, tmp_path)
+    index.insert(docs_of(spark, rows[:3]))
+    index.insert(docs_of(spark, rows[3:]))
+    n_shards = index.filter().n_shards
+    assert n_shards > 4 and index.filter().shards.count() == n_shards
+    assert spark.read.parquet(f"{tmp_path}/filter/added").count() == n_shards + 1
+    assert tuples(index.clean(docs_of(spark, rows))) == plainly_cleaned(rows)
+
+
 def test_false_hits_and_stopped_changes_drop_no_line(spark, tmp_path, monkeypatch):
     rows = [(doc_id, f"{FOOTER}\nthis is the text of number {doc_id}") for doc_id in range(4)]
     LineIndex(spark, tmp_path).insert(docs_of(spark, rows[:3]))
