@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StructType
 
@@ -26,6 +26,7 @@ from tallyrail.llm.columns import column
 from tallyrail.llm.cover_tree import CoverTree
 from tallyrail.llm.workers import use_small_batches
 from tallyrail.sources.scratch import materialize
+from tallyrail.sources.stored import Versions
 
 PARTS = 8
 ENTRIES = 16
@@ -40,6 +41,25 @@ class Codebooks:
     entries: np.ndarray
     scale: int
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Codebooks":
+        """What :meth:`save` wrote. Raises if the entries no longer match their digest."""
+        saved = Versions(spark, path).required()
+        codebooks = cls(np.array(saved["entries"], np.int64).reshape(saved["shape"]), saved["scale"])
+        if codebooks.sha256() != saved["sha256"]:
+            raise ValueError(f"The codebooks at {path} are damaged")
+        return codebooks
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the codebooks for later deliveries. Others at ``path`` aren't replaced, since their codes need them."""
+        versions = Versions(spark, path)
+        saved = {"sha256": self.sha256(), "scale": self.scale, "shape": list(self.entries.shape)}
+        saved["entries"] = self.entries.ravel().tolist()
+        if not versions.exists():
+            versions.commit(**saved)
+        elif versions.latest() != saved:
+            raise FileExistsError(f"{path} holds other codebooks")
+
     @property
     def dimensions(self) -> int:
         return self.entries.shape[0] * self.entries.shape[2]

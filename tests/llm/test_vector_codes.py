@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyrail.llm import queries
 from tallyrail.llm.cover_tree import CoverTree
-from tallyrail.llm.vector_codes import compress_vectors, encode_vectors
+from tallyrail.llm.vector_codes import Codebooks, compress_vectors, encode_vectors
 from tallyrail.operators.frames import literal_frame
+from tallyrail.sources.stored import Versions
 from tests.llm.corpus import kept_clashing_columns, plan_of, with_clashing_columns
 from tests.support import assert_same_rows, records, run_sql, sample_folder, tuples
 
@@ -102,6 +103,26 @@ def test_few_vectors_and_none(spark):
     assert (nothing.columns, records(nothing)) == (["vec_id", "label", "code", "error"], [])
 
 
+def test_saved_codebooks_encode_a_later_delivery(spark, tmp_path):
+    draw = np.random.default_rng(4)
+    books, later = plain_lloyd(draw.normal(size=(100, 16)))[2], draw.normal(size=(9, 16))
+    for _ in range(2):
+        Codebooks(books, 4096).save(spark, tmp_path)
+    vectors = literal_frame(spark, [(vec_id, vector, 0) for vec_id, vector in enumerate(later.tolist())], SCHEMA)
+    parts = np.hsplit(np.floor(later * 4096), 8)
+    codes = zip(*(all_distances(part, book).argmin(axis=1).tolist() for part, book in zip(parts, books)))
+    coded = encode_vectors(vectors, Codebooks.load(spark, tmp_path))
+    assert tuples(coded.select("vec_id", "code")) == list(enumerate(map(bytes, codes)))
+    with pytest.raises(FileExistsError):
+        Codebooks(books + 1, 4096).save(spark, tmp_path)
+
+    # The damage is made up for the test.
+    versions = Versions(spark, tmp_path)
+    versions.commit(**versions.latest() | {"entries": (books + 1).ravel().tolist()})
+    with pytest.raises(ValueError, match="damaged"):
+        Codebooks.load(spark, tmp_path)
+
+
 def test_distances_never_wrap_round(spark):
     with pytest.raises(ValueError, match="smaller scale"):
         compress_vectors(literal_frame(spark, [(1, [1e30] * 8, 0)], SCHEMA))
