@@ -24,6 +24,9 @@ from tallyrail.sources.tables import Tables
 
 _SETTINGS = {
     "spark.sql.ansi.enabled": "true",
+    # JOIN binds tighter than a comma, and quoted names keep their case. All other names arrive in lower case.
+    "spark.sql.ansi.relationPrecedence": "true",
+    "spark.sql.caseSensitive": "true",
     # Sums and products of numerics are exact or else fail, and 2.5e0 is a numeric, all as in PostgreSQL.
     "spark.sql.decimalOperations.allowPrecisionLoss": "false",
     "spark.sql.legacy.decimal.retainFractionDigitsOnTruncate": "true",
@@ -109,11 +112,13 @@ class Sandbox:
             sql, earlier = apply_type_rules(sql, steps), sql
         if isinstance(result, AnalysisException):
             raise result
-        check_plan(steps, BUSINESS_TABLES)
+        check_plan(sql, steps, BUSINESS_TABLES)
         if not result.columns:
             raise UnsupportedStatement("A result without columns is not supported")
         if others := {family_of(data_type) for _, data_type in result.dtypes} - _RESULT_FAMILIES:
             raise UnsupportedStatement(f"A result of the type {min(others)} is not supported")
+        if _ends_in_grouping_sets(steps) and result.isEmpty():
+            raise UnsupportedStatement("Grouping sets that give no row are not supported")
         return result
 
     @contextmanager
@@ -165,6 +170,11 @@ class Sandbox:
         return stored.replace(self._tables.once(table.name, *others), label=files)
 
 
+def _ends_in_grouping_sets(steps: Sequence[Step]) -> bool:
+    """Whether the result should hold the grand total of a ROLLUP or CUBE, which Spark leaves out over no rows."""
+    return [step.kind for step in steps if step.kind in ("Expand", "Intersect", "Except")][-1:] == ["Expand"]
+
+
 def _own_fault(error: PySparkException | Py4JJavaError) -> str | None:
     """The message of an error that the statement caused. The outermost cause with a SQLSTATE decides."""
     if isinstance(error, AnalysisException):
