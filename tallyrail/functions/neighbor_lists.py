@@ -18,11 +18,28 @@ _PAIRS_IN_MEMORY = 1 << 19
 Links = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+def compact_runs(matrix: np.ndarray, orderings: np.ndarray) -> Iterator[np.ndarray]:
+    """The rows of each ordering in runs of similar vectors, from halving them across a direction in which they spread.
+
+    The directions are partly random, so that neighbours which one ordering parts stay together in another.
+    """
+    for ordering in np.unique(orderings):
+        draw, waiting = np.random.default_rng(ordering), [np.flatnonzero(orderings == ordering)]
+        while waiting:
+            run = waiting.pop()
+            if (n_runs := len(run) // RUN_ROWS) < 2:
+                yield run
+                continue
+            centred = matrix[run] - matrix[run].mean(axis=0)
+            direction = centred @ centred[draw.integers(len(run))] @ centred
+            waiting += np.split(run[np.argsort(centred @ direction)], [len(run) * (n_runs // 2) // n_runs])
+
+
 def score_runs(rows: pa.RecordBatch, dimensions: int, width: int) -> pa.RecordBatch:
     """Cut the rows into runs, and list for each the best ``width`` others of its run."""
     ids, places = np.unique(rows["id"], return_inverse=True)
     matrix, found, scored = to_matrix(rows["vector"], dimensions), [], 0
-    for run in np.array_split(np.arange(len(rows)), max(1, len(rows) // RUN_ROWS)):
+    for run in compact_runs(matrix, rows["ordering"].to_numpy()):
         scores = matrix[run] @ matrix[run].T
         near = np.argsort(-scores, axis=1)[:, : width + 1]
         own, other = np.repeat(np.arange(len(run)), near.shape[1]), near.ravel()
@@ -73,6 +90,7 @@ def keep_best(lists: pa.Table, width: int, true_scores: dict[int, list[float]])
             "scored_pairs": (np.arange(len(ids)) == 0) * pc.sum(lists["scored_pairs"], min_count=0).as_py(),
             "is_new": pa.ListArray.from_arrays(ends, list_of[kept] >= len(own)),
             "vector": own["vector"],
+            "place": own["place"],
             "recall": pa.array(recall, pa.float64()),
         }
     )

@@ -3,7 +3,8 @@
 A neighbour's neighbour is likely to be a neighbour (Dong et al., "Efficient K-Nearest Neighbor Graph Construction for
 Generic Similarity Measures", 2011). Each vector keeps links to the best few that it has met. In a round, the vectors
 that link to the same one, or that it links to, are scored against each other, and each keeps the best again. A round
-thus costs the same per vector however many there are, and there are no centres to fit or to broadcast.
+thus costs the same per vector however many there are, and there are no centres to fit or to broadcast. Vectors that lie
+near each other are worked on in the same task. They share most of their links, so few copies of a vector are shuffled.
 
 How many rounds and links it takes depends on the data. So the true neighbours of a few trial vectors are found once,
 and refinement goes on until the graph holds enough of these. The trials only measure; they add no link.
@@ -11,7 +12,7 @@ and refinement goes on until the graph holds enough of these. The trials only me
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -38,7 +39,7 @@ _FIRST_ORDERINGS = 4
 _HYPERPLANES = 62
 _WIDENING = 1.5
 _OFFERS = "id bigint, neighbors array<bigint>, scores array<double>, scored_pairs bigint"
-_GRAPH = f"{_OFFERS}, is_new array<boolean>, vector binary, recall double"
+_GRAPH = f"{_OFFERS}, is_new array<boolean>, vector binary, place bigint, recall double"
 
 
 class Round(NamedTuple):
@@ -84,7 +85,7 @@ def neighbor_graph(vectors: Vectors, k: int, recall: float, *, trials: int = TRI
 
     refiner = _Refiner.with_trials(replace(usable, rows=nodes.select("id", "vector")), n_nodes, k, trials)
     width = max(MIN_WIDTH, 2 * k)
-    graph, first = refiner.accept(refiner.nodes.rows, refiner.offers_in_runs(range(_FIRST_ORDERINGS), width), width)
+    graph, first = refiner.accept(refiner.unlinked(), refiner.offers_in_runs(range(_FIRST_ORDERINGS), width), width)
     rounds = [first]
     while (missing := recall - rounds[-1].sure_recall) > 0:
         has_stalled = len(rounds) > 1 and rounds[-1].recall - rounds[-2].recall < missing / 2
@@ -122,37 +123,40 @@ class _Refiner:
         true_scores = dict(truth.agg(*named(scores="collect_list(similarity)")).collect())
         return cls(nodes, n_nodes, to_matrix(drawn["vector"], nodes.dimensions).mean(axis=0), true_scores)
 
-    def offers_in_runs(self, orderings: range | list[int], width: int) -> DataFrame:
-        """Sort the vectors by their sides of random hyperplanes, and score short runs of each such ordering."""
-        dimensions, centre = self.nodes.dimensions, self.centre
+    def unlinked(self) -> DataFrame:
+        """The graph before its first round. Vectors with a similar ``place`` tend to be similar themselves."""
+        dimensions = self.nodes.dimensions
 
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def arrange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                centred = to_matrix(batch["vector"], dimensions) - centre
-                for ordering in orderings:
-                    normals = np.random.default_rng(ordering).normal(size=(dimensions, _HYPERPLANES))
-                    sides = pa.array((centred @ normals > 0) @ (1 << np.arange(_HYPERPLANES)))
-                    yield batch.append_column("ordering", pa.repeat(ordering, len(batch))).append_column("sides", sides)
+                runs = neighbor_lists.compact_runs(to_matrix(batch["vector"], dimensions), batch["ordering"].to_numpy())
+                yield batch.select(["id", "vector"]).take(np.concatenate([*runs]))
+
+        arranged = self._ordered([0]).mapInArrow(arrange, "id bigint, vector binary")
+        return arranged.selectExpr("*", "monotonically_increasing_id() AS place")
+
+    def offers_in_runs(self, orderings: Sequence[int], width: int) -> DataFrame:
+        """Score short runs of each of these orderings."""
+        dimensions = self.nodes.dimensions
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (neighbor_lists.score_runs(batch, dimensions, width) for batch in batches)
 
-        keys = ("ordering", "sides", "id")
-        placed = self.nodes.map_batches(place, "id bigint, vector binary, ordering bigint, sides bigint")
-        return placed.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(score, _OFFERS)
+        return self._ordered(orderings).mapInArrow(score, _OFFERS)
 
     def offers_through_links(self, graph: DataFrame, width: int) -> DataFrame:
         """Score each vector's circle: those that it links to, and the best ``width`` of those that link to it.
 
         A vector that a third of all others link to therefore has a circle like any other. Circles are worked on in
-        blocks, and a block gets each member's vector once. Only scores that pass a member's ``bar`` are offered.
+        blocks of consecutive places, and a block gets each member's vector once. Only scores that pass a member's
+        ``bar`` are offered.
         """
         links = graph.selectExpr("id", "inline(arrays_zip(neighbors, scores, is_new)) AS (pivot, score, is_new)")
         inward = top_per_group(links, ["pivot"], "score DESC, id", width).groupBy("pivot")
-        circles = graph.selectExpr("id AS pivot", "neighbors AS members", "is_new").union(
-            inward.agg(*named(members="collect_list(id)", is_new="collect_list(is_new)"))
-        )
-        circles = materialize(circles.selectExpr("*", self._block_of("pivot", width)))
+        inward = inward.agg(*named(members="collect_list(id)", is_new="collect_list(is_new)"))
+        block = f"place DIV {math.ceil(self.n_nodes / self._blocks(width))} AS block"
+        outward = graph.selectExpr("id AS pivot", "neighbors AS members", "is_new", block)
+        circles = materialize(outward.union(inward.join(outward.select("pivot", "block"), "pivot")))
         # A list that has just got more room takes scores as far below its last as its middle is above that.
         last = "element_at(scores, -1)"
         bar = f"{last} - if(size(scores) < {width}, scores[int(size(scores) / 2)] - {last} + 1e-9, 0) AS bar"
@@ -165,7 +169,8 @@ class _Refiner:
     def accept(self, graph: DataFrame, offers: DataFrame, width: int) -> tuple[DataFrame, Round]:
         """Let each vector keep its best links, old or offered, and store and measure the new graph."""
         held, true_scores = graph.drop("scored_pairs", "is_new", "recall"), self.true_scores
-        lists = held.unionByName(offers, allowMissingColumns=True).selectExpr("*", self._block_of("id", width))
+        lists = held.unionByName(offers, allowMissingColumns=True)
+        lists = lists.selectExpr("*", f"pmod(xxhash64(id), {self._blocks(width)}) AS block")
         merged = self._by_block(lists, width).applyInArrow(
             lambda block: neighbor_lists.keep_best(block, width, true_scores), _GRAPH
         )
@@ -173,15 +178,28 @@ class _Refiner:
         measures = named(scored_pairs="sum(scored_pairs)", recall="avg(recall)", standard_error=error)
         return materialize(merged.observe(figures, *measures)), Round(width, **figures.get)
 
+    def _ordered(self, orderings: Sequence[int]) -> DataFrame:
+        """The vectors once per ordering, sorted by their sides of that ordering's random hyperplanes."""
+        dimensions, centre = self.nodes.dimensions, self.centre
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                centred = to_matrix(batch["vector"], dimensions) - centre
+                for ordering in orderings:
+                    normals = np.random.default_rng(ordering).normal(size=(dimensions, _HYPERPLANES))
+                    sides = pa.array((centred @ normals > 0) @ (1 << np.arange(_HYPERPLANES)))
+                    yield batch.append_column("ordering", pa.repeat(ordering, len(batch))).append_column("sides", sides)
+
+        keys = ("ordering", "sides", "id")
+        placed = self.nodes.map_batches(place, "id bigint, vector binary, ordering bigint, sides bigint")
+        return placed.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
     def _blocks(self, width: int) -> int:
         """So many that the members of a block's circles fit into one block of vectors, even if no two are the same."""
         cores = self.nodes.rows.sparkSession.sparkContext.defaultParallelism
         fit_anyway = self.n_nodes <= self.nodes.block_rows
         return cores if fit_anyway else max(cores, math.ceil(self.n_nodes * 2 * width / self.nodes.block_rows))
 
-    def _block_of(self, id_column: str, width: int) -> str:
-        return f"pmod(xxhash64({id_column}), {self._blocks(width)}) AS block"
-
     def _by_block(self, rows: DataFrame, width: int) -> GroupedData:
         """A block is little data but much work, so blocks are dealt to tasks instead of being hashed and coalesced."""
         tasks = min(self._blocks(width), MAX_TILE_TASKS)

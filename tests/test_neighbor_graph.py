@@ -47,6 +47,20 @@ def test_ten_times_the_vectors_cost_about_ten_times_the_pairs(spark):
     assert pairs[1] < 13 * pairs[0] and pairs[1] < 0.1 * 30_000**2 / 2
 
 
+def test_nearby_vectors_share_a_block_so_that_few_copies_travel(spark, monkeypatch):
+    copies, by_block, matrix = [], graphs._Refiner._by_block, embeddings(3000, 6)
+
+    def counting(refiner, rows, width):
+        if "bar" in rows.columns:
+            copies.append(rows.count() / len(matrix) / refiner._blocks(width))
+        return by_block(refiner, rows, width)
+
+    monkeypatch.setattr(graphs._Refiner, "_by_block", counting)
+    assert true_recall(neighbor_graph(vectors_of(spark, matrix), K, 0.99), matrix) >= 0.99
+    # Blocks of arbitrary vectors would each need nearly all of them.
+    assert copies and max(copies) < 0.6
+
+
 def test_noise_gets_more_links_until_the_recall_is_met(spark):
     matrix = embeddings(2000, 64)
     graph = neighbor_graph(vectors_of(spark, matrix), K, 0.97)
