@@ -43,6 +43,7 @@ _INHERITED = ("spark.checkpoint.dir", "spark.sql.shuffle.partitions", "spark.sql
 _READS_WORTH_STORING = 4
 _RESULT_FAMILIES = set(FAMILIES.values()) - {"interval"}
 _CAST = "org.apache.spark.sql.catalyst.expressions.Cast"
+_DATASET = "org.apache.spark.sql.classic.Dataset"
 # Ways to read a column without spelling its name: a star, a quoted name, or a list of new names after a table.
 _READS_UNNAMED = re.compile(
     rf"""(?:select|distinct|all|[,.]) ?\*|"|\b(?:natural|table)\b|\b(?:{"|".join(BUSINESS_TABLES)}) (?:as )?\w+ ?\("""
@@ -117,8 +118,8 @@ class Sandbox:
             raise UnsupportedStatement("A result without columns is not supported")
         if others := {family_of(data_type) for _, data_type in result.dtypes} - _RESULT_FAMILIES:
             raise UnsupportedStatement(f"A result of the type {min(others)} is not supported")
-        if _ends_in_grouping_sets(steps) and result.isEmpty():
-            raise UnsupportedStatement("Grouping sets that give no row are not supported")
+        for step in (step for step in steps if step.kind == "Expand"):
+            self._check_grand_total(step)
         return result
 
     @contextmanager
@@ -159,8 +160,14 @@ class Sandbox:
             result = self.spark.sql(sql)
         except AnalysisException as error:
             has_plan = "plan" in dir(error._origin) and error._origin.plan().isDefined()
-            return error, [*read_plan(error._origin.plan().get(), self._written_cast)] if has_plan else []
-        return result, [*read_plan(result._jdf.queryExecution().analyzed(), self._written_cast)]
+            return error, read_plan(error._origin.plan().get(), self._written_cast) if has_plan else []
+        return result, read_plan(result._jdf.queryExecution().analyzed(), self._written_cast)
+
+    def _check_grand_total(self, grouping_sets: Step) -> None:
+        """Over no rows, Spark leaves out the total of a ROLLUP or CUBE. So one row of its input is looked for first."""
+        rows = getattr(self.spark._jvm, _DATASET).ofRows(self.spark._jsparkSession, grouping_sets.inputs[0].alone())
+        if rows.isEmpty():
+            raise UnsupportedStatement("Grouping sets over no rows are not supported")
 
     def _copy_of(self, table: Table, columns: set[str]) -> DataFrame:
         stored, files = StoredTable(self.spark, f"{self._cache_folder}/{table.name}"), self._tables.version(table.name)
@@ -170,11 +177,6 @@ class Sandbox:
         return stored.replace(self._tables.once(table.name, *others), label=files)
 
 
-def _ends_in_grouping_sets(steps: Sequence[Step]) -> bool:
-    """Whether the result should hold the grand total of a ROLLUP or CUBE, which Spark leaves out over no rows."""
-    return [step.kind for step in steps if step.kind in ("Expand", "Intersect", "Except")][-1:] == ["Expand"]
-
-
 def _own_fault(error: PySparkException | Py4JJavaError) -> str | None:
     """The message of an error that the statement caused. The outermost cause with a SQLSTATE decides."""
     if isinstance(error, AnalysisException):
