@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrail.llm.columns import column
-from tallyrail.llm.postorder_log import PostorderLog, fold, number_leaves
+from tallyrail.llm.postorder_log import PostorderLog, fold, number_leaves, only_grew
 from tallyrail.llm.workers import use_small_batches
 from tallyrail.operators.joins import lookup, measured
 from tallyrail.sources.scratch import materialize, scratch_path
@@ -113,6 +113,22 @@ class Manifest:
         proven = self._with_proofs(self._leaves.selectExpr("doc_id", "digest AS leaf", "tree", "place"), "place")
         return proven.select("doc_id", "leaf", "subroot", "root", "proof")
 
+    def consistency_with(self, earlier: "Manifest") -> DataFrame:
+        """For each ``group`` of an earlier manifest, whether this one only added rows after those that it had.
+
+        Besides ``consistent``, a row has what others need to check that with ``only_grew``: ``earlier_subroot``,
+        ``n_before``, ``subroot``, and one ``leaf`` with its ``proof``. A group that has shrunk or gone has no proof and
+        is not consistent. No text is read.
+        """
+        ends = earlier.group_log.sizes().join(earlier.group_log.roots(), "tree")
+        ends = materialize(ends.selectExpr("tree", "digest AS earlier_subroot", "n_places AS n_before"))
+        last = self._leaves.join(ends.selectExpr("tree", "n_before - 1 AS place"), ["tree", "place"])
+        proven = self.group_log.with_proofs(materialize(last.selectExpr("tree", "place", "digest AS leaf")), ["place"])
+        evidence = ("earlier_subroot", "n_before", "subroot", "leaf", "proof")
+        consistent = only_grew(*map(F.col, evidence)).alias("consistent")
+        groups = ends.join(proven.withColumnRenamed("tree_root", "subroot"), "tree", "left")
+        return groups.select(F.col("tree.name").alias("group"), *evidence, consistent)
+
     def missing_from(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``leaf`` of the rows that ``docs`` no longer holds as they were, repeated ones once."""
         held = self._leaves.select("doc_id", "digest").distinct()

@@ -64,6 +64,19 @@ def fold(leaf: Column, proof: Column) -> Column:
     return F.aggregate(proof, leaf, parent)
 
 
+def only_grew(earlier_root: Column, n_before: Column, root: Column, leaf: Column, proof: Column) -> Column:
+    """Whether the tree of ``root`` starts with the ``n_before`` leaves that gave ``earlier_root``; false for any null.
+
+    ``leaf`` and ``proof`` are those of the last of these leaves in the later tree. All that stands to its left was
+    complete already and all to its right is new, so the one proof must fold to both roots.
+    """
+    last = n_before - 1
+    later = F.transform(proof, lambda step, level: step.withField("is_left", F.getbit(last, level) == 1))
+    lower = F.slice(later, 1, F.when(last == 0, 0).otherwise(F.length(F.bin(last))))
+    earlier = F.transform(lower, lambda step: step.withField("sibling", F.when(step["is_left"], step["sibling"])))
+    return F.coalesce((fold(leaf, earlier) == earlier_root) & (fold(leaf, later) == root), F.lit(False))
+
+
 def number_leaves(leaves: DataFrame, *order: Column | str) -> DataFrame:
     """Add ``place``, from 0 within each ``tree`` by ``order``, and the tree's number of leaves as ``n_places``.
 

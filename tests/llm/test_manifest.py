@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyrail.llm import postorder_log
 from tallyrail.llm.manifest import Manifest, proof_digest
-from tallyrail.llm.postorder_log import append_leaves, fold, position
+from tallyrail.llm.postorder_log import append_leaves, fold, only_grew, position
 from tallyrail.operators.frames import literal_frame
 from tests.llm.corpus import odd_texts, with_clashing_columns
-from tests.llm.plain_merkle import digest, leaf_of, levels_of, plain_manifest
+from tests.llm.plain_merkle import digest, leaf_of, levels_of, path_of, plain_manifest
 from tests.support import evaluate, records, tuples
 
 SCHEMA = "doc_id bigint, source string, lang string, n_chars bigint, text string"
@@ -90,6 +90,37 @@ def test_deliveries_give_the_manifest_of_all_rows_and_rewrite_only_its_edge(spar
         manifests[0].append(docs)
 
 
+def test_one_proof_shows_growth_between_any_two_sizes_and_nothing_else(spark):
+    def claim(before, after, place):
+        levels = levels_of(after)
+        proof = [{"sibling": left or right or None, "is_left": bool(left)} for left, right in path_of(levels, place)]
+        return levels_of(before)[-1][0], len(before), levels[-1][0], after[place], proof
+
+    leaves, claims = [digest(str(number)) for number in range(18)], []
+    for n, size in ((n, size) for size in range(1, len(leaves) + 1) for n in range(1, size + 1)):
+        altered = [digest("other") if place == n // 2 else leaf for place, leaf in enumerate(leaves[:size])]
+        claims += [(*claim(leaves[:n], leaves[:size], n - 1), True), (*claim(leaves[:n], altered, n - 1), False)]
+    # The earlier tree is there whole, but not at the start.
+    claims.append((*claim(leaves[4:8], leaves, 7), False))
+    steps = "array<struct<sibling:string,is_left:boolean>>"
+    frame = literal_frame(spark, claims, f"before string, n long, after string, leaf string, proof {steps}, ok boolean")
+    assert frame.where(only_grew(*map(F.col, frame.columns[:-1])) == F.col("ok")).count() == len(claims)
+
+
+def test_only_groups_that_kept_their_rows_are_consistent(spark, monkeypatch):
+    monkeypatch.setattr(postorder_log, "SEGMENT_LEVELS", 2)
+
+    def manifest(sizes, edited=None):
+        rows = [odd_rows()[1] | {"doc_id": n, "lang": lang} for lang, size in sizes.items() for n in range(size)]
+        rows = [row | {"text": "edited"} if (row["lang"], row["doc_id"]) == edited else row for row in rows]
+        return Manifest.build(frame_of(spark, rows))
+
+    earlier = manifest({None: 1, "grown": 7, "same": 4, "edited": 6, "shrunk": 3, "gone": 2})
+    later = manifest({None: 3, "grown": 19, "same": 4, "edited": 9, "shrunk": 2, "new": 1}, edited=("edited", 1))
+    found = dict(tuples(later.consistency_with(earlier).select("group", "consistent")))
+    assert found == {None: True, "grown": True, "same": True, "edited": False, "shrunk": False, "gone": False}
+
+
 def test_only_untouched_rows_verify(spark):
     rows = odd_rows()
     manifest = Manifest.build(frame_of(spark, rows))
