@@ -50,24 +50,39 @@ class LineIndex:
         self.min_chars, self.min_docs = min_chars, min_docs
         self._versions = Versions(spark, path or scratch_path(spark, "line-index"))
         empty = {"rule": [min_chars, min_docs], "n_common": 0, "n_shards": 1, **dict.fromkeys(_TABLES, ())}
-        self._state = self._versions.latest() or empty
+        self._state, self._is_draft = self._versions.latest() or empty, False
         if min_docs < 1:
             raise ValueError("A common line is in at least one document")
         if self._state["rule"] != empty["rule"]:
             raise ValueError(f"The index at {path} was made with min_chars and min_docs of {self._state['rule']}")
 
     def insert(self, docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> None:
-        """Count the lines of these documents. To replace a document, delete its id first."""
+        """Count the lines of these documents, in addition to any that the index holds under their ids."""
         self._insert(self._lines(docs, id_column, text_column))
 
+    def replace(self, docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> None:
+        """Make these the only texts of their ids, in one commit; unknown ids are inserted.
+
+        Only a document that has lost a key is taken out first, so nothing is written for a crawl's unchanged pages.
+        """
+        lines = self._lines(docs, id_column, text_column)
+        held = self._references_of(_distinct_ids(docs.select(column(id_column)))).selectExpr("*", "false AS stays")
+        both = held.union(_references(lines).selectExpr("*", "true"))
+        lost = both.groupBy("digest", "doc_id").agg(*named(stays="bool_or(stays)")).where("NOT stays")
+        draft = self.snapshot()
+        draft._is_draft = True
+        draft.delete(lost.select("doc_id"))
+        draft._insert(lines)
+        if draft._state != self._state:
+            self._publish(**draft._state)
+
     def delete(self, ids: DataFrame) -> None:
         """Forget the documents with the ids in this one-column frame. Unknown ids are ignored."""
-        ids = materialize(ids.toDF("doc_id").selectExpr("bigint(doc_id) AS doc_id").distinct())
-        held = self._table("references")
-        lost = materialize(self._recount(held.read().join(ids.toDF("id"), F.expr("doc_id <=> id"), "left_semi")))
+        ids = _distinct_ids(ids)
+        lost = materialize(self._recount(self._references_of(ids)))
         if lost.isEmpty():
             return
-        references = held.change(removed=ids)
+        references = self._table("references").change(removed=ids)
         vacant = measured(lost.where("keeper <=> largest").select("digest"))
         heirs = lookup(references.read(), vacant, "digest", "left_semi", spread_by=["doc_id"])
         counts = lost.join(heirs.groupBy("digest").agg(*named(heir="max(doc_id)")), "digest", "left").selectExpr(
@@ -147,8 +162,11 @@ class LineIndex:
         row_no = F.monotonically_increasing_id().alias("row_no")
         return materialize(lines.where(F.length("line") >= self.min_chars).select("key", "line_no", digest, row_no))
 
+    def _references_of(self, ids: DataFrame) -> DataFrame:
+        return self._table("references").read().join(ids.toDF("id"), F.expr("doc_id <=> id"), "left_semi")
+
     def _insert(self, lines: DataFrame) -> None:
-        held, arriving = self._table("references"), lines.selectExpr("digest", "bigint(key.doc_id) AS doc_id")
+        held, arriving = self._table("references"), _references(lines)
         new = arriving.subtract(self._about(held.read(), arriving)) if held.steps else arriving.distinct()
         references = held.change(new)
         if not references.last_added().isEmpty():
@@ -183,7 +201,8 @@ class LineIndex:
         self._publish(**steps, n_common=n_common, n_shards=cuckoo.n_shards)
 
     def _publish(self, **changes: object) -> None:
-        self._versions.commit(**(self._state | changes))
+        if not self._is_draft:
+            self._versions.commit(**(self._state | changes))
         self._state = self._state | changes
 
     def _table(self, name: str) -> Revisions:
@@ -196,6 +215,14 @@ class LineIndex:
         return lookup(stored, keys, "digest", "left_semi", spread_by=stored.columns)
 
 
+def _distinct_ids(ids: DataFrame) -> DataFrame:
+    return materialize(ids.toDF("doc_id").selectExpr("bigint(doc_id) AS doc_id").distinct())
+
+
+def _references(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr("digest", "bigint(key.doc_id) AS doc_id")
+
+
 def _latest(counts: DataFrame) -> DataFrame:
     return counts.groupBy("digest").agg(*named(n_docs="max_by(n_docs, step)", keeper="max_by(keeper, step)"))
 

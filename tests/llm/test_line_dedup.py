@@ -172,3 +172,26 @@ def test_common_line_losses_equal_their_sql(spark):
     expected = run_sql(folder, equivalent_sql("common_line_losses"))
     assert any(expected["n_dropped"].to_pylist())
     assert_same_rows(queries.common_line_losses(spark, folder), expected)
+
+
+def test_replacing_documents_is_one_change_or_none(spark, tmp_path, monkeypatch):
+    notice = "Another line that many documents share."
+    before = {None: FOOTER, 1: f"{FOOTER}\n{notice}", 2: FOOTER, 3: f"{FOOTER}\n{notice}", 4: FOOTER, 9: FOOTER}
+    crawl = {None: "", 1: before[1], 2: f"{FOOTER}\n{notice}", 4: None, 5: notice, 9: "the keeper has a new text"}
+    index, versions = LineIndex(spark, tmp_path), Versions(spark, tmp_path)
+    index.insert(docs_of(spark, before.items()))
+    docs, state = with_clashing_columns(docs_of(spark, [*crawl.items()] * 2)), versions.latest()
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as halfway, pytest.raises(InterruptedError):
+        halfway.setattr(LineIndex, "_insert", stop)
+        index.replace(docs)
+    assert versions.latest() == state
+
+    index.replace(docs)
+    after, state = [*(before | crawl).items()], versions.latest()
+    assert tuples(LineIndex(spark, tmp_path).clean(docs_of(spark, after))) == plainly_cleaned(after)
+    index.replace(docs)
+    assert versions.latest() == state
