@@ -103,7 +103,16 @@ def compress_vectors(
     dimensions, _ = lengths.orderBy(F.desc("count"), "length").first() or (parts, 0)
     first = finite.where(F.size("vector") == dimensions).orderBy(F.asc_nulls_last("id"), "vector").limit(entries)
     codebooks = Codebooks(_split(first.toArrow()["vector"].combine_chunks(), parts, dimensions, scale), scale)
+    return refit_codebooks(vectors, codebooks, vector_column, rounds)
 
+
+def refit_codebooks(
+    vectors: DataFrame, codebooks: Codebooks, vector_column: str = "embedding", rounds: int = ROUNDS
+) -> tuple[DataFrame, Codebooks]:
+    """Like :func:`compress_vectors`, but from given codebooks: to fit further, or to follow vectors that have drifted.
+
+    On the same vectors, fitting in two goes gives exactly what all rounds at once would.
+    """
     forest = materialize(_plant(vectors, vector_column, codebooks))
     for _ in range(rounds if codebooks.entries.size else 0):
         earlier, codebooks = codebooks, _move_to_means(forest, codebooks)

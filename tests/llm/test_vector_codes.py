@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyrail.llm import queries
 from tallyrail.llm.cover_tree import CoverTree
-from tallyrail.llm.vector_codes import Codebooks, compress_vectors, encode_vectors
+from tallyrail.llm.vector_codes import Codebooks, compress_vectors, encode_vectors, refit_codebooks
 from tallyrail.operators.frames import literal_frame
 from tallyrail.sources.stored import Versions
 from tests.llm.corpus import kept_clashing_columns, plan_of, with_clashing_columns
@@ -140,3 +140,14 @@ def test_embedding_codes(spark):
         for row, code, error in zip(rows, codes, errors)
     ]
     assert_same_rows(queries.embedding_codes(spark, folder), expected)
+
+
+def test_fitting_goes_on_from_saved_codebooks(spark, tmp_path):
+    vectors = np.random.default_rng(5).normal(size=(200, 16)).tolist()
+    rows = literal_frame(spark, [(vec_id, vector, 0) for vec_id, vector in enumerate([*vectors, None])], SCHEMA)
+    compress_vectors(rows, rounds=2)[1].save(spark, str(tmp_path))
+    coded, codebooks = refit_codebooks(rows, Codebooks.load(spark, str(tmp_path)), rounds=4)
+    codes, errors, books = plain_lloyd(vectors)
+    assert sorted(tuples(coded.select("vec_id", "code", "error"))) == list(zip(range(200), codes, errors))
+    assert (codebooks.entries == books).all()
+    assert refit_codebooks(rows.limit(0), codebooks)[1].sha256() == codebooks.sha256()
