@@ -38,6 +38,9 @@ MAX_WIDTH = 256
 _FIRST_ORDERINGS = 4
 _HYPERPLANES = 62
 _WIDENING = 1.5
+_MERGERS = (2, 3, 4, 6, 8, 12, 16, 24, 32)
+# A full block's members are estimated from about this many, which is right to within a few percent.
+_COUNTED_MEMBERS = 1024
 _OFFERS = "id bigint, neighbors array<bigint>, scores array<double>, scored_pairs bigint"
 _GRAPH = f"{_OFFERS}, is_new array<boolean>, vector binary, place bigint, recall double"
 
@@ -157,6 +160,7 @@ class _Refiner:
         block = f"place DIV {math.ceil(self.n_nodes / self._blocks(width))} AS block"
         outward = graph.selectExpr("id AS pivot", "neighbors AS members", "is_new", block)
         circles = materialize(outward.union(inward.join(outward.select("pivot", "block"), "pivot")))
+        circles = circles.selectExpr("* EXCEPT (block)", f"block DIV {self._blocks_as_one(circles, width)} AS block")
         # A list that has just got more room takes scores as far below its last as its middle is above that.
         last = "element_at(scores, -1)"
         bar = f"{last} - if(size(scores) < {width}, scores[int(size(scores) / 2)] - {last} + 1e-9, 0) AS bar"
@@ -200,6 +204,18 @@ class _Refiner:
         fit_anyway = self.n_nodes <= self.nodes.block_rows
         return cores if fit_anyway else max(cores, math.ceil(self.n_nodes * 2 * width / self.nodes.block_rows))
 
+    def _blocks_as_one(self, circles: DataFrame, width: int) -> int:
+        """How many consecutive blocks still fit into one, since their circles share members."""
+        most = self._blocks(width) // circles.sparkSession.sparkContext.defaultParallelism
+        if not (mergers := ", ".join(str(merged) for merged in _MERGERS if merged <= most)):
+            return 1
+        one_in = max(1, self.nodes.block_rows // _COUNTED_MEMBERS)
+        counted = circles.selectExpr("block", "explode(members) AS id").where(f"pmod(xxhash64(id), {one_in}) = 0")
+        tried = counted.selectExpr("*", f"explode(array({mergers})) AS merged")
+        sizes = tried.groupBy("merged", *named(run="block DIV merged")).agg(*named(n=f"count(DISTINCT id) * {one_in}"))
+        largest = sizes.groupBy("merged").max("n").collect()
+        return max((merged for merged, size in largest if size <= self.nodes.block_rows), default=1)
+
     def _by_block(self, rows: DataFrame, width: int) -> GroupedData:
         """A block is little data but much work, so blocks are dealt to tasks instead of being hashed and coalesced."""
         tasks = min(self._blocks(width), MAX_TILE_TASKS)

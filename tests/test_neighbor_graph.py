@@ -61,6 +61,20 @@ def test_nearby_vectors_share_a_block_so_that_few_copies_travel(spark, monkeypat
     assert copies and max(copies) < 0.6
 
 
+def test_blocks_are_as_large_as_their_members_allow(spark, monkeypatch):
+    blocks, by_block, matrix, room = [], graphs._Refiner._by_block, embeddings(6000, 4), 2000
+
+    def counting(refiner, rows, width):
+        if "bar" in rows.columns:
+            blocks.append((refiner._blocks(width), [size for _, size in rows.groupBy("block").count().collect()]))
+        return by_block(refiner, rows, width)
+
+    monkeypatch.setattr(graphs, "MAX_TILE_TASKS", 8)
+    monkeypatch.setattr(graphs._Refiner, "_by_block", counting)
+    assert true_recall(neighbor_graph(vectors_of(spark, matrix, room * 512), K, 0.999), matrix) >= 0.999
+    assert blocks and all(len(sizes) < planned / 2 and max(sizes) <= room for planned, sizes in blocks)
+
+
 def test_noise_gets_more_links_until_the_recall_is_met(spark):
     matrix = embeddings(2000, 64)
     graph = neighbor_graph(vectors_of(spark, matrix), K, 0.97)
