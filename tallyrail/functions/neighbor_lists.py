@@ -4,7 +4,7 @@ A list is a row of ``id``, ``neighbors`` and their ``scores``, best first and ti
 a block also carries the block's number of ``scored_pairs``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from tallyrail.functions.matrices import SIMILARITY_STEPS, to_matrix
 
 RUN_ROWS = 128
+CONES_PER_VECTOR = 8
 _PAIRS_IN_MEMORY = 1 << 19
 
 Links = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -48,6 +49,48 @@ def score_runs(rows: pa.RecordBatch, dimensions: int, width: int) -> pa.RecordBa
     return _as_lists(ids, _best_of(found, width), scored)
 
 
+def nearest_cones(matrix: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """For each row, the numbers of its ``CONES_PER_VECTOR`` most similar axes, the best first."""
+    found = []
+    for piece in np.array_split(matrix, 1 + len(matrix) * len(axes) // _PAIRS_IN_MEMORY):
+        distances = -piece @ axes.T
+        cones = np.argpartition(distances, CONES_PER_VECTOR, axis=1)[:, :CONES_PER_VECTOR]
+        found.append(np.take_along_axis(cones, np.take_along_axis(distances, cones, 1).argsort(axis=1), 1))
+    return np.concatenate(found)
+
+
+def cone_runs(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[pa.Table]:
+    """The rows of each cone, from batches sorted by ``cone``. A crowded cone comes in runs of ``max_rows``."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        cones, start = batch["cone"].to_numpy(), 0
+        while start < len(batch):
+            if held and (held[0]["cone"][0].as_py() != cones[start] or sum(map(len, held)) == max_rows):
+                yield pa.Table.from_batches(held)
+                held = []
+            end = min(np.searchsorted(cones, cones[start], "right"), start + max_rows - sum(map(len, held)))
+            held.append(batch.slice(start, end - start))
+            start = end
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def score_cone(rows: pa.Table, dimensions: int, k: int) -> pa.RecordBatch:
+    """List for each row the best ``k`` others, as far as they pass its ``bar``."""
+    rows = rows.sort_by("id")
+    ids, bars, matrix = rows["id"].to_numpy(), rows["bar"].to_numpy(), to_matrix(rows["vector"], dimensions)
+    stretches, found = np.arange(0, len(ids), max(1, len(ids) // (4 * k))), []
+    for own in np.array_split(np.arange(len(ids)), 1 + len(ids) ** 2 // _PAIRS_IN_MEMORY):
+        scores = matrix[own] @ matrix.T
+        scores[np.arange(len(own)), own] = -np.inf
+        # At least k scores reach the k-th best of the stretches' maxima, so lower ones need no sorting.
+        reached = np.sort(np.maximum.reduceat(scores, stretches, axis=1))[:, -min(k, len(stretches))]
+        lowest = np.maximum(bars[own], reached) - 1 / SIMILARITY_STEPS
+        source, target = np.divmod(np.flatnonzero(scores > lowest[:, None]), len(ids))
+        found.append(_best_of([(own[source], target, scores[source, target])], k))
+    return _as_lists(ids, _best_of(found, k), len(ids) * (len(ids) - 1) // 2)
+
+
 def score_circles(circles: pa.Table, members: pa.Table, dimensions: int, width: int) -> pa.Table:
     """Score the members of each circle against each other, but for two that were both in it before."""
     members = members.sort_by("id")

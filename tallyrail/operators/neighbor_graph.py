@@ -6,6 +6,9 @@ that link to the same one, or that it links to, are scored against each other, a
 thus costs the same per vector however many there are, and there are no centres to fit or to broadcast. Vectors that lie
 near each other are worked on in the same task. They share most of their links, so few copies of a vector are shuffled.
 
+Scattered vectors share few links, so following these would copy each vector ever more often as their number grows.
+Such vectors meet in cones around random axes instead, which takes the same few copies of each in every round.
+
 How many rounds and links it takes depends on the data. So the true neighbours of a few trial vectors are found once,
 and refinement goes on until the graph holds enough of these. The trials only measure; they add no link.
 """
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame, GroupedData, Observation
 
 from tallyrail.functions import neighbor_lists
 from tallyrail.functions.expressions import named, ordered_list
-from tallyrail.functions.matrices import to_matrix
+from tallyrail.functions.matrices import to_lists, to_matrix, unit_length
 from tallyrail.operators.duplicates import top_per_group
 from tallyrail.operators.joins import lookup
 from tallyrail.operators.nearest import MAX_TILE_TASKS, Matcher, Vectors, best_hits, nearest_others, stage_usable
@@ -34,7 +37,12 @@ TRIALS = 512
 MIN_WIDTH = 24
 # Vectors that need more links than this each have no structure to exploit, and are searched exactly instead.
 MAX_WIDTH = 256
+# If the first runs hold less than this share of the true neighbours, the vectors count as scattered.
+MIN_RECALL_FOR_LINKS = 0.4
+# Vectors that need more rounds in cones than this are searched exactly, too.
+MAX_CONE_ROUNDS = 16
 
+_MIN_CONES = 512
 _FIRST_ORDERINGS = 4
 _HYPERPLANES = 62
 _WIDENING = 1.5
@@ -73,8 +81,9 @@ def neighbor_graph(vectors: Vectors, k: int, recall: float, *, trials: int = TRI
     """Up to ``k`` other vectors for each, with their true cosine. Ids must be distinct integers.
 
     Refinement stops when the recall of ``trials`` vectors is three standard errors above ``recall``. When a round gains
-    less than half of what is still missing, every vector gets more links. Equal directions share one node, so a large
-    group of copies neither crowds the links nor loads one task.
+    less than half of what is still missing, every vector gets more links. If that happens to more vectors than a block
+    holds, or if they are scattered from the start, they meet in cones from then on. Equal directions share one node, so
+    a large group of copies neither crowds the links nor loads one task.
     """
     if not 0 < recall <= 1 or k < 1 or trials < 2:
         raise ValueError("A graph needs k >= 1, two trials or more, and a recall above 0 and at most 1")
@@ -89,17 +98,22 @@ def neighbor_graph(vectors: Vectors, k: int, recall: float, *, trials: int = TRI
     refiner = _Refiner.with_trials(replace(usable, rows=nodes.select("id", "vector")), n_nodes, k, trials)
     width = max(MIN_WIDTH, 2 * k)
     graph, first = refiner.accept(refiner.unlinked(), refiner.offers_in_runs(range(_FIRST_ORDERINGS), width), width)
-    rounds = [first]
+    rounds, cone_rounds, is_scattered = [first], 0, first.recall < MIN_RECALL_FOR_LINKS
     while (missing := recall - rounds[-1].sure_recall) > 0:
         has_stalled = len(rounds) > 1 and rounds[-1].recall - rounds[-2].recall < missing / 2
-        width = math.ceil(width * _WIDENING) if has_stalled else width
-        if width > MAX_WIDTH:
+        is_scattered = is_scattered or has_stalled and n_nodes > usable.block_rows
+        if is_scattered:
+            cone_rounds += 1
+        elif has_stalled:
+            width = math.ceil(width * _WIDENING)
+        if width > MAX_WIDTH or cone_rounds > MAX_CONE_ROUNDS:
             log.warning("The graph stalls at a recall of %.2f, so all pairs are compared", rounds[-1].recall)
             return NeighborGraph(nearest_others(usable, k), rounds)
-        offers = refiner.offers_through_links(graph, width)
-        if has_stalled:
+        seed = _FIRST_ORDERINGS + len(rounds)
+        offers = refiner.offers_in_cones(graph, k, seed) if is_scattered else refiner.offers_through_links(graph, width)
+        if has_stalled and not is_scattered:
             # Links never lead out of a closed group of vectors, but a new ordering can.
-            offers = offers.union(refiner.offers_in_runs([_FIRST_ORDERINGS + len(rounds)], width))
+            offers = offers.union(refiner.offers_in_runs([seed], width))
         graph, done = refiner.accept(graph, offers, width)
         rounds.append(done)
         log.info("Neighbour graph of %d vectors: %s", n_nodes, done)
@@ -170,6 +184,31 @@ class _Refiner:
         blocks = self._by_block(circles, width).cogroup(self._by_block(members, width))
         return blocks.applyInArrow(lambda own, met: neighbor_lists.score_circles(own, met, dimensions, width), _OFFERS)
 
+    def offers_in_cones(self, graph: DataFrame, k: int, seed: int) -> DataFrame:
+        """Put each vector into the cones of its few most similar random axes, and score the members of each cone.
+
+        There are enough axes for a cone to fill an eighth of a block. A crowded one is cut, by its members' best axis.
+        """
+        dimensions, cone_rows = self.nodes.dimensions, max(neighbor_lists.RUN_ROWS, self.nodes.block_rows // 8)
+        n_cones = max(_MIN_CONES, math.ceil(self.n_nodes * neighbor_lists.CONES_PER_VECTOR / cone_rows))
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            axes = unit_length(np.random.default_rng(seed).normal(size=(n_cones, dimensions)))
+            for batch in batches:
+                cones = neighbor_lists.nearest_cones(to_matrix(batch["vector"], dimensions) - centre, axes)
+                yield batch.append_column("cones", to_lists(cones.astype(np.int32)))
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            runs = neighbor_lists.cone_runs(batches, 2 * cone_rows)
+            return (neighbor_lists.score_cone(run, dimensions, k) for run in runs)
+
+        centre, keys = self.centre, ("cone", "best_cone", "lot")
+        members = graph.selectExpr("id", "vector", f"coalesce(get(scores, {k - 1}), -2D) AS bar")
+        placed = members.mapInArrow(place, "id bigint, vector binary, bar double, cones array<int>").selectExpr(
+            "id", "vector", "bar", "explode(cones) AS cone", "cones[0] AS best_cone", f"xxhash64(id, {seed}) AS lot"
+        )
+        return placed.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(score, _OFFERS)
+
     def accept(self, graph: DataFrame, offers: DataFrame, width: int) -> tuple[DataFrame, Round]:
         """Let each vector keep its best links, old or offered, and store and measure the new graph."""
         held, true_scores = graph.drop("scored_pairs", "is_new", "recall"), self.true_scores

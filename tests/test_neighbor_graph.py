@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyrail.functions import neighbor_lists
 from tallyrail.functions.matrices import to_lists, unit_length
 from tallyrail.operators import neighbor_graph as graphs
 from tallyrail.operators.frames import literal_frame
@@ -102,3 +103,25 @@ def test_a_graph_that_cannot_meet_the_recall_gives_way_to_the_exact_search(spark
     monkeypatch.setattr(graphs, "MAX_WIDTH", 10)
     matrix = embeddings(1000, 64)
     assert true_recall(neighbor_graph(vectors_of(spark, matrix), K, 0.99), matrix) == 1
+
+
+def test_many_scattered_vectors_need_few_rounds_and_no_more_links(spark):
+    matrix = embeddings(12_000, 64)
+    graph = neighbor_graph(vectors_of(spark, matrix), K, 0.9)
+    assert true_recall(graph, matrix) >= 0.9
+    assert len(graph.rounds) <= 5 and {done.width for done in graph.rounds} == {graphs.MIN_WIDTH}
+    assert graph.scored_pairs < 0.6 * 12_000**2 / 2
+
+
+def test_cones_span_batches_and_a_crowded_one_is_cut_without_losing_a_row():
+    rows = pa.table({"cone": [0] * 3 + [1] * 12 + [5], "id": range(16)})
+    runs = [run["id"].to_pylist() for run in neighbor_lists.cone_runs(rows.to_batches(2), 5)]
+    assert runs == [[0, 1, 2], [3, 4, 5, 6, 7], [8, 9, 10, 11, 12], [13, 14], [15]]
+
+
+@pytest.mark.parametrize("n", [1, 2, K, 900])
+def test_a_cone_offers_the_best_of_its_members(n):
+    units = unit_length(embeddings(n, 64))
+    rows = pa.table({"id": np.arange(n), "vector": to_lists(units), "bar": np.full(n, -2.0)})
+    best = np.argsort(-units @ units.T, axis=1)[:, 1 : K + 1]
+    assert neighbor_lists.score_cone(rows, 64, K)["neighbors"].to_pylist() == best.tolist()
