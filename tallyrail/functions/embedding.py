@@ -11,6 +11,7 @@ dense vector with built-ins would explode every token into a row and shuffle the
 import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from tallyrail.functions.matrices import to_lists, to_packed, unit_length
 DIMENSIONS = 384
 
 _TOKEN_CHARS = r"\p{L}\p{N}"
+# Splitting texts into tokens takes over ten times their bytes.
+_TEXT_BYTES_AT_ONCE = 2 << 20
 
 
 def token_runs(text: str) -> str:
@@ -103,7 +106,16 @@ HASHING = Embedder(lambda: _hashed_vectors, DIMENSIONS)
 
 
 def _signed_sums(texts: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's unscaled vector and token count. Every distinct token of the batch is hashed once."""
+    """Each text's unscaled vector and token count. Only a few megabytes of whole texts are split at a time."""
+    sums, n_tokens = np.empty((len(texts), dimensions)), np.empty(len(texts), np.int64)
+    piece_of = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64) // _TEXT_BYTES_AT_ONCE
+    for start, end in pairwise([*np.flatnonzero(np.diff(piece_of, prepend=-1)), len(texts)]):
+        sums[start:end], n_tokens[start:end] = _sums_of_piece(texts.slice(start, end - start), dimensions)
+    return sums, n_tokens
+
+
+def _sums_of_piece(texts: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every distinct token of these texts is hashed once."""
     spaced = pc.replace_substring_regex(texts.fill_null(""), f"[^{_TOKEN_CHARS} ]+", " ")
     # The dotted capital I is the one letter whose lower case has two code points.
     runs = pc.split_pattern(pc.utf8_lower(pc.replace_substring(spaced, "İ", "İ".lower())), " ")
