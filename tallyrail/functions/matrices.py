@@ -4,7 +4,7 @@ A vector is either a list of numbers or packed: its little-endian doubles as one
 element by element at every shuffle, write and hand-over to Python, so vectors that only tasks look into are packed.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,14 @@ import pyarrow.compute as pc
 SIMILARITY_STEPS = 1e9
 # The scores of this many rows of each side stay within a core's cache.
 _QUERY_ROWS, _CORPUS_ROWS = 512, 128
+# Arithmetic makes several copies of a matrix, so it is done on this much vector data at a time.
+PIECE_BYTES = 4 << 20
+
+
+def in_pieces(batches: Iterable[pa.RecordBatch], dimensions: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose vectors take at most ``PIECE_BYTES``. Nothing is copied."""
+    size = max(1, PIECE_BYTES // (8 * dimensions))
+    return (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size))
 
 
 def unit_length(matrix: np.ndarray) -> np.ndarray:

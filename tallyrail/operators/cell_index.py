@@ -256,7 +256,7 @@ def _members(vectors: Vectors, anchors: np.ndarray, cell_ids: np.ndarray, layout
                 }
             ).to_batches()
 
-    return vectors.rows.selectExpr("*", "xxhash64(id) AS id_hash").mapInArrow(place, schema)
+    return Vectors(vectors.rows.selectExpr("*", "xxhash64(id) AS id_hash"), dimensions).map_batches(place, schema)
 
 
 def _probes_needed(members: DataFrame, layout: Layout, target: RecallTarget, own_trials: np.ndarray) -> int:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, GroupedData, Observation
 
 from tallyrail.functions.embedding import Embedder
 from tallyrail.functions.expressions import named
-from tallyrail.functions.matrices import best_matches, directions, to_packed
+from tallyrail.functions.matrices import best_matches, directions, in_pieces, to_packed
 from tallyrail.operators.duplicates import top_per_group
 from tallyrail.sources.scratch import materialize
 
@@ -54,7 +54,9 @@ class Vectors:
         return block if len(block) <= self.block_rows else None
 
     def map_batches(self, work: BatchWork, schema: str) -> DataFrame:
-        return self.rows.mapInArrow(work, schema)
+        """Hand each task's rows to ``work``, in batches of a few megabytes."""
+        dimensions = self.dimensions
+        return self.rows.mapInArrow(lambda batches: work(in_pieces(batches, dimensions)), schema)
 
     def first_copies(self, n: int) -> "Vectors":
         """Only the ``n`` smallest ids of each set of identical vectors; no other can be among anyone's top ``n``."""

@@ -2,11 +2,11 @@
 
 import logging
 from collections import Counter
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyrail.functions.embedding import HASHING, Embedder
 from tallyrail.functions.expressions import first_case
@@ -15,7 +15,7 @@ from tallyrail.operators.bloom import likely_among
 from tallyrail.operators.cell_index import CellIndex, RecallTarget
 from tallyrail.operators.frames import fits_broadcast, spread
 from tallyrail.operators.joins import measured
-from tallyrail.operators.nearest import TextVectors
+from tallyrail.operators.nearest import TextVectors, Vectors
 from tallyrail.sources.revisions import Revisions
 from tallyrail.sources.scratch import materialize
 from tallyrail.sources.stored import Versions
@@ -91,12 +91,14 @@ class CorpusIndex:
         """``id``, ``embedding`` and ``embedded_in``. A text without a direction is in no cell, and has zeros."""
         dimensions = self.embedder.dimensions
 
-        @F.arrow_udf("array<double>")
-        def unpack(vectors: pa.Array) -> pa.Array:
-            return to_lists(to_matrix(vectors.fill_null(bytes(8 * dimensions)), dimensions))
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                matrix = to_matrix(batch["vector"].fill_null(bytes(8 * dimensions)), dimensions)
+                yield batch.set_column(1, "embedding", to_lists(matrix))
 
         stored = self.documents().join(CellIndex(self.spark, self.path).members(), "id", "left")
-        return stored.select("id", unpack("vector").alias("embedding"), "embedded_in")
+        packed = Vectors(stored.select("id", "vector", "embedded_in"), dimensions)
+        return packed.map_batches(unpack, f"id {packed.id_type}, embedding array<double>, embedded_in int")
 
     def search(self, questions: DataFrame, k: int = HITS) -> DataFrame:
         """Up to ``k`` documents for each row of an id and a text, in the columns of an exact search."""
