@@ -54,13 +54,26 @@ def to_packed(matrix: np.ndarray) -> pa.Array:
 
 def directions(rows: pa.Table | pa.RecordBatch, dimensions: int) -> tuple[pa.Table, np.ndarray]:
     """The rows whose ``vector`` is usable (of this length, finite, not zero), and these vectors at unit length."""
-    if _is_packed(rows["vector"]):
-        rows = pa.table(rows).filter(pc.equal(pc.binary_length(rows["vector"]), 8 * dimensions))
+    places, matrix = usable_directions(rows["vector"], np.arange(len(rows)), dimensions)
+    return pa.table(rows if len(places) == len(rows) else rows.take(places)), matrix
+
+
+def usable_directions(
+    vectors: pa.Array | pa.ChunkedArray, places: np.ndarray, dimensions: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Those of ``places`` that hold a usable vector, and these at unit length. The matrix is the only whole copy."""
+    if _is_packed(vectors):
+        has_length = pc.equal(pc.binary_length(vectors), 8 * dimensions)
     else:
-        rows = pa.table(rows).filter(pc.equal(pc.list_value_length(rows["vector"]), dimensions))
-    matrix = to_matrix(rows["vector"], dimensions)
-    usable = np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
-    return rows.filter(pa.array(usable)), unit_length(matrix[usable])
+        has_length = pc.equal(pc.list_value_length(vectors), dimensions)
+    places = places[has_length.fill_null(False).to_numpy(zero_copy_only=False)[places]]
+    matrix, kept, n = np.empty((len(places), dimensions)), np.empty_like(places), 0
+    for piece in _pieces(places, max(1, PIECE_BYTES // (8 * dimensions))):
+        values = to_matrix(vectors.take(piece), dimensions)
+        usable = np.isfinite(values).all(axis=1) & values.any(axis=1)
+        end = n + np.count_nonzero(usable)
+        matrix[n:end], kept[n:end], n = unit_length(values[usable]), piece[usable], end
+    return kept[:n], matrix[:n]
 
 
 def best_matches(
@@ -75,11 +88,11 @@ def best_matches(
     n = len(corpus)
     best = np.full((len(queries), k), -np.inf)
     for query_rows, corpus_rows in parts:
-        chunks = [(columns, corpus[columns] * SIMILARITY_STEPS) for columns in _pieces(corpus_rows, _CORPUS_ROWS)]
+        chunks = _pieces(corpus_rows, _CORPUS_ROWS)
         for rows in _pieces(query_rows, _QUERY_ROWS):
             asked, found = queries[rows].T, best[rows]
-            for columns, candidates in chunks:
-                scores = candidates @ asked
+            for columns in chunks:
+                scores = (corpus[columns] * SIMILARITY_STEPS) @ asked
                 # Soon most chunks hold nothing that beats a query's last hit, and one maximum is enough to tell.
                 hopeful = np.flatnonzero((np.rint(scores.max(axis=0)) + 1) * n > found.min(axis=1))
                 packed = np.rint(scores.T[hopeful]) * n + (n - 1 - columns)

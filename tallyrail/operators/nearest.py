@@ -12,11 +12,14 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Observation
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyrail.functions.embedding import Embedder
 from tallyrail.functions.expressions import named
-from tallyrail.functions.matrices import best_matches, directions, in_pieces, to_packed
+from tallyrail.functions.matrices import best_matches, directions, in_pieces, to_packed, usable_directions
 from tallyrail.operators.duplicates import top_per_group
 from tallyrail.sources.scratch import materialize
 
@@ -123,28 +126,34 @@ class Matcher:
         schema = f"query_id {queries.id_type}, rank_no int, neighbor_id {corpus.id_type}, similarity double"
         return cls(k, corpus.dimensions, schema, pairing)
 
-    def match(self, queries: pa.Table | pa.RecordBatch, corpus: pa.Table | pa.RecordBatch) -> pa.Table:
-        queries, query_matrix = directions(queries, self.dimensions)
-        corpus, corpus_matrix = directions(corpus.sort_by("id"), self.dimensions)
-        parts = self.pairing(queries, query_matrix, corpus)
-        query_row, rank_no, corpus_row, similarity = best_matches(query_matrix, corpus_matrix, self.k, parts)
-        return pa.table(
-            {
-                "query_id": queries["id"].take(query_row),
-                "rank_no": rank_no,
-                "neighbor_id": corpus["id"].take(corpus_row),
-                "similarity": similarity,
-            }
-        )
+    def match(self, queries: Iterable[pa.RecordBatch], corpus: pa.Table | pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The corpus block is held as one matrix, and the queries pass it piece by piece."""
+        by_id = pc.sort_indices(corpus["id"]).to_numpy()
+        places, corpus_matrix = usable_directions(corpus["vector"], by_id, self.dimensions)
+        corpus = pa.table(corpus).drop_columns("vector").take(places)
+        for piece in in_pieces(queries, self.dimensions):
+            asked, query_matrix = directions(piece, self.dimensions)
+            parts = self.pairing(asked, query_matrix, corpus)
+            query_row, rank_no, corpus_row, similarity = best_matches(query_matrix, corpus_matrix, self.k, parts)
+            yield from pa.table(
+                {
+                    "query_id": asked["id"].take(query_row),
+                    "rank_no": rank_no,
+                    "neighbor_id": corpus["id"].take(corpus_row),
+                    "similarity": similarity,
+                }
+            ).to_batches()
 
     def with_broadcast(self, block: pa.Table, side: Literal["queries", "corpus"], other_side: Vectors) -> DataFrame:
         """Match a broadcast block with each batch of the other side, where it lies."""
         shared = other_side.rows.sparkSession.sparkContext.broadcast(block)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if side == "corpus":
+                yield from self.match(batches, shared.value)
+                return
             for batch in batches:
-                sides = (shared.value, batch) if side == "queries" else (batch, shared.value)
-                yield from self.match(*sides).to_batches()
+                yield from self.match(shared.value.to_batches(), batch)
 
         return other_side.map_batches(scan, self.schema)
 
@@ -161,10 +170,15 @@ class Matcher:
             dealt = tiled.selectExpr("*", f"int(tile % {tasks}) AS task").repartitionById(tasks, "task")
             return dealt.groupBy("task", "tile")
 
+        def match_tile(left: pa.Table, right: pa.Table) -> pa.Table:
+            found = list(self.match(left.to_batches(), right))
+            return pa.Table.from_batches(found) if found else no_hits
+
+        no_hits = to_arrow_schema(StructType.fromDDL(self.schema)).empty_table()
         tiles = by_tile(queries, f"pmod(hash(id), {query_blocks})").cogroup(
             by_tile(corpus, f"explode(sequence(0, {query_blocks - 1}))")
         )
-        return tiles.applyInArrow(lambda left, right: self.match(left, right), self.schema)
+        return tiles.applyInArrow(match_tile, self.schema)
 
 
 def nearest(queries: Vectors, corpus: Vectors, k: int, *, smaller: Literal["queries", "corpus"]) -> DataFrame:
