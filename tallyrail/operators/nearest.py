@@ -85,8 +85,8 @@ class TextVectors(Vectors):
         embedder = self.embedder
 
         def embed_and_work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            vectors_of = embedder.open()
-            return work(pa.record_batch({"id": b["id"], "vector": to_packed(vectors_of(b["text"]))}) for b in batches)
+            vectors_of, pieces = embedder.open(), in_pieces(batches, embedder.dimensions)
+            return work(pa.record_batch({"id": b["id"], "vector": to_packed(vectors_of(b["text"]))}) for b in pieces)
 
         return self.texts.mapInArrow(embed_and_work, schema)
 
