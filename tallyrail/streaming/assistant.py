@@ -8,7 +8,7 @@ from tallyrail.functions.periods import hour_start
 from tallyrail.operators.frames import spread
 from tallyrail.plans.conversations.sessions import session_events, session_overview
 from tallyrail.plans.guardrails.replies import ATTEMPT, DECISION, REPLIES, attempts_of
-from tallyrail.plans.guardrails.screen import screen
+from tallyrail.plans.guardrails.screen import screen_in_bulk
 from tallyrail.plans.traces.events import LATENCY, TRACE_SUFFIX, parse_lines
 from tallyrail.plans.traces.latency import EVENT_COUNTS
 from tallyrail.sources.scratch import scratch_path
@@ -37,7 +37,7 @@ def follow_replies(tables: Tables, output: str, interval: str | None = None) ->
 
     def record(requests: DataFrame, batch_id: int) -> None:
         spark = requests.sparkSession
-        attempts = screen(attempts_of(spread(requests)), "cleaned_sql").selectExpr(
+        attempts = screen_in_bulk(attempts_of(spread(requests)), "cleaned_sql", spread_by=ATTEMPT).selectExpr(
             *ATTEMPT, *key, "offenders", "message", "cleaned_sql", f"{DECISION} AS decision"
         )
         audit = BatchTable(spark, f"{output}/audit", attempts.schema)
